@@ -15,7 +15,12 @@ def text(value: str) -> str:
 
 
 def timestamp(value: datetime) -> str:
-    """A zoneless timestamp; one that carries a zone is first converted to UTC."""
+    """A zoneless timestamp."""
+    return f"TIMESTAMP_NTZ{time_text(value)}"
+
+
+def time_text(value: datetime) -> str:
+    """A time as the quoted text that a log holds; one that carries a zone is first converted to UTC."""
     if value.tzinfo is not None:
         value = value.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    return text(value.isoformat(sep=" "))

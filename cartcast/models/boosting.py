@@ -130,7 +130,7 @@ def fit_with_early_stopping(
     """
     ClassCounts.of(validation).require_both()
     validation = use_all_cores(validation.select("label", *features))
-    budget = min(2 * patience, settings.n_trees)
+    budget = min(4 * patience, settings.n_trees)
     while True:
         fitted = fit_boosted_trees(examples, row_id, features, replace(settings, n_trees=budget))
         ensemble = fitted.to_ensemble(examples.sparkSession)

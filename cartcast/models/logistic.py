@@ -1,4 +1,4 @@
-"""Class-balanced logistic regression, trained across the cluster by MLlib.
+"""Class-balanced logistic regression: by Newton steps for a few features, by MLlib for many.
 
 The model minimises half the squared coefficients, intercept excluded, plus the summed log loss,
 with weights that give each label half of the total. Identical examples are merged into one
@@ -10,13 +10,15 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartcast.functions import named
 from cartcast.models.base import laid_out_for_training
+from cartcast.models.grouped_logistic import minimise_log_loss
 from cartcast.models.linear import LinearModel, Term
 from cartcast.operators.encoding import ENCODED_COLUMNS
 from cartcast.operators.scaling import fit_standard_scaler
@@ -26,14 +28,15 @@ MAX_ITERATIONS = 1000
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
-    """Fit on numeric features, filled by their medians and standardised. Refuses examples of one label."""
+    """Fit on a few numeric features, filled by their medians and standardised. Refuses examples of one label."""
     counts = ClassCounts.of(examples).require_both()
-    scalings = fit_standard_scaler(examples, features).scalings
-    inputs = array_to_vector(F.expr(f"array({', '.join(scaling.scaled() for scaling in scalings)})"))
-    fitted = _fit(examples, counts, features, inputs, tolerance=1e-9)
-    weights = fitted.coefficients.toArray().tolist()
-    terms = (Term(**asdict(scaling), weight=weight) for scaling, weight in zip(scalings, weights, strict=True))
-    return LinearModel(fitted.intercept, tuple(terms))
+    scaler = fit_standard_scaler(examples, features)
+    points = scaler.transform(_merge_copies(examples, counts, features)).selectExpr(
+        "0 AS model", "label * weight AS positive", "(1 - label) * weight AS negative", *features
+    )
+    intercept, *weights = minimise_log_loss(points, features, ["model"], penalty=1).first().coefficients
+    terms = (Term(**asdict(scaling), weight=weight) for scaling, weight in zip(scaler.scalings, weights, strict=True))
+    return LinearModel(intercept, tuple(terms))
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,18 @@ class SparseLogistic:
     def fit(cls, encoded: DataFrame, n_inputs: int) -> Self:
         """Fit on encoded examples with `n_inputs` measures and slots in all. Refuses examples of one label."""
         counts = ClassCounts.of(encoded).require_both()
-        return cls(_fit(encoded, counts, ENCODED_COLUMNS, _sparse_vector(n_inputs), tolerance=1e-6))
+        merged = _merge_copies(encoded, counts, ENCODED_COLUMNS)
+        training = laid_out_for_training(merged, counts.total, ["label", *ENCODED_COLUMNS])
+        # MLlib averages the loss over the total weight, so the penalty shrinks by the same factor.
+        estimator = LogisticRegression(
+            featuresCol="inputs",
+            weightCol="weight",
+            rawPredictionCol="raw",
+            regParam=1 / counts.total,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+        )
+        return cls(estimator.fit(training.withColumn("inputs", _sparse_vector(n_inputs))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -63,21 +77,8 @@ class SparseLogistic:
         return scored.select(*frame.columns, vector_to_array(F.col("raw"))[1].alias("margin"))
 
 
-def _fit(
-    examples: DataFrame, counts: ClassCounts, columns: Sequence[str], inputs: Column, tolerance: float
-) -> LogisticRegressionModel:
-    merged = laid_out_for_training(examples.groupBy("label", *columns).count(), counts.total, ["label", *columns])
-    # MLlib averages the loss over the total weight, so the penalty shrinks by the same factor.
-    estimator = LogisticRegression(
-        featuresCol="inputs",
-        weightCol="weight",
-        rawPredictionCol="raw",
-        regParam=1 / counts.total,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=tolerance,
-    )
-    return estimator.fit(merged.withColumns({"inputs": inputs, "weight": F.expr(f"count * {counts.balanced_weight}")}))
+def _merge_copies(examples: DataFrame, counts: ClassCounts, columns: Sequence[str]) -> DataFrame:
+    return examples.groupBy("label", *columns).agg(*named(weight=f"count(*) * {counts.balanced_weight}"))
 
 
 def _sparse_vector(size: int) -> Column:

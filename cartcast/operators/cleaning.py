@@ -5,12 +5,13 @@ readable rows without repeats. *Clean* events are tidy events of the modelled ca
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from cartcast.functions import named
+from cartcast.functions import literals, named
 from cartcast.functions.events import category_level, funnel_stage, or_unknown
 from cartcast.functions.numbers import finite
 from cartcast.functions.times import calendar_fields, parse_time
@@ -18,6 +19,10 @@ from cartcast.settings import MODELLED_CATEGORIES
 from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMNS, require_columns
 
 
+def _has_text_times(log: DataFrame) -> bool:
+    return isinstance(log.schema["event_time"].dataType, StringType)
+
+
 def _event_time(log: DataFrame) -> str:
     """The zoneless UTC time of each row, whichever way the log stores it."""
     match log.schema["event_time"].dataType:
@@ -31,7 +36,20 @@ def _event_time(log: DataFrame) -> str:
 
 def with_parsed_time(log: DataFrame) -> DataFrame:
     """Parse `event_time`, leaving null where it is unreadable. Parsed times pass through."""
-    return log.withColumn("event_time", F.expr(_event_time(log)))
+    time = _event_time(log)
+    # Spark would copy the parsing into every later filter on the time. Behind a generator it runs once.
+    return log.withColumn("event_time", F.expr(f"explode(array({time}))" if _has_text_times(log) else time))
+
+
+def during(log: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The rows from `start` up to but excluding `end`, as a filter that reaches the scan.
+
+    Valid times sort as text, so none needs parsing. Rows with unreadable times may or may not stay.
+    """
+    time = "event_time" if _has_text_times(log) else _event_time(log)
+    literal = literals.time_text if _has_text_times(log) else literals.timestamp
+    limits = [f"{time} {test} {literal(limit)}" for test, limit in ((">=", start), ("<", end)) if limit is not None]
+    return log.where(" AND ".join(limits or ["true"]))
 
 
 def unreadable_rows(log: DataFrame) -> DataFrame:
@@ -42,9 +60,8 @@ def unreadable_rows(log: DataFrame) -> DataFrame:
 def standardise(log: DataFrame, fill_unknown: Sequence[str] = ("brand",)) -> DataFrame:
     """Parse times, null prices that are not finite and name missing texts 'unknown'. Keeps every row."""
     require_columns(log.columns, EVENT_COLUMNS, "the event log")
-    standard = {"event_time": _event_time(log), "price": finite("price")}
-    standard.update({name: or_unknown(name) for name in fill_unknown})
-    return log.withColumns({name: F.expr(sql) for name, sql in standard.items()})
+    standard = {"price": finite("price")} | {name: or_unknown(name) for name in fill_unknown}
+    return with_parsed_time(log).withColumns({name: F.expr(sql) for name, sql in standard.items()})
 
 
 def readable_rows(log: DataFrame) -> DataFrame:

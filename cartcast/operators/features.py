@@ -15,6 +15,7 @@ from cartcast.functions.numbers import per_count
 from cartcast.functions.times import DAY, elapsed, epoch_seconds, is_weekend
 from cartcast.operators.quantiles import aggregate_with_quantiles
 from cartcast.operators.sessions import SESSION_DURATION, summarise_sessions
+from cartcast.runtime import materialise
 from cartcast.settings import LONG_SESSION_SECONDS
 
 # Feature names by block, in the order in which training sets list them.
@@ -67,7 +68,8 @@ def roll_up_sessions(
     if longest is not None:
         measured += f" AND {SESSION_DURATION} <= {longest}"
     days = (
-        summaries.selectExpr("*", "posexplode_outer(active_days) AS (day_no, day)")
+        _reusable(summaries, bounded)
+        .selectExpr("*", "posexplode_outer(active_days) AS (day_no, day)")
         .selectExpr("*", "day_no = 0 AS is_first")
         .selectExpr(
             "*",
@@ -134,7 +136,8 @@ def diversity_features(events: DataFrame, bounded: bool = False) -> DataFrame:
 
 def price_features(events: DataFrame, bounded: bool = False) -> DataFrame:
     """Centre and spread of the prices each user sees. Zero and negative prices count."""
-    return _aggregate_with_prices(events, {}, bounded).select("user_id", *PRICE_FEATURES, "std_price")
+    prices = _reusable(events.select("user_id", "price"), bounded)
+    return _aggregate_with_prices(prices, {}, bounded).select("user_id", *PRICE_FEATURES, "std_price")
 
 
 def time_features(events: DataFrame, cut: datetime) -> DataFrame:
@@ -154,6 +157,7 @@ def trend_features(events: DataFrame, midpoint: datetime) -> DataFrame:
 
 def mid_features(events: DataFrame, cut: datetime, bounded: bool = False) -> DataFrame:
     """The 28 features, for users who never kept a session open for 18 hours or more."""
+    events = _reusable(events, bounded)
     sessions = base_features(events, bounded).where(f"coalesce(max_session_duration, 0) < {LONG_SESSION_SECONDS}")
     habits = _aggregate_with_prices(events, _diversity_block(bounded) | _time_block(cut), bounded)
     return sessions.join(habits, "user_id").selectExpr("user_id", *MID_FEATURES)
@@ -161,6 +165,8 @@ def mid_features(events: DataFrame, cut: datetime, bounded: bool = False) -> Dat
 
 def full_features(events: DataFrame, cut: datetime, midpoint: datetime, bounded: bool = False) -> DataFrame:
     """All 39 features, with 0 for those that a user lacks."""
+    # Only the funnel needs `event_id`. If both aggregations keep it, they share one scan and shuffle.
+    events = _reusable(events.where("event_id IS NOT NULL"), bounded)
     sessions = roll_up_sessions(summarise_sessions(events), bounded, longest=LONG_SESSION_SECONDS)
     blocks = _diversity_block(bounded) | _time_block(cut) | _funnel_block(cut) | _trend_block(midpoint)
     return sessions.join(_aggregate_with_prices(events, blocks, bounded), "user_id").selectExpr(
@@ -173,6 +179,11 @@ def narrow_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*[f"float({name}) AS {name}" if name in features else name for name in frame.columns])
 
 
+def _reusable(rows: DataFrame, bounded: bool) -> DataFrame:
+    """Medians of unbounded groups take a job of their own, which should not have to read the log again."""
+    return rows if bounded else materialise(rows)
+
+
 def _aggregate_users(events: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     return events.groupBy("user_id").agg(*named(aggregates))
 

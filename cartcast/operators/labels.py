@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 
 from cartcast.operators import features
 from cartcast.operators.categories import TOP_CATEGORIES, best_selling_categories
-from cartcast.operators.cleaning import in_categories, readable_rows, with_parsed_time
+from cartcast.operators.cleaning import during, in_categories, readable_rows, with_parsed_time
 from cartcast.operators.per_user import Build, per_user
 from cartcast.settings import MODELLED_CATEGORIES, OPEN_WINDOWS, TWO_DAY_WINDOWS, Windows
 
 
 def observe_users(log: DataFrame, windows: Windows, build: Build) -> DataFrame:
     """Apply a per-user `build` to the tidy events before the cut."""
-    return per_user(log, lambda events, bounded: build(events.where(windows.observation), bounded))
+    return per_user(during(log, end=windows.cut), build)
 
 
 def observation_midpoint(log: DataFrame, windows: Windows) -> datetime:
     """The time halfway between the log's first event and the cut."""
-    first = with_parsed_time(log).selectExpr("min(event_time)").first()[0] or windows.cut
+    first = with_parsed_time(during(log, end=windows.cut)).selectExpr("min(event_time)").first()[0] or windows.cut
     return first + (windows.cut - first) / 2
 
 
 def future_buyers(log: DataFrame, windows: Windows) -> DataFrame:
     """The users with a purchase in the prediction window."""
-    purchases = readable_rows(log).where(f"event_type = 'purchase' AND {windows.prediction}")
+    purchases = readable_rows(during(log, windows.cut, windows.end)).where("event_type = 'purchase'")
     return purchases.select("user_id").distinct()
 
 
@@ -38,14 +38,13 @@ def attach_labels(users: DataFrame, buyers: DataFrame) -> DataFrame:
 
 def user_labels(log: DataFrame, windows: Windows) -> DataFrame:
     """Just the id and label of each user seen before the cut."""
-    observed = readable_rows(log).where(windows.observation).select("user_id").distinct()
+    observed = readable_rows(during(log, end=windows.cut)).select("user_id").distinct()
     return attach_labels(observed, future_buyers(log, windows))
 
 
 def training_set(log: DataFrame, windows: Windows, build: Build) -> DataFrame:
     """One labelled row per user seen before the cut, with the features that `build` gives."""
-    buyers = future_buyers(log, windows)
-    return observe_users(log, windows, lambda events, bounded: attach_labels(build(events, bounded), buyers))
+    return attach_labels(observe_users(log, windows, build), future_buyers(log, windows))
 
 
 def base_training_set(

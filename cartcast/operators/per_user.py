@@ -18,7 +18,7 @@ from cartcast.operators.cleaning import drop_repeats, readable_rows
 from cartcast.runtime import broadcast_if_small, materialise
 
 BUSY_USER_ROWS_SETTING = "spark.cartcast.busyUserRows"
-DEFAULT_BUSY_USER_ROWS = 100_000
+DEFAULT_BUSY_USER_ROWS = 200_000
 
 # Up to this many busy users become a filter on the scan; more are joined.
 MAX_LISTED_USERS = 500

@@ -79,7 +79,7 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """Group by non-null `keys` and compute `aggregates` together with exact quantiles of `value`.
 
-    Bounded groups sort their few values inside the same aggregation.
+    Bounded groups sort their few values inside the same aggregation. Otherwise `frame` is read twice.
     """
     if not quantiles:
         return frame.groupBy(*keys).agg(*named(aggregates))
