@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions import literals
@@ -42,11 +42,12 @@ def predict(model: Model, frame: DataFrame, threshold: float = DECISION_THRESHOL
     return decide(model.with_margin(frame).withColumn("probability", F.expr(sigmoid("margin"))), threshold)
 
 
-def laid_out_for_training(examples: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
-    """Checkpoint examples in an order and a number of partitions that depend on them alone.
+def laid_out_for_training(examples: DataFrame, n_rows: int, keys: Sequence[str], inputs: Column) -> DataFrame:
+    """Checkpoint `label`, `weight` and the vector `inputs` in a layout that depends on the examples alone.
 
     MLlib samples by partition and makes hundreds of passes. A fixed layout makes its results
-    repeatable, and few partitions keep each pass over a small table short.
+    repeatable, and finished vectors in few partitions keep each pass over a small table short.
     """
     n_partitions = max(math.isqrt(n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
-    return materialise(examples.repartition(n_partitions, *keys).sortWithinPartitions(*keys))
+    ordered = examples.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    return materialise(ordered.select(F.col("label").cast("double"), "weight", inputs.alias("inputs")))

@@ -1,5 +1,6 @@
 """Gradient-boosted trees, trained across the cluster by MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -86,7 +87,8 @@ def fit_boosted_trees(
     """Fit on labelled examples, whose features may be null. Refuses examples of one label."""
     counts = ClassCounts.of(examples).require_both()
     weight = settings.positive_weight or counts.negatives / counts.positives
-    training = laid_out_for_training(examples.select(row_id, "label", *features), counts.total, [row_id])
+    weighted = examples.selectExpr(row_id, "label", f"if(label = 1, {literals.double(weight)}, 1D) AS weight", *features)
+    training = laid_out_for_training(weighted, counts.total, [row_id], _vector(features))
     estimator = GBTClassifier(
         featuresCol="inputs",
         weightCol="weight",
@@ -101,8 +103,7 @@ def fit_boosted_trees(
         seed=settings.seed,
     )
     estimator.setRawPredictionCol("raw").setProbabilityCol("")
-    columns = {"inputs": _vector(features), "weight": F.expr(f"if(label = 1, {literals.double(weight)}, 1D)")}
-    return BoostedTrees(estimator.fit(training.withColumns(columns)), tuple(features))
+    return BoostedTrees(estimator.fit(training), tuple(features))
 
 
 @dataclass(frozen=True)
@@ -125,12 +126,13 @@ def fit_with_early_stopping(
     """Add trees until `patience` in a row fail to beat the best validation ROC-AUC so far.
 
     MLlib can neither wait out a plateau nor continue a model. A seeded fit begins with the same
-    trees whatever its length, so a short one is tried first, and a longer one only if the score
-    was still rising. All lengths of a fit are judged in one pass over the validation rows.
+    trees whatever its length, so the result does not depend on the length tried first. Few examples
+    peak early and start with a short fit; a longer one follows only if the score was still rising.
+    All lengths of a fit are judged in one pass over the validation rows.
     """
     ClassCounts.of(validation).require_both()
     validation = use_all_cores(validation.select("label", *features))
-    budget = min(4 * patience, settings.n_trees)
+    budget = min(patience + 2 * math.isqrt(examples.count()), settings.n_trees)
     while True:
         fitted = fit_boosted_trees(examples, row_id, features, replace(settings, n_trees=budget))
         ensemble = fitted.to_ensemble(examples.sparkSession)

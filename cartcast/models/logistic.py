@@ -50,7 +50,7 @@ class SparseLogistic:
         """Fit on encoded examples with `n_inputs` measures and slots in all. Refuses examples of one label."""
         counts = ClassCounts.of(encoded).require_both()
         merged = _merge_copies(encoded, counts, ENCODED_COLUMNS)
-        training = laid_out_for_training(merged, counts.total, ["label", *ENCODED_COLUMNS])
+        training = laid_out_for_training(merged, counts.total, ["label", *ENCODED_COLUMNS], _sparse_vector(n_inputs))
         # MLlib averages the loss over the total weight, so the penalty shrinks by the same factor.
         estimator = LogisticRegression(
             featuresCol="inputs",
@@ -60,7 +60,7 @@ class SparseLogistic:
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        return cls(estimator.fit(training.withColumn("inputs", _sparse_vector(n_inputs))))
+        return cls(estimator.fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -1,6 +1,6 @@
 """Jobs that train and tune models of whether a visit ends in a purchase."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from fractions import Fraction
 from functools import partial
@@ -22,7 +22,7 @@ from cartcast.models.sequence import (
 from cartcast.models.validation import cross_validate
 from cartcast.operators import metrics
 from cartcast.operators.encoding import Encoder
-from cartcast.operators.resampling import SAMPLERS, Sampler
+from cartcast.operators.resampling import SAMPLERS
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES, PRODUCT_INDICATORS, PRODUCT_MEASURES
 from cartcast.operators.splits import ClassCounts, random_split, shuffled_folds
 from cartcast.operators.steps import Vocabulary, fit_step_scaler
@@ -199,9 +199,10 @@ def compare_samplers(
     spark: SparkSession,
     data_dir: str,
     *,
-    samplers: Mapping[str, Sampler] = SAMPLERS,
+    samplers: Sequence[str] = tuple(SAMPLERS),
     settings: BoostingSettings = SAMPLER_BOOSTING,
 ) -> DataFrame:
     """Compare resampling methods by the five-fold quality of boosted trees, resampling inside each fold."""
+    chosen = {name: SAMPLERS[name] for name in samplers}
     training = _training_folds(split_sequences(spark, data_dir))
-    return search.compare_samplers(training, "sequence_id", CATEGORY_INDICATORS, CATEGORY_MEASURES, samplers, settings)
+    return search.compare_samplers(training, "sequence_id", CATEGORY_INDICATORS, CATEGORY_MEASURES, chosen, settings)
