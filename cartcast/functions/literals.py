@@ -20,7 +20,10 @@ def timestamp(value: datetime) -> str:
 
 
 def time_text(value: datetime) -> str:
-    """A time as the quoted text that a log holds; one that carries a zone is first converted to UTC."""
-    if value.tzinfo is not None:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return text(value.isoformat(sep=" "))
+    """A time as the quoted text that a log holds."""
+    return text(zoneless(value).isoformat(sep=" "))
+
+
+def zoneless(value: datetime) -> datetime:
+    """The time in UTC without a zone, as the log has it. One that has no zone is taken to be UTC."""
+    return value if value.tzinfo is None else value.astimezone(UTC).replace(tzinfo=None)

@@ -41,6 +41,11 @@ def _leaf_values(node: Split | float, columns: np.ndarray) -> np.ndarray | float
     return np.where(_goes_left(node, columns), _leaf_values(node.left, columns), _leaf_values(node.right, columns))
 
 
+def margins(trees: Sequence[Split | float], intercept: float, columns: np.ndarray) -> np.ndarray:
+    """Each row's margin after all trees."""
+    return sum((_leaf_values(tree, columns) for tree in trees), np.full(columns.shape[1], intercept))
+
+
 def staged_margins(trees: Sequence[Split | float], intercept: float, columns: np.ndarray) -> np.ndarray:
     """Each row's margin before any tree and after each one."""
     steps = np.full((len(trees) + 1, columns.shape[1]), intercept)
@@ -56,6 +61,10 @@ def expected_value(node: Split | float) -> float:
     return node.left_share * expected_value(node.left) + (1 - node.left_share) * expected_value(node.right)
 
 
+def _depth(node: Split | float) -> int:
+    return 0 if isinstance(node, float) else 1 + max(_depth(node.left), _depth(node.right))
+
+
 def _paths(node: Split | float, columns: np.ndarray, tests: dict) -> Iterator[tuple[float, dict]]:
     """Each leaf with, per feature tested on the way, the share of training rows and the rows that pass."""
     if isinstance(node, float):
@@ -77,7 +86,7 @@ def shapley_values(trees: Sequence[Split | float], columns: np.ndarray) -> np.nd
     so Gauss quadrature is exact. It is worked out once per pattern of passes and then looked up.
     """
     values = np.zeros(columns.shape)
-    nodes, weights = np.polynomial.legendre.leggauss(len(columns) // 2 + 1)
+    nodes, weights = np.polynomial.legendre.leggauss(max(map(_depth, trees), default=0) // 2 + 1)
     progress, weights = (nodes[:, None, None] + 1) / 2, weights / 2
     for tree in trees:
         for leaf_value, tests in _paths(tree, columns, {}):

@@ -9,6 +9,7 @@ from cartcast.functions import literals, named
 from cartcast.functions.numbers import sigmoid
 from cartcast.models.base import Fit, Model
 from cartcast.models.grouped_logistic import minimise_log_loss
+from cartcast.operators.skew import as_lookup
 from cartcast.operators.splits import FOLDS, ClassCounts
 from cartcast.runtime import map_concurrently, materialise, union_all
 
@@ -25,7 +26,7 @@ def fit_sigmoids(scores: DataFrame, by: str) -> DataFrame:
     )
     totals = named(n_ones="sum(ones)", n_zeros="sum(zeros)", n_scores="count(*)", lowest="min(score)")
     width = named(width="if(count(*) > 1, max(score) - min(score), 1D)")
-    groups = ties.groupBy(by).agg(*totals, *width).where("n_ones > 0 AND n_zeros > 0")
+    groups = as_lookup(ties.groupBy(by).agg(*totals, *width).where("n_ones > 0 AND n_zeros > 0"))
     # Scores are stretched to run from 0 to 1, so that a narrow range costs no precision.
     points = ties.join(groups, by).selectExpr(
         by,

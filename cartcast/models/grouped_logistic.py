@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import named
 from cartcast.functions.numbers import sigmoid
+from cartcast.operators.skew import as_lookup
 from cartcast.runtime import materialise, small_frame, union_all
 
 # Coefficients are broadcast on every pass, so groups are fitted this many at a time.
@@ -54,9 +55,8 @@ def fit_balanced_per_group(counted: DataFrame, features: Sequence[str], by: Sequ
     spreads = {
         f"{x}_spread": f"if(min({x}) < max({x}), sqrt(sum(n * pow({x} - {x}_mean, 2)) / sum(n)), 1D)" for x in features
     }
-    moments = materialise(
-        counted.join(totals.where("ones > 0 AND ones < size"), list(by)).groupBy(*totals.columns).agg(*named(spreads))
-    )
+    two_sided = as_lookup(totals.where("ones > 0 AND ones < size"))
+    moments = as_lookup(counted.join(two_sided, list(by)).groupBy(*totals.columns).agg(*named(spreads)))
     points = counted.join(moments, list(by)).selectExpr(
         *by,
         "label * n * (size / (2 * ones)) AS positive",

@@ -5,18 +5,24 @@ from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.functions.arrays import sparse_entry
 from cartcast.models.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from cartcast.models.logistic import SparseLogistic
 from cartcast.models.registry import tree_registry
 from cartcast.models.trees import TreeEnsemble
-from cartcast.operators.encoding import Encoder
+from cartcast.operators.encoding import ENCODED_COLUMNS, Encoder, Indicators
 from cartcast.operators.scaling import Scaler
+from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES, PRODUCT_INDICATORS, PRODUCT_MEASURES
 from cartcast.operators.splits import ClassCounts
 from cartcast.operators.steps import TIMINGS, Vocabulary, with_scaled_steps
+from cartcast.runtime import materialise
 from cartcast.sources.files import read_json, write_json
 
+# About three visits in a hundred end in a purchase.
+SEQUENCE_BOOSTING = BoostingSettings(n_trees=20, max_depth=5, positive_weight=97 / 3)
+
 # A leaf must hold at least one in this many training rows, which bounds the indicators a tree can use.
 _ROWS_PER_LEAF_ROW = 2000
 
@@ -56,6 +62,13 @@ class TreeInputs:
         measures = {f"scaled_{name}": f"measures[{place}]" for place, name in enumerate(self.measures)}
         return measures | {f"slot_{slot}": sparse_entry("slots", "weights", str(slot)) for slot in self.slots}
 
+    def columns_by_source(self, indicators: Indicators) -> dict[str, list[str]]:
+        """The names of the inputs that stem from each column of the unencoded examples."""
+        sources = {name: [] for name in indicators.columns}
+        for row in indicators.table.where(F.col("slot").isin(self.slots)).select("slot", "source").collect():
+            sources[indicators.columns[row.source]].append(f"slot_{row.slot}")
+        return sources | {name: [f"scaled_{name}"] for name in self.measures}
+
     def transform(self, encoded: DataFrame) -> DataFrame:
         """Add the input columns."""
         return encoded.selectExpr("*", *[f"{sql} AS {name}" for name, sql in self.columns.items()])
@@ -162,6 +175,26 @@ def fit_encoded_trees(encoded: DataFrame, encoder: Encoder, row_id: str, setting
     return SequenceModel((encoder, inputs), classifier)
 
 
+def fit_category_logistic(examples: DataFrame) -> SequenceModel:
+    """The logistic model of category sequences."""
+    return fit_encoded_logistic(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+
+
+def fit_product_logistic(examples: DataFrame) -> SequenceModel:
+    """The logistic model of product sequences."""
+    return fit_encoded_logistic(examples, PRODUCT_INDICATORS, PRODUCT_MEASURES)
+
+
+def fit_category_trees(examples: DataFrame, settings: BoostingSettings = SEQUENCE_BOOSTING) -> SequenceModel:
+    """Boosted trees on the encoding of category sequences."""
+    encoder = Encoder.fit(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+    encoded = materialise(encoder.transform(examples).select("sequence_id", "label", *ENCODED_COLUMNS))
+    return fit_encoded_trees(encoded, encoder, "sequence_id", settings)
+
+
+CATEGORY_CLASSIFIERS = {"logistic": fit_category_logistic, "trees": fit_category_trees}
+
+
 def fit_step_trees(timed: DataFrame, inputs: StepInputs, row_id: str, settings: BoostingSettings) -> SequenceModel:
     """Fit boosted trees that see the order of a short sequence's steps."""
     return SequenceModel((inputs,), fit_boosted_trees(inputs.transform(timed), row_id, list(inputs.columns), settings))

@@ -10,6 +10,7 @@ from cartcast.models.base import Model, predict
 from cartcast.operators.cleaning import drop_repeats, in_categories, readable_rows
 from cartcast.operators.features import base_features
 from cartcast.operators.per_user import per_user
+from cartcast.operators.skew import look_up
 from cartcast.settings import MODELLED_CATEGORIES
 
 
@@ -26,7 +27,7 @@ def score_log(model: Model, log: DataFrame, categories: Sequence[str] = MODELLED
 def answer_picks(model: Model, picks: DataFrame, picked_rows: DataFrame) -> DataFrame:
     """Each pick with its user's number of log rows and, if any of them is a clean event, their prediction."""
     users = picked_rows.groupBy("user_id").count().join(score_log(model, picked_rows), "user_id", "left")
-    return picks.join(users, "user_id", "left").selectExpr(
+    return look_up(picks, users, "user_id", "left").selectExpr(
         "pick_id", "user_id", "coalesce(count, 0) AS n_rows", "prediction", f"{percent('probability')} AS percent"
     )
 

@@ -70,7 +70,7 @@ class TreeEnsemble:
     def with_margin(self, frame: DataFrame) -> DataFrame:
         """Add `margin`. Null features follow each split's `null_left`."""
         trees, start = self._nested(), self.intercept
-        margin = self._apply(frame, lambda x: pa.array(kernel.staged_margins(trees, start, x)[-1]), "double")
+        margin = self._apply(frame, lambda x: pa.array(kernel.margins(trees, start, x)), "double")
         return frame.withColumn("margin", margin)
 
     def with_staged_margins(self, frame: DataFrame) -> DataFrame:

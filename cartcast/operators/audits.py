@@ -10,7 +10,7 @@ from cartcast.functions.numbers import correlation
 from cartcast.operators.cleaning import readable_rows, standardise, tidy
 from cartcast.operators.profiling import with_share
 from cartcast.operators.ranking import running_totals
-from cartcast.runtime import materialise
+from cartcast.operators.skew import as_lookup, split_hot_keys
 from cartcast.settings import MODELLED_CATEGORIES, Windows
 from cartcast.sources.schema import EVENT_COLUMNS
 
@@ -41,13 +41,31 @@ def cleaning_counts(log: DataFrame, categories: Sequence[str] = MODELLED_CATEGOR
 
 def repeated_rows(log: DataFrame) -> DataFrame:
     """The rows that repeat an earlier one exactly as written, numbered within their group of copies."""
-    rows = log.selectExpr("event_id", f"struct({', '.join(EVENT_COLUMNS)}) AS content")
-    originals = (
-        rows.groupBy("content").agg(*named(first_event_id="min(event_id)", n_copies="count(*)")).where("n_copies > 1")
+    # The hash only places rows. Which of them are copies is decided on their whole content.
+    content = ", ".join(f"{name} + 0D" if name == "price" else name for name in EVENT_COLUMNS)
+    rows = log.selectExpr("event_id", f"struct({content}) AS content", f"xxhash64({content}) AS hash")
+    ordinary, mass_copies = split_hot_keys(rows, "hash")
+    numbered = _number_few_copies(ordinary)
+    if mass_copies is not None:
+        numbered = numbered.unionByName(_number_many_copies(mass_copies))
+    return numbered.where("copy_no > 1")
+
+
+def _number_few_copies(rows: DataFrame) -> DataFrame:
+    group = "PARTITION BY hash, content ORDER BY event_id"
+    return rows.repartition("hash").selectExpr(
+        "event_id",
+        f"first(event_id) OVER ({group}) AS first_event_id",
+        f"bigint(row_number() OVER ({group})) AS copy_no",
+        f"count(*) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_copies",
     )
-    copies = materialise(rows.join(originals, "content").drop("content"))
+
+
+def _number_many_copies(rows: DataFrame) -> DataFrame:
+    originals = as_lookup(rows.groupBy("content").agg(*named(first_event_id="min(event_id)")))
+    copies = rows.join(originals, "content").select("event_id", "first_event_id")
     numbered = running_totals(copies, ["event_id"], {"copy_no": "1"}, by=["first_event_id"])
-    return numbered.where("copy_no > 1").select("event_id", "first_event_id", "copy_no", "n_copies")
+    return numbered.withColumnRenamed("copy_no_total", "n_copies")
 
 
 def window_activity(events: DataFrame, windows: Windows) -> DataFrame:

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.functions import named
 from cartcast.operators.ranking import number_rows
 from cartcast.operators.scaling import Scaler, fit_robust_scaler
-from cartcast.runtime import broadcast_if_small
+from cartcast.operators.skew import broadcast_if_small, measure
+from cartcast.runtime import run_concurrently
 
 ENCODED_COLUMNS = ("measures", "slots", "weights")
 
-_BYTES_PER_SLOT = 48
-
 
 @dataclass(frozen=True)
 class Indicators:
@@ -48,18 +47,14 @@ class Indicators:
         if drop_if_binary:
             sizes = values.groupBy("source").agg(*named(n="count(*)", lowest=f"min(struct({', '.join(columns)}))"))
             values = values.subtract(sizes.where("n = 2").select("source", "lowest.*"))
-        return cls._measure(number_rows(values, ["source", *columns], "slot", start=0))
+        table = number_rows(values, ["source", *columns], "slot", start=0)
+        return cls(table, *measure(table))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read slots kept by `save`."""
-        return cls._measure(spark.read.parquet(path))
-
-    @classmethod
-    def _measure(cls, table: DataFrame) -> Self:
-        text = f"concat_ws('', {', '.join(f'string({name})' for name in table.columns)})"
-        size = f"coalesce(sum({_BYTES_PER_SLOT} + octet_length({text})), 0)"
-        return cls(table, *table.selectExpr("count(*)", size).first())
+        table = spark.read.parquet(path)
+        return cls(table, *measure(table))
 
     def save(self, path: str) -> None:
         """Keep the slots as a new Parquet table."""
@@ -88,7 +83,12 @@ class Encoder:
     @classmethod
     def fit(cls, training: DataFrame, categories: Sequence[str], measures: Sequence[str]) -> Self:
         """Learn slots, medians and ranges from training examples."""
-        return cls(Indicators.fit(training, categories), fit_robust_scaler(training, measures))
+        indicators, scaler = run_concurrently(
+            training.sparkSession,
+            lambda: Indicators.fit(training, categories),
+            lambda: fit_robust_scaler(training, measures),
+        )
+        return cls(indicators, scaler)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

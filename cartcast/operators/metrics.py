@@ -16,6 +16,8 @@ from cartcast.functions.numbers import ratio_or_zero
 from cartcast.operators.ranking import running_totals
 from cartcast.settings import DECISION_THRESHOLD
 
+CONFUSION_RATES = ("precision", "recall", "f1", "accuracy")
+
 # Keeps F1 defined where precision and recall are both 0.
 _F1_SMOOTHING = 1e-8
 
@@ -101,18 +103,21 @@ def _least_point(points: DataFrame, by: Sequence[str], cost: str, columns: Seque
 
 
 def confusion_metrics(
-    scores: DataFrame, by: Sequence[str] = (), threshold: float | str = DECISION_THRESHOLD
+    scores: DataFrame, by: Sequence[str] = (), threshold: float | str = DECISION_THRESHOLD, weight: str = "1"
 ) -> DataFrame:
-    """The confusion matrix and its rates, 0 where undefined. `threshold` is a number or a column."""
+    """The confusion matrix and its rates, 0 where undefined.
+
+    `threshold` is a number or a column. Each input row stands for `weight` examples.
+    """
     predicted = f"score >= {threshold if isinstance(threshold, str) else literals.double(threshold)}"
-    matrix = scores.groupBy(*by).agg(
-        *named(
-            tn=f"count_if(label = 0 AND NOT {predicted})",
-            fp=f"count_if(label = 0 AND {predicted})",
-            fn=f"count_if(label = 1 AND NOT {predicted})",
-            tp=f"count_if(label = 1 AND {predicted})",
-        )
-    )
+    cells = {
+        "tn": f"label = 0 AND NOT {predicted}",
+        "fp": f"label = 0 AND {predicted}",
+        "fn": f"label = 1 AND NOT {predicted}",
+        "tp": f"label = 1 AND {predicted}",
+    }
+    counts = {name: f"coalesce(sum(if({condition}, {weight}, 0)), 0)" for name, condition in cells.items()}
+    matrix = scores.groupBy(*by).agg(*named(counts))
     accuracy = ratio_or_zero("tp + tn", "tn + fp + fn + tp")
     return matrix.select("*", *named(_class_rates("tp", "fp", "fn"), accuracy=accuracy))
 

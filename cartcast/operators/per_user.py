@@ -12,42 +12,19 @@ group fits comfortably in a task; False, the default, promises nothing.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartcast.operators.cleaning import drop_repeats, readable_rows
-from cartcast.runtime import broadcast_if_small, materialise
-
-BUSY_USER_ROWS_SETTING = "spark.cartcast.busyUserRows"
-DEFAULT_BUSY_USER_ROWS = 200_000
-
-# Up to this many busy users become a filter on the scan; more are joined.
-MAX_LISTED_USERS = 500
+from cartcast.operators.skew import split_hot_keys
 
 type Build = Callable[[DataFrame, bool], DataFrame]
 
 
-def split_busy_users(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary users, and those of users above the row limit if there are any."""
-    limit = int(rows.sparkSession.conf.get(BUSY_USER_ROWS_SETTING, str(DEFAULT_BUSY_USER_ROWS)))
-    rows = rows.where("user_id IS NOT NULL")
-    busy = rows.groupBy("user_id").count().where(f"count > {limit}").select("user_id")
-    listed = [row.user_id for row in busy.orderBy("user_id").take(MAX_LISTED_USERS + 1)]
-    if not listed:
-        return rows, None
-    if len(listed) <= MAX_LISTED_USERS:
-        is_busy = F.col("user_id").isin(listed)
-        return rows.where(~is_busy), rows.where(is_busy)
-    busy = materialise(busy)
-    busy = broadcast_if_small(busy, 16 * busy.count())
-    return rows.join(busy, "user_id", "left_anti"), rows.join(busy, "user_id", "left_semi")
-
-
 def by_user(rows: DataFrame, build: Build, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Apply `build(rows, bounded)` to ordinary and busy users apart, and unite the results.
 
     `prepare` is row-wise work to do before the shuffle and after users have been counted.
     """
-    ordinary, busy = split_busy_users(rows)
+    ordinary, busy = split_hot_keys(rows.where("user_id IS NOT NULL"), "user_id")
     result = build(prepare(ordinary).repartition("user_id"), True)
     return result if busy is None else result.unionByName(build(prepare(busy), False))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.functions import literals, named
 from cartcast.functions.numbers import correlation, finite
 from cartcast.operators.quantiles import as_measures
+from cartcast.operators.skew import as_lookup
 from cartcast.runtime import materialise
 
 # Kernel densities below this are reported as zero.
@@ -103,19 +104,20 @@ def histogram(frame: DataFrame, value: str, bins: int, by: Sequence[str]) -> Dat
     Empty bins are listed. A constant group falls in bin 0 and has no `density`.
     """
     counts = _counted_values(frame, value, by)
-    ranges = counts.groupBy("series").agg(*named(lo="min(value)", hi="max(value)", total="sum(n)"))
+    ranges = as_lookup(counts.groupBy("series").agg(*named(lo="min(value)", hi="max(value)", total="sum(n)")))
     place = f"if(hi = lo, 0, int(least(floor(({bins} * (value - lo)) / (hi - lo)), {bins - 1})))"
-    filled = counts.join(ranges, "series").groupBy("series", *named(bin=place)).agg(*named(n="sum(n)"))
+    filled = counts.join(ranges, "series").selectExpr(*ranges.columns, f"{place} AS bin", "n")
     return (
-        ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
-        .join(filled, ["series", "bin"], "left")
+        filled.unionByName(ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS n"))
+        .groupBy(*ranges.columns, "bin")
+        .agg(*named(n_rows="sum(n)"))
         .selectExpr(
             "series.*",
             "bin",
             f"lo + bin * (hi - lo) / {bins} AS bin_start",
             f"lo + (bin + 1) * (hi - lo) / {bins} AS bin_end",
-            "coalesce(n, 0) AS n_rows",
-            f"try_divide(coalesce(n, 0), (hi - lo) / {bins} * total) AS density",
+            "n_rows",
+            f"try_divide(n_rows, (hi - lo) / {bins} * total) AS density",
         )
     )
 
@@ -129,14 +131,14 @@ def kernel_density(frame: DataFrame, value: str, by: Sequence[str], points: int
     means = counts.groupBy("series").agg(*named(mean="sum(n * value) / sum(n)"))
     deviation = "sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1))"
     shapes = (
-        counts.join(means, "series")
+        counts.join(as_lookup(means), "series")
         .groupBy("series")
         .agg(*named(bandwidth=f"{deviation} * pow(sum(n), -0.2D)", lo="min(value)", hi="max(value)"))
         .where("lo < hi")
     )
     kernels = "sum(n * exp(-0.5D * pow((x - value) / bandwidth, 2)))"
     return (
-        counts.join(shapes, "series")
+        counts.join(as_lookup(shapes), "series")
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .selectExpr("*", f"lo - 3 * bandwidth + point_no * (hi - lo + 6 * bandwidth) / {points - 1} AS x")
         .groupBy("series", "point_no", "x", "bandwidth")

@@ -5,8 +5,11 @@ order is cut into consecutive blocks. Each block is summed on its own and then s
 totals of the blocks before it, of which there are only as many as partitions.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ _PLACE_BITS = 33
 
 # Digests are uniform, so their first three hexadecimal digits cut the draw order into 4096 even blocks.
 _DRAW_BLOCK_DIGITS = 3
+_DIGEST_DIGITS = 32
 
 
 def cut_into_blocks(frame: DataFrame, order: Order) -> DataFrame:
@@ -73,6 +77,77 @@ def draw_ranks(
     return _sum_across_blocks(blocked, ["digest", row_id], {"draw": "1"}, by).drop("digest")
 
 
+def first_drawn(
+    frame: DataFrame,
+    row_id: str,
+    sizes: Sequence[Callable[[int], int]],
+    stratum: str = "0",
+    seed: int = SEED,
+    stream: str | None = None,
+) -> list[str]:
+    """For each of `sizes`, a SQL condition that holds for exactly the first `size(n)` of a stratum's `n` rows.
+
+    No row is sorted or shuffled. Counting digests by their first digits shows the block that a cut
+    falls in, and that block is counted by further digits until the cut lies between two blocks.
+    Each pass narrows it 4096-fold. `stratum` is a whole-number expression with few values, such as the label.
+    """
+    digest = draw_key(row_id, seed, stream)
+    digests = frame.selectExpr(f"{stratum} AS stratum", f"{digest} AS digest")
+    blocks = _count_blocks(digests, {""})
+    cuts = {
+        (i, value): _Cut("", size(counts.total()), counts.total())
+        for (value, _), counts in blocks.items()
+        for i, size in enumerate(sizes)
+    }
+    while True:
+        for (i, value), cut in cuts.items():
+            if cut.is_inside_block:
+                cuts[i, value] = cut.narrowed(blocks[value, cut.prefix])
+        prefixes = {cut.prefix for cut in cuts.values() if cut.is_inside_block}
+        if not prefixes:
+            break
+        blocks = _count_blocks(digests, prefixes)
+    bounds = [
+        " ".join(f"WHEN {value} THEN '{cut.bound}'" for (i, value), cut in cuts.items() if i == wanted)
+        for wanted in range(len(sizes))
+    ]
+    return [f"({digest} < CASE {stratum} {cases} END)" if cases else "false" for cases in bounds]
+
+
+class _Cut(NamedTuple):
+    """A cut after the first `n_taken` of the `n_rows` whose digests start with `prefix`."""
+
+    prefix: str
+    n_taken: int
+    n_rows: int
+
+    @property
+    def is_inside_block(self) -> bool:
+        return 0 < self.n_taken < self.n_rows and len(self.prefix) < _DIGEST_DIGITS
+
+    @property
+    def bound(self) -> str:
+        """Text that sorts after exactly the digests before the cut, as 'g' follows all hexadecimal digits."""
+        return f"{self.prefix}g" if self.n_taken > 0 else self.prefix
+
+    def narrowed(self, counts: Mapping[str, int]) -> "_Cut":
+        prefixes = sorted(counts)
+        starts = list(accumulate((counts[prefix] for prefix in prefixes), initial=0))
+        place = bisect_left(starts, self.n_taken) - 1
+        return _Cut(prefixes[place], self.n_taken - starts[place], counts[prefixes[place]])
+
+
+def _count_blocks(digests: DataFrame, prefixes: set[str]) -> dict[tuple[int, str], Counter[str]]:
+    """Per stratum and each of the equally long `prefixes`, the sizes of the blocks that it divides into."""
+    length = len(min(prefixes))
+    inside = digests.where(F.substring("digest", 1, length).isin(sorted(prefixes)))
+    counts = inside.groupBy("stratum", F.substring("digest", 1, length + _DRAW_BLOCK_DIGITS)).count()
+    blocks = defaultdict(Counter)
+    for value, prefix, n in counts.collect():
+        blocks[value, prefix[:length]][prefix] = n
+    return blocks
+
+
 def _sum_across_blocks(blocked: DataFrame, order: Order, amounts: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     # A struct key matches null group values too, and lets the join reuse the window's partitioning.
     rows = blocked.selectExpr("*", f"struct({', '.join([*by, 'block'])}) AS block_key")

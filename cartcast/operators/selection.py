@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import literals
 from cartcast.operators.ranking import number_rows
+from cartcast.operators.skew import look_up
 
 # Named log sizes for experiments, in rows.
 SIZE_PRESETS = {"200k": 200_000, "1M": 1_000_000, "10M": 10_000_000, "all": None}
@@ -39,9 +40,9 @@ def without_last_rows(log: DataFrame, n: int) -> DataFrame:
     return first_rows(log, log.count() - n)
 
 
-def rows_of(log: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows, each once, of the users, sessions or categories listed in the columns of `wanted`."""
-    return log.join(wanted.distinct(), wanted.columns, "left_semi").select(*log.columns)
+def rows_of(log: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows, each once, of the users, sessions or categories that `wanted` lists under `key`."""
+    return look_up(log, wanted.select(key).distinct(), key, "left_semi").select(*log.columns)
 
 
 def in_time_order(events: DataFrame, name: str = "position") -> DataFrame:

@@ -13,7 +13,9 @@ from cartcast.functions.arrays import without_last
 from cartcast.functions.times import MINUTE, elapsed, time_text
 from cartcast.operators.profiling import value_counts
 from cartcast.operators.quantiles import QUARTILES, aggregate_with_quantiles
-from cartcast.operators.ranking import cut_into_blocks
+from cartcast.operators.ranking import cut_into_blocks, running_totals
+from cartcast.operators.skew import hot_key_rows
+from cartcast.runtime import materialise
 
 SESSION = ("user_id", "user_session")
 CATEGORY_VISIT = (*SESSION, "category_id")
@@ -51,10 +53,35 @@ def sequence_labels(events: DataFrame) -> DataFrame:
 def category_sequences(events: DataFrame, bounded: bool = False) -> DataFrame:
     """One example per visit to a category: the actions before the last, timing and price spread."""
     visits = _whole_sequences(events, CATEGORY_VISIT, bounded, price_quantiles=QUARTILES)
+    return _describe_visits(visits, _prefix_text("event_types", "one_view"))
+
+
+def category_examples(events: DataFrame, bounded: bool = False) -> DataFrame:
+    """`category_sequences` for models, which only ask whether two `seq` are equal.
+
+    A visit with more events than a task may hold is never spelt out. Its `seq` is a 128-bit digest
+    of every action and its place, which tasks work out piece by piece.
+    """
+    if bounded:
+        return category_sequences(events, bounded)
+    limit = hot_key_rows(events.sparkSession)
+    rows = materialise(sequence_events(events).select(*CATEGORY_VISIT, *EVENT_ORDER, "event_type", "price"))
+    halves = (f"hex(bit_xor(if(place < place_total, xxhash64({half}, place, event_type), 0)))" for half in (1, 2))
+    texts = named(
+        event_types=f"sort_array(collect_list(if(place_total <= {limit}, struct(place, event_type), NULL))).event_type",
+        digest=f"concat_ws('-', {', '.join(halves)})",
+    )
+    spelt = running_totals(rows, EVENT_ORDER, {"place": "1"}, CATEGORY_VISIT).groupBy(*CATEGORY_VISIT).agg(*texts)
+    visits = aggregate_with_quantiles(rows, CATEGORY_VISIT, _OUTLINE, "price", QUARTILES)
+    seq = f"if(n_events > {limit}, digest, {_prefix_text('event_types', 'one_view')})"
+    return _describe_visits(visits.join(spelt, list(CATEGORY_VISIT), "left"), seq)
+
+
+def _describe_visits(visits: DataFrame, seq: str) -> DataFrame:
     return visits.selectExpr(
         "sequence_id",
         *CATEGORY_VISIT,
-        f"{_prefix_text('event_types', 'one_view')} AS seq",
+        f"{seq} AS seq",
         "target",
         "label",
         "greatest(n_events - 1, 1) AS sequence_len",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions import literals, named
-from cartcast.operators.ranking import draw_ranks, running_totals
+from cartcast.operators.ranking import draw_ranks, first_drawn, running_totals
 from cartcast.settings import SEED
 
 FOLDS = 5
@@ -75,24 +75,29 @@ def with_class_weights(examples: DataFrame) -> DataFrame:
 
 def stratified_split(examples: DataFrame, row_id: str, test: Fraction = FIFTH, seed: int = SEED) -> DataFrame:
     """Add `split`: 'test' for that share of each label, to the nearest row, and 'train' for the rest."""
-    split = f"if(draw <= {_nearest_share('draw_total', test)}, 'test', 'train')"
-    return _assign(draw_ranks(examples, row_id, ["label"], seed), "split", split)
+    (is_test,) = first_drawn(examples, row_id, [lambda n: _nearest(n * test)], "label", seed)
+    return examples.withColumn("split", F.expr(f"if({is_test}, 'test', 'train')"))
 
 
 def three_way_split(
     examples: DataFrame, row_id: str, test: Fraction = FIFTH, validation: Fraction = FIFTH, seed: int = SEED
 ) -> DataFrame:
     """Add `split`: a 'test' share of each label, a 'validation' share of what remains, and 'fit'."""
-    n_test = _nearest_share("draw_total", test)
-    n_validation = _nearest_share(f"(draw_total - {n_test})", validation)
-    split = f"if(draw <= {n_test}, 'test', if(draw <= {n_test} + {n_validation}, 'validation', 'fit'))"
-    return _assign(draw_ranks(examples, row_id, ["label"], seed), "split", split)
+
+    def n_test(n: int) -> int:
+        return _nearest(n * test)
+
+    def n_held_out(n: int) -> int:
+        return n_test(n) + _nearest((n - n_test(n)) * validation)
+
+    is_test, is_held_out = first_drawn(examples, row_id, [n_test, n_held_out], "label", seed)
+    return examples.withColumn("split", F.expr(f"if({is_test}, 'test', if({is_held_out}, 'validation', 'fit'))"))
 
 
 def random_split(examples: DataFrame, row_id: str, test: Fraction = FIFTH, seed: int = SEED) -> DataFrame:
     """Add `split` regardless of label: 'test' for that share of all rows, rounded up, else 'train'."""
-    split = f"if((draw - 1) * {test.denominator} < draw_total * {test.numerator}, 'test', 'train')"
-    return _assign(draw_ranks(examples, row_id, seed=seed), "split", split)
+    (is_test,) = first_drawn(examples, row_id, [lambda n: math.ceil(n * test)], seed=seed)
+    return examples.withColumn("split", F.expr(f"if({is_test}, 'test', 'train')"))
 
 
 def shuffled_folds(examples: DataFrame, row_id: str, k: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -106,8 +111,8 @@ def ordered_folds(examples: DataFrame, row_id: str, k: int = FOLDS) -> DataFrame
     return _assign(ranked, "ordered_fold", f"int({k} * (draw - 1) DIV draw_total)")
 
 
-def _nearest_share(count: str, share: Fraction) -> str:
-    return f"((2 * {share.numerator} * {count} + {share.denominator}) DIV {2 * share.denominator})"
+def _nearest(size: Fraction) -> int:
+    return math.floor(size + Fraction(1, 2))
 
 
 def _assign(ranked: DataFrame, name: str, rule: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import metrics, sequences
 from cartcast.operators.cleaning import in_categories
-from cartcast.operators.encoding import ENCODED_COLUMNS, Encoder
 from cartcast.operators.labels import base_training_set
-from cartcast.operators.per_user import per_user
+from cartcast.operators.per_user import Build, per_user
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
 from cartcast.operators.splits import OneClassError, stratified_split, three_way_split
 from cartcast.operators.steps import with_step_timing
@@ -40,7 +39,7 @@ def modelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_users(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
-    """The base training set with its stratified `split`."""
+    """The base training set with its stratified `split`, checkpointed."""
     return stratified_split(materialise(base_training_set(read_log(spark, data_dir), windows)), "user_id")
 
 
@@ -51,23 +50,20 @@ def split_sequence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sequences(
-    spark: SparkSession, data_dir: str, inputs: Sequence[str] = CATEGORY_INDICATORS + CATEGORY_MEASURES
+    spark: SparkSession,
+    data_dir: str,
+    inputs: Sequence[str] = CATEGORY_INDICATORS + CATEGORY_MEASURES,
+    build: Build = sequences.category_examples,
 ) -> DataFrame:
     """Category sequences with their label, `inputs` and `split`, checkpointed."""
-    examples = per_user(modelled_log(spark, data_dir), sequences.category_sequences)
-    return materialise(three_way_split(materialise(examples.select("sequence_id", "label", *inputs)), "sequence_id"))
+    examples = per_user(modelled_log(spark, data_dir), build)
+    return three_way_split(materialise(examples.select("sequence_id", "label", *inputs)), "sequence_id")
 
 
 def split_short_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short category sequences with timed steps, checkpointed. Their `split` is drawn among all sequences."""
     examples = materialise(per_user(modelled_log(spark, data_dir), sequences.step_sequences))
-    return materialise(with_step_timing(three_way_split(examples, "sequence_id").where("is_short")))
-
-
-def encode_training_sequences(examples: DataFrame) -> tuple[Encoder, DataFrame]:
-    """The encoder fitted on the given category sequences, and those sequences encoded and checkpointed."""
-    encoder = Encoder.fit(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES)
-    return encoder, materialise(encoder.transform(examples).select("sequence_id", "label", *ENCODED_COLUMNS))
+    return with_step_timing(three_way_split(examples, "sequence_id").where("is_short"))
 
 
 def report_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -1,16 +1,26 @@
-"""Jobs that show what saved models rely on."""
+"""Jobs that show what models rely on.
+
+User models come from the data folder. A sequence model is read from the `model_dir` that a
+training job saved it in, or else fitted on the training sequences.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.models import explain
 from cartcast.models.registry import linear_registry, tree_registry
+from cartcast.models.sequence import SequenceModel, fit_category_logistic, fit_category_trees
 from cartcast.models.serving import current_features
 from cartcast.operators.features import BASE_FEATURES
-from cartcast.plans.common import TEST, job_folder, split_users
+from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
+from cartcast.plans.common import TEST, TRAINING, empty_without_both_labels, job_folder, split_sequences, split_users
 from cartcast.settings import TWO_DAY_WINDOWS, Windows
 from cartcast.sources.files import report_table
 from cartcast.sources.tables import read_log
 
+_SEQUENCE_ATTRIBUTIONS = "sequence_id bigint, feature string, attribution double, base_value double"
+
 
 def tree_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how often each saved tree model splits on them."""
@@ -44,7 +54,49 @@ def tree_attributions(
     """Explain every user's score under the saved tree model with exact Shapley values, and report their means."""
     model = tree_registry(spark, models_dir or data_dir).load(version).model
     users = current_features(read_log(spark, data_dir))
-    attributions = explain.tree_attributions(model, users, "user_id", BASE_FEATURES)
-    folder = job_folder(spark, "tree_attributions", output_dir)
+    attributions = explain.tree_attributions(model, users, "user_id", {name: [name] for name in BASE_FEATURES})
+    return _with_reported_means(attributions, job_folder(spark, "tree_attributions", output_dir))
+
+
+@empty_without_both_labels("feature string, base_auc double, drops array<double>, mean_drop double, std_drop double")
+def sequence_permutation_importance(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, repeats: int = 5
+) -> DataFrame:
+    """Measure how far the category sequence model's held-out ROC-AUC falls when each of its inputs is shuffled."""
+    model, held_out = _sequence_model(spark, data_dir, model_dir, fit_category_logistic)
+    inputs = CATEGORY_INDICATORS + CATEGORY_MEASURES
+    drops = explain.permutation_drops(model, held_out, "sequence_id", inputs, repeats=repeats)
+    return drops.withColumnRenamed("base_score", "base_auc")
+
+
+@empty_without_both_labels(_SEQUENCE_ATTRIBUTIONS)
+def sequence_linear_attributions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Explain every held-out category sequence's score under the logistic model, input by input."""
+    model, held_out = _sequence_model(spark, data_dir, model_dir, fit_category_logistic)
+    attributions = explain.encoded_linear_attributions(model, held_out, "sequence_id")
+    return _with_reported_means(attributions, job_folder(spark, "sequence_linear_attributions", output_dir))
+
+
+@empty_without_both_labels(_SEQUENCE_ATTRIBUTIONS)
+def sequence_tree_attributions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Explain every held-out category sequence's score under boosted trees, by Shapley values summed per input."""
+    model, held_out = _sequence_model(spark, data_dir, model_dir, fit_category_trees)
+    attributions = explain.encoded_tree_attributions(model, held_out, "sequence_id")
+    return _with_reported_means(attributions, job_folder(spark, "sequence_tree_attributions", output_dir))
+
+
+def _sequence_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, fit: Callable[[DataFrame], SequenceModel]
+) -> tuple[SequenceModel, DataFrame]:
+    examples = split_sequences(spark, data_dir)
+    model = fit(examples.where(TRAINING)) if model_dir is None else SequenceModel.load(spark, model_dir)
+    return model, examples.where(TEST)
+
+
+def _with_reported_means(attributions: DataFrame, folder: str) -> DataFrame:
     report_table(explain.mean_attributions(attributions), folder, "mean_attributions")
     return attributions

@@ -7,7 +7,7 @@ from cartcast.operators.encoding import Indicators
 from cartcast.operators.features import BASE_FEATURES
 from cartcast.operators.labels import user_labels
 from cartcast.operators.scaling import fit_robust_scaler, fit_standard_scaler
-from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
+from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES, category_sequences
 from cartcast.operators.steps import TIMINGS, Vocabulary, fit_step_scaler, with_scaled_steps
 from cartcast.plans.common import (
     FIT,
@@ -40,7 +40,7 @@ def class_weights(spark: SparkSession, data_dir: str, *, windows: Windows = TWO_
 
 
 def _training_labels(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
-    return materialise(stratified_split(spark, data_dir, windows=windows).where(TRAINING).drop("split"))
+    return stratified_split(spark, data_dir, windows=windows).where(TRAINING).drop("split")
 
 
 def sequence_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def standard_scaled_features(
     spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS, output_dir: str | None = None
 ) -> DataFrame:
     """Fill and standardise the base features, and keep the training users' statistics for later scoring."""
-    users = materialise(split_users(spark, data_dir, windows))
+    users = split_users(spark, data_dir, windows)
     scaler = fit_standard_scaler(users.where(TRAINING), BASE_FEATURES)
     scaler.save(spark, f"{job_folder(spark, 'standard_scaled_features', output_dir)}/scaler.json")
     return scaler.transform(users).selectExpr("user_id", "split", "label", *BASE_FEATURES)
@@ -68,7 +68,7 @@ def robust_scaled_sequences(spark: SparkSession, data_dir: str, *, output_dir: s
 
 def one_hot_sequences(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Give each sequence's category and text their indicator slots, and keep the slots for later scoring."""
-    examples = split_sequences(spark, data_dir, CATEGORY_INDICATORS)
+    examples = split_sequences(spark, data_dir, CATEGORY_INDICATORS, category_sequences)
     indicators = Indicators.fit(examples.where(TRAINING), CATEGORY_INDICATORS)
     indicators.save(f"{job_folder(spark, 'one_hot_sequences', output_dir)}/slots")
     return indicators.transform(examples).selectExpr(

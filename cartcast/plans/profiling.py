@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.events import category_level
+from cartcast.functions.times import MINUTE
 from cartcast.operators import audits, categories, profiling, sketches
 from cartcast.operators.cleaning import matching_categories, readable_rows, tidy
 from cartcast.operators.features import BASE_FEATURES
@@ -10,7 +11,7 @@ from cartcast.operators.labels import base_training_set
 from cartcast.operators.quantiles import as_measures, describe
 from cartcast.operators.sessions import purchases_with_sessions
 from cartcast.plans.common import modelled_log
-from cartcast.plans.events import session_stats
+from cartcast.plans.events import purchase_sessions, session_stats
 from cartcast.runtime import materialise, small_frame, union_all
 from cartcast.settings import OPEN_WINDOWS, TWO_DAY_WINDOWS, Windows
 from cartcast.sources.tables import read_log
@@ -60,6 +61,18 @@ def session_size_density(spark: SparkSession, data_dir: str, *, windows: Windows
     return profiling.kernel_density(sizes, "session_events", ["population"])
 
 
+def purchase_session_histograms(
+    spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS
+) -> DataFrame:
+    """Show how many events, in 30 bins, and how many minutes, in 40, the sessions behind purchases take."""
+    purchases = materialise(purchase_sessions(spark, data_dir, windows=windows))
+    shown = {"events": ("session_events", 30), "minutes": (f"session_duration / {MINUTE}", 40)}
+    return union_all(
+        profiling.histogram(purchases.selectExpr(f"'{name}' AS measure", f"{value} AS x"), "x", bins, ["measure"])
+        for name, (value, bins) in shown.items()
+    ).selectExpr("measure", "bin", "bin_start", "bin_end", "n_rows AS n_purchases")
+
+
 def _session_populations(spark: SparkSession, data_dir: str, windows: Windows) -> tuple[DataFrame, DataFrame]:
     sessions = materialise(session_stats(spark, data_dir))
     return sessions, purchases_with_sessions(modelled_log(spark, data_dir), sessions, windows)

@@ -103,15 +103,27 @@ SELECT brand, count(*) AS n_events, row_number() OVER (ORDER BY count(*) DESC, b
 FROM ({TIDY_EVENTS}) WHERE brand <> 'unknown' GROUP BY brand QUALIFY brand_rank <= 20
 """
 
-PRICE_HISTOGRAM = f"""
-WITH prices AS (
-    SELECT price, min(price) OVER () AS lo, max(price) OVER () AS hi FROM ({TIDY_EVENTS}) WHERE price IS NOT NULL),
-placed AS (SELECT price, CASE WHEN hi = lo THEN 0 ELSE least(floor(100 * (price - lo) / (hi - lo)), 99) END::INT AS bin
-           FROM prices),
-bins AS (SELECT *, unnest(range(100))::INT AS bin FROM (SELECT DISTINCT lo, hi FROM prices))
-SELECT bin, lo + bin * (hi - lo) / 100 AS bin_start, lo + (bin + 1) * (hi - lo) / 100 AS bin_end,
-       count(price) AS n_events
-FROM bins LEFT JOIN placed USING (bin) GROUP BY ALL
+
+def _histogram(rows: str, value: str, bins: int, count: str) -> str:
+    return f"""
+    WITH known AS (SELECT x, min(x) OVER () AS lo, max(x) OVER () AS hi
+                   FROM (SELECT ({value})::DOUBLE AS x FROM ({rows})) WHERE x IS NOT NULL),
+    placed AS (
+        SELECT x, CASE WHEN hi = lo THEN 0 ELSE least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1}) END::INT AS bin
+        FROM known),
+    bins AS (SELECT *, unnest(range({bins}))::INT AS bin FROM (SELECT DISTINCT lo, hi FROM known))
+    SELECT bin, lo + bin * (hi - lo) / {bins} AS bin_start, lo + (bin + 1) * (hi - lo) / {bins} AS bin_end,
+           count(x) AS {count}
+    FROM bins LEFT JOIN placed USING (bin) GROUP BY ALL
+    """
+
+
+PRICE_HISTOGRAM = _histogram(TIDY_EVENTS, "price", 100, "n_events")
+
+PURCHASE_SESSION_HISTOGRAMS = f"""
+SELECT 'events' AS measure, * FROM ({_histogram(PURCHASE_SESSIONS, "session_events", 30, "n_purchases")})
+UNION ALL
+SELECT 'minutes', * FROM ({_histogram(PURCHASE_SESSIONS, "session_duration / 60", 40, "n_purchases")})
 """
 
 WINDOW_SUMMARY = f"""

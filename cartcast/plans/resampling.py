@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import resampling
-from cartcast.operators.encoding import ENCODED_COLUMNS
+from cartcast.operators.encoding import ENCODED_COLUMNS, Encoder
 from cartcast.operators.neighbours import nearest_neighbours
-from cartcast.operators.sequences import CATEGORY_MEASURES
-from cartcast.plans.common import (
-    TRAINING,
-    encode_training_sequences,
-    job_folder,
-    split_sequence_labels,
-    split_sequences,
-)
+from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
+from cartcast.plans.common import TRAINING, job_folder, split_sequence_labels, split_sequences
 from cartcast.runtime import materialise
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(split_sequence_labels(spark, data_dir).where(TRAINING).drop("split"))
+    return split_sequence_labels(spark, data_dir).where(TRAINING).drop("split")
 
 
 def _encoded_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode_training_sequences(split_sequences(spark, data_dir).where(TRAINING))[1]
+    training = split_sequences(spark, data_dir).where(TRAINING)
+    encoder = Encoder.fit(training, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+    return materialise(encoder.transform(training).select("sequence_id", "label", *ENCODED_COLUMNS))
 
 
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:

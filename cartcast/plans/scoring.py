@@ -48,7 +48,7 @@ def score_picked_users(
     """Tell each requested user's chance of buying, and export those users' raw `events` as CSV."""
     saved = tree_registry(spark, models_dir or data_dir).load(version)
     picks = read_picks(spark, data_dir)
-    picked_rows = materialise(rows_of(read_log(spark, data_dir), picks.select("user_id")))
+    picked_rows = materialise(rows_of(read_log(spark, data_dir), picks, "user_id"))
     write_csv(picked_rows, f"{job_folder(spark, 'score_picked_users', output_dir)}/events")
     return serving.answer_picks(saved.model, picks, picked_rows)
 

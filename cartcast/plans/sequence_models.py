@@ -1,22 +1,27 @@
-"""Jobs that train and tune models of whether a visit ends in a purchase."""
+"""Jobs that train and tune models of whether a visit ends in a purchase.
+
+Where a job takes a `classifier`, that is 'logistic' or 'trees'.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.models import boosting, search
+from cartcast.models import boosting, learning_curves, search
 from cartcast.models.base import decide, predict
-from cartcast.models.boosting import BoostingSettings, fit_with_early_stopping
+from cartcast.models.boosting import BoostingSettings, fit_boosted_trees, fit_with_early_stopping
 from cartcast.models.calibration import fit_calibrated
 from cartcast.models.sequence import (
+    CATEGORY_CLASSIFIERS,
+    SEQUENCE_BOOSTING,
     SequenceModel,
     StepInputs,
     TreeInputs,
-    fit_encoded_logistic,
-    fit_encoded_trees,
+    fit_category_logistic,
+    fit_category_trees,
+    fit_product_logistic,
     fit_step_trees,
 )
 from cartcast.models.validation import cross_validate
@@ -32,7 +37,6 @@ from cartcast.plans.common import (
     TRAINING,
     VALIDATION,
     empty_without_both_labels,
-    encode_training_sequences,
     job_folder,
     quality_reports,
     report_tables,
@@ -40,11 +44,9 @@ from cartcast.plans.common import (
     split_short_sequences,
 )
 from cartcast.plans.sequences import product_sequences
-from cartcast.runtime import map_concurrently, materialise, small_frame, union_all
+from cartcast.runtime import map_concurrently, materialise, run_concurrently, small_frame, union_all
 from cartcast.sources.files import report_table, report_values, write_table
 
-# About three visits in a hundred end in a purchase.
-SEQUENCE_BOOSTING = BoostingSettings(n_trees=20, max_depth=5, positive_weight=97 / 3)
 STEP_BOOSTING = BoostingSettings(n_trees=15, max_depth=4)
 TIMED_STEP_POSITIVE_WEIGHT = 32
 
@@ -52,8 +54,7 @@ TIMED_STEP_POSITIVE_WEIGHT = 32
 SAMPLER_BOOSTING = BoostingSettings(n_trees=4, max_depth=4, positive_weight=1)
 
 _PREDICTIONS = "sequence_id bigint, label int, probability double, prediction int"
-
-_fit_category_logistic = partial(fit_encoded_logistic, categories=CATEGORY_INDICATORS, measures=CATEGORY_MEASURES)
+_VALIDATION_METRICS = (*metrics.CONFUSION_RATES, "average_precision")
 
 
 def _keep_and_test(model: SequenceModel, examples: DataFrame, folder: str) -> DataFrame:
@@ -70,21 +71,29 @@ def _training_folds(examples: DataFrame) -> DataFrame:
     return materialise(shuffled_folds(examples.where(TRAINING), "sequence_id"))
 
 
+def _split_product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = product_sequences(spark, data_dir).select("sequence_id", "label", *PRODUCT_INDICATORS, *PRODUCT_MEASURES)
+    return random_split(materialise(visits), "sequence_id", test=Fraction(3, 10))
+
+
+def _undersampled(examples: DataFrame) -> DataFrame:
+    return materialise(SAMPLERS["undersample"](examples, "sequence_id"))
+
+
 @empty_without_both_labels(_PREDICTIONS)
 def category_sequence_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Predict whether a visit to a category ends in a purchase, with a logistic model kept with its encoding."""
     examples = split_sequences(spark, data_dir)
-    model = _fit_category_logistic(examples.where(TRAINING))
+    model = fit_category_logistic(examples.where(TRAINING))
     return _keep_and_test(model, examples, job_folder(spark, "category_sequence_model", output_dir))
 
 
 @empty_without_both_labels(_PREDICTIONS)
 def product_sequence_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Predict whether a visit to a product ends in a purchase, training on undersampled visits."""
-    visits = product_sequences(spark, data_dir).select("sequence_id", "label", *PRODUCT_INDICATORS, *PRODUCT_MEASURES)
-    examples = materialise(random_split(materialise(visits), "sequence_id", test=Fraction(3, 10)))
-    kept = materialise(SAMPLERS["undersample"](examples.where(TRAINING), "sequence_id"))
-    model = fit_encoded_logistic(kept, PRODUCT_INDICATORS, PRODUCT_MEASURES)
+    examples = _split_product_sequences(spark, data_dir)
+    kept = _undersampled(examples.where(TRAINING))
+    model = fit_product_logistic(kept)
     folder = job_folder(spark, "product_sequence_model", output_dir)
     report_values(spark, asdict(ClassCounts.of(kept)), folder, "undersampled_counts")
     return _keep_and_test(model, examples, folder)
@@ -96,8 +105,7 @@ def sequence_boosting(
 ) -> DataFrame:
     """Predict whether a visit to a category ends in a purchase, with boosted trees on its encoding."""
     examples = split_sequences(spark, data_dir)
-    encoder, encoded = encode_training_sequences(examples.where(TRAINING))
-    model = fit_encoded_trees(encoded, encoder, "sequence_id", settings)
+    model = fit_category_trees(examples.where(TRAINING), settings)
     return _keep_and_test(model, examples, job_folder(spark, "sequence_boosting", output_dir))
 
 
@@ -169,20 +177,53 @@ def step_sequence_model(
     return predictions
 
 
-def cross_validate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the logistic sequence model, its encoding refitted for each fold, on five metrics."""
-    names = ("precision", "recall", "f1", "accuracy", "average_precision")
-    return cross_validate(_training_folds(split_sequences(spark, data_dir)), _fit_category_logistic, names)
+def cross_validate_sequences(spark: SparkSession, data_dir: str, *, classifier: str = "logistic") -> DataFrame:
+    """Cross-validate the category sequence model, its encoding refitted for each fold, on five metrics."""
+    training = _training_folds(split_sequences(spark, data_dir))
+    return cross_validate(training, CATEGORY_CLASSIFIERS[classifier], _VALIDATION_METRICS)
+
+
+def cross_validate_product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the product sequence model, undersampling only the folds that it is fitted on."""
+    training = _training_folds(_split_product_sequences(spark, data_dir))
+    return cross_validate(training, lambda folds: fit_product_logistic(_undersampled(folds)), _VALIDATION_METRICS)
+
+
+def sequence_learning_curve(
+    spark: SparkSession, data_dir: str, *, classifier: str = "logistic", metric: str = "recall", n_sizes: int = 3
+) -> DataFrame:
+    """Show whether more sequences would help the category model to catch purchases, by its recall at several sizes."""
+    training, sizes = _training_folds(split_sequences(spark, data_dir)), learning_curves.even_fractions(n_sizes)
+    curve = learning_curves.learning_curve(training, "sequence_id", CATEGORY_CLASSIFIERS[classifier], sizes, metric)
+    return curve.withColumnRenamed("size", "fraction")
+
+
+def sequence_random_search(
+    spark: SparkSession, data_dir: str, *, budget: search.Budget = search.SHORT_SEARCH, output_dir: str | None = None
+) -> DataFrame:
+    """Search boosting settings for category sequences by five-fold average precision, and save the best `model`."""
+    training = _training_folds(split_sequences(spark, data_dir))
+    # Trees split on order alone, so one encoding can serve every fold.
+    encoder = Encoder.fit(training, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+    encoded = materialise(encoder.transform(training))
+    inputs = TreeInputs.fit(encoded, encoder.measure_names, SEQUENCE_BOOSTING.min_leaf_rows)
+    prepared, features = inputs.transform(encoded), list(inputs.columns)
+    trials = search.search_settings(prepared, "sequence_id", features, search.SEQUENCE_SPACE, budget)
+    if ClassCounts.of(training).has_both:
+        best = fit_boosted_trees(prepared, "sequence_id", features, budget.cap(trials[0].settings))
+        folder = job_folder(spark, "sequence_random_search", output_dir)
+        SequenceModel((encoder, inputs), best).save(spark, f"{folder}/model")
+    return search.trial_table(spark, trials, budget)
 
 
 @empty_without_both_labels("sequence_id bigint, label int, raw_probability double, calibrated_probability double")
-def calibrated_sequence_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def calibrated_sequence_model(
+    spark: SparkSession, data_dir: str, *, classifier: str = "logistic", output_dir: str | None = None
+) -> DataFrame:
     """Turn the class-weighted sequence model's inflated scores into probabilities that match purchase rates."""
     examples = split_sequences(spark, data_dir)
-    training = _training_folds(examples)
-    raw, calibrated = map_concurrently(
-        spark, lambda fit: fit(training), [_fit_category_logistic, partial(fit_calibrated, fit=_fit_category_logistic)]
-    )
+    training, fit = _training_folds(examples), CATEGORY_CLASSIFIERS[classifier]
+    raw, calibrated = run_concurrently(spark, lambda: fit(training), lambda: fit_calibrated(training, fit))
     scored = predict(raw, calibrated.with_probability(examples.where(TEST), "calibrated_probability"))
     result = materialise(
         scored.selectExpr("sequence_id", "label", "probability AS raw_probability", "calibrated_probability")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators import sequences, transitions
 from cartcast.operators.per_user import per_user
-from cartcast.operators.profiling import nonfinite_counts
+from cartcast.operators.profiling import correlations, nonfinite_counts
 from cartcast.operators.steps import TIMINGS, with_step_timing
 from cartcast.plans.common import modelled_log
 from cartcast.sources.tables import read_log
@@ -21,6 +21,11 @@ def product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user(modelled_log(spark, data_dir), sequences.product_sequences)
 
 
+def product_sequence_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the correlation matrix of the length, duration and price of product visits, to choose model inputs."""
+    return correlations(product_sequences(spark, data_dir), ["sequence_len", "duration", *sequences.PRODUCT_MEASURES])
+
+
 def sequence_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each path of actions on a product occurs, and in how many sessions it is slow."""
     return sequences.path_frequencies(per_user(modelled_log(spark, data_dir), sequences.product_paths))

@@ -2,7 +2,7 @@
 
 from cartcast.operators.sequences import CATEGORY_MEASURES
 from cartcast.plans.events_sql import CLEAN_EVENTS, TIDY_EVENTS
-from cartcast.plans.profiling_sql import as_rows
+from cartcast.plans.profiling_sql import as_rows, correlation_matrix
 from cartcast.settings import EVENT_TYPES
 
 
@@ -45,6 +45,10 @@ SELECT sequence_id, user_id, user_session, category_id, product_id,
 FROM ({_PRODUCT_VISITS}) WHERE n < 8
 """
 
+PRODUCT_SEQUENCE_CORRELATIONS = correlation_matrix(
+    PRODUCT_SEQUENCES, "sequence_id", ["sequence_len", "duration", "duration_mean_second", "price"]
+)
+
 SEQUENCE_FREQUENCIES = f"""
 SELECT path, count(*) AS n_sequences, count(*) / sum(count(*)) OVER () AS share,
        count(DISTINCT user_session) FILTER (duration > 120) AS n_slow_sessions

@@ -1,4 +1,4 @@
-"""Checkpoints, working folders, size-checked broadcasts and concurrent jobs."""
+"""Checkpoints, working folders and concurrent jobs."""
 
 import re
 import tempfile
@@ -12,11 +12,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_BYTES = 32 * 1024 * 1024
 CONCURRENT_JOBS = 8
 
 
@@ -47,11 +45,6 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
-    """Broadcast a join side of measured size; a larger one is left to a skew-aware shuffle join."""
-    return F.broadcast(frame) if n_bytes <= BROADCAST_BYTES else frame
-
-
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread a scan or checkpoint before costly per-row work, if it has fewer partitions than cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -77,6 +70,11 @@ def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: It
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of several independent steps, whose Spark work is submitted at once."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""

@@ -30,13 +30,15 @@ LONG_SESSION_SECONDS = 18 * 3600
 class Windows:
     """Features come from events before `cut`, labels from `cut` up to but excluding `end`.
 
-    Both are UTC. An `end` of None leaves the prediction window open.
+    Times without a zone are UTC. An `end` of None leaves the prediction window open.
     """
 
     cut: datetime = datetime(2019, 10, 6)
     end: datetime | None = datetime(2019, 10, 8)
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "cut", literals.zoneless(self.cut))
+        object.__setattr__(self, "end", self.end and literals.zoneless(self.end))
         if self.end is not None and self.end <= self.cut:
             raise ValueError(f"the prediction window must end after the cut, got {self.cut} to {self.end}")
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cartcast.functions import named
 from cartcast.functions.numbers import finite
 from cartcast.operators.cleaning import unreadable_rows, with_parsed_time
-from cartcast.operators.ranking import number_rows
+from cartcast.operators.ranking import running_totals
+from cartcast.operators.skew import as_lookup
 from cartcast.runtime import materialise, union_all
 from cartcast.sources.files import write_table
-from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMN_TYPES, LOG_COLUMNS, require_columns
+from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMN_TYPES, require_columns
 from cartcast.sources.tables import table_path
 
 # RFC 4180: a header, inner quotes doubled, and spaces around a value belong to it.
@@ -23,6 +24,9 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Python's spelling. Spark's own, 'Infinity', is read as well.
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
 }
 
 
@@ -52,19 +56,8 @@ def read_event_csv(spark: SparkSession, path: str, *, multiline: bool = True) ->
     Spark cannot split a file whose values may hold line breaks. Pass `multiline=False` for
     exports without them, so that many tasks share a huge file.
     """
-    layouts = _files_by_layout(spark, path)
-    has_ids = all("event_id" in names for names in layouts)
-    origin = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS line"]
-    log = union_all(
-        spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
-        .schema(_positional_schema(names))
-        .csv(files)
-        .selectExpr(*(LOG_COLUMNS if has_ids else [*origin, *EVENT_COLUMNS]))
-        for names, files in layouts.items()
-    )
-    if has_ids:
-        return log
-    return number_rows(log, ["file_path", "file_block_start", "line"], "event_id", start=0).select(*LOG_COLUMNS)
+    log = _scan(spark, path, multiline)
+    return log if "event_id" in log.columns else _with_positions(materialise(log))
 
 
 def load_event_log(spark: SparkSession, csv_path: str, output_dir: str, *, multiline: bool = True) -> DataFrame:
@@ -73,12 +66,36 @@ def load_event_log(spark: SparkSession, csv_path: str, output_dir: str, *, multi
     Rows with unreadable times go to `quarantine`, and prices that are not finite become null.
     Repeats stay. `output_dir` can then be given to any job as its data folder.
     """
-    log = materialise(read_event_csv(spark, csv_path, multiline=multiline))
+    log = materialise(_scan(spark, csv_path, multiline))
+    if "event_id" not in log.columns:
+        log = _with_positions(log)
     unreadable_rows(log).write.parquet(f"{output_dir}/quarantine")
     typed = with_parsed_time(log).where("event_time IS NOT NULL").withColumn("price", F.expr(finite("price")))
     return write_table(typed, table_path(output_dir, "shop_events"))
 
 
+def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """The files' events, each with its `event_id` or else with where it was read."""
+    layouts = _files_by_layout(spark, path)
+    origin = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS line"]
+    identity = ["event_id"] if all("event_id" in names for names in layouts) else origin
+    return union_all(
+        spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
+        .schema(_positional_schema(names))
+        .csv(files)
+        .selectExpr(*identity, *EVENT_COLUMNS)
+        for names, files in layouts.items()
+    )
+
+
+def _with_positions(log: DataFrame) -> DataFrame:
+    """Lines of one file block are numbered consecutively, so only the blocks need sorting, not the rows."""
+    block = ["file_path", "file_block_start"]
+    sizes = log.groupBy(*block).agg(*named(n="count(*)", last_line="max(line)"))
+    shifts = running_totals(sizes, block, {"so_far": "n"}).selectExpr(*block, "so_far - 1 - last_line AS shift")
+    return log.join(as_lookup(shifts), block).selectExpr("line + shift AS event_id", *EVENT_COLUMNS)
+
+
 def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files under `path`, grouped by header. Tasks find the headers; one line per file comes back."""
     lines = spark.read.text(path, recursiveFileLookup=True)

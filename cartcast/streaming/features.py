@@ -13,7 +13,8 @@ from cartcast.operators.cleaning import in_categories
 from cartcast.operators.features import BASE_FEATURES, base_features, roll_up_sessions
 from cartcast.operators.per_user import by_user
 from cartcast.operators.sessions import merge_summaries, summarise_sessions
-from cartcast.runtime import broadcast_if_small, materialise, small_frame
+from cartcast.operators.skew import broadcast_if_small
+from cartcast.runtime import materialise, small_frame
 from cartcast.sources.files import exists, publish_once
 from cartcast.sources.schema import EVENT_SCHEMA, PARSED_EVENT_SCHEMA
 from cartcast.streaming.arrivals import Arrivals, first_sightings

@@ -1,13 +1,97 @@
-"""Slow and obvious NumPy versions of what the library computes at scale."""
+"""Slow and obvious single-machine versions of what the library computes at scale."""
 
+import csv
+import hashlib
+import io
 import math
-from collections.abc import Mapping, Sequence
+import re
+import statistics
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Row
 
 from cartcast.models.trees import TreeEnsemble
+from cartcast.settings import MODELLED_CATEGORIES
+from cartcast.sources.schema import EVENT_COLUMNS
+
+
+def in_draw_order(ids: Iterable[int]) -> list[int]:
+    return sorted(ids, key=lambda row_id: hashlib.md5(f"42:{row_id}".encode()).hexdigest())
+
+
+def folds(labels: Mapping[int, int]) -> dict[int, int]:
+    """The fold of each id, from the label of each id."""
+    return {
+        row_id: place % 5
+        for label in (0, 1)
+        for place, row_id in enumerate(in_draw_order(i for i in labels if labels[i] == label))
+    }
+
+
+def read_upload(body: str | None) -> list[dict] | None:
+    """The typed records of a CSV file, or None if it must be rejected."""
+    try:
+        header, *records = filter(None, csv.reader(io.StringIO(body or "", newline=""), strict=True))
+        places = {name: [cell.strip().lower() for cell in header].index(name) for name in EVENT_COLUMNS}
+        if any(len(record) != len(header) for record in records):
+            return None
+        return [_typed({name: record[place] for name, place in places.items()}) for record in records]
+    except (ValueError, csv.Error):
+        return None
+
+
+def _typed(texts: dict[str, str]) -> dict:
+    def checked(name: str, pattern: str) -> str:
+        if not re.fullmatch(pattern, texts[name], re.ASCII):
+            raise ValueError(name)
+        return texts[name]
+
+    ids = {name: int(checked(name, r"-?\d+")) for name in ("product_id", "category_id", "user_id")}
+    price = float(checked("price", r"[-+.\deE]+")) if texts["price"] else None
+    if not math.isfinite(price or 0) or any(not -(2**63) <= value < 2**63 for value in ids.values()):
+        raise ValueError("out of range")
+    time = datetime.fromisoformat(checked("event_time", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d( UTC)?")[:19])
+    return {name: text or None for name, text in texts.items()} | ids | {"price": price, "event_time": time}
+
+
+def user_probabilities(model: TreeEnsemble, records: Iterable[dict]) -> dict[int, float]:
+    """Clean typed records, build each user's production features and score them."""
+    histories = defaultdict(set)
+    for record in records:
+        if record["category_code"] in MODELLED_CATEGORIES:
+            brand = "unknown" if record["brand"] in (None, "nan") else record["brand"]
+            histories[record["user_id"]].add(Row(**record | {"brand": brand}))
+    return {user: float(sigmoid(tree_worth(model, _base_features(events)))) for user, events in histories.items()}
+
+
+def _base_features(events: set[Row]) -> dict[str, float | None]:
+    types = [event.event_type for event in events if event.event_type is not None]
+    views, carts, purchases = map(types.count, ("view", "cart", "purchase"))
+    session_ids = {event.user_session for event in events} - {None}
+    sessions = [[event.event_time for event in events if event.user_session == wanted] for wanted in session_ids]
+    durations, sizes = [(max(times) - min(times)).total_seconds() for times in sessions], list(map(len, sessions))
+    return {
+        "total_events": len(types),
+        "total_views": views,
+        "total_carts": carts,
+        "total_purchases": purchases,
+        "n_sessions": len(sessions),
+        "n_days_active": len({event.event_time.date() for event in events}),
+        "has_ever_carted": carts > 0,
+        "has_ever_purchased": purchases > 0,
+        "view_to_cart_ratio": carts / (views or 1),
+        "cart_to_purchase_ratio": purchases / (carts or 1),
+        "avg_session_duration": statistics.mean(durations) if sessions else None,
+        "median_session_duration": statistics.median(durations) if sessions else None,
+        "max_session_duration": max(durations, default=None),
+        "avg_events_per_session": statistics.mean(sizes) if sessions else None,
+        "max_events_per_session": max(sizes, default=None),
+    }
 
 
 def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
@@ -21,6 +105,16 @@ def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
 
 
+def best_f1_threshold(labels: Sequence[int], scores: Sequence[float]) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+
+    def f1(threshold: float) -> float:
+        precision, recall = labels[scores >= threshold].mean(), labels[scores >= threshold].sum() / labels.sum()
+        return 2 * precision * recall / (precision + recall + 1e-8)
+
+    return max(np.unique(scores), key=f1)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
@@ -47,6 +141,26 @@ def balanced_logistic_scores(inputs: np.ndarray, labels: np.ndarray, others: np.
     return sigmoid(beta[0] + others @ beta[1:])
 
 
+def standardised_logistic_scores(training: pd.DataFrame, others: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
+    """`balanced_logistic_scores` on features scaled by the training rows' mean and deviation."""
+    inputs, unseen = (rows[list(features)].to_numpy(float) for rows in (training, others))
+    mean, spread = inputs.mean(axis=0), np.where(inputs.std(axis=0) > 0, inputs.std(axis=0), 1)
+    return balanced_logistic_scores((inputs - mean) / spread, training.label.to_numpy(), (unseen - mean) / spread)
+
+
+def encode(
+    training: pd.DataFrame, rows: pd.DataFrame, categories: Sequence[str], measures: Sequence[str]
+) -> np.ndarray:
+    """Robustly scaled measures and written-out indicators of `rows`, as fitted on `training`."""
+    columns = []
+    for name in measures:
+        median = training[name].median()
+        lower, upper = training[name].fillna(median).quantile([0.25, 0.75])
+        columns.append((rows[name].fillna(median) - median) / (upper - lower or 1))
+    columns += [rows[name] == value for name in categories for value in sorted(set(training[name]))]
+    return np.column_stack(columns).astype(float)
+
+
 def dense_points(encoded: Sequence[Row]) -> np.ndarray:
     """Encoded examples with every indicator written out."""
     indicators = np.zeros((len(encoded), 1 + max((slot for row in encoded for slot in row.slots), default=0)))

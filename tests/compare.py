@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's, by column name, type and value."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,3 +46,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         for name, a, b in zip(actual.column_names, got, wanted, strict=True):
             assert _close(a, b, tolerance), f"{name} is {a!r} instead of {b!r} in {got}"
+
+
+def as_pandas(rows: DataFrame | pa.Table, index: str | list[str]) -> pd.DataFrame:
+    """A small result, sorted by its unique key."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().set_index(index, verify_integrity=True).sort_index()
+
+
+def read_report(path: Path) -> list[dict]:
+    """The rows of a report table that a job wrote."""
+    return [json.loads(line) for part in sorted(path.glob("*.json")) for line in part.read_text().splitlines()]

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cartcast.operators.per_user import BUSY_USER_ROWS_SETTING
+from cartcast.operators.skew import HOT_KEY_ROWS_SETTING
 from cartcast.runtime import session_settings
 from cartcast.session import build_session
 from tests import samples
@@ -36,7 +36,7 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def busy_users(spark: SparkSession, many_partitions: None) -> Iterator[None]:
     """Treat every user with more than a few rows as an automated account."""
-    with session_settings(spark, {BUSY_USER_ROWS_SETTING: "12"}):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "12"}):
         yield
 
 
@@ -63,3 +63,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def no_buyers_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    views = [samples.event("2019-10-01 10:00:00", user_id=user_id) for user_id in range(30)]
+    return samples.write_tables(tmp_path_factory.mktemp("no_buyers"), views)
