@@ -86,8 +86,8 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit on labelled examples, whose features may be null. Refuses examples of one label."""
     counts = ClassCounts.of(examples).require_both()
-    weight = settings.positive_weight or counts.negatives / counts.positives
-    weighted = examples.selectExpr(row_id, "label", f"if(label = 1, {literals.double(weight)}, 1D) AS weight", *features)
+    weight = literals.double(settings.positive_weight or counts.negatives / counts.positives)
+    weighted = examples.selectExpr(row_id, "label", f"if(label = 1, {weight}, 1D) AS weight", *features)
     training = laid_out_for_training(weighted, counts.total, [row_id], _vector(features))
     estimator = GBTClassifier(
         featuresCol="inputs",

@@ -95,7 +95,7 @@ def _fit_groups(
     ridge = np.array([0.0] + [penalty] * len(features))
     upper = np.triu_indices(len(values))
     sums = named(
-        loss="sum(positive * greatest(-m, 0) + negative * greatest(m, 0) + (positive + negative) * log1p(exp(-abs(m))))",
+        loss="sum(if(m < 0, positive, negative) * abs(m) + (positive + negative) * log1p(exp(-abs(m))))",
         gradient=f"array({', '.join(f'sum(slope * {x})' for x in values)})",
         curvature=f"array({', '.join(f'sum(bend * {values[i]} * {values[j]})' for i, j in zip(*upper, strict=True))})",
     )

@@ -77,7 +77,8 @@ shapes AS (
     SELECT population, stddev_samp(size) * pow(count(*), -0.2) AS bandwidth,
            min(size) - 3 * bandwidth AS lo, max(size) + 3 * bandwidth AS hi
     FROM sizes GROUP BY population HAVING count(DISTINCT size) > 1),
-grid AS (SELECT *, lo + (hi - lo) * point_no / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)),
+grid AS (SELECT *, lo + (hi - lo) * point_no / 199 AS x
+         FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)),
 curve AS (
     SELECT population, point_no, x, bandwidth,
            avg(exp(-pow(x - size, 2) / (2 * pow(bandwidth, 2))) / (bandwidth * sqrt(2 * pi()))) AS density

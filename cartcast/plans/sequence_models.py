@@ -168,9 +168,10 @@ def step_sequence_model(
         inputs, variant_settings = variants[variant]
         model = fit_step_trees(fitting, inputs, "sequence_id", variant_settings)
         model.save(spark, f"{folder}/models/{variant}")
-        scored = predict(model, examples.where(f"NOT {FIT}"))
-        scored = materialise(scored.selectExpr(f"'{variant}' AS variant", "sequence_id", "split", "label", "probability"))
-        return decide(scored, metrics.tuned_threshold(scored.where(VALIDATION).withColumnRenamed("probability", "score")))
+        shown = [f"'{variant}' AS variant", "sequence_id", "split", "label", "probability"]
+        scored = materialise(predict(model, examples.where(f"NOT {FIT}")).selectExpr(*shown))
+        validation = scored.where(VALIDATION).withColumnRenamed("probability", "score")
+        return decide(scored, metrics.tuned_threshold(validation))
 
     predictions = union_all(map_concurrently(spark, fit_and_score, variants))
     report_tables(spark, quality_reports(predictions, ["variant", "split"]), folder)

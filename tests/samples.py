@@ -20,7 +20,8 @@ from cartcast.sources.schema import LOG_COLUMNS, LOG_SCHEMA
 CATEGORY_ID = 2_000_000_000_000_000_001
 
 _LONG, _TEXT, _DOUBLE = pa.int64(), pa.string(), pa.float64()
-_LOG = pa.schema(zip(LOG_COLUMNS, [_LONG, _TEXT, _TEXT, _LONG, _LONG, _TEXT, _TEXT, _DOUBLE, _LONG, _TEXT], strict=True))
+_LOG_TYPES = [_LONG, _TEXT, _TEXT, _LONG, _LONG, _TEXT, _TEXT, _DOUBLE, _LONG, _TEXT]
+_LOG = pa.schema(zip(LOG_COLUMNS, _LOG_TYPES, strict=True))
 _SCORES = pa.schema({"user_id": _LONG, "model_name": _TEXT, "score": _DOUBLE, "label": pa.int32()})
 _PICKS = pa.schema({"pick_id": _LONG, "user_id": _LONG})
 _UPLOADS = pa.schema({"upload_id": _LONG, "body": _TEXT})
@@ -92,8 +93,8 @@ def write_tables(
     """A data folder with these rows and a few saved models, of which two share the latest version."""
     versions = {5: "20190102_000000", 9: "20190101_000000", 7: "20190102_000000"}
     trees = [
-        dict(zip(_TREE_MODELS.names, (model_id, version, *random_trees(model_id, BASE_FEATURES).to_row()), strict=False))
-        for model_id, version in versions.items()
+        dict(zip(_TREE_MODELS.names, (number, version, *random_trees(number, BASE_FEATURES).to_row()), strict=False))
+        for number, version in versions.items()
     ]
     intercept, terms = LINEAR_MODEL.to_row()
     tables = {
@@ -134,8 +135,10 @@ def awkward_events() -> list[dict]:
 
     rows = list(visit(0, "huge", datetime(2019, 10, 5, 22), 500))
     for user_id in [*range(1, 70), 2**40]:
-        for session in chance.sample(["a", f"s{user_id}", f"t{user_id}", f"u{user_id}", "", None], chance.randint(1, 4)):
-            start = chance.choice([*borders, *[datetime(2019, 10, 1) + timedelta(minutes=chance.randint(0, 12000))] * 4])
+        sessions = ["a", f"s{user_id}", f"t{user_id}", f"u{user_id}", "", None]
+        for session in chance.sample(sessions, chance.randint(1, 4)):
+            any_time = datetime(2019, 10, 1) + timedelta(minutes=chance.randint(0, 12000))
+            start = chance.choice([*borders, *[any_time] * 4])
             rows += visit(user_id, session, start, chance.choice([1, 1, 2, 3, 5, 9, 24]))
     # This time does not exist on clocks in New York.
     rows += [event("2019-03-10 02:30:00", user_id=3, category_code="garden")]
