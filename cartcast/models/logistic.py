@@ -26,6 +26,9 @@ from cartcast.operators.splits import ClassCounts
 
 MAX_ITERATIONS = 1000
 
+# MLlib broadcasts all coefficients on every pass; this many take 32 MB.
+MAX_INPUTS = 4_000_000
+
 
 def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
     """Fit on a few numeric features, filled by their medians and standardised. Refuses examples of one label."""
@@ -48,6 +51,8 @@ class SparseLogistic:
     @classmethod
     def fit(cls, encoded: DataFrame, n_inputs: int) -> Self:
         """Fit on encoded examples with `n_inputs` measures and slots in all. Refuses examples of one label."""
+        if n_inputs > MAX_INPUTS:
+            raise ValueError(f"{n_inputs} inputs are over the limit of {MAX_INPUTS}; boosted trees take any number")
         counts = ClassCounts.of(encoded).require_both()
         merged = _merge_copies(encoded, counts, ENCODED_COLUMNS)
         training = laid_out_for_training(merged, counts.total, ["label", *ENCODED_COLUMNS], _sparse_vector(n_inputs))

@@ -140,9 +140,9 @@ def price_features(events: DataFrame, bounded: bool = False) -> DataFrame:
     return _aggregate_with_prices(prices, {}, bounded).select("user_id", *PRICE_FEATURES, "std_price")
 
 
-def time_features(events: DataFrame, cut: datetime) -> DataFrame:
+def time_features(events: DataFrame, cut: datetime, bounded: bool = False) -> DataFrame:
     """When each user was first and last seen before `cut`, and when they like to visit."""
-    return _aggregate_users(events, _time_block(cut))
+    return _aggregate_users(events, _time_block(cut, bounded))
 
 
 def funnel_features(events: DataFrame, cut: datetime) -> DataFrame:
@@ -159,7 +159,7 @@ def mid_features(events: DataFrame, cut: datetime, bounded: bool = False) -> Dat
     """The 28 features, for users who never kept a session open for 18 hours or more."""
     events = _reusable(events, bounded)
     sessions = base_features(events, bounded).where(f"coalesce(max_session_duration, 0) < {LONG_SESSION_SECONDS}")
-    habits = _aggregate_with_prices(events, _diversity_block(bounded) | _time_block(cut), bounded)
+    habits = _aggregate_with_prices(events, _diversity_block(bounded) | _time_block(cut, bounded), bounded)
     return sessions.join(habits, "user_id").selectExpr("user_id", *MID_FEATURES)
 
 
@@ -168,7 +168,7 @@ def full_features(events: DataFrame, cut: datetime, midpoint: datetime, bounded:
     # Only the funnel needs `event_id`. If both aggregations keep it, they share one scan and shuffle.
     events = _reusable(events.where("event_id IS NOT NULL"), bounded)
     sessions = roll_up_sessions(summarise_sessions(events), bounded, longest=LONG_SESSION_SECONDS)
-    blocks = _diversity_block(bounded) | _time_block(cut) | _funnel_block(cut) | _trend_block(midpoint)
+    blocks = _diversity_block(bounded) | _time_block(cut, bounded) | _funnel_block(cut) | _trend_block(midpoint)
     return sessions.join(_aggregate_with_prices(events, blocks, bounded), "user_id").selectExpr(
         "user_id", *[f"coalesce({name}, 0) AS {name}" for name in FULL_FEATURES]
     )
@@ -216,11 +216,19 @@ def _diversity_block(bounded: bool) -> dict[str, str]:
     }
 
 
-def _time_block(cut: datetime) -> dict[str, str]:
+def _most_frequent(value: str, bounded: bool) -> str:
+    """The least of the commonest values. For a user's few events a list is cheaper than the hash map of `mode`."""
+    if not bounded:
+        return f"mode({value}, true)"
+    values = f"collect_list({value})"
+    return f"array_min(transform(array_distinct({values}), x -> struct(size(array_remove({values}, x)), x))).x"
+
+
+def _time_block(cut: datetime, bounded: bool) -> dict[str, str]:
     return {
         "last_event_ts": f"double({epoch_seconds('max(event_time)')})",
         "first_event_ts": f"double({epoch_seconds('min(event_time)')})",
-        "preferred_hour": "mode(hour(event_time), true)",
+        "preferred_hour": _most_frequent("hour(event_time)", bounded),
         "weekend_ratio": f"avg({is_weekend('event_time')})",
         "recency_days": elapsed("max(event_time)", literals.timestamp(cut), DAY),
         "tenure_days": elapsed("min(event_time)", "max(event_time)", DAY),

@@ -8,28 +8,30 @@ from cartcast.operators.neighbours import nearest_neighbours
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
 from cartcast.plans.common import TRAINING, job_folder, split_sequence_labels, split_sequences
 from cartcast.runtime import materialise
+from cartcast.sources.files import write_table
 
 
-def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_sequence_labels(spark, data_dir).where(TRAINING).drop("split")
-
-
-def _encoded_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def _encoded_training(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The encoded training sequences. A job that writes them out keeps their `encoder` in its `folder` too."""
     training = split_sequences(spark, data_dir).where(TRAINING)
     encoder = Encoder.fit(training, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+    if folder is not None:
+        encoder.save(spark, f"{folder}/encoder")
     return materialise(encoder.transform(training).select("sequence_id", "label", *ENCODED_COLUMNS))
 
 
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out the non-buying sequences at random until buying ones are half as many."""
-    return resampling.mark_undersampled(_training_labels(spark, data_dir), "sequence_id")
+    training = split_sequence_labels(spark, data_dir).where(TRAINING).drop("split")
+    return resampling.mark_undersampled(training, "sequence_id")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Repeat buying sequences until they are a tenth as many as the others, and write the `resampled` set."""
-    marked = materialise(resampling.mark_oversampled(_training_labels(spark, data_dir), "sequence_id"))
+    training = split_sequences(spark, data_dir).where(TRAINING).drop("split")
+    marked = resampling.mark_oversampled(training, "sequence_id")
     resampling.repeat_copies(marked).write.parquet(f"{job_folder(spark, 'oversample_minority', output_dir)}/resampled")
-    return marked
+    return marked.select("sequence_id", "label", "n_copies")
 
 
 def tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +57,9 @@ def smote_examples(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     The table `synthetic` holds them in full, with their interpolated indicators.
     """
-    synthetic = materialise(resampling.synthetic_positives(_encoded_training(spark, data_dir), "sequence_id"))
-    synthetic.write.parquet(f"{job_folder(spark, 'smote_examples', output_dir)}/synthetic")
+    folder = job_folder(spark, "smote_examples", output_dir)
+    encoded = _encoded_training(spark, data_dir, folder)
+    synthetic = write_table(resampling.synthetic_positives(encoded, "sequence_id"), f"{folder}/synthetic")
     measures = [f"measures[{place}] AS {name}" for place, name in enumerate(CATEGORY_MEASURES)]
     return synthetic.selectExpr("*", *measures).drop(*ENCODED_COLUMNS)
 
@@ -66,12 +69,13 @@ def smote_enn(spark: SparkSession, data_dir: str, *, output_dir: str | None = No
 
     The table `kept` holds the survivors with their encoded inputs, ready for training.
     """
+    folder = job_folder(spark, "smote_enn", output_dir)
     marked = materialise(
-        resampling.mark_smote_enn(_encoded_training(spark, data_dir), "sequence_id").selectExpr(
+        resampling.mark_smote_enn(_encoded_training(spark, data_dir, folder), "sequence_id").selectExpr(
             "if(example_no IS NULL, 'real', 'synthetic') AS origin",
             "coalesce(example_no, sequence_id) AS example_id",
             *("label", "source_id", "neighbour_id", "gap", "kept", *ENCODED_COLUMNS),
         )
     )
-    marked.where("kept = 1").drop("kept").write.parquet(f"{job_folder(spark, 'smote_enn', output_dir)}/kept")
+    marked.where("kept = 1").drop("kept").write.parquet(f"{folder}/kept")
     return marked.drop(*ENCODED_COLUMNS)

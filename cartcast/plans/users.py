@@ -71,7 +71,7 @@ def user_price_features(spark: SparkSession, data_dir: str, *, windows: Windows
 def user_time_features(spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS) -> DataFrame:
     """Give each user's recency, tenure, favourite hour and weekend share at the cut."""
     log = modelled_log(spark, data_dir)
-    return observe_users(log, windows, lambda events, _: features.time_features(events, windows.cut))
+    return observe_users(log, windows, lambda events, bounded: features.time_features(events, windows.cut, bounded))
 
 
 def user_funnel_features(spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS) -> DataFrame:

@@ -6,9 +6,11 @@ Nothing here replaces or deletes an existing path.
 import json
 import logging
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _LOGGED_ROWS = 60
 
@@ -63,6 +65,19 @@ def publish_once(frame: DataFrame, table: str, batch_id: int) -> None:
         raise OSError(f"could not publish {attempt} as batch {batch_id} of {table}")
 
 
+def last_published(spark: SparkSession, table: str) -> int | None:
+    """The highest batch that `publish_once` has added to a table, if any."""
+    file_system, pattern = _locate(spark, f"{table}/batch_id=*")
+    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
+    return max((int(name.removeprefix("batch_id=")) for name in names), default=None)
+
+
+def read_published(spark: SparkSession, table: str, batch_ids: Iterable[int], schema: StructType) -> DataFrame:
+    """The rows of some batches, each with its `batch_id`, without listing the files of the others."""
+    partitions = [f"{table}/batch_id={batch_id}" for batch_id in batch_ids]
+    return spark.read.schema(schema).option("basePath", table).parquet(*partitions)
+
+
 def report_values(spark: SparkSession, values: Any, folder: str, name: str) -> None:
     """Log a few figures and keep them as `name.json` in a job's folder."""
     logger.info("%s: %s", name, values)

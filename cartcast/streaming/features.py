@@ -3,6 +3,9 @@
 Each batch stores a summary per session of its new events. Summaries merge exactly, so the features
 of the batch's users follow from theirs without reading any event again, and a session that spans
 chunks stays one session. The new feature rows are appended; a user's latest row is the current one.
+
+Now and then a batch is a snapshot, which stores all sessions and all users. Nothing before the
+latest snapshot is read again, so neither table gets slower with the number of batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +15,16 @@ from cartcast.functions import named
 from cartcast.operators.cleaning import in_categories
 from cartcast.operators.features import BASE_FEATURES, base_features, roll_up_sessions
 from cartcast.operators.per_user import by_user
+from cartcast.operators.selection import rows_of
 from cartcast.operators.sessions import merge_summaries, summarise_sessions
-from cartcast.operators.skew import broadcast_if_small
 from cartcast.runtime import materialise, small_frame
-from cartcast.sources.files import exists, publish_once
+from cartcast.sources.files import last_published, publish_once, read_published
 from cartcast.sources.schema import EVENT_SCHEMA, PARSED_EVENT_SCHEMA
 from cartcast.streaming.arrivals import Arrivals, first_sightings
 
+# Part of the stored layout: changing it needs a new output folder.
+SNAPSHOT_INTERVAL = 32
+
 
 def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str) -> StreamingQuery:
     """Upsert the features of every user with a new clean event."""
@@ -29,25 +35,30 @@ def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str
 
 def update_features(new_events: DataFrame, batch_id: int, output_dir: str) -> None:
     """Take in one batch of events never seen before. Doing so twice under one id changes nothing."""
-    spark = new_events.sparkSession
+    spark, sessions = new_events.sparkSession, f"{output_dir}/sessions"
     # Computing the batch is what commits its events to the stream's state, so a replay must do it too.
-    summaries = materialise(summarise_sessions(new_events))
-    publish_once(summaries, f"{output_dir}/sessions", batch_id)
-    users = broadcast_if_small(summaries.select("user_id").distinct(), 16 * summaries.count())
-    history = (
-        spark.read.schema(summaries.schema)
-        .parquet(f"{output_dir}/sessions")
-        .where(f"batch_id <= {batch_id}")
-        .join(users, "user_id", "left_semi")
-    )
-    features = by_user(materialise(history), lambda rows, bounded: roll_up_sessions(merge_summaries(rows), bounded))
+    summaries = affected = materialise(summarise_sessions(new_events))
+    if batch_id > 0:
+        earlier = read_published(spark, sessions, _since_snapshot(batch_id - 1), summaries.schema).drop("batch_id")
+        if batch_id % SNAPSHOT_INTERVAL == 0:
+            summaries = affected = materialise(merge_summaries(summaries.unionByName(earlier)))
+        else:
+            affected = summaries.unionByName(materialise(rows_of(earlier, summaries, "user_id")))
+    publish_once(summaries, sessions, batch_id)
+    features = by_user(affected, lambda rows, bounded: roll_up_sessions(merge_summaries(rows), bounded))
     publish_once(features.selectExpr("user_id", *BASE_FEATURES), f"{output_dir}/features", batch_id)
 
 
 def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current features of every user seen so far."""
-    path = f"{output_dir}/features"
-    if not exists(spark, f"{path}/batch_id=0"):
-        return base_features(small_frame(spark, [], PARSED_EVENT_SCHEMA), bounded=True)
+    table, nobody = f"{output_dir}/features", base_features(small_frame(spark, [], PARSED_EVENT_SCHEMA), bounded=True)
+    last = last_published(spark, table)
+    if last is None:
+        return nobody
     latest = named(latest=f"max_by(struct({', '.join(BASE_FEATURES)}), batch_id)")
-    return spark.read.parquet(path).groupBy("user_id").agg(*latest).select("user_id", "latest.*")
+    versions = read_published(spark, table, _since_snapshot(last), nobody.schema)
+    return versions.groupBy("user_id").agg(*latest).select("user_id", "latest.*")
+
+
+def _since_snapshot(batch_id: int) -> range:
+    return range(batch_id - batch_id % SNAPSHOT_INTERVAL, batch_id + 1)

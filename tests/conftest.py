@@ -19,6 +19,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Thousands of tiny tasks gain nothing from large memory pages or the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

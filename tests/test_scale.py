@@ -7,7 +7,7 @@ import pytest
 from cartcast import runtime
 from cartcast.operators import sequences, skew, steps
 from cartcast.operators.per_user import per_user
-from cartcast.plans import preparation, preparation_sql, scoring, scoring_sql, users
+from cartcast.plans import preparation, preparation_sql, scoring, scoring_sql, users, users_sql
 from cartcast.plans import sequences as sequence_jobs
 from cartcast.runtime import small_frame
 from tests.compare import assert_same_rows, run_sql
@@ -75,6 +75,11 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
         assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
 
 
+def test_with_more_automated_accounts_than_a_filter_may_list(spark, awkward_dir, busy_users, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    assert_same_rows(users.training_set_base(spark, awkward_dir), run_sql(users_sql.TRAINING_SET_BASE, awkward_dir))
+
+
 def test_huge_visits_share_a_digest_exactly_if_they_share_their_text(spark, busy_users):
     visits = {
         "viewed": ["view"] * 20 + ["cart", "view"],

@@ -57,7 +57,9 @@ def test_ingestion_reads_csv_chunks(spark, small_dir, tmp_path):
     assert_same_rows(ingest.read_events(spark, str(tmp_path)), tidy(log.replace("", None)).drop("event_id"))
 
 
-def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("snapshot_interval", [2, 32])
+def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path, monkeypatch, snapshot_interval):
+    monkeypatch.setattr(features, "SNAPSHOT_INTERVAL", snapshot_interval)
     chunks = Arrivals(f"{tmp_path}/arrivals")
     assert features.read_features(spark, str(tmp_path)).isEmpty()
     for half in halves(read_log(spark, awkward_dir), "event_id"):
