@@ -99,9 +99,10 @@ def _with_positions(log: DataFrame) -> DataFrame:
 def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files under `path`, grouped by header. Tasks find the headers; one line per file comes back."""
     lines = spark.read.text(path, recursiveFileLookup=True)
+    # Names such as event_time and user_id pass this cheap test in any case; most records do not.
+    may_be_header = " OR ".join(f"contains(value, '_{letter}')" for letter in "tTiI")
     first_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .where("contains(lower(value), 'event_t') OR contains(lower(value), 'user_id')")
+        lines.where(f"_metadata.file_block_start = 0 AND ({may_be_header})")
         .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
         .groupBy("file_path")
         .agg(*named(header="min_by(value, line)"))
