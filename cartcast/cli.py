@@ -15,7 +15,7 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.models.registry import tree_registry
+from cartcast.models.registry import ModelNotFoundError, tree_registry
 from cartcast.plans import (
     evaluation,
     events,
@@ -31,6 +31,7 @@ from cartcast.plans import (
 )
 from cartcast.session import build_session
 from cartcast.sources.csv_log import load_event_log
+from cartcast.sources.schema import MissingColumnsError
 from cartcast.streaming.arrivals import Arrivals
 from cartcast.streaming.features import start_feature_updates
 from cartcast.streaming.ingest import start_ingestion
@@ -69,7 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartcast").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
-        arguments.run(spark, arguments)
+        try:
+            arguments.run(spark, arguments)
+        except (FileNotFoundError, MissingColumnsError, ModelNotFoundError) as problem:
+            raise SystemExit(f"cartcast: {problem}") from None
 
 
 def build_parser() -> ArgumentParser:

@@ -1,17 +1,20 @@
 """Turning scores into probabilities that match observed purchase rates (Platt, 1999)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import literals, named
 from cartcast.functions.numbers import sigmoid
-from cartcast.models.base import Fit, Model
 from cartcast.models.grouped_logistic import minimise_log_loss
+from cartcast.models.sequence import SequenceModel
 from cartcast.operators.skew import as_lookup
 from cartcast.operators.splits import FOLDS, ClassCounts
 from cartcast.runtime import map_concurrently, materialise, union_all
+from cartcast.sources.files import read_json, write_json
 
 
 def fit_sigmoids(scores: DataFrame, by: str) -> DataFrame:
@@ -48,7 +51,19 @@ def fit_sigmoids(scores: DataFrame, by: str) -> DataFrame:
 class CalibratedModel:
     """Models fitted without one fold each, with the slope and intercept learnt on that fold."""
 
-    members: tuple[tuple[Model, float, float], ...]
+    members: tuple[tuple[SequenceModel, float, float], ...]
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model kept by `save`."""
+        sigmoids = enumerate(read_json(spark, f"{folder}/sigmoids.json"))
+        return cls(tuple((SequenceModel.load(spark, f"{folder}/member-{i}"), *fitted) for i, fitted in sigmoids))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the members and their sigmoids in a new folder."""
+        places = range(len(self.members))
+        map_concurrently(spark, lambda i: self.members[i][0].save(spark, f"{folder}/member-{i}"), places)
+        write_json(spark, [fitted for _, *fitted in self.members], f"{folder}/sigmoids.json")
 
     def with_probability(self, frame: DataFrame, name: str = "probability") -> DataFrame:
         """Add the mean of the members' calibrated outputs."""
@@ -59,7 +74,7 @@ class CalibratedModel:
         return frame.withColumn(name, F.expr(f"{name} / {len(self.members)}"))
 
 
-def fit_calibrated(examples: DataFrame, fit: Fit, k: int = FOLDS) -> CalibratedModel:
+def fit_calibrated(examples: DataFrame, fit: Callable[[DataFrame], SequenceModel], k: int = FOLDS) -> CalibratedModel:
     """Calibrate across the stratified `fold` column. Refuses fewer than `k` examples of either label."""
     ClassCounts.of(examples).require_both(at_least=k)
     models = map_concurrently(examples.sparkSession, lambda fold: fit(examples.where(f"fold != {fold}")), range(k))

@@ -65,7 +65,7 @@ class SparseLogistic:
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        return cls(estimator.fit(training))
+        return cls(estimator.fit(training).setProbabilityCol("").setPredictionCol(""))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -13,8 +13,9 @@ from cartcast.functions import literals, named
 from cartcast.functions.events import funnel_stage
 from cartcast.functions.numbers import per_count
 from cartcast.functions.times import DAY, elapsed, epoch_seconds, is_weekend
-from cartcast.operators.quantiles import aggregate_with_quantiles
-from cartcast.operators.sessions import SESSION_DURATION, summarise_sessions
+from cartcast.operators.quantiles import aggregate_with_quantiles, rank_bounded_values, ranked_quantile
+from cartcast.operators.sessions import SESSION_DURATION, summarise_activity
+from cartcast.operators.skew import has_hot_key
 from cartcast.runtime import materialise
 from cartcast.settings import LONG_SESSION_SECONDS
 
@@ -56,42 +57,41 @@ FULL_FEATURES = (
 NEVER = 999
 
 
-def roll_up_sessions(
+def roll_up_activity(
     summaries: DataFrame, bounded: bool = False, *, longest: int | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Count, conversion and session features per user from `summarise_sessions`.
+    """Count, conversion and session features per user from `summarise_activity`.
 
     Sessions of more than `longest` seconds stay in the counts but not in the session statistics.
     """
-    # A session gets a row per active day, so that days can be counted; its first row stands for it.
-    measured = "is_first AND user_session IS NOT NULL"
-    if longest is not None:
-        measured += f" AND {SESSION_DURATION} <= {longest}"
-    days = (
-        _reusable(summaries, bounded)
-        .selectExpr("*", "posexplode_outer(active_days) AS (day_no, day)")
-        .selectExpr("*", "day_no = 0 AS is_first")
-        .selectExpr(
-            "*",
-            f"if({measured}, {SESSION_DURATION}, NULL) AS duration",
-            f"if({measured}, session_events, NULL) AS size",
-        )
+    if not bounded:
+        # Even a user with very many events seldom has that many sessions.
+        summaries = materialise(summaries)
+        bounded = not has_hot_key(summaries, "user_id")
+    measured = "user_session IS NOT NULL" + ("" if longest is None else f" AND {SESSION_DURATION} <= {longest}")
+    rows = summaries.selectExpr(
+        "*", f"if({measured}, {SESSION_DURATION}, NULL) AS duration", f"if({measured}, session_events, NULL) AS size"
     )
     aggregates = {
-        "total_events": "sum(if(is_first, n_typed, 0))",
-        "total_views": "sum(if(is_first, n_views, 0))",
-        "total_carts": "sum(if(is_first, n_carts, 0))",
-        "total_purchases": "sum(if(is_first, n_purchases, 0))",
-        "n_sessions": "count_if(is_first AND user_session IS NOT NULL)",
-        "n_days_active": "bigint(size(collect_set(day)))",
+        "total_events": "sum(n_typed) FILTER (WHERE day IS NULL)",
+        "total_views": "sum(n_views) FILTER (WHERE day IS NULL)",
+        "total_carts": "sum(n_carts) FILTER (WHERE day IS NULL)",
+        "total_purchases": "sum(n_purchases) FILTER (WHERE day IS NULL)",
+        "n_sessions": "count(user_session)",
+        "n_days_active": "count(day)",
         "avg_session_duration": "avg(duration)",
         "max_session_duration": "max(duration)",
         "avg_events_per_session": "avg(size)",
         "max_events_per_session": "max(size)",
         "total_sessions_clean": "count(duration)",
     }
-    median = {"median_session_duration": 0.5}
-    users = aggregate_with_quantiles(days, [*within, "user_id"], aggregates, "duration", median, bounded)
+    keys = [*within, "user_id"]
+    if bounded:
+        # With ranks instead of a list of durations, the whole aggregation stays in generated code.
+        ranked = rank_bounded_values(rows, "duration", keys)
+        users = ranked.groupBy(*keys).agg(*named(aggregates, median_session_duration=ranked_quantile(0.5)))
+    else:
+        users = aggregate_with_quantiles(rows, keys, aggregates, "duration", {"median_session_duration": 0.5})
     conversion = named(
         has_ever_carted="int(total_carts > 0)",
         has_ever_purchased="int(total_purchases > 0)",
@@ -103,7 +103,7 @@ def roll_up_sessions(
 
 def base_features(events: DataFrame, bounded: bool = False, *, within: Sequence[str] = ()) -> DataFrame:
     """The 15 features of the production model, per user and value of `within`."""
-    users = roll_up_sessions(summarise_sessions(events, within), bounded, within=within)
+    users = roll_up_activity(summarise_activity(events, within), bounded, within=within)
     return users.selectExpr(*within, "user_id", *BASE_FEATURES)
 
 
@@ -125,7 +125,7 @@ def count_features(events: DataFrame, bounded: bool = False) -> DataFrame:
 
 def session_features(events: DataFrame, bounded: bool = False, longest: int = LONG_SESSION_SECONDS) -> DataFrame:
     """Duration and size of the sessions of at most `longest` seconds, for users who have one."""
-    users = roll_up_sessions(summarise_sessions(events), bounded, longest=longest)
+    users = roll_up_activity(summarise_activity(events), bounded, longest=longest)
     return users.where("total_sessions_clean > 0").select("user_id", *SESSION_FEATURES, "total_sessions_clean")
 
 
@@ -167,7 +167,7 @@ def full_features(events: DataFrame, cut: datetime, midpoint: datetime, bounded:
     """All 39 features, with 0 for those that a user lacks."""
     # Only the funnel needs `event_id`. If both aggregations keep it, they share one scan and shuffle.
     events = _reusable(events.where("event_id IS NOT NULL"), bounded)
-    sessions = roll_up_sessions(summarise_sessions(events), bounded, longest=LONG_SESSION_SECONDS)
+    sessions = roll_up_activity(summarise_activity(events), bounded, longest=LONG_SESSION_SECONDS)
     blocks = _diversity_block(bounded) | _time_block(cut, bounded) | _funnel_block(cut) | _trend_block(midpoint)
     return sessions.join(_aggregate_with_prices(events, blocks, bounded), "user_id").selectExpr(
         "user_id", *[f"coalesce({name}, 0) AS {name}" for name in FULL_FEATURES]

@@ -1,34 +1,42 @@
-"""Per-user work in one shuffle, with automated accounts spread over the cluster.
+"""Per-user and per-session work in one shuffle, with automated accounts spread over the cluster.
 
-Every grouping behind features and sequences contains `user_id`. Once the log is partitioned by
-user, dropping repeats, building sessions and rolling them up need no further shuffle. That would
-send an automated account to a single task, so users above a row limit are set apart and take a
-plan that pre-aggregates and splits their groups. Both plans give the same exact results.
+Every grouping behind user features contains `user_id`. Once the log is partitioned by user,
+dropping repeats, building sessions and rolling them up need no further shuffle. That would send
+an automated account to a single task, so users above a row limit are set apart and take a plan
+that pre-aggregates and splits their groups. Both plans give the same exact results. Sequences
+are built in the same way, by session.
 
 Operators learn which case they face from their `bounded` argument. True promises that each
 group fits comfortably in a task; False, the default, promises nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cartcast.operators.cleaning import drop_repeats, readable_rows
+from cartcast.operators.cleaning import drop_repeats, readable_rows, tidy
 from cartcast.operators.skew import split_hot_keys
 
 type Build = Callable[[DataFrame, bool], DataFrame]
 
 
-def by_user(rows: DataFrame, build: Build, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """Apply `build(rows, bounded)` to ordinary and busy users apart, and unite the results.
+def per_user(log: DataFrame, build: Build) -> DataFrame:
+    """Tidy a raw log and apply `build(events, bounded)`, which must treat every user on their own."""
+    ordinary, busy = split_hot_keys(log.where("user_id IS NOT NULL"), "user_id")
+    return _build_apart(build, ordinary, busy, ["user_id"])
 
-    `prepare` is row-wise work to do before the shuffle and after users have been counted.
-    """
-    ordinary, busy = split_hot_keys(rows.where("user_id IS NOT NULL"), "user_id")
-    result = build(prepare(ordinary).repartition("user_id"), True)
-    return result if busy is None else result.unionByName(build(prepare(busy), False))
 
+def per_session(log: DataFrame, build: Build) -> DataFrame:
+    """`per_user` for a `build` that treats every session on its own. Events without one are left out."""
+    rows = log.where("user_id IS NOT NULL AND user_session IS NOT NULL").selectExpr(
+        "*", "xxhash64(user_id, user_session) AS session_hash"
+    )
+    # Only a busy user can have a huge session, and users are much cheaper to count.
+    _, busy = split_hot_keys(rows, "user_id")
+    ordinary, huge = (rows, None) if busy is None else split_hot_keys(rows, "session_hash", suspects=busy)
+    return _build_apart(build, ordinary, huge, ["user_id", "user_session"])
 
-def per_user(log: DataFrame, build: Build) -> DataFrame:
-    """Tidy a raw log and apply `build(events, bounded)`, which must treat every user on their own."""
-    return by_user(log, lambda rows, bounded: build(drop_repeats(rows), bounded), readable_rows)
+
+def _build_apart(build: Build, ordinary: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    result = build(drop_repeats(readable_rows(ordinary).repartition(*keys)), True)
+    return result if hot is None else result.unionByName(build(tidy(hot), False))

@@ -38,6 +38,16 @@ def rank_values(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return running_totals(counts, ["value"], amounts, by)
 
 
+def rank_bounded_values(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add the `value`, `n`, `rank` and `rank_total` of `rank_values` to each row of groups that fit in a task."""
+    order = f"PARTITION BY {', '.join(by)} ORDER BY value NULLS LAST"
+    return frame.selectExpr("*", f"{finite(value)} AS value", "1 AS n").selectExpr(
+        "*",
+        f"row_number() OVER ({order}) AS rank",
+        f"count(value) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS rank_total",
+    )
+
+
 def value_at(position: str) -> str:
     """Aggregate over `rank_values`: the value at a zero-based position, null outside the group."""
     return f"max(if({position} >= rank - n AND {position} < rank, value, NULL))"

@@ -2,7 +2,7 @@
 
 A window without partitions, or with one per label or model, runs in a single task. Here the
 order is cut into consecutive blocks. Each block is summed on its own and then shifted by the
-totals of the blocks before it, of which there are only as many as partitions.
+totals of the blocks before it, and only those totals meet in one task.
 """
 
 from bisect import bisect_left
@@ -24,17 +24,17 @@ type Order = Sequence[str | Column]
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# A block has at most 2**16 rows. Many go to each task, which evens out the load.
+BLOCK_BITS = 16
+
 # Digests are uniform, so their first three hexadecimal digits cut the draw order into 4096 even blocks.
 _DRAW_BLOCK_DIGITS = 3
 _DIGEST_DIGITS = 32
 
 
 def cut_into_blocks(frame: DataFrame, order: Order) -> DataFrame:
-    """Add `block`, which numbers consecutive, evenly sized stretches of `order`.
-
-    Range borders are sampled anew on each evaluation, so the result is checkpointed to fix them.
-    """
-    return materialise(frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS block"))
+    """Add `block`, a rising number for each of consecutive stretches of `order` of bounded size."""
+    return _sorted(frame, order).withColumn("block", F.shiftright("sort_id", BLOCK_BITS)).drop("sort_id")
 
 
 def running_totals(frame: DataFrame, order: Order, amounts: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,15 +48,11 @@ def running_totals(frame: DataFrame, order: Order, amounts: Mapping[str, str], b
 
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add each row's place in `order`, without gaps, at the cost of one shuffle."""
-    placed = materialise(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS place")
-    )
-    sizes = dict(placed.groupBy("block").count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
-    block_start = f"array({', '.join(f'{first}L' for first in starts)})[block]"
-    return placed.withColumn(name, F.expr(f"{block_start} + (place & {2**_PLACE_BITS - 1})")).drop("block", "place")
+    placed, partition = _sorted(frame, order), f"int(shiftright(sort_id, {_PLACE_BITS}))"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    partition_start = f"array({', '.join(f'{first}L' for first in starts)})[{partition}]"
+    return placed.withColumn(name, F.expr(f"{partition_start} + (sort_id & {2**_PLACE_BITS - 1})")).drop("sort_id")
 
 
 def top_rows(frame: DataFrame, order: Order, n: int, name: str) -> DataFrame:
@@ -148,6 +144,15 @@ def _count_blocks(digests: DataFrame, prefixes: set[str]) -> dict[tuple[int, str
     return blocks
 
 
+def _sorted(frame: DataFrame, order: Order) -> DataFrame:
+    """Add `sort_id`, which rises along `order` and is consecutive within a partition.
+
+    Range borders are sampled anew on each evaluation, so the result is checkpointed to fix them.
+    """
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialise(ordered.selectExpr("*", "monotonically_increasing_id() AS sort_id"))
+
+
 def _sum_across_blocks(blocked: DataFrame, order: Order, amounts: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     # A struct key matches null group values too, and lets the join reuse the window's partitioning.
     rows = blocked.selectExpr("*", f"struct({', '.join([*by, 'block'])}) AS block_key")

@@ -23,30 +23,31 @@ _EVENT_COUNTS = {
 
 
 def summarise_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Span, event counts and active days per user and session.
+    """Span and event counts per user and session.
 
     A user's events without a session share one row with a null id: they count as activity,
     though not as a session.
     """
     return events.groupBy(*within, "user_id", "user_session").agg(
-        *named(
-            session_start="min(event_time)",
-            session_end="max(event_time)",
-            **_EVENT_COUNTS,
-            active_days="collect_set(date(event_time))",
-        )
+        *named(session_start="min(event_time)", session_end="max(event_time)", **_EVENT_COUNTS)
     )
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine summaries of disjoint parts of a log into those of the whole log."""
-    return summaries.groupBy("user_id", "user_session").agg(
-        *named(
-            session_start="min(session_start)",
-            session_end="max(session_end)",
-            **{name: f"sum({name})" for name in _EVENT_COUNTS},
-            active_days="array_distinct(flatten(collect_set(active_days)))",
-        )
+def summarise_activity(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of `summarise_sessions` with a null `day`, and a row without a session per user and active `day`.
+
+    Having both in one table lets sessions and days be counted together without distinct aggregates.
+    """
+    twice = events.selectExpr("*", "explode_outer(array(NULL, date(event_time))) AS day")
+    by_session_or_day = twice.withColumn("user_session", F.expr("if(day IS NULL, user_session, NULL)"))
+    return summarise_sessions(by_session_or_day, [*within, "day"])
+
+
+def merge_activity(summaries: DataFrame) -> DataFrame:
+    """Combine the `summarise_activity` of disjoint parts of a log into that of the whole log."""
+    sums = {name: f"sum({name})" for name in _EVENT_COUNTS}
+    return summaries.groupBy("day", "user_id", "user_session").agg(
+        *named(session_start="min(session_start)", session_end="max(session_end)", **sums)
     )
 
 

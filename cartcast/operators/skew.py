@@ -20,9 +20,17 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose `key`, null included, has at most `hot_key_rows` rows, and the others if there are any."""
-    hot = rows.groupBy(key).count().where(f"count > {hot_key_rows(rows.sparkSession)}").selectExpr(f"{key} AS hot_key")
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether any value of `key` has more than `hot_key_rows` rows."""
+    return not _hot_keys(rows, key).isEmpty()
+
+
+def split_hot_keys(rows: DataFrame, key: str, suspects: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose `key`, null included, has at most `hot_key_rows` rows, and the others if there are any.
+
+    If all rows of hot keys are known to be among `suspects`, only those are counted.
+    """
+    hot = _hot_keys(rows if suspects is None else suspects, key)
     listed = [row.hot_key for row in hot.orderBy("hot_key").take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return rows, None
@@ -35,6 +43,10 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     return rows.where(~is_listed | is_null), rows.where(is_listed)
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(f"count > {hot_key_rows(rows.sparkSession)}").selectExpr(f"{key} AS hot_key")
+
+
 def measure(frame: DataFrame) -> tuple[int, int]:
     """The rows of a table, and about how many bytes they take as a join side."""
     n_bytes = f"coalesce(sum({_BYTES_PER_ROW} + octet_length(string(struct(*)))), 0)"

@@ -11,6 +11,7 @@ from cartcast.functions.arrays import pad
 from cartcast.functions.times import DAY, HOUR, elapsed
 from cartcast.operators.ranking import number_rows
 from cartcast.operators.scaling import Scaler, Scaling
+from cartcast.operators.skew import as_lookup
 from cartcast.sources.files import read_json, write_json
 
 TIMINGS = ("gap", "elapsed", "position")
@@ -22,7 +23,7 @@ _TOKENS = "array_remove(split(seq, ' '), '')"
 
 
 def with_step_timing(sequences: DataFrame) -> DataFrame:
-    """Give each of the `steps` of `short_sequences` its timing, which never depends on the last event.
+    """Give each of the `steps` of `step_sequences` its timing, which never depends on the last event.
 
     The pause before a step is on a log scale where an hour is 1, the time since the first step on
     one where a day is 1, and the position runs from 0 to 1.
@@ -107,7 +108,7 @@ class Vocabulary:
         return sequences.withColumn("known_ids", F.array_remove(ids, 0))
 
     def _look_up_by_join(self, sequences: DataFrame) -> DataFrame:
-        encoded = (
+        encoded = as_lookup(
             sequences.select("seq")
             .distinct()
             .selectExpr("seq", f"posexplode({_TOKENS}) AS (token_no, token)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.operators import metrics, sequences
 from cartcast.operators.cleaning import in_categories
 from cartcast.operators.labels import base_training_set
-from cartcast.operators.per_user import Build, per_user
+from cartcast.operators.per_user import Build, per_session
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
 from cartcast.operators.splits import OneClassError, stratified_split, three_way_split
 from cartcast.operators.steps import with_step_timing
@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """Where a job keeps what it writes."""
-    folder = output_dir or new_folder(spark, job)
+    folder = output_dir.rstrip("/") if output_dir else new_folder(spark, job)
     logger.info("%s writes to %s", job, folder)
     return folder
 
@@ -45,7 +45,7 @@ def split_users(spark: SparkSession, data_dir: str, windows: Windows) -> DataFra
 
 def split_sequence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, label and `split` of every category sequence."""
-    labels = per_user(modelled_log(spark, data_dir), lambda events, _: sequences.sequence_labels(events))
+    labels = per_session(modelled_log(spark, data_dir), lambda events, _: sequences.sequence_labels(events))
     return three_way_split(materialise(labels), "sequence_id")
 
 
@@ -56,13 +56,13 @@ def split_sequences(
     build: Build = sequences.category_examples,
 ) -> DataFrame:
     """Category sequences with their label, `inputs` and `split`, checkpointed."""
-    examples = per_user(modelled_log(spark, data_dir), build)
+    examples = per_session(modelled_log(spark, data_dir), build)
     return three_way_split(materialise(examples.select("sequence_id", "label", *inputs)), "sequence_id")
 
 
 def split_short_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short category sequences with timed steps, checkpointed. Their `split` is drawn among all sequences."""
-    examples = materialise(per_user(modelled_log(spark, data_dir), sequences.step_sequences))
+    examples = materialise(per_session(modelled_log(spark, data_dir), sequences.step_sequences))
     return with_step_timing(three_way_split(examples, "sequence_id").where("is_short"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.times import DAY
 from cartcast.operators import categories, cleaning, selection, sessions
-from cartcast.operators.per_user import per_user
+from cartcast.operators.per_user import per_session
 from cartcast.plans.common import job_folder, modelled_log
 from cartcast.settings import MODELLED_CATEGORIES, TWO_DAY_WINDOWS, Windows
 from cartcast.sources.schema import EVENT_COLUMNS
@@ -60,7 +60,7 @@ def top_category_events(spark: SparkSession, data_dir: str, *, windows: Windows
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the start, end, size and duration of every session of clean events."""
-    return per_user(modelled_log(spark, data_dir), lambda events, _: sessions.session_stats(events))
+    return per_session(modelled_log(spark, data_dir), lambda events, _: sessions.session_stats(events))
 
 
 def long_sessions(spark: SparkSession, data_dir: str, *, seconds: int = DAY) -> DataFrame:

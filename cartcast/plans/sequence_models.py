@@ -221,18 +221,21 @@ def sequence_random_search(
 def calibrated_sequence_model(
     spark: SparkSession, data_dir: str, *, classifier: str = "logistic", output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the class-weighted sequence model's inflated scores into probabilities that match purchase rates."""
+    """Turn the class-weighted sequence model's inflated scores into probabilities that match purchase rates.
+
+    Saves the calibrated `model`, and reports the `calibration_curves` before and after.
+    """
     examples = split_sequences(spark, data_dir)
     training, fit = _training_folds(examples), CATEGORY_CLASSIFIERS[classifier]
     raw, calibrated = run_concurrently(spark, lambda: fit(training), lambda: fit_calibrated(training, fit))
-    scored = predict(raw, calibrated.with_probability(examples.where(TEST), "calibrated_probability"))
-    result = materialise(
-        scored.selectExpr("sequence_id", "label", "probability AS raw_probability", "calibrated_probability")
+    scored = predict(raw, calibrated.with_probability(examples.where(TEST), "calibrated_probability")).selectExpr(
+        "sequence_id", "label", "probability AS raw_probability", "calibrated_probability"
     )
+    folder = job_folder(spark, "calibrated_sequence_model", output_dir)
+    result, _ = run_concurrently(spark, lambda: materialise(scored), lambda: calibrated.save(spark, f"{folder}/model"))
     stages = result.selectExpr(
         "label", "stack(2, 'before', raw_probability, 'after', calibrated_probability) AS (stage, score)"
     )
-    folder = job_folder(spark, "calibrated_sequence_model", output_dir)
     report_table(metrics.calibration_curve(stages, ["stage"]), folder, "calibration_curves")
     return result
 

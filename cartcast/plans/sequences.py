@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators import sequences, transitions
-from cartcast.operators.per_user import per_user
+from cartcast.operators.per_user import per_session
 from cartcast.operators.profiling import correlations, nonfinite_counts
 from cartcast.operators.steps import TIMINGS, with_step_timing
 from cartcast.plans.common import modelled_log
@@ -13,12 +13,12 @@ from cartcast.sources.tables import read_log
 
 def category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one labelled example per session and category, from its actions, timing and price spread."""
-    return per_user(modelled_log(spark, data_dir), sequences.category_sequences)
+    return per_session(modelled_log(spark, data_dir), sequences.category_sequences)
 
 
 def product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one labelled example per short visit to a product within a session."""
-    return per_user(modelled_log(spark, data_dir), sequences.product_sequences)
+    return per_session(modelled_log(spark, data_dir), sequences.product_sequences)
 
 
 def product_sequence_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,32 +28,32 @@ def product_sequence_correlations(spark: SparkSession, data_dir: str) -> DataFra
 
 def sequence_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each path of actions on a product occurs, and in how many sessions it is slow."""
-    return sequences.path_frequencies(per_user(modelled_log(spark, data_dir), sequences.product_paths))
+    return sequences.path_frequencies(per_session(modelled_log(spark, data_dir), sequences.product_paths))
 
 
 def inference_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare whole category sequences, with no outcome removed, for predicting the next action."""
-    return per_user(modelled_log(spark, data_dir), sequences.open_sequences)
+    return per_session(modelled_log(spark, data_dir), sequences.open_sequences)
 
 
 def first_steps_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the first eight actions of each session, and their times, as columns."""
-    return per_user(modelled_log(spark, data_dir), sequences.first_steps)
+    return per_session(modelled_log(spark, data_dir), sequences.first_steps)
 
 
 def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each session's counts and probabilities of moving from one action to the next, in all categories."""
-    return per_user(read_log(spark, data_dir), transitions.transition_matrix)
+    return per_session(read_log(spark, data_dir), transitions.transition_matrix)
 
 
 def session_cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe cart abandonment, hesitation and variety of actions in each session, in all categories."""
-    return per_user(read_log(spark, data_dir), transitions.cart_features)
+    return per_session(read_log(spark, data_dir), transitions.cart_features)
 
 
 def step_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the timing of each step that leads up to a short sequence's last event."""
-    timed = with_step_timing(per_user(modelled_log(spark, data_dir), sequences.step_sequences))
+    timed = with_step_timing(per_session(modelled_log(spark, data_dir), sequences.step_sequences))
     steps = timed.selectExpr("sequence_id", "target_time", "inline_outer(steps)").where("step_no IS NOT NULL")
     timings = [f"{name}_norm" for name in TIMINGS]
     return steps.select("sequence_id", "step_no", "event_type", "event_time", "target_time", *timings)

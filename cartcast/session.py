@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cartcast.runtime import is_single_machine
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,4 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("cartcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Spark's default of 200 would give a stream on one machine that many state stores.
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -24,7 +24,8 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Python's spelling. Spark's own, 'Infinity', is read as well.
+    # Python's spellings. Spark's own, 'NaN' and 'Infinity', are read as well.
+    "nanValue": "nan",
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }

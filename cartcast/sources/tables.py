@@ -7,7 +7,7 @@ from cartcast.sources.schema import LOG_COLUMNS, UPLOAD_SCHEMA, require_columns
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them, partitioned or not."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:

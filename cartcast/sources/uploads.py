@@ -10,6 +10,9 @@ from cartcast.functions.times import parse_time
 from cartcast.runtime import materialise, use_all_cores
 from cartcast.sources.schema import EVENT_COLUMNS
 
+# The records of a file above this size are shared out among tasks before they are parsed.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 # RFC 4180 fields and records. The quantifiers are possessive, so matching never backtracks.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -35,10 +38,13 @@ def parse_uploads(uploads: DataFrame) -> ParsedUploads:
     A file is rejected if it is empty, lacks an event column, or has a record with broken quoting,
     the wrong number of fields, or an unreadable time, id or price. Records are numbered from 1.
     """
-    records = materialise(_checked(_split_records(use_all_cores(uploads.select("upload_id", "body")))))
-    rejected = (
-        records.where("problem IS NOT NULL").groupBy("upload_id").agg(*named(reason="min_by(problem, record_no)"))
-    )
+    files = uploads.select("upload_id", "body")
+    is_large = f"coalesce(octet_length(body), 0) > {LARGE_FILE_BYTES}"
+    small = _split_records(use_all_cores(files.where(f"NOT {is_large}")))
+    large = _split_records(files.where(is_large)).repartition("upload_id", "record_no")
+    records = materialise(_checked(small.unionByName(large)))
+    problems = records.where("problem IS NOT NULL")
+    rejected = materialise(problems.groupBy("upload_id").agg(*named(reason="min_by(problem, record_no)")))
     events = records.where("record_no > 0").drop("problem").join(rejected, "upload_id", "left_anti")
     return ParsedUploads(events, rejected)
 
@@ -68,7 +74,6 @@ def _split_records(uploads: DataFrame) -> DataFrame:
             f"array_join(array_except({wanted}, names), ', ') AS absent",
         )
         .selectExpr("upload_id", "width", "places", "absent", "posexplode_outer(lines) AS (record_no, record)")
-        .selectExpr("*", f"{_fields('record')} AS fields")
     )
 
 
@@ -92,7 +97,8 @@ def _checked(records: DataFrame) -> DataFrame:
         END)
     END"""
     return (
-        records.select("*", *named(texts))
+        records.selectExpr("*", f"{_fields('record')} AS fields")
+        .select("*", *named(texts))
         .select("*", *named(values))
         .selectExpr("upload_id", "bigint(coalesce(record_no, 0)) AS record_no", *EVENT_COLUMNS, f"{problem} AS problem")
     )

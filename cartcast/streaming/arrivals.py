@@ -1,7 +1,9 @@
 """Reading arriving files, and what every stream here needs in order to start and to be read back."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -9,7 +11,7 @@ from cartcast.operators.cleaning import readable_rows
 from cartcast.runtime import session_settings, small_frame
 from cartcast.sources.csv_log import CSV_DIALECT
 from cartcast.sources.files import exists
-from cartcast.sources.schema import EVENT_COLUMNS
+from cartcast.sources.schema import EVENT_COLUMNS, PARSED_EVENT_SCHEMA
 
 CHUNK_ROWS = 100_000
 
@@ -61,8 +63,15 @@ def first_sightings(log: DataFrame) -> DataFrame:
 
     There is no watermark, because a repeat may come any time after its original and a late event
     must still count. The state is spread by the hash of the whole event, so no user can skew it.
+    Copies of one event could, as a stream does not pre-aggregate, so each task collapses its own first.
     """
-    return readable_rows(log).select(*EVENT_COLUMNS).dropDuplicates()
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    events = readable_rows(log).selectExpr(*EVENT_COLUMNS)
+    return events.mapInArrow(collapse, PARSED_EVENT_SCHEMA).dropDuplicates()
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

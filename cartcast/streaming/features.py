@@ -1,6 +1,6 @@
 """A per-user feature table that is kept current as chunks of the log arrive.
 
-Each batch stores a summary per session of its new events. Summaries merge exactly, so the features
+Each batch stores summaries of its new events per session and day. These merge exactly, so the features
 of the batch's users follow from theirs without reading any event again, and a session that spans
 chunks stays one session. The new feature rows are appended; a user's latest row is the current one.
 
@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions import named
 from cartcast.operators.cleaning import in_categories
-from cartcast.operators.features import BASE_FEATURES, base_features, roll_up_sessions
-from cartcast.operators.per_user import by_user
+from cartcast.operators.features import BASE_FEATURES, base_features, roll_up_activity
 from cartcast.operators.selection import rows_of
-from cartcast.operators.sessions import merge_summaries, summarise_sessions
+from cartcast.operators.sessions import merge_activity, summarise_activity
 from cartcast.runtime import materialise, small_frame
 from cartcast.sources.files import last_published, publish_once, read_published
 from cartcast.sources.schema import EVENT_SCHEMA, PARSED_EVENT_SCHEMA
@@ -37,15 +36,15 @@ def update_features(new_events: DataFrame, batch_id: int, output_dir: str) -> No
     """Take in one batch of events never seen before. Doing so twice under one id changes nothing."""
     spark, sessions = new_events.sparkSession, f"{output_dir}/sessions"
     # Computing the batch is what commits its events to the stream's state, so a replay must do it too.
-    summaries = affected = materialise(summarise_sessions(new_events))
+    summaries = affected = materialise(summarise_activity(new_events))
     if batch_id > 0:
         earlier = read_published(spark, sessions, _since_snapshot(batch_id - 1), summaries.schema).drop("batch_id")
         if batch_id % SNAPSHOT_INTERVAL == 0:
-            summaries = affected = materialise(merge_summaries(summaries.unionByName(earlier)))
+            summaries = affected = materialise(merge_activity(summaries.unionByName(earlier)))
         else:
-            affected = summaries.unionByName(materialise(rows_of(earlier, summaries, "user_id")))
+            affected = merge_activity(summaries.unionByName(rows_of(earlier, summaries, "user_id")))
     publish_once(summaries, sessions, batch_id)
-    features = by_user(affected, lambda rows, bounded: roll_up_sessions(merge_summaries(rows), bounded))
+    features = roll_up_activity(affected)
     publish_once(features.selectExpr("user_id", *BASE_FEATURES), f"{output_dir}/features", batch_id)
 
 

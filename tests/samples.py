@@ -112,7 +112,7 @@ def write_tables(
 
 
 def awkward_events() -> list[dict]:
-    """A shuffled log with times on every border, odd texts and prices, one huge session and many copies."""
+    """A shuffled log with times on every border, odd texts and prices, an automated account and many copies."""
     chance = random.Random(1)
     borders = [datetime(2019, 10, 5, 23, 59, 59), datetime(2019, 10, 6), datetime(2019, 10, 8)]
     unreadable = [None, "", "2019-02-30 10:00:00", "2019-10-01 10:00:00\n", "2019-10-1 10:00:00", "2019-10-01 10:00:61"]
@@ -140,6 +140,8 @@ def awkward_events() -> list[dict]:
             any_time = datetime(2019, 10, 1) + timedelta(minutes=chance.randint(0, 12000))
             start = chance.choice([*borders, *[any_time] * 4])
             rows += visit(user_id, session, start, chance.choice([1, 1, 2, 3, 5, 9, 24]))
+    for session in range(30):
+        rows += visit(0, f"brief{session}", datetime(2019, 10, 1) + timedelta(hours=3 * session), 1 + session % 4)
     # This time does not exist on clocks in New York.
     rows += [event("2019-03-10 02:30:00", user_id=3, category_code="garden")]
     rows += chance.sample(rows, 40) + [event("2019-10-02 08:00:00 UTC", "purchase", user_id=2)] * 300

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from cartcast.plans import users, users_sql
+from cartcast.plans import scoring, users, users_sql
 from cartcast.sources import csv_log
 from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMNS, MissingColumnsError
 from cartcast.sources.tables import read_log
@@ -53,8 +53,9 @@ def test_an_unreadable_number_stops_the_load(spark, tmp_path):
         csv_log.read_event_csv(spark, str(tmp_path)).collect()
 
 
-def test_loaded_and_quarantined_rows_add_up_to_the_export(spark, tmp_path):
-    rows = [event(f"{TIME} UTC", price="NaN"), event(TIME, price=float("inf"), brand=""), event("soon"), event(None)]
+@pytest.mark.parametrize(("nan", "infinity"), [("nan", "inf"), ("NaN", "-Infinity")])
+def test_loaded_and_quarantined_rows_add_up_to_the_export(spark, tmp_path, nan, infinity):
+    rows = [event(f"{TIME} UTC", price=nan), event(TIME, price=infinity, brand=""), event("soon"), event(None)]
     write_file(tmp_path / "a.csv", EVENT_COLUMNS, rows)
     loaded = csv_log.load_event_log(spark, f"{tmp_path}/a.csv", f"{tmp_path}/data")
     time = datetime.fromisoformat(TIME)
@@ -76,3 +77,15 @@ def test_jobs_give_the_same_results_on_a_loaded_export(spark, small_dir, tmp_pat
 def test_an_unknown_layout_gets_plain_names_and_loses_its_index(spark, tmp_path):
     (tmp_path / "a.csv").write_text(", User_ID ,Price\n0,5,1.5\n")
     assert csv_log.read_inferred_csv(spark, str(tmp_path)).first().asDict() == {"user_id": 5, "price": 1.5}
+
+
+def test_picked_users_are_exported_once_however_often_they_were_picked(spark, awkward_dir, tmp_path):
+    scoring.score_picked_users(spark, awkward_dir, output_dir=str(tmp_path))
+    expected = run_sql("SELECT event_id FROM shop_events SEMI JOIN picked_users USING (user_id)", awkward_dir)
+    assert_same_rows(csv_log.read_event_csv(spark, f"{tmp_path}/events").select("event_id"), expected)
+
+
+def test_exemplars_are_exported_without_their_label(spark, small_dir, tmp_path):
+    rows = scoring.export_class_exemplars(spark, small_dir, output_dir=str(tmp_path))
+    assert csv_log.read_inferred_csv(spark, f"{tmp_path}/events").columns == list(LOG_COLUMNS)
+    assert_same_rows(csv_log.read_event_csv(spark, f"{tmp_path}/events"), rows.drop("label"))

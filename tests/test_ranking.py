@@ -18,7 +18,8 @@ few_examples = settings(max_examples=6, deadline=None, derandomize=True, suppres
 values = st.lists(st.none() | st.integers(-3, 3).map(float) | st.floats(-1e6, 1e6), min_size=5, max_size=40)
 
 
-def test_running_totals_cross_blocks_and_keep_a_null_group(spark, many_partitions):
+def test_running_totals_cross_blocks_and_keep_a_null_group(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_BITS", 3)
     rows = [(None if i % 5 == 0 else "hot", i, i % 7) for i in range(400)]
     frame = small_frame(spark, rows, "name string, i int, amount int")
     summed = ranking.running_totals(frame, [F.desc("i")], {"so_far": "amount"}, ["name"]).collect()

@@ -6,8 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from cartcast.models import boosting
+from cartcast.models import boosting, logistic
 from cartcast.models.base import predict
+from cartcast.models.calibration import CalibratedModel
 from cartcast.models.search import Budget
 from cartcast.models.sequence import SEQUENCE_BOOSTING, SequenceModel
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
@@ -121,6 +122,15 @@ def test_calibration_brings_probabilities_down_to_the_purchase_rate(spark, mediu
     assert scored.calibrated_probability.mean() == pytest.approx(scored.label.mean(), abs=0.015)
     assert errors.calibrated_probability < errors.raw_probability
     assert {row["stage"] for row in read_report(tmp_path / "calibration_curves")} == {"before", "after"}
+    saved, unseen = CalibratedModel.load(spark, f"{tmp_path}/model"), split_sequences(spark, medium_dir).where(TEST)
+    again = as_pandas(saved.with_probability(unseen), "sequence_id")
+    assert again.probability.to_numpy() == pytest.approx(scored.calibrated_probability.to_numpy())
+
+
+def test_too_many_inputs_to_broadcast_are_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_INPUTS", 10)
+    with pytest.raises(ValueError, match="over the limit of 10"):
+        sequence_models.category_sequence_model(spark, small_dir)
 
 
 def test_the_product_model_learns_from_undersampled_visits(spark, medium_dir, tmp_path):
@@ -184,19 +194,33 @@ def test_samplers_are_compared_on_every_fold(spark, medium_dir):
     assert compared.roc_auc_mean.min() > 0.8 and compared.ap_mean.is_unique
 
 
-def test_editing_finds_the_true_neighbours_of_logged_sequences(spark, medium_dir, training):
-    truth = brute_force.neighbours(training.index, encode(training, training), 3)
+@pytest.fixture(scope="module")
+def five_nearest(training):
+    return brute_force.neighbours(training.index, encode(training, training), 5)
+
+
+def test_editing_finds_the_true_neighbours_of_logged_sequences(spark, medium_dir, five_nearest):
     edited = resampling.edited_neighbours(spark, medium_dir).collect()
     assert {row.sequence_id: row.neighbour_ids for row in edited} == {
-        own: [other for _, other in nearest] for own, nearest in truth.items()
+        own: [other for _, other in nearest[:3]] for own, nearest in five_nearest.items()
     }
 
 
-def test_most_approximate_neighbours_of_logged_sequences_are_true_ones(spark, medium_dir, training):
-    truth = brute_force.neighbours(training.index, encode(training, training), 5)
+def test_most_approximate_neighbours_of_logged_sequences_are_true_ones(spark, medium_dir, five_nearest):
     found = resampling.approx_neighbours(spark, medium_dir).collect()
-    assert sorted(row[:2] for row in found) == [(own, rank) for own in training.index for rank in range(1, 6)]
-    assert np.mean([row.distance <= truth[row.sequence_id][-1][0] + 1e-9 for row in found]) > 0.95
+    assert sorted(row[:2] for row in found) == [(own, rank) for own in five_nearest for rank in range(1, 6)]
+    assert np.mean([row.distance <= five_nearest[row.sequence_id][-1][0] + 1e-9 for row in found]) > 0.95
+
+
+def test_resampled_sets_are_written_with_their_inputs(spark, small_dir, tmp_path):
+    copies = resampling.oversample_minority(spark, small_dir, output_dir=str(tmp_path)).toPandas()
+    resampled = spark.read.parquet(f"{tmp_path}/resampled").toPandas()
+    assert resampled.sequence_id.value_counts().to_dict() == copies.set_index("sequence_id").n_copies.to_dict()
+    assert {*CATEGORY_INDICATORS, *CATEGORY_MEASURES} < set(resampled.columns)
+    marked = resampling.smote_enn(spark, small_dir, output_dir=str(tmp_path)).toPandas()
+    kept = spark.read.parquet(f"{tmp_path}/kept").toPandas()
+    assert marked.label.mean() == 0.5 and len(kept) == marked.kept.sum()
+    assert kept.weights.map(sum).to_numpy() == pytest.approx(len(CATEGORY_INDICATORS))
 
 
 @pytest.mark.parametrize(

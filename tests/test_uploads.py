@@ -6,6 +6,7 @@ import pytest
 
 from cartcast.models.registry import tree_registry
 from cartcast.plans import scoring
+from cartcast.sources import uploads
 from cartcast.sources.schema import EVENT_COLUMNS
 from cartcast.sources.tables import read_uploads
 from tests import brute_force
@@ -46,8 +47,8 @@ ACCEPTED = [
 
 @pytest.fixture(scope="module")
 def made_up_dir(tmp_path_factory):
-    uploads = [{"upload_id": i, "body": body} for i, body in enumerate([*BROKEN, *ACCEPTED, *ACCEPTED])]
-    return write_tables(tmp_path_factory.mktemp("uploads"), uploads=uploads)
+    files = [{"upload_id": i, "body": body} for i, body in enumerate([*BROKEN, *ACCEPTED, *ACCEPTED])]
+    return write_tables(tmp_path_factory.mktemp("uploads"), uploads=files)
 
 
 @pytest.fixture(params=["made_up_dir", "small_dir", "empty_dir"])
@@ -59,7 +60,9 @@ def records_by_upload(spark, data_dir):
     return {row.upload_id: brute_force.read_upload(row.body) for row in read_uploads(spark, data_dir).collect()}
 
 
-def test_records_equal_those_of_a_plain_csv_reader(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [300, uploads.LARGE_FILE_BYTES])
+def test_records_equal_those_of_a_plain_csv_reader(spark, data_dir, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", large_file_bytes)
     expected = records_by_upload(spark, data_dir)
     found = scoring.read_upload_files(spark, data_dir, output_dir=str(tmp_path)).collect()
     assert [row.asDict() for row in sorted(found)] == [
