@@ -126,13 +126,12 @@ def fit_with_early_stopping(
     """Add trees until `patience` in a row fail to beat the best validation ROC-AUC so far.
 
     MLlib can neither wait out a plateau nor continue a model. A seeded fit begins with the same
-    trees whatever its length, so the result does not depend on the length tried first. Few examples
-    peak early and start with a short fit; a longer one follows only if the score was still rising.
-    All lengths of a fit are judged in one pass over the validation rows.
+    trees whatever its length, so the result does not depend on the length tried first. A longer fit
+    follows only if the score was still rising. All lengths of a fit are judged in one pass.
     """
     ClassCounts.of(validation).require_both()
     validation = use_all_cores(validation.select("label", *features))
-    budget = min(patience + 2 * math.isqrt(examples.count()), settings.n_trees)
+    budget = min(likely_peak(examples.count(), settings.learning_rate) + patience, settings.n_trees)
     while True:
         fitted = fit_boosted_trees(examples, row_id, features, replace(settings, n_trees=budget))
         ensemble = fitted.to_ensemble(examples.sparkSession)
@@ -144,6 +143,11 @@ def fit_with_early_stopping(
         budget = min(5 * budget // 2, settings.n_trees)
 
 
+def likely_peak(n_examples: int, learning_rate: float) -> int:
+    """A generous guess at the best number of trees: small steps and many examples both put off overfitting."""
+    return max(round(10 / learning_rate), 2 * math.isqrt(n_examples))
+
+
 def best_length(history: Sequence[float], patience: int) -> int:
     """The place, from 1, of the first highest score seen before `patience` in a row fail to beat it."""
     best = 0

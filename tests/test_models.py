@@ -64,6 +64,14 @@ def test_early_stopping_keeps_the_best_length_and_reports_true_scores(planted):
     assert brute_force.roc_auc(scored.label, scored.margin) == pytest.approx(max(stop.history))
 
 
+def test_early_stopping_gives_the_same_result_after_too_short_a_first_fit(planted, monkeypatch):
+    settings = replace(FEW_TREES, n_trees=8)
+    arguments = (planted.where("fold != 0"), planted.where("fold = 0"), "id", FEATURES, settings, 2)
+    at_once = boosting.fit_with_early_stopping(*arguments)
+    monkeypatch.setattr(boosting, "likely_peak", lambda *_: 0)
+    assert boosting.fit_with_early_stopping(*arguments) == at_once
+
+
 @pytest.mark.parametrize(
     ("history", "best"), [([1], 1), ([1, 2, 2, 2], 2), ([1, 0, 3], 3), ([1, 0, 0, 9], 1), ([1, 2, 3, 4], 4)]
 )
