@@ -29,7 +29,10 @@ _BLOCKS = _FLOWING | _names(
     "address article aside body br center details dialog div fieldset footer form header hgroup hr main menu nav "
     "section tbody td tfoot th thead tr"
 )
-_UNSEEN = _names("audio button canvas datalist iframe noscript object script select style svg template textarea title video")
+_CONTAINERS = _BLOCKS - _PARAGRAPHS
+_UNSEEN = _names(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video"
+)
 
 # What an opening tag closes if it was left open, and the elements that it does not look beyond.
 _IMPLIED_ENDS = {
@@ -202,7 +205,7 @@ def _sum_densities(elements: list[_Element]) -> None:
 
 def _core(elements: list[_Element]) -> _Element:
     """The container with the highest density sum: within the article, if the page declares one with a headline."""
-    containers = [each for each in elements if each.tag in _BLOCKS and not (each.tag in _PARAGRAPHS or each.is_furniture)]
+    containers = [each for each in elements if each.tag in _CONTAINERS and not each.is_furniture]
     if any(each.is_article and each.landmarks and each.chars > each.link_chars for each in containers):
         containers = [each for each in containers if each.in_article]
     return max(containers, key=lambda each: each.density_sum * (1 if each.in_article else _RIVAL_SHARE))

@@ -136,7 +136,8 @@ def _score(chunks: DataFrame, counts: NgramCounts, backoff: float, leave_own_out
 
     def sum_per_document(chunk: pa.Table, found: pa.Table) -> pa.Table:
         known = [_unpack(wave["counts"], wave["n_counts"]) for wave in found.sort_by("first").to_pylist()]
-        return _sum_scores(chunk.to_pylist()[0], np.concatenate(known), order, n_words, backoff, leave_own_out)
+        known = np.concatenate([np.empty(0, np.int64), *known])
+        return _sum_scores(chunk.to_pylist()[0], known, order, n_words, backoff, leave_own_out)
 
     together = chunks.groupBy("chunk").cogroup(union_all(answers).groupBy("chunk"))
     scores = _store_and_free_shuffles(together.applyInArrow(sum_per_document, _SCORES))

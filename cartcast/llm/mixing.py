@@ -72,7 +72,7 @@ def capped_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
 def mix_sources(
     sized: DataFrame, targets: DataFrame, n_shards: int, block_size: int = 4096, seed: int = SEED
 ) -> DataFrame:
-    """One row for each time the mix takes a document, with its `epoch`, `shard` and `shuffle_key`, sorted by the last two.
+    """One row for each time the mix takes a document, with its `epoch`, sorted by `shard` and `shuffle_key`.
 
     `sized` has `doc_id`, `source` and `size`; `targets` has one `target` per `source`, in the same unit.
     Documents are taken whole, so a source misses its target by at most half its largest document, and

@@ -23,7 +23,9 @@ from cartcast.runtime import materialise, use_all_cores
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
-BOOSTING = BoostingSettings(n_trees=20, learning_rate=0.3, max_depth=6, max_leaves=64, min_leaf_rows=5, positive_weight=1)
+BOOSTING = BoostingSettings(
+    n_trees=20, learning_rate=0.3, max_depth=6, max_leaves=64, min_leaf_rows=5, positive_weight=1
+)
 MAX_TRAINING_TEXTS = 20_000
 
 # One annotated text in this many is held out for the thresholds.
@@ -85,7 +87,9 @@ LOOSE = (
         "has_at",
         _like("value", r"\.\p{L}{2,}+$"),
     ),
-    Pattern("email", r"(?i)(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++", "has_bracket"),
+    Pattern(
+        "email", r"(?i)(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++", "has_bracket"
+    ),
     Pattern("ip", r"\d(?<!\d\d)\d*+(?:\.\d++){2,}+", is_valid=_IS_IPV4),
     Pattern(
         "ip",
@@ -214,9 +218,9 @@ def with_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     kept = spans.let("by_start", by_start, spans.let("covered", spans.reached("by_start"), uncovered))
     kind = f"array({', '.join(map(literals.text, KINDS))})[it.kind_no]"
     spelt = f"struct({kind} AS kind, it.one.start AS start, it.one.end AS end, NOT it.one.is_added AS is_strict)"
-    by_kind = f"transform(sort_array(transform({kept}, one -> struct(one.kind_no AS kind_no, one AS one))), it -> {spelt})"
-    scanned = _with_clues(set_aside(docs, text=F.expr(TEXT))).withColumn("personal_data", F.expr(by_kind))
-    return restore(scanned, "personal_data")
+    by_kind = f"sort_array(transform({kept}, one -> struct(one.kind_no AS kind_no, one AS one)))"
+    texts = _with_clues(set_aside(docs, text=F.expr(TEXT)))
+    return restore(texts.withColumn("personal_data", F.expr(f"transform({by_kind}, it -> {spelt})")), "personal_data")
 
 
 def redact_personal_data(scanned: DataFrame) -> DataFrame:

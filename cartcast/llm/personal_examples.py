@@ -33,7 +33,7 @@ class _Family(NamedTuple):
 _FAMILIES = (
     _Family(
         "email",
-        ("?????@??????.com", "???.##@????#.???????.org", "?é??.????@????.fr", "???? [at] ????? [dot] net", "???(at)???.de"),
+        ("?????@?????.com", "???.##@???#.?????.org", "?é??.???@????.fr", "???? [at] ????? [dot] net", "???(at)???.de"),
         ("", "", "mail ", "contact: "),
     ),
     _Family(
@@ -43,20 +43,22 @@ _FAMILIES = (
     ),
     _Family(
         "card",
-        ("###############=", "4### #### #### ###=", "5###-####-####-###=", "37## ###### ####=", "################"),
+        ("###############=", "4### #### #### ###=", "5###-####-####-###=", "37## ###### ####="),
         ("", "", "card ", "Visa number: "),
     ),
+    # A card number with a mistyped digit fails its check, yet gives away nearly all of it.
+    _Family("card", ("################", "#### #### #### ####", "####-####-####-####"), ("", "", "card ")),
     _Family(
         "phone",
         ("+% (###) ###-####", "+%# ## #### ####", "(%##) ###-####", "%##-###-####", "0% ## ## ## ##", "0%#/#######"),
         ("", "", "call ", "Tel. ", "reach me at "),
     ),
-    _Family("phone", ("%#########", "%##-####", "%##.###.####", "0%## ######"), ("phone ", "mobile: ", "fax ", "Tel. ")),
+    _Family("phone", ("%#########", "%##-####", "%##.###.####", "0%## ######"), ("phone ", "cell: ", "fax ", "Tel. ")),
     _Family("ssn", ("1##-%#-###%", "4##-%#-###%"), ("", "SSN ", "social security number ")),
-    _Family("iban", ("DE## #### #### #### #### ##", "GB##WEST##############", "ES######################"), ("", "IBAN ")),
+    _Family("iban", ("DE## #### #### #### #### ##", "GB##WEST##############", "BE##############"), ("", "IBAN ")),
     _Family(
         None,
-        ("%###############", "%###########", "%##-###-####", "%#########", "%##-##-####", "%### #### ####", "AB##########"),
+        ("%###############", "%###########", "%##-###-####", "%#########", "%##-##-####", "%### #### ####"),
         ("order ", "invoice no. ", "tracking number ", "serial ", "item #", "ref: "),
     ),
     _Family(None, ("%.#.#", "%.%#.#.%###", "%#.#.%####", "%.#.#.#.#"), ("", "version ", "v", "build ", "section ")),
@@ -89,7 +91,8 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int =
         f"WHEN '{mark}' THEN substring('{options}', 1 + {draw(len(options), 'place')}, 1)"
         for mark, options in _MARKS.items()
     )
-    filled = f"transform(split({one_of('family.formats', 'format')}, ''), (mark, place) -> CASE mark {marks} ELSE mark END)"
+    characters = f"split({one_of('family.formats', 'format')}, '')"
+    filled = f"transform({characters}, (mark, place) -> CASE mark {marks} ELSE mark END)"
     check_digit = f"string((10 - {luhn_remainder("translate(value, '= -', '0')")}) % 10)"
     span = "struct(family.kind AS kind, length(before) AS start, length(before) + length(value) AS end)"
     return (
@@ -108,8 +111,8 @@ def _excerpts(docs: DataFrame, n: int, seed: int) -> DataFrame:
     """Up to `n` short stretches of text, numbered from 0 and halved into `before` and `after`."""
     drawn = docs.where("text != ''").selectExpr("text", f"xxhash64({seed}L, text) AS draw")
     start = f"1 + int(pmod(draw, greatest(length(text) - {_EXCERPT_CHARS}, 1)))"
-    excerpts = drawn.selectExpr("draw", f"translate(substring(text, {start}, {_EXCERPT_CHARS}), '0123456789@', '') AS part")
-    excerpts = excerpts.orderBy("draw", "part").limit(n)
+    part = f"translate(substring(text, {start}, {_EXCERPT_CHARS}), '0123456789@', '') AS part"
+    excerpts = drawn.selectExpr("draw", part).orderBy("draw", "part").limit(n)
     return materialise(
         excerpts.select(
             (F.row_number().over(Window.orderBy("draw", "part")) - 1).alias("excerpt_no"),
