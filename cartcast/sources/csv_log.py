@@ -3,17 +3,18 @@
 import csv
 import re
 from collections import defaultdict
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions import named
+from cartcast.functions import literals, named
 from cartcast.functions.numbers import finite
 from cartcast.operators.cleaning import unreadable_rows, with_parsed_time
 from cartcast.operators.ranking import running_totals
 from cartcast.operators.skew import as_lookup
-from cartcast.runtime import materialise, union_all
+from cartcast.runtime import materialise, run_concurrently, union_all
 from cartcast.sources.files import write_table
 from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMN_TYPES, require_columns
 from cartcast.sources.tables import table_path
@@ -30,6 +31,9 @@ CSV_DIALECT = {
     "negativeInf": "-inf",
 }
 
+# Whole fields, quoted or plain, and then a quoted one that is not closed.
+_ENDS_WITHIN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Export a table to a new folder of CSV files, each with a header and no index column."""
@@ -48,44 +52,51 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return frame.drop(*[name for name in frame.columns if re.fullmatch(r"_c\d+", name)])
 
 
-def read_event_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as an event log, binding each file's columns by header name.
 
     Times stay text. Extra columns are ignored; a missing one, or a number that cannot be read,
     is an error. Unless every file brings an `event_id`, rows are numbered by file name and position.
 
-    Spark cannot split a file whose values may hold line breaks. Pass `multiline=False` for
-    exports without them, so that many tasks share a huge file.
+    Many tasks share a huge file. Only one that turns out to have line breaks within values is left to a
+    single task, as Spark cannot tell where its records start.
     """
-    log = _scan(spark, path, multiline)
+    log = _scan(spark, path)
     return log if "event_id" in log.columns else _with_positions(materialise(log))
 
 
-def load_event_log(spark: SparkSession, csv_path: str, output_dir: str, *, multiline: bool = True) -> DataFrame:
+def load_event_log(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Load a CSV export into the typed table `shop_events` of `output_dir` and return its rows.
 
     Rows with unreadable times go to `quarantine`, and prices that are not finite become null.
     Repeats stay. `output_dir` can then be given to any job as its data folder.
     """
-    log = materialise(_scan(spark, csv_path, multiline))
-    if "event_id" not in log.columns:
-        log = _with_positions(log)
-    unreadable_rows(log).write.parquet(f"{output_dir}/quarantine")
+    log = read_event_csv(spark, csv_path)
     typed = with_parsed_time(log).where("event_time IS NOT NULL").withColumn("price", F.expr(finite("price")))
-    return write_table(typed, table_path(output_dir, "shop_events"))
+    loaded, _ = run_concurrently(
+        spark,
+        lambda: write_table(typed, table_path(output_dir, "shop_events")),
+        lambda: unreadable_rows(log).write.parquet(f"{output_dir}/quarantine"),
+    )
+    return loaded
+
+
+class _Layout(NamedTuple):
+    names: tuple[str, ...]
+    has_line_breaks: bool
 
 
-def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     """The files' events, each with its `event_id` or else with where it was read."""
     layouts = _files_by_layout(spark, path)
     origin = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS line"]
-    identity = ["event_id"] if all("event_id" in names for names in layouts) else origin
+    identity = ["event_id"] if all("event_id" in layout.names for layout in layouts) else origin
     return union_all(
-        spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
-        .schema(_positional_schema(names))
-        .csv(files)
+        spark.read.options(**CSV_DIALECT, multiLine=layout.has_line_breaks, mode="FAILFAST")
+        .schema(_positional_schema(layout.names))
+        .csv([re.sub(r"([*?\[\]{}\\])", r"\\\1", file) for file in sorted(files)])
         .selectExpr(*identity, *EVENT_COLUMNS)
-        for names, files in layouts.items()
+        for layout, files in layouts.items()
     )
 
 
@@ -97,23 +108,34 @@ def _with_positions(log: DataFrame) -> DataFrame:
     return log.join(as_lookup(shifts), block).selectExpr("line + shift AS event_id", *EVENT_COLUMNS)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under `path`, grouped by header. Tasks find the headers; one line per file comes back."""
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, set[str]]:
+    """The files under `path`, grouped by their header and by whether a line ends within quotes.
+
+    Tasks find both in one pass over the plain lines, in which every file is split.
+    """
     lines = spark.read.text(path, recursiveFileLookup=True)
     # Names such as event_time and user_id pass this cheap test in any case; most records do not.
-    may_be_header = " OR ".join(f"contains(value, '_{letter}')" for letter in "tTiI")
-    first_lines = (
-        lines.where(f"_metadata.file_block_start = 0 AND ({may_be_header})")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
+    has_name = " OR ".join(f"contains(value, '_{letter}')" for letter in "tTiI")
+    tests = named(
+        may_be_header=f"_metadata.file_block_start = 0 AND ({has_name})",
+        is_cut_short=f"contains(value, '\"') AND value RLIKE {literals.text(_ENDS_WITHIN_QUOTES)}",
+    )
+    groups = (
+        lines.select("_metadata.file_path", "value", *tests)
+        .where("may_be_header OR is_cut_short")
+        .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file_path")
-        .agg(*named(header="min_by(value, line)"))
+        .agg(*named(header="min_by(value, if(may_be_header, line, NULL))", has_line_breaks="bool_or(is_cut_short)"))
+        .groupBy("header", "has_line_breaks")
+        .agg(F.collect_list("file_path"))
     )
-    headers = {_plain_path(file): header for file, header in first_lines.collect()}
-    layouts = defaultdict(list)
-    for file in sorted(map(_plain_path, lines.inputFiles())):
-        names = tuple(map(normalise_name, next(csv.reader([headers.get(file, "")]))))
-        require_columns(names, EVENT_COLUMNS, file)
-        layouts[names].append(re.sub(r"([*?\[\]{}\\])", r"\\\1", file))
+    layouts = defaultdict(set)
+    for header, has_line_breaks, files in groups.collect():
+        names = tuple(map(normalise_name, next(csv.reader([header or ""]))))
+        require_columns(names, EVENT_COLUMNS, _plain_path(min(files)))
+        layouts[_Layout(names, has_line_breaks)].update(map(_plain_path, files))
+    if headless := set(map(_plain_path, lines.inputFiles())).difference(*layouts.values()):
+        require_columns((), EVENT_COLUMNS, min(headless))
     if not layouts:
         raise FileNotFoundError(f"no CSV files in {path}")
     return layouts

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from cartcast.plans import scoring, users, users_sql
+from cartcast.runtime import session_settings
 from cartcast.sources import csv_log
 from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMNS, MissingColumnsError
 from cartcast.sources.tables import read_log
@@ -30,14 +31,25 @@ def test_every_value_survives_an_export(spark, tmp_path):
     assert_same_rows(csv_log.read_event_csv(spark, f"{tmp_path}/export"), log, tolerance=0)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_files_of_different_layouts_bind_by_name_and_are_numbered_in_order(spark, tmp_path, multiline):
-    rows = [event(TIME, user_id=user_id, brand="a,b") for user_id in range(9)]
+def test_many_tasks_share_a_large_file_unless_its_values_hold_line_breaks(spark, tmp_path):
+    for name, brand in {"plain": 'a "b", c', "broken": 'a "b",\nc'}.items():
+        rows = [event(TIME, event_id=i, brand=brand if i % 700 == 699 else "acme") for i in range(2000)]
+        write_file(tmp_path / f"{name}.csv", LOG_COLUMNS, rows)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+            log = csv_log.read_event_csv(spark, f"{tmp_path}/{name}.csv")
+            assert (log.rdd.getNumPartitions() > 5) == (name == "plain")
+            assert log.inputFiles(), "the log should be read from its files, not from a checkpoint"
+            assert_same_rows(log, log_of(spark, rows))
+
+
+@pytest.mark.parametrize("brand", ["a,b", "a\nb"])
+def test_files_of_different_layouts_bind_by_name_and_are_numbered_in_order(spark, tmp_path, brand):
+    rows = [event(TIME, user_id=user_id, brand=brand) for user_id in range(9)]
     backwards = ["", *reversed(EVENT_COLUMNS), "has_brand"]
     write_file(tmp_path / "a.csv", EVENT_COLUMNS, rows[:3], encoding="utf-8-sig")
     write_file(tmp_path / "b [1] 100%.csv", backwards, rows[3:], [f" {name.upper()} " for name in backwards])
     write_file(tmp_path / "c.csv", EVENT_COLUMNS, [])
-    assert_same_rows(csv_log.read_event_csv(spark, str(tmp_path), multiline=multiline), log_of(spark, rows))
+    assert_same_rows(csv_log.read_event_csv(spark, str(tmp_path)), log_of(spark, rows))
 
 
 def test_a_file_that_lacks_a_column_is_named_in_the_error(spark, tmp_path):
