@@ -5,32 +5,53 @@ given as rising `slots` and their `weights`. Real examples have weights of 1; sy
 lie between two values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.functions import named
 from cartcast.operators.ranking import number_rows
 from cartcast.operators.scaling import Scaler, fit_robust_scaler
-from cartcast.operators.skew import broadcast_if_small, measure
+from cartcast.operators.skew import JOIN_SIDE_BYTES, look_up
 from cartcast.runtime import run_concurrently
 
 ENCODED_COLUMNS = ("measures", "slots", "weights")
 
 
+def sparse_vector(size: int, slots: str = "slots", weights: str = "weights") -> Column:
+    """An encoded example as an MLlib vector of `size`: its measures, and then its slots.
+
+    Spark SQL has no constructor for sparse vectors, but its JSON reader builds them without leaving the JVM.
+    """
+    indices = f"concat(transform(measures, (x, i) -> i), transform({slots}, slot -> slot + size(measures)))"
+    parts = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', concat(measures, {weights}))"
+    as_json = F.expr(f"to_json(named_struct('vector', {parts}))")
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+
 @dataclass(frozen=True)
 class Indicators:
     """The slot of every value seen in training.
 
     There is no limit to how many distinct sequences a log holds, so the slots stay a table, with
     one row per slot: the `source` column's number, the value under that column's name, and `slot`.
+    `n_bytes` is the size of each source's part, so that a small part is broadcast even beside a huge one.
     """
 
     table: DataFrame
     n_slots: int
-    n_bytes: int
+    n_bytes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """Measure a stored table of slots."""
+        sizes = table.groupBy("source").agg(*named(n="count(*)", n_bytes=JOIN_SIDE_BYTES)).collect()
+        return cls(table, sum(part.n for part in sizes), {part.source: part.n_bytes for part in sizes})
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str], drop_if_binary: bool = False) -> Self:
@@ -47,14 +68,12 @@ class Indicators:
         if drop_if_binary:
             sizes = values.groupBy("source").agg(*named(n="count(*)", lowest=f"min(struct({', '.join(columns)}))"))
             values = values.subtract(sizes.where("n = 2").select("source", "lowest.*"))
-        table = number_rows(values, ["source", *columns], "slot", start=0)
-        return cls(table, *measure(table))
+        return cls.of(number_rows(values, ["source", *columns], "slot", start=0))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read slots kept by `save`."""
-        table = spark.read.parquet(path)
-        return cls(table, *measure(table))
+        return cls.of(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
         """Keep the slots as a new Parquet table."""
@@ -69,7 +88,7 @@ class Indicators:
         """Add `<column>_slot` for each column, null for a value unseen in training."""
         for source, name in enumerate(self.columns):
             slots = self.table.where(f"source = {source}").selectExpr(name, f"int(slot) AS {name}_slot")
-            frame = frame.join(broadcast_if_small(slots, self.n_bytes), name, "left")
+            frame = look_up(frame, slots, name, "left", self.n_bytes.get(source, 0))
         return frame
 
 

@@ -75,6 +75,9 @@ def purchases_with_sessions(log: DataFrame, sessions: DataFrame, windows: Window
     """Match the prediction window's purchases to `session_stats` by session id alone, whoever its user is."""
     purchases = tidy(log).where(f"event_type = 'purchase' AND {windows.prediction}")
     statistics = ["session_start", "session_end", "session_events", "session_duration"]
-    return purchases.join(sessions.withColumnRenamed("user_id", "session_user_id"), "user_session", "left").select(
+    # A purchase without a session gets a key of its own, so that such purchases do not all meet in one task.
+    keyed = purchases.selectExpr("*", "coalesce(concat('=', user_session), string(event_id)) AS session_key")
+    matches = sessions.selectExpr("concat('=', user_session) AS session_key", "user_id AS session_user_id", *statistics)
+    return keyed.join(matches, "session_key", "left").select(
         "event_id", "user_id", "user_session", "session_user_id", *statistics
     )

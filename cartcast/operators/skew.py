@@ -12,7 +12,9 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 MAX_LISTED_KEYS = 500
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_ROW = 32
+
+# Aggregate: a row takes about 32 bytes plus its text.
+JOIN_SIDE_BYTES = "coalesce(sum(32 + octet_length(string(struct(*)))), 0)"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -49,13 +51,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def measure(frame: DataFrame) -> tuple[int, int]:
     """The rows of a table, and about how many bytes they take as a join side."""
-    n_bytes = f"coalesce(sum({_BYTES_PER_ROW} + octet_length(string(struct(*)))), 0)"
-    return tuple(frame.selectExpr("count(*)", n_bytes).first())
-
-
-def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
-    """Broadcast a stored join side of measured size. With a larger one, Spark splits skewed partitions."""
-    return F.broadcast(frame) if n_bytes <= BROADCAST_BYTES else frame
+    return tuple(frame.selectExpr("count(*)", JOIN_SIDE_BYTES).first())
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
@@ -65,16 +61,19 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     checkpoint too: adaptive execution cannot split the hot partitions of a join straight to an aggregate.
     """
     frame = materialise(frame)
-    return broadcast_if_small(frame, measure(frame)[1])
+    return F.broadcast(frame) if measure(frame)[1] <= BROADCAST_BYTES else frame
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    """Join `rows` to a `table` of any size that has one row per `key`.
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, n_bytes: int | None = None) -> DataFrame:
+    """Join `rows` to a `table` of any size that has one row per `key`, or a few.
 
     If the table is too large to broadcast, the few entries of the hot keys still are not.
+    For a table that is already stored and measured, pass its `n_bytes`.
     """
-    table = materialise(table)
-    if measure(table)[1] <= BROADCAST_BYTES:
+    if n_bytes is None:
+        table = materialise(table)
+        n_bytes = measure(table)[1]
+    if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
     ordinary, hot = split_hot_keys(rows, key)
     joined = ordinary.join(table, key, how)

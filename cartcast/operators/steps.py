@@ -11,7 +11,7 @@ from cartcast.functions.arrays import pad
 from cartcast.functions.times import DAY, HOUR, elapsed
 from cartcast.operators.ranking import number_rows
 from cartcast.operators.scaling import Scaler, Scaling
-from cartcast.operators.skew import as_lookup
+from cartcast.operators.skew import look_up
 from cartcast.sources.files import read_json, write_json
 
 TIMINGS = ("gap", "elapsed", "position")
@@ -97,9 +97,9 @@ class Vocabulary:
 
     def transform(self, sequences: DataFrame) -> DataFrame:
         """Add `token_ids` of the fitted length, without unknown tokens, and their count `n_tokens`."""
-        look_up = self._look_up_inline if self.size <= MAX_INLINE_TOKENS else self._look_up_by_join
+        with_ids = self._look_up_inline if self.size <= MAX_INLINE_TOKENS else self._look_up_by_join
         padded = named(token_ids=pad("known_ids", self.length, "0"), n_tokens=f"least(size(known_ids), {self.length})")
-        return look_up(sequences).select("*", *padded).drop("known_ids")
+        return with_ids(sequences).select("*", *padded).drop("known_ids")
 
     def _look_up_inline(self, sequences: DataFrame) -> DataFrame:
         tokens = [row.token for row in self.table.orderBy("token_id").take(MAX_INLINE_TOKENS)]
@@ -108,7 +108,7 @@ class Vocabulary:
         return sequences.withColumn("known_ids", F.array_remove(ids, 0))
 
     def _look_up_by_join(self, sequences: DataFrame) -> DataFrame:
-        encoded = as_lookup(
+        encoded = (
             sequences.select("seq")
             .distinct()
             .selectExpr("seq", f"posexplode({_TOKENS}) AS (token_no, token)")
@@ -116,4 +116,5 @@ class Vocabulary:
             .groupBy("seq")
             .agg(*named(known_ids="sort_array(collect_list(struct(token_no, token_id))).token_id"))
         )
-        return sequences.join(encoded, "seq", "left").withColumn("known_ids", F.expr("coalesce(known_ids, array())"))
+        matched = look_up(sequences, encoded, "seq", "left")
+        return matched.withColumn("known_ids", F.expr("coalesce(known_ids, array())"))
