@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import datetime
 from types import NoneType
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +85,6 @@ def build_parser() -> ArgumentParser:
     load = commands.add_parser("load", help="Load a CSV export of the log into a data folder.")
     load.add_argument("csv_path")
     load.add_argument("data_dir")
-    load.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
     load.set_defaults(run=_load)
 
     stream = commands.add_parser("stream", help="Follow a folder of arriving log chunks or uploads.")
@@ -109,7 +108,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
-    loaded = load_event_log(spark, arguments.csv_path, arguments.data_dir, multiline=not arguments.single_line)
+    loaded = load_event_log(spark, arguments.csv_path, arguments.data_dir)
     print(f"loaded {loaded.count()} events")
 
 
@@ -118,7 +117,7 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
     if arguments.kind == "events":
         queries = start_ingestion(spark, arrivals, arguments.output_dir)
     elif arguments.kind == "features":
-        queries = [start_feature_updates(spark, arrivals, arguments.output_dir)]
+        queries = start_feature_updates(spark, arrivals, arguments.output_dir)
     else:
         model = tree_registry(spark, arguments.models_dir or arguments.output_dir).load().model
         queries = [start_upload_scoring(spark, arrivals, model, arguments.output_dir)]
@@ -168,7 +167,7 @@ def _add_option(command: ArgumentParser, name: str, annotation: Any, default: An
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=value,
-        nargs="+" if annotation == Sequence[str] else None,
+        nargs="+" if get_origin(annotation) is Sequence else None,
         default=SUPPRESS,
         help=f"default: {'none' if default is None else default}",
     )

@@ -6,11 +6,9 @@ Nothing here replaces or deletes an existing path.
 import json
 import logging
 import uuid
-from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 _LOGGED_ROWS = 60
 
@@ -28,6 +26,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_json(spark: SparkSession, content: Any, path: str) -> None:
     """Write a small document, such as fitted parameters, as a new JSON file."""
     file_system, location = _locate(spark, path)
@@ -50,32 +60,27 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def publish_once(frame: DataFrame, table: str, batch_id: int) -> None:
-    """Add a micro-batch to a Parquet table as partition `batch_id`, unless it is already there.
+    """Add a micro-batch to a table for `read_published`, unless it is already there.
 
-    The rows are written beside the table's partitions under a name that readers skip and then
-    renamed, so a batch that is replayed after a failure appears whole and exactly once.
+    Each attempt writes a folder of its own and then an empty marker that names it. A batch that is
+    replayed after a failure so appears whole and exactly once, also on stores that cannot rename folders.
     """
-    spark = frame.sparkSession
-    file_system, target = _locate(spark, f"{table}/batch_id={batch_id}")
-    if file_system.exists(target):
-        return
-    attempt = f"{table}/_attempt-{uuid.uuid4().hex}"
-    frame.write.parquet(attempt)
-    if not file_system.rename(_locate(spark, attempt)[1], target):
-        raise OSError(f"could not publish {attempt} as batch {batch_id} of {table}")
-
-
-def last_published(spark: SparkSession, table: str) -> int | None:
-    """The highest batch that `publish_once` has added to a table, if any."""
-    file_system, pattern = _locate(spark, f"{table}/batch_id=*")
-    names = [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
-    return max((int(name.removeprefix("batch_id=")) for name in names), default=None)
-
-
-def read_published(spark: SparkSession, table: str, batch_ids: Iterable[int], schema: StructType) -> DataFrame:
-    """The rows of some batches, each with its `batch_id`, without listing the files of the others."""
-    partitions = [f"{table}/batch_id={batch_id}" for batch_id in batch_ids]
-    return spark.read.schema(schema).option("basePath", table).parquet(*partitions)
+    if not _markers(frame.sparkSession, table, str(batch_id)):
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        frame.write.parquet(f"{table}/{attempt}")
+        file_system, marker = _locate(frame.sparkSession, f"{table}/_committed/{attempt}")
+        file_system.create(marker, False).close()
+
+
+def read_published(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of the batches that `publish_once` has committed, which may be none."""
+    attempts = {name.partition("-")[0]: f"{table}/{name}" for name in sorted(_markers(spark, table, "*"))}
+    return spark.read.schema(schema).parquet(*attempts.values())
+
+
+def _markers(spark: SparkSession, table: str, batch_pattern: str) -> list[str]:
+    file_system, pattern = _locate(spark, f"{table}/_committed/{batch_pattern}-*")
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
 
 
 def report_values(spark: SparkSession, values: Any, folder: str, name: str) -> None:

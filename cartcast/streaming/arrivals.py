@@ -1,9 +1,7 @@
 """Reading arriving files, and what every stream here needs in order to start and to be read back."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,19 +28,21 @@ _STATE_SETTINGS = {
 class Arrivals:
     """A folder that Parquet or CSV files keep arriving in, and how to work through them.
 
-    Without an `interval`, such as '1 minute', a stream takes what is there and stops.
+    Without an `interval`, such as '1 minute', a stream takes what is there and stops. If no CSV
+    value holds a line break, turn off `multiline` so that several tasks can share a large file.
     """
 
     folder: str
     file_format: str = "parquet"
     files_per_batch: int = 1
     interval: str | None = None
+    multiline: bool = True
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The files' rows as a stream. A CSV file whose header differs from the schema is an error."""
         reader = spark.readStream.format(self.file_format).schema(schema)
         if self.file_format == "csv":
-            reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+            reader = reader.options(**CSV_DIALECT, multiLine=self.multiline, enforceSchema=False, mode="FAILFAST")
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).load(self.folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -63,15 +63,9 @@ def first_sightings(log: DataFrame) -> DataFrame:
 
     There is no watermark, because a repeat may come any time after its original and a late event
     must still count. The state is spread by the hash of the whole event, so no user can skew it.
-    Copies of one event could, as a stream does not pre-aggregate, so each task collapses its own first.
+    Copies of one event do meet in one task, but never more of them than one batch holds.
     """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    events = readable_rows(log).selectExpr(*EVENT_COLUMNS)
-    return events.mapInArrow(collapse, PARSED_EVENT_SCHEMA).dropDuplicates()
+    return readable_rows(log).selectExpr(*EVENT_COLUMNS).dropDuplicates()
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

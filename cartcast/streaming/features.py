@@ -1,63 +1,67 @@
 """A per-user feature table that is kept current as chunks of the log arrive.
 
-Each batch stores summaries of its new events per session and day. These merge exactly, so the features
-of the batch's users follow from theirs without reading any event again, and a session that spans
-chunks stays one session. The new feature rows are appended; a user's latest row is the current one.
+One stream drops repeats and writes summaries of each batch's new events per session and day. A second
+follows those summaries and keeps them in state keyed by user. Summaries merge exactly, so a session that
+spans chunks stays one session, and a batch fetches only its own users' state, however long the history.
 
-Now and then a batch is a snapshot, which stores all sessions and all users. Nothing before the
-latest snapshot is read again, so neither table gets slower with the number of batches.
+Both outputs are only appended to, and a batch written twice does no harm: equal summaries of one batch
+count once, and a user's current features are those of their latest batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions import named
 from cartcast.operators.cleaning import in_categories
 from cartcast.operators.features import BASE_FEATURES, base_features, roll_up_activity
-from cartcast.operators.selection import rows_of
 from cartcast.operators.sessions import merge_activity, summarise_activity
-from cartcast.runtime import materialise, small_frame
-from cartcast.sources.files import last_published, publish_once, read_published
+from cartcast.runtime import small_frame
+from cartcast.sources.files import make_folder
 from cartcast.sources.schema import EVENT_SCHEMA, PARSED_EVENT_SCHEMA
-from cartcast.streaming.arrivals import Arrivals, first_sightings
+from cartcast.streaming.arrivals import Arrivals, first_sightings, read_output
 
-# Part of the stored layout: changing it needs a new output folder.
-SNAPSHOT_INTERVAL = 32
 
+def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str) -> list[StreamingQuery]:
+    """Upsert the features of every user with a new clean event, and return both streams.
+
+    Without an interval the second stream takes only what is there, so the first is waited for.
+    """
+    summaries = Arrivals(f"{output_dir}/summaries", "parquet", chunks.files_per_batch, chunks.interval)
+    make_folder(spark, summaries.folder)
+
+    def summarise(new_events: DataFrame, batch_id: int) -> None:
+        # A user's summaries share a file, so the second stream never sees only some of them.
+        rows = _of_batch(summarise_activity(new_events), batch_id).repartition(chunks.files_per_batch, "user_id")
+        rows.write.parquet(summaries.folder, mode="append")
+
+    def upsert(users: DataFrame, batch_id: int) -> None:
+        activity = merge_activity(users.selectExpr("inline(summaries)").repartition("user_id"))
+        rows = roll_up_activity(activity, bounded=True).selectExpr("user_id", *BASE_FEATURES)
+        _of_batch(rows, batch_id).write.parquet(f"{output_dir}/features", mode="append")
 
-def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str) -> StreamingQuery:
-    """Upsert the features of every user with a new clean event."""
     events = first_sightings(in_categories(chunks.read(spark, EVENT_SCHEMA)))
-    writer = events.writeStream.foreachBatch(lambda batch, batch_id: update_features(batch, batch_id, output_dir))
-    return chunks.start(spark, writer, f"{output_dir}/checkpoints/features")
-
-
-def update_features(new_events: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Take in one batch of events never seen before. Doing so twice under one id changes nothing."""
-    spark, sessions = new_events.sparkSession, f"{output_dir}/sessions"
-    # Computing the batch is what commits its events to the stream's state, so a replay must do it too.
-    summaries = affected = materialise(summarise_activity(new_events))
-    if batch_id > 0:
-        earlier = read_published(spark, sessions, _since_snapshot(batch_id - 1), summaries.schema).drop("batch_id")
-        if batch_id % SNAPSHOT_INTERVAL == 0:
-            summaries = affected = materialise(merge_activity(summaries.unionByName(earlier)))
-        else:
-            affected = merge_activity(summaries.unionByName(rows_of(earlier, summaries, "user_id")))
-    publish_once(summaries, sessions, batch_id)
-    features = roll_up_activity(affected)
-    publish_once(features.selectExpr("user_id", *BASE_FEATURES), f"{output_dir}/features", batch_id)
+    summarising = chunks.start(spark, events.writeStream.foreachBatch(summarise), f"{output_dir}/checkpoints/summaries")
+    if chunks.interval is None:
+        summarising.awaitTermination()
+
+    schema = _of_batch(summarise_activity(_no_events(spark)), 0).schema.toDDL()
+    users = summaries.read(spark, schema).groupBy("user_id").agg(*named(summaries="collect_set(struct(*))"))
+    writer = users.writeStream.outputMode("update").foreachBatch(upsert)
+    return [summarising, summaries.start(spark, writer, f"{output_dir}/checkpoints/features")]
 
 
 def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current features of every user seen so far."""
-    table, nobody = f"{output_dir}/features", base_features(small_frame(spark, [], PARSED_EVENT_SCHEMA), bounded=True)
-    last = last_published(spark, table)
-    if last is None:
-        return nobody
+    schema = _of_batch(base_features(_no_events(spark), bounded=True), 0).schema.toDDL()
     latest = named(latest=f"max_by(struct({', '.join(BASE_FEATURES)}), batch_id)")
-    versions = read_published(spark, table, _since_snapshot(last), nobody.schema)
+    versions = read_output(spark, f"{output_dir}/features", schema)
     return versions.groupBy("user_id").agg(*latest).select("user_id", "latest.*")
 
 
-def _since_snapshot(batch_id: int) -> range:
-    return range(batch_id - batch_id % SNAPSHOT_INTERVAL, batch_id + 1)
+def _no_events(spark: SparkSession) -> DataFrame:
+    return small_frame(spark, [], PARSED_EVENT_SCHEMA)
+
+
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))

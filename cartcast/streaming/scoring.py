@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.models.base import Model
 from cartcast.models.serving import score_uploads
-from cartcast.sources.files import publish_once
+from cartcast.sources.files import publish_once, read_published
 from cartcast.sources.schema import UPLOAD_SCHEMA
 from cartcast.sources.uploads import parse_uploads
-from cartcast.streaming.arrivals import Arrivals, read_output
+from cartcast.streaming.arrivals import Arrivals
 
 
 def start_upload_scoring(spark: SparkSession, uploads: Arrivals, model: Model, output_dir: str) -> StreamingQuery:
@@ -26,9 +26,9 @@ def start_upload_scoring(spark: SparkSession, uploads: Arrivals, model: Model, o
 def read_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The predictions made so far, one per upload and user."""
     schema = "upload_id bigint, user_id bigint, prediction int, probability double"
-    return read_output(spark, f"{output_dir}/predictions", schema).drop("batch_id")
+    return read_published(spark, f"{output_dir}/predictions", schema)
 
 
 def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
     """The uploads rejected so far, each with its reason."""
-    return read_output(spark, f"{output_dir}/rejected", "upload_id bigint, reason string").drop("batch_id")
+    return read_published(spark, f"{output_dir}/rejected", "upload_id bigint, reason string")

@@ -14,6 +14,7 @@ from cartcast.sources.uploads import parse_uploads
 from cartcast.streaming import features, ingest, scoring
 from cartcast.streaming.arrivals import Arrivals, write_chunks
 from tests.compare import assert_same_rows
+from tests.samples import event, log_of
 
 
 @pytest.fixture(autouse=True)
@@ -57,14 +58,25 @@ def test_ingestion_reads_csv_chunks(spark, small_dir, tmp_path):
     assert_same_rows(ingest.read_events(spark, str(tmp_path)), tidy(log.replace("", None)).drop("event_id"))
 
 
-@pytest.mark.parametrize("snapshot_interval", [2, 32])
-def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path, monkeypatch, snapshot_interval):
-    monkeypatch.setattr(features, "SNAPSHOT_INTERVAL", snapshot_interval)
+@pytest.mark.parametrize("n_chunks", [5, pytest.param(40, marks=pytest.mark.slow)])
+def test_a_batch_reads_only_its_own_users_however_long_the_history(spark, tmp_path, n_chunks):
+    chunks = Arrivals(f"{tmp_path}/arrivals")
+    log = log_of(spark, [event("2019-10-01 10:00:00", user_id=user_id) for user_id in range(10 * n_chunks)])
+    write_chunks(log.coalesce(1), chunks.folder, chunk_rows=10)
+    queries = features.start_feature_updates(spark, chunks, str(tmp_path))
+    finish(*queries)
+    for query, rows_per_user in zip(queries, (1, 2), strict=True):
+        work = [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in query.recentProgress]
+        assert work == [(10 * rows_per_user, 10)] * n_chunks
+    assert spark.read.parquet(f"{tmp_path}/features").count() == 10 * n_chunks
+
+
+def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path):
     chunks = Arrivals(f"{tmp_path}/arrivals")
     assert features.read_features(spark, str(tmp_path)).isEmpty()
     for half in halves(read_log(spark, awkward_dir), "event_id"):
         write_chunks(half, chunks.folder, chunk_rows=700)
-        finish(features.start_feature_updates(spark, chunks, str(tmp_path)))
+        finish(*features.start_feature_updates(spark, chunks, str(tmp_path)))
         so_far = spark.read.parquet(chunks.folder)
         assert_same_rows(features.read_features(spark, str(tmp_path)), current_features(so_far))
         crash_before_last_commit(tmp_path)
