@@ -1,6 +1,7 @@
 """Decision trees applied to a batch of rows, given as one array per feature with NaN for null."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,12 +47,15 @@ def margins(trees: Sequence[Split | float], intercept: float, columns: np.ndarra
     return sum((_leaf_values(tree, columns) for tree in trees), np.full(columns.shape[1], intercept))
 
 
-def staged_margins(trees: Sequence[Split | float], intercept: float, columns: np.ndarray) -> np.ndarray:
-    """Each row's margin before any tree and after each one."""
-    steps = np.full((len(trees) + 1, columns.shape[1]), intercept)
-    for line, tree in enumerate(trees, start=1):
-        steps[line] = steps[line - 1] + _leaf_values(tree, columns)
-    return steps
+def staged_margins(
+    trees: Sequence[Split | float], intercept: float, columns: np.ndarray, lengths: Sequence[int]
+) -> np.ndarray:
+    """Each row's margin after each of the rising numbers of trees in `lengths`."""
+    margin, steps = np.full(columns.shape[1], intercept), []
+    for done, length in pairwise([0, *lengths]):
+        margin = sum((_leaf_values(tree, columns) for tree in trees[done:length]), margin)
+        steps.append(margin)
+    return np.array(steps)
 
 
 def expected_value(node: Split | float) -> float:

@@ -15,6 +15,9 @@ from cartcast.settings import DECISION_THRESHOLD
 # Margins are compared at this precision, so that the order of a sum cannot break a tie.
 RANKING_SCORE = "round(margin, 9)"
 
+# A tree model reads one column per feature or, if a table has this MLlib vector of them all, that instead.
+INPUTS = "inputs"
+
 _FEWEST_ROWS_PER_TASK = 2_500
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -42,12 +45,14 @@ def predict(model: Model, frame: DataFrame, threshold: float = DECISION_THRESHOL
     return decide(model.with_margin(frame).withColumn("probability", F.expr(sigmoid("margin"))), threshold)
 
 
-def laid_out_for_training(examples: DataFrame, n_rows: int, keys: Sequence[str], inputs: Column) -> DataFrame:
-    """Checkpoint `label`, `weight` and the vector `inputs` in a layout that depends on the examples alone.
+def laid_out_for_training(
+    examples: DataFrame, n_rows: int, keys: Sequence[str], inputs: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Checkpoint `label`, the vector `inputs` and any columns to `keep` in a layout set by the examples alone.
 
     MLlib samples by partition and makes hundreds of passes. A fixed layout makes its results
     repeatable, and finished vectors in few partitions keep each pass over a small table short.
     """
     n_partitions = max(math.isqrt(n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
     ordered = examples.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-    return materialise(ordered.select(F.col("label").cast("double"), "weight", inputs.alias("inputs")))
+    return materialise(ordered.select(F.col("label").cast("double"), inputs.alias(INPUTS), *keep))

@@ -1,8 +1,9 @@
 """Gradient-boosted trees, trained across the cluster by MLlib."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import literals
 from cartcast.functions.numbers import finite
-from cartcast.models.base import laid_out_for_training
+from cartcast.models.base import INPUTS, laid_out_for_training
 from cartcast.models.trees import Node, TreeEnsemble
-from cartcast.operators.metrics import ranking_metrics
+from cartcast.operators.metrics import curve_areas, operating_points
 from cartcast.operators.splits import ClassCounts
-from cartcast.runtime import new_folder, use_all_cores
+from cartcast.runtime import materialise, new_folder
 from cartcast.settings import SEED
 
 UNLIMITED = -1
@@ -25,6 +26,11 @@ _MISSING = -1e30
 
 _SPLIT_CANDIDATES = 64
 
+# The deepest tree that MLlib can grow.
+_DEEPEST = 30
+
+_LENGTHS_AT_ONCE = 100
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -42,9 +48,18 @@ class BoostingSettings:
 
     @property
     def depth(self) -> int:
-        """MLlib grows trees level by level, so the limit on leaves becomes the depth that keeps within it."""
-        for_leaves = self.max_leaves.bit_length() - 1
-        return for_leaves if self.max_depth == UNLIMITED else min(self.max_depth, for_leaves)
+        """The most splits on the way to a leaf."""
+        return _DEEPEST if self.max_depth == UNLIMITED else self.max_depth
+
+    @property
+    def min_leaf_share(self) -> float:
+        """MLlib cannot count leaves. Where the depth allows too many, each must hold this share of the weight."""
+        return 0.0 if 2**self.depth <= self.max_leaves else 1 / (self.max_leaves + 0.5)
+
+    @property
+    def growth(self) -> Self:
+        """What decides the trees. Settings that agree in this grow the same trees, only more or fewer."""
+        return replace(self, n_trees=0, max_leaves=min(self.max_leaves, 2**self.depth))
 
 
 PRODUCTION = BoostingSettings(n_trees=200, learning_rate=0.04, max_depth=5, max_leaves=40, positive_weight=40)
@@ -62,8 +77,8 @@ class BoostedTrees:
 
     def with_margin(self, frame: DataFrame) -> DataFrame:
         """Add `margin`. MLlib's raw score is half the log-odds."""
-        scored = self.fitted.transform(frame.withColumn("inputs", _vector(self.features)))
-        return scored.withColumn("margin", 2 * vector_to_array(F.col("raw"))[1]).drop("inputs", "raw")
+        scored = self.fitted.transform(frame.withColumn(INPUTS, _vector(frame, self.features)))
+        return scored.withColumn("margin", 2 * vector_to_array(F.col("raw"))[1]).drop(INPUTS, "raw")
 
     def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:
         """The same model as a node table, to save in a registry or to explain."""
@@ -81,29 +96,61 @@ class BoostedTrees:
         return TreeEnsemble(0.0, tuple(sorted(nodes)), self.features)
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled examples, laid out once for any number of fits."""
+
+    rows: DataFrame
+    features: tuple[str, ...]
+    counts: ClassCounts
+
+    @classmethod
+    def of(cls, examples: DataFrame, row_id: str, features: Sequence[str]) -> Self:
+        """Lay out examples, whose features may be null. Refuses examples of one label."""
+        counts = ClassCounts.of(examples).require_both()
+        rows = laid_out_for_training(examples, counts.total, [row_id], _vector(examples, features))
+        return cls(rows, tuple(features), counts)
+
+    def fit(self, settings: BoostingSettings) -> BoostedTrees:
+        """Boost with exactly these settings."""
+        weight = literals.double(settings.positive_weight or self.counts.negatives / self.counts.positives)
+        estimator = GBTClassifier(
+            featuresCol=INPUTS,
+            weightCol="weight",
+            predictionCol="",
+            maxIter=settings.n_trees,
+            stepSize=settings.learning_rate,
+            maxDepth=settings.depth,
+            maxBins=_SPLIT_CANDIDATES,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minWeightFractionPerNode=settings.min_leaf_share,
+            subsamplingRate=settings.row_fraction,
+            featureSubsetStrategy="all" if settings.feature_fraction == 1 else str(settings.feature_fraction),
+            seed=settings.seed,
+        )
+        estimator.setRawPredictionCol("raw").setProbabilityCol("")
+        weighted = self.rows.selectExpr("*", f"if(label = 1, {weight}, 1D) AS weight")
+        return BoostedTrees(estimator.fit(weighted), self.features)
+
+
 def fit_boosted_trees(
     examples: DataFrame, row_id: str, features: Sequence[str], settings: BoostingSettings
 ) -> BoostedTrees:
     """Fit on labelled examples, whose features may be null. Refuses examples of one label."""
-    counts = ClassCounts.of(examples).require_both()
-    weight = literals.double(settings.positive_weight or counts.negatives / counts.positives)
-    weighted = examples.selectExpr(row_id, "label", f"if(label = 1, {weight}, 1D) AS weight", *features)
-    training = laid_out_for_training(weighted, counts.total, [row_id], _vector(features))
-    estimator = GBTClassifier(
-        featuresCol="inputs",
-        weightCol="weight",
-        predictionCol="",
-        maxIter=settings.n_trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        maxBins=_SPLIT_CANDIDATES,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy="all" if settings.feature_fraction == 1 else str(settings.feature_fraction),
-        seed=settings.seed,
-    )
-    estimator.setRawPredictionCol("raw").setProbabilityCol("")
-    return BoostedTrees(estimator.fit(training), tuple(features))
+    return TrainingSet.of(examples, row_id, features).fit(settings)
+
+
+def validation_set(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Held-out examples for `staged_quality`, checkpointed, with equal ones merged and counted."""
+    return materialise(examples.groupBy("label", _vector(examples, features).alias(INPUTS)).count())
+
+
+def staged_quality(model: TreeEnsemble, validation: DataFrame, lengths: Sequence[int], metric: str) -> list[float]:
+    """A ranking metric after each of the rising numbers of trees in `lengths`, all judged in one pass."""
+    staged = model.first_trees(lengths[-1]).with_staged_margins(validation, lengths)
+    scores = staged.selectExpr("label", "count AS copies", "posexplode_outer(margins) AS (length_no, score)")
+    judged = curve_areas(operating_points(scores, ["length_no"], weight="copies"), ["length_no"])
+    return [quality for _, quality in sorted(judged.select("length_no", metric).collect())]
 
 
 @dataclass(frozen=True)
@@ -125,27 +172,18 @@ def fit_with_early_stopping(
 ) -> EarlyStop:
     """Add trees until `patience` in a row fail to beat the best validation ROC-AUC so far.
 
-    MLlib can neither wait out a plateau nor continue a model. A seeded fit begins with the same
-    trees whatever its length, so the result does not depend on the length tried first. A longer fit
-    follows only if the score was still rising. All lengths of a fit are judged in one pass.
+    MLlib can neither wait out a plateau nor continue a model, so all trees are fitted, once. They are
+    then judged a block at a time until patience runs out, and those after the best are dropped.
     """
     ClassCounts.of(validation).require_both()
-    validation = use_all_cores(validation.select("label", *features))
-    budget = min(likely_peak(examples.count(), settings.learning_rate) + patience, settings.n_trees)
-    while True:
-        fitted = fit_boosted_trees(examples, row_id, features, replace(settings, n_trees=budget))
-        ensemble = fitted.to_ensemble(examples.sparkSession)
-        staged = ensemble.with_staged_margins(validation).selectExpr("label", "posexplode_outer(margins) AS (n, score)")
-        history = [row.roc_auc for row in sorted(ranking_metrics(staged, ["n"]).select("n", "roc_auc").collect())]
-        best = best_length(history, patience)
-        if best + patience <= budget or budget == settings.n_trees:
-            return EarlyStop(tuple(history[: best + patience]), best, ensemble.first_trees(best))
-        budget = min(5 * budget // 2, settings.n_trees)
-
-
-def likely_peak(n_examples: int, learning_rate: float) -> int:
-    """A generous guess at the best number of trees: small steps and many examples both put off overfitting."""
-    return max(round(10 / learning_rate), 2 * math.isqrt(n_examples))
+    ensemble = fit_boosted_trees(examples, row_id, features, settings).to_ensemble(examples.sparkSession)
+    held_out, history = validation_set(validation, features), []
+    for lengths in batched(range(1, settings.n_trees + 1), _LENGTHS_AT_ONCE):
+        history += staged_quality(ensemble, held_out, lengths, "roc_auc")
+        if best_length(history, patience) + patience <= len(history):
+            break
+    best = best_length(history, patience)
+    return EarlyStop(tuple(history[: best + patience]), best, ensemble.first_trees(best))
 
 
 def best_length(history: Sequence[float], patience: int) -> int:
@@ -159,6 +197,8 @@ def best_length(history: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _vector(features: Sequence[str]) -> Column:
+def _vector(frame: DataFrame, features: Sequence[str]) -> Column:
+    if INPUTS in frame.columns:
+        return F.col(INPUTS)
     values = ", ".join(f"coalesce({finite(f'`{name}`')}, {literals.double(_MISSING)})" for name in features)
     return array_to_vector(F.expr(f"array({values})"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import literals, named
 from cartcast.functions.numbers import sigmoid
+from cartcast.models.base import predict
 from cartcast.models.grouped_logistic import minimise_log_loss
 from cartcast.models.sequence import SequenceModel
 from cartcast.operators.skew import as_lookup
@@ -49,35 +50,51 @@ def fit_sigmoids(scores: DataFrame, by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CalibratedModel:
-    """Models fitted without one fold each, with the slope and intercept learnt on that fold."""
+    """Models fitted without one fold each, with the slope and intercept learnt on that fold.
+
+    `score` is what the sigmoids read: a member's `margin` or its `probability`.
+    """
 
     members: tuple[tuple[SequenceModel, float, float], ...]
+    score: str = "margin"
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model kept by `save`."""
-        sigmoids = enumerate(read_json(spark, f"{folder}/sigmoids.json"))
-        return cls(tuple((SequenceModel.load(spark, f"{folder}/member-{i}"), *fitted) for i, fitted in sigmoids))
+        stored = read_json(spark, f"{folder}/calibration.json")
+        sigmoids = enumerate(stored["sigmoids"])
+        members = ((SequenceModel.load(spark, f"{folder}/member-{i}"), *fitted) for i, fitted in sigmoids)
+        return cls(tuple(members), stored["score"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Keep the members and their sigmoids in a new folder."""
         places = range(len(self.members))
         map_concurrently(spark, lambda i: self.members[i][0].save(spark, f"{folder}/member-{i}"), places)
-        write_json(spark, [fitted for _, *fitted in self.members], f"{folder}/sigmoids.json")
+        sigmoids = [fitted for _, *fitted in self.members]
+        write_json(spark, {"score": self.score, "sigmoids": sigmoids}, f"{folder}/calibration.json")
+
+    def with_member_output(self, fold: int, frame: DataFrame) -> DataFrame:
+        """Add the `raw_probability` and `calibrated_probability` of the member fitted without `fold`."""
+        model, slope, intercept = self.members[fold]
+        calibrated = sigmoid(f"{literals.double(slope)} * {self.score} + {literals.double(intercept)}")
+        outputs = ("probability AS raw_probability", f"{calibrated} AS calibrated_probability")
+        return predict(model, frame).selectExpr(*frame.columns, *outputs)
 
     def with_probability(self, frame: DataFrame, name: str = "probability") -> DataFrame:
         """Add the mean of the members' calibrated outputs."""
-        frame = frame.withColumn(name, F.lit(0.0))
-        for model, slope, intercept in self.members:
-            calibrated = sigmoid(f"{literals.double(slope)} * margin + {literals.double(intercept)}")
-            frame = model.with_margin(frame).withColumn(name, F.expr(f"{name} + {calibrated}")).drop("margin")
-        return frame.withColumn(name, F.expr(f"{name} / {len(self.members)}"))
+        summed = frame.withColumn("calibrated_sum", F.lit(0.0))
+        for fold in range(len(self.members)):
+            scored = self.with_member_output(fold, summed)
+            summed = scored.selectExpr(*frame.columns, "calibrated_sum + calibrated_probability AS calibrated_sum")
+        return summed.selectExpr(*frame.columns, f"calibrated_sum / {len(self.members)} AS {name}")
 
 
-def fit_calibrated(examples: DataFrame, fit: Callable[[DataFrame], SequenceModel], k: int = FOLDS) -> CalibratedModel:
+def fit_calibrated(
+    examples: DataFrame, fit: Callable[[DataFrame], SequenceModel], k: int = FOLDS, score: str = "margin"
+) -> CalibratedModel:
     """Calibrate across the stratified `fold` column. Refuses fewer than `k` examples of either label."""
     ClassCounts.of(examples).require_both(at_least=k)
     models = map_concurrently(examples.sparkSession, lambda fold: fit(examples.where(f"fold != {fold}")), range(k))
-    margins = union_all(model.with_margin(examples.where(f"fold = {fold}")) for fold, model in enumerate(models))
-    sigmoids = fit_sigmoids(margins.selectExpr("fold", "label", "margin AS score"), "fold").collect()
-    return CalibratedModel(tuple((models[row.fold], row.slope, row.intercept) for row in sorted(sigmoids)))
+    held_out = union_all(predict(model, examples.where(f"fold = {fold}")) for fold, model in enumerate(models))
+    sigmoids = fit_sigmoids(held_out.selectExpr("fold", "label", f"{score} AS score"), "fold").collect()
+    return CalibratedModel(tuple((models[row.fold], row.slope, row.intercept) for row in sorted(sigmoids)), score)

@@ -5,35 +5,34 @@ with weights that give each label half of the total. Identical examples are merg
 weighted row first, which leaves that sum unchanged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartcast.functions import named
 from cartcast.models.base import laid_out_for_training
 from cartcast.models.grouped_logistic import minimise_log_loss
 from cartcast.models.linear import LinearModel, Term
-from cartcast.operators.encoding import ENCODED_COLUMNS
-from cartcast.operators.scaling import fit_standard_scaler
+from cartcast.operators.encoding import ENCODED_COLUMNS, sparse_vector
+from cartcast.operators.scaling import Scaler, fit_standard_scaler
 from cartcast.operators.splits import ClassCounts
 
 MAX_ITERATIONS = 1000
 
-# MLlib broadcasts all coefficients on every pass; this many take 32 MB.
-MAX_INPUTS = 4_000_000
 
-
-def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
-    """Fit on a few numeric features, filled by their medians and standardised. Refuses examples of one label."""
+def fit_logistic(
+    examples: DataFrame,
+    features: Sequence[str],
+    fit_scaler: Callable[[DataFrame, Sequence[str]], Scaler] = fit_standard_scaler,
+) -> LinearModel:
+    """Fit on a few numeric features, filled and standardised. Refuses examples of one label."""
     counts = ClassCounts.of(examples).require_both()
-    scaler = fit_standard_scaler(examples, features)
+    scaler = fit_scaler(examples, features)
     points = scaler.transform(_merge_copies(examples, counts, features)).selectExpr(
         "0 AS model", "label * weight AS positive", "(1 - label) * weight AS negative", *features
     )
@@ -51,11 +50,10 @@ class SparseLogistic:
     @classmethod
     def fit(cls, encoded: DataFrame, n_inputs: int) -> Self:
         """Fit on encoded examples with `n_inputs` measures and slots in all. Refuses examples of one label."""
-        if n_inputs > MAX_INPUTS:
-            raise ValueError(f"{n_inputs} inputs are over the limit of {MAX_INPUTS}; boosted trees take any number")
         counts = ClassCounts.of(encoded).require_both()
         merged = _merge_copies(encoded, counts, ENCODED_COLUMNS)
-        training = laid_out_for_training(merged, counts.total, ["label", *ENCODED_COLUMNS], _sparse_vector(n_inputs))
+        keys = ["label", *ENCODED_COLUMNS]
+        training = laid_out_for_training(merged, counts.total, keys, sparse_vector(n_inputs), keep=["weight"])
         # MLlib averages the loss over the total weight, so the penalty shrinks by the same factor.
         estimator = LogisticRegression(
             featuresCol="inputs",
@@ -84,11 +82,3 @@ class SparseLogistic:
 
 def _merge_copies(examples: DataFrame, counts: ClassCounts, columns: Sequence[str]) -> DataFrame:
     return examples.groupBy("label", *columns).agg(*named(weight=f"count(*) * {counts.balanced_weight}"))
-
-
-def _sparse_vector(size: int) -> Column:
-    """Spark SQL has no constructor for sparse vectors, but its JSON reader builds them without leaving the JVM."""
-    indices = "concat(transform(measures, (x, i) -> i), transform(slots, slot -> slot + size(measures)))"
-    parts = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', concat(measures, weights))"
-    as_json = F.expr(f"to_json(named_struct('vector', {parts}))")
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.models.linear import LinearModel
+from cartcast.models.slot_weights import SlotWeights
 from cartcast.models.trees import TreeEnsemble
 from cartcast.runtime import small_frame
-from cartcast.sources.files import exists
+from cartcast.sources.files import exists, is_file
 from cartcast.sources.tables import table_path
 
 # Versions are the UTC time of saving, which sorts as text.
 VERSION_FORMAT = "%Y%m%d_%H%M%S"
 
+# The feature set that scoring builds, and that of a version saved without one.
+PRODUCTION_FEATURES = "base"
+
 
 class ModelNotFoundError(LookupError):
     """A registry holds no model, or none of the version asked for."""
@@ -31,25 +35,35 @@ class Saved[M]:
 
 
 @dataclass(frozen=True)
-class Registry[M: (TreeEnsemble, LinearModel)]:
-    """The versions of one `kind` of model in the table at `path`. Saving only ever appends."""
+class Registry[M: (TreeEnsemble, LinearModel, SlotWeights)]:
+    """The versions of one `kind` of model that need one `feature_set`, in the table at `path`.
+
+    Saving only ever appends. A table that is a single file cannot be appended to, so later versions
+    go to a folder beside it, and the two are read as one. Ids are unique across feature sets.
+    """
 
     spark: SparkSession
     path: str
     kind: type[M]
+    feature_set: str = PRODUCTION_FEATURES
 
     def table(self) -> DataFrame:
         """All versions as rows."""
         if not exists(self.spark, self.path):
             raise ModelNotFoundError(f"no model has been saved in {self.path}")
-        return self.spark.read.schema(self._schema).parquet(self.path)
+        return self._of_all_sets().where(F.coalesce("feature_set", F.lit(PRODUCTION_FEATURES)) == self.feature_set)
+
+    def is_empty(self) -> bool:
+        """Whether there is no version to load."""
+        return not exists(self.spark, self.path) or self.table().isEmpty()
 
     def save(self, model: M, at: datetime | None = None) -> Saved[M]:
         """Add a version, creating the table if it is missing."""
-        last_id = self.table().selectExpr("max(model_id)").first()[0] if exists(self.spark, self.path) else None
+        last_id = self._of_all_sets().selectExpr("max(model_id)").first()[0] if exists(self.spark, self.path) else None
         saved = Saved((last_id or 0) + 1, (at or datetime.now(UTC)).strftime(VERSION_FORMAT), model)
-        row = (saved.model_id, saved.saved_as, *model.to_row())
-        small_frame(self.spark, [row], self._schema).write.mode("append").parquet(self.path)
+        row = (saved.model_id, saved.saved_as, self.feature_set, *model.to_row())
+        folder = self._additions if is_file(self.spark, self.path) else self.path
+        small_frame(self.spark, [row], self._schema).write.mode("append").parquet(folder)
         return saved
 
     def load(self, version: str | None = None) -> Saved[M]:
@@ -57,7 +71,8 @@ class Registry[M: (TreeEnsemble, LinearModel)]:
         candidates = self.table() if version is None else self.table().where(F.col("saved_as") == version)
         row = candidates.orderBy(F.desc("saved_as"), F.desc("model_id")).first()
         if row is None:
-            raise ModelNotFoundError(f"{self.path} holds no model" + (f" of version {version}" if version else ""))
+            wanted = f"version {version}" if version else "model"
+            raise ModelNotFoundError(f"{self.path} holds no {wanted} for the {self.feature_set} features")
         return self._read(row)
 
     def load_all(self) -> Iterator[Saved[M]]:
@@ -66,17 +81,30 @@ class Registry[M: (TreeEnsemble, LinearModel)]:
 
     @property
     def _schema(self) -> str:
-        return f"model_id bigint, saved_as string, {self.kind.SCHEMA}"
+        return f"model_id bigint, saved_as string, feature_set string, {self.kind.SCHEMA}"
+
+    @property
+    def _additions(self) -> str:
+        return f"{self.path.removesuffix('.parquet')}.added.parquet"
+
+    def _of_all_sets(self) -> DataFrame:
+        paths = [path for path in (self.path, self._additions) if exists(self.spark, path)]
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _read(self, row: Row) -> Saved[M]:
         return Saved(row.model_id, row.saved_as, self.kind.from_row(row))
 
 
-def tree_registry(spark: SparkSession, folder: str) -> Registry[TreeEnsemble]:
+def tree_registry(spark: SparkSession, folder: str, feature_set: str = PRODUCTION_FEATURES) -> Registry[TreeEnsemble]:
     """The `tree_models` table of a folder."""
-    return Registry(spark, table_path(folder, "tree_models"), TreeEnsemble)
+    return Registry(spark, table_path(folder, "tree_models"), TreeEnsemble, feature_set)
 
 
-def linear_registry(spark: SparkSession, folder: str) -> Registry[LinearModel]:
+def linear_registry(spark: SparkSession, folder: str, feature_set: str = PRODUCTION_FEATURES) -> Registry[LinearModel]:
     """The `linear_models` table of a folder."""
-    return Registry(spark, table_path(folder, "linear_models"), LinearModel)
+    return Registry(spark, table_path(folder, "linear_models"), LinearModel, feature_set)
+
+
+def sequence_registry(spark: SparkSession, folder: str) -> Registry[SlotWeights]:
+    """The `sequence_models` table of a folder."""
+    return Registry(spark, table_path(folder, "sequence_models"), SlotWeights)

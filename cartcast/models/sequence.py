@@ -1,21 +1,21 @@
 """Models of whether a sequence ends in a purchase, each kept together with its fitted preparation."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.arrays import sparse_entry
+from cartcast.models.base import INPUTS
 from cartcast.models.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from cartcast.models.logistic import SparseLogistic
 from cartcast.models.registry import tree_registry
 from cartcast.models.trees import TreeEnsemble
-from cartcast.operators.encoding import ENCODED_COLUMNS, Encoder, Indicators
+from cartcast.operators.encoding import Encoder, Indicators, sparse_vector
 from cartcast.operators.scaling import Scaler
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES, PRODUCT_INDICATORS, PRODUCT_MEASURES
-from cartcast.operators.splits import ClassCounts
+from cartcast.operators.splits import ClassCounts, at_most
 from cartcast.operators.steps import TIMINGS, Vocabulary, with_scaled_steps
 from cartcast.runtime import materialise
 from cartcast.sources.files import read_json, write_json
@@ -23,29 +23,27 @@ from cartcast.sources.files import read_json, write_json
 # About three visits in a hundred end in a purchase.
 SEQUENCE_BOOSTING = BoostingSettings(n_trees=20, max_depth=5, positive_weight=97 / 3)
 
-# A leaf must hold at least one in this many training rows, which bounds the indicators a tree can use.
-_ROWS_PER_LEAF_ROW = 2000
+# A sequence model is fitted on a sample of at most this many labelled visits, and then scores all.
+# A visit brings two slots at most, so this also bounds the coefficients that MLlib broadcasts, to 32 MB.
+MAX_FITTED_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """Encoded examples as the plain columns that trees need.
+    """Encoded examples as the vector that trees need.
 
-    MLlib's trees store every input of every row, so one column per slot would not scale. But no
-    split can use an indicator that is set in fewer rows than a leaf must hold, so only the others
-    become columns, and the trees come out the same.
+    MLlib's trees store every input of every row, so they cannot take all slots. But no split can use
+    an indicator that is set in fewer rows than a leaf must hold, so leaving those out loses nothing.
     """
 
     measures: Sequence[str]
     slots: Sequence[int]
-    min_leaf_rows: int
 
     @classmethod
     def fit(cls, encoded: DataFrame, measures: Sequence[str], min_leaf_rows: int) -> Self:
-        """Find the usable indicators, raising the least leaf size in step with the number of rows."""
-        least = max(min_leaf_rows, encoded.count() // _ROWS_PER_LEAF_ROW)
-        usable = encoded.selectExpr("explode(slots) AS slot").groupBy("slot").count().where(f"count >= {least}")
-        return cls(list(measures), sorted(row.slot for row in usable.collect()), least)
+        """Find the indicators that can fill a leaf."""
+        counts = encoded.selectExpr("explode(slots) AS slot").groupBy("slot").count()
+        return cls(list(measures), sorted(row.slot for row in counts.where(f"count >= {min_leaf_rows}").collect()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -57,12 +55,11 @@ class TreeInputs:
         write_json(spark, asdict(self), f"{folder}/inputs.json")
 
     @property
-    def columns(self) -> dict[str, str]:
-        """The definition of each input, by name."""
-        measures = {f"scaled_{name}": f"measures[{place}]" for place, name in enumerate(self.measures)}
-        return measures | {f"slot_{slot}": sparse_entry("slots", "weights", str(slot)) for slot in self.slots}
+    def names(self) -> list[str]:
+        """What the entries of the vector are."""
+        return [*(f"scaled_{name}" for name in self.measures), *(f"slot_{slot}" for slot in self.slots)]
 
-    def columns_by_source(self, indicators: Indicators) -> dict[str, list[str]]:
+    def names_by_source(self, indicators: Indicators) -> dict[str, list[str]]:
         """The names of the inputs that stem from each column of the unencoded examples."""
         sources = {name: [] for name in indicators.columns}
         for row in indicators.table.where(F.col("slot").isin(self.slots)).select("slot", "source").collect():
@@ -70,8 +67,12 @@ class TreeInputs:
         return sources | {name: [f"scaled_{name}"] for name in self.measures}
 
     def transform(self, encoded: DataFrame) -> DataFrame:
-        """Add the input columns."""
-        return encoded.selectExpr("*", *[f"{sql} AS {name}" for name, sql in self.columns.items()])
+        """Add the sparse vector `inputs`."""
+        places = f"transform(slots, slot -> int(array_position(from_json('{list(self.slots)}', 'array<int>'), slot)))"
+        entries = f"zip_with({places}, weights, (place, weight) -> struct(place AS place, weight AS weight))"
+        usable = f"filter({entries}, it -> it.place > 0)"
+        vector = sparse_vector(len(self.names), "transform(usable, it -> it.place - 1)", "usable.weight")
+        return encoded.withColumn("usable", F.expr(usable)).withColumn(INPUTS, vector).drop("usable")
 
 
 @dataclass(frozen=True)
@@ -159,37 +160,48 @@ class SequenceModel:
         return self.classifier.with_margin(prepared).select(*frame.columns, "margin")
 
 
-def fit_encoded_logistic(examples: DataFrame, categories: Sequence[str], measures: Sequence[str]) -> SequenceModel:
-    """Fit an encoding and the balanced logistic model on it."""
+def fit_encoded_logistic(
+    examples: DataFrame, categories: Sequence[str], measures: Sequence[str], max_rows: int = MAX_FITTED_ROWS
+) -> SequenceModel:
+    """Fit an encoding and the balanced logistic model on at most `max_rows` of the examples."""
     ClassCounts.of(examples).require_both()
-    encoder = Encoder.fit(examples, categories, measures)
-    classifier = SparseLogistic.fit(encoder.transform(examples), len(measures) + encoder.indicators.n_slots)
+    fitted_rows = at_most(examples, "sequence_id", max_rows)
+    encoder = Encoder.fit(fitted_rows, categories, measures)
+    classifier = SparseLogistic.fit(encoder.transform(fitted_rows), len(measures) + encoder.indicators.n_slots)
     return SequenceModel((encoder,), classifier)
 
 
-def fit_encoded_trees(encoded: DataFrame, encoder: Encoder, row_id: str, settings: BoostingSettings) -> SequenceModel:
-    """Fit boosted trees on examples that `encoder` has encoded, and that may since have been resampled."""
-    inputs = TreeInputs.fit(encoded, encoder.measure_names, settings.min_leaf_rows)
-    settings = replace(settings, min_leaf_rows=inputs.min_leaf_rows)
-    classifier = fit_boosted_trees(inputs.transform(encoded), row_id, list(inputs.columns), settings)
-    return SequenceModel((encoder, inputs), classifier)
-
-
-def fit_category_logistic(examples: DataFrame) -> SequenceModel:
+def fit_category_logistic(examples: DataFrame, max_rows: int = MAX_FITTED_ROWS) -> SequenceModel:
     """The logistic model of category sequences."""
-    return fit_encoded_logistic(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+    return fit_encoded_logistic(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES, max_rows)
 
 
-def fit_product_logistic(examples: DataFrame) -> SequenceModel:
+def fit_product_logistic(examples: DataFrame, max_rows: int = MAX_FITTED_ROWS) -> SequenceModel:
     """The logistic model of product sequences."""
-    return fit_encoded_logistic(examples, PRODUCT_INDICATORS, PRODUCT_MEASURES)
+    return fit_encoded_logistic(examples, PRODUCT_INDICATORS, PRODUCT_MEASURES, max_rows)
 
 
-def fit_category_trees(examples: DataFrame, settings: BoostingSettings = SEQUENCE_BOOSTING) -> SequenceModel:
-    """Boosted trees on the encoding of category sequences."""
-    encoder = Encoder.fit(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES)
-    encoded = materialise(encoder.transform(examples).select("sequence_id", "label", *ENCODED_COLUMNS))
-    return fit_encoded_trees(encoded, encoder, "sequence_id", settings)
+def encode_category_examples(examples: DataFrame, max_rows: int = MAX_FITTED_ROWS) -> tuple[Encoder, DataFrame]:
+    """An encoding fitted on at most `max_rows` category sequences, and those sequences encoded and checkpointed."""
+    fitted_rows = at_most(examples, "sequence_id", max_rows)
+    encoder = Encoder.fit(fitted_rows, CATEGORY_INDICATORS, CATEGORY_MEASURES)
+    unencoded = (*CATEGORY_INDICATORS, *CATEGORY_MEASURES)
+    return encoder, materialise(encoder.transform(fitted_rows).drop(*unencoded))
+
+
+def fit_encoded_trees(encoder: Encoder, encoded: DataFrame, settings: BoostingSettings) -> SequenceModel:
+    """Fit boosted trees on examples that `encoder` has encoded, and that may since have been resampled."""
+    inputs = TreeInputs.fit(encoded, encoder.measure_names, settings.min_leaf_rows)
+    classifier = fit_boosted_trees(inputs.transform(encoded), "sequence_id", inputs.names, settings)
+    return SequenceModel((encoder, inputs), classifier)
+
+
+def fit_category_trees(
+    examples: DataFrame, settings: BoostingSettings = SEQUENCE_BOOSTING, max_rows: int = MAX_FITTED_ROWS
+) -> SequenceModel:
+    """Boosted trees on the encoding of at most `max_rows` category sequences."""
+    ClassCounts.of(examples).require_both()
+    return fit_encoded_trees(*encode_category_examples(examples, max_rows), settings)
 
 
 CATEGORY_CLASSIFIERS = {"logistic": fit_category_logistic, "trees": fit_category_trees}

@@ -1,15 +1,17 @@
 """Tree ensembles in the form in which they are saved, scored and explained."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartcast.kernels import trees as kernel
+from cartcast.models.base import INPUTS
 from cartcast.sources.schema import require_columns
 
 # A model goes to every task, so its size is capped: 4,000 full trees of depth 7.
@@ -73,10 +75,10 @@ class TreeEnsemble:
         margin = self._apply(frame, lambda x: pa.array(kernel.margins(trees, start, x)), "double")
         return frame.withColumn("margin", margin)
 
-    def with_staged_margins(self, frame: DataFrame) -> DataFrame:
-        """Add `margins`, the margin after each tree in turn."""
+    def with_staged_margins(self, frame: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        """Add `margins`, the margin after each of the rising numbers of trees in `lengths`."""
         trees, start = self._nested(), self.intercept
-        margins = self._apply(frame, lambda x: kernel.as_lists(kernel.staged_margins(trees, start, x)[1:]))
+        margins = self._apply(frame, lambda x: kernel.as_lists(kernel.staged_margins(trees, start, x, lengths)))
         return frame.withColumn("margins", margins)
 
     def with_shapley_values(self, frame: DataFrame) -> DataFrame:
@@ -89,12 +91,14 @@ class TreeEnsemble:
         self, frame: DataFrame, compute: Callable[[np.ndarray], pa.Array], returns: str = "array<double>"
     ) -> Column:
         """Thousands of nodes as one SQL expression are too large to compile, so NumPy takes Arrow batches."""
-        require_columns(frame.columns, self.features, "the table to be scored")
         n_features = len(self.features)
 
         def on_batch(rows: pa.Array) -> pa.Array:
             return compute(kernel.as_columns(rows, n_features))
 
+        if INPUTS in frame.columns:
+            return F.arrow_udf(on_batch, returns)(vector_to_array(F.col(INPUTS)))
+        require_columns(frame.columns, self.features, "the table to be scored")
         values = ", ".join(f"double(`{name}`)" for name in self.features)
         return F.arrow_udf(on_batch, returns)(F.expr(f"CAST(array({values}) AS array<double>)"))
 

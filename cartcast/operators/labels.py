@@ -1,11 +1,12 @@
 """Training sets: what users did before a cut, labelled by whether they bought after it."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions import literals
 from cartcast.operators import features
 from cartcast.operators.categories import TOP_CATEGORIES, best_selling_categories
 from cartcast.operators.cleaning import during, in_categories, readable_rows, with_parsed_time
@@ -54,6 +55,29 @@ def base_training_set(
     return training_set(in_categories(log, categories), windows, features.base_features)
 
 
+def cut_list(cuts: Sequence[datetime]) -> str:
+    """SQL for an array of the distinct cuts."""
+    return f"array({', '.join(sorted(set(map(literals.timestamp, cuts))))})"
+
+
+def rolling_training_sets(
+    log: DataFrame, cuts: Sequence[datetime], window: timedelta, categories: Sequence[str] = MODELLED_CATEGORIES
+) -> DataFrame:
+    """`base_training_set` for each `cut_time` of `cuts`. Events are copied per cut only after their shuffle."""
+    log, cuts, keys = in_categories(log, categories), sorted(map(literals.zoneless, cuts)), ["cut_time", "user_id"]
+
+    def per_cut(events: DataFrame) -> DataFrame:
+        return events.selectExpr("*", f"explode({cut_list(cuts)}) AS cut_time")
+
+    def build(events: DataFrame, bounded: bool) -> DataFrame:
+        return features.base_features(per_cut(events).where("event_time < cut_time"), bounded, within=["cut_time"])
+
+    purchases = readable_rows(during(log, cuts[0], cuts[-1] + window)).where("event_type = 'purchase'")
+    in_window = (F.col("event_time") >= F.col("cut_time")) & (F.col("event_time") < F.col("cut_time") + F.lit(window))
+    buyers = per_cut(purchases).where(in_window).select(*keys, F.lit(1).alias("label")).distinct()
+    return per_user(during(log, end=cuts[-1]), build).join(buyers, keys, "left").fillna(0, ["label"])
+
+
 def mid_training_set(
     log: DataFrame, windows: Windows = TWO_DAY_WINDOWS, categories: Sequence[str] = MODELLED_CATEGORIES
 ) -> DataFrame:

@@ -81,6 +81,14 @@ def fit_standard_scaler(training: DataFrame, features: Sequence[str]) -> Scaler:
     return _as_scaler(statistics, features)
 
 
+def fit_mean_scaler(training: DataFrame, features: Sequence[str]) -> Scaler:
+    """Fill by the mean, which takes one pass and no sort. Without gaps, it scales as `fit_standard_scaler` does."""
+    values = [finite(f"`{name}`") for name in features]
+    moments = training.selectExpr(*[f"array(avg({value}), stddev_pop({value}))" for value in values]).first()
+    fitted = zip(features, moments, strict=True)
+    return Scaler(tuple(Scaling(name, mean or 0.0, mean or 0.0, spread or 1.0) for name, (mean, spread) in fitted))
+
+
 def fit_robust_scaler(training: DataFrame, features: Sequence[str]) -> Scaler:
     """Fill by the median, then scale by that median and the interquartile range of the filled values."""
 

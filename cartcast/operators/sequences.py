@@ -14,8 +14,6 @@ from cartcast.functions.times import MINUTE, elapsed, time_text
 from cartcast.operators.profiling import value_counts
 from cartcast.operators.quantiles import QUARTILES, aggregate_with_quantiles
 from cartcast.operators.ranking import cut_into_blocks, running_totals
-from cartcast.operators.skew import hot_key_rows
-from cartcast.runtime import materialise
 
 SESSION = ("user_id", "user_session")
 CATEGORY_VISIT = (*SESSION, "category_id")
@@ -28,8 +26,12 @@ CATEGORY_MEASURES = ("sequence_len", "duration_mean_sec", "nb_product", "price_d
 PRODUCT_INDICATORS = ("sequence_event", "category_id")
 PRODUCT_MEASURES = ("duration_mean_second", "price")
 
+# Models know a longer `seq` by its digest. Saved models depend on this number.
+SPELT_STEPS = 10_000
+
 _ORDERED_EVENTS = "sort_array(collect_list(struct(event_time, event_id, event_type)))"
 _LAST_TYPE = "max_by(event_type, struct(event_time, event_id))"
+_PRICE_MEASURES = ("q50 AS price_median", "q75 - q25 AS price_iqr", "try_divide(q75 - q25, q50) AS price_dispersion")
 _OUTLINE = {
     "sequence_id": "min(event_id)",
     "n_events": "count(*)",
@@ -52,45 +54,76 @@ def sequence_labels(events: DataFrame) -> DataFrame:
 
 def category_sequences(events: DataFrame, bounded: bool = False) -> DataFrame:
     """One example per visit to a category: the actions before the last, timing and price spread."""
-    visits = _whole_sequences(events, CATEGORY_VISIT, bounded, price_quantiles=QUARTILES)
-    return _describe_visits(visits, _prefix_text("event_types", "one_view"))
+    return _whole_sequences(events, CATEGORY_VISIT, bounded, price_quantiles=QUARTILES).selectExpr(
+        "sequence_id",
+        *CATEGORY_VISIT,
+        f"{_prefix_text('event_types', 'one_view')} AS seq",
+        "target",
+        "label",
+        "greatest(n_events - 1, 1) AS sequence_len",
+        "n_events AS nb_product",
+        "duration",
+        "duration / greatest(n_events - 1, 1) AS duration_mean_sec",
+        *_PRICE_MEASURES,
+    )
 
 
-def category_examples(events: DataFrame, bounded: bool = False) -> DataFrame:
-    """`category_sequences` for models, which only ask whether two `seq` are equal.
+def category_examples(events: DataFrame, bounded: bool = False, *, exclude_target: bool = False) -> DataFrame:
+    """`category_sequences` for models, which only ask whether two `seq` are equal; see `seq_key`.
 
-    A visit with more events than a task may hold is never spelt out. Its `seq` is a 128-bit digest
-    of every action and its place, which tasks work out piece by piece.
+    By default the measures count the last event too, although it is the outcome. With `exclude_target`
+    its type, time and price enter no input, as they cannot when a model predicts an event yet to come.
     """
-    if bounded:
-        return category_sequences(events, bounded)
-    limit = hot_key_rows(events.sparkSession)
-    rows = materialise(sequence_events(events).select(*CATEGORY_VISIT, *EVENT_ORDER, "event_type", "price"))
-    halves = (f"hex(bit_xor(if(place < place_total, xxhash64({half}, place, event_type), 0)))" for half in (1, 2))
-    texts = named(
-        event_types=f"sort_array(collect_list(if(place_total <= {limit}, struct(place, event_type), NULL))).event_type",
-        digest=f"concat_ws('-', {', '.join(halves)})",
-    )
-    spelt = running_totals(rows, EVENT_ORDER, {"place": "1"}, CATEGORY_VISIT).groupBy(*CATEGORY_VISIT).agg(*texts)
-    visits = aggregate_with_quantiles(rows, CATEGORY_VISIT, _OUTLINE, "price", QUARTILES)
-    seq = f"if(n_events > {limit}, digest, {_prefix_text('event_types', 'one_view')})"
-    return _describe_visits(visits.join(spelt, list(CATEGORY_VISIT), "left"), seq)
+    is_step = "place < place_total"
+    return _model_inputs(events, bounded, is_step, is_step if exclude_target else "true")
+
+
+def open_examples(events: DataFrame, bounded: bool = False) -> DataFrame:
+    """The model inputs of each visit to a category with no event held back, for predicting the next one."""
+    return _model_inputs(events, bounded, "true", "true").drop("target", "label")
 
 
-def _describe_visits(visits: DataFrame, seq: str) -> DataFrame:
+def seq_key(text: str) -> str:
+    """SQL for the `seq` by which models know a text of actions: itself, or beyond `SPELT_STEPS` its 128-bit digest."""
+
+    def half(number: int) -> str:
+        hashes = f"transform(split({text}, ' '), (action, i) -> xxhash64({number}, i + 1L, action))"
+        return f"aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next)"
+
+    return f"if(size(split({text}, ' ')) > {SPELT_STEPS}, {_digest(half(1), half(2))}, {text})"
+
+
+def _digest(first_half: str, second_half: str) -> str:
+    return f"concat(hex({first_half}), '-', hex({second_half}))"
+
+
+def _model_inputs(events: DataFrame, bounded: bool, is_step: str, is_measured: str) -> DataFrame:
+    """Tasks work out the digest of a huge visit piece by piece, so it is never spelt out or gathered."""
+    rows = sequence_events(events).select(*CATEGORY_VISIT, *EVENT_ORDER, "event_type", "price")
+    if bounded:
+        visit = f"PARTITION BY {', '.join(CATEGORY_VISIT)} ORDER BY {', '.join(EVENT_ORDER)}"
+        total = f"count(*) OVER ({visit} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        rows = rows.selectExpr("*", f"bigint(row_number() OVER ({visit})) AS place", f"{total} AS place_total")
+    else:
+        rows = running_totals(rows, EVENT_ORDER, {"place": "1"}, CATEGORY_VISIT)
+    time = f"if({is_measured}, event_time, NULL)"
+    aggregates = _OUTLINE | {
+        "steps": f"collect_list(if({is_step} AND place <= {SPELT_STEPS}, struct(place, event_type), NULL))",
+        "digest": _digest(*(f"bit_xor(if({is_step}, xxhash64({half}, place, event_type), 0))" for half in (1, 2))),
+        "sequence_len": f"greatest(count_if({is_step}), 1)",
+        "nb_product": f"count_if({is_measured})",
+        "duration": f"coalesce({elapsed(f'min({time})', f'max({time})')}, 0D)",
+    }
+    priced = rows.selectExpr("*", f"if({is_measured}, price, NULL) AS measured_price")
+    text = "if(n_events = 1, 'one_view', array_join(sort_array(steps).event_type, ' '))"
+    visits = aggregate_with_quantiles(priced, CATEGORY_VISIT, aggregates, "measured_price", QUARTILES, bounded=bounded)
     return visits.selectExpr(
         "sequence_id",
         *CATEGORY_VISIT,
-        f"{seq} AS seq",
-        "target",
-        "label",
-        "greatest(n_events - 1, 1) AS sequence_len",
-        "n_events AS nb_product",
-        "duration",
-        "duration / greatest(n_events - 1, 1) AS duration_mean_sec",
-        "q50 AS price_median",
-        "q75 - q25 AS price_iqr",
-        "try_divide(q75 - q25, q50) AS price_dispersion",
+        f"if(sequence_len > {SPELT_STEPS}, digest, {text}) AS seq",
+        *("target", "label", "sequence_len", "nb_product", "duration"),
+        "duration / sequence_len AS duration_mean_sec",
+        *_PRICE_MEASURES,
     )
 
 

@@ -100,6 +100,15 @@ def random_split(examples: DataFrame, row_id: str, test: Fraction = FIFTH, seed:
     return examples.withColumn("split", F.expr(f"if({is_test}, 'test', 'train')"))
 
 
+def at_most(examples: DataFrame, row_id: str, max_rows: int, seed: int = SEED) -> DataFrame:
+    """All examples, or if there are more than `max_rows`, that many: an equal share of each label, rounded up."""
+    share = Fraction(max_rows, max(examples.count(), 1))
+    if share >= 1:
+        return examples
+    (is_drawn,) = first_drawn(examples, row_id, [lambda n: math.ceil(n * share)], "label", seed, stream="'fitted'")
+    return examples.where(is_drawn)
+
+
 def shuffled_folds(examples: DataFrame, row_id: str, k: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 0, by dealing out each label's rows in draw order."""
     return _assign(draw_ranks(examples, row_id, ["label"], seed), "fold", f"int((draw - 1) % {k})")

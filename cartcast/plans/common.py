@@ -3,17 +3,20 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.models.registry import PRODUCTION_FEATURES
 from cartcast.operators import metrics, sequences
 from cartcast.operators.cleaning import in_categories
-from cartcast.operators.labels import base_training_set
+from cartcast.operators.features import BASE_FEATURES, COUNT_FEATURES, FULL_FEATURES
+from cartcast.operators.labels import base_training_set, counts_training_set, full_training_set
 from cartcast.operators.per_user import Build, per_session
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
-from cartcast.operators.splits import OneClassError, stratified_split, three_way_split
+from cartcast.operators.splits import OneClassError, random_split, stratified_split, three_way_split
 from cartcast.operators.steps import with_step_timing
-from cartcast.runtime import map_concurrently, materialise, new_folder, small_frame
+from cartcast.runtime import map_concurrently, materialise, new_folder, shared_folder, small_frame
 from cartcast.settings import Windows
 from cartcast.sources.files import report_table
 from cartcast.sources.tables import read_log
@@ -26,6 +29,22 @@ VALIDATION = "split = 'validation'"
 logger = logging.getLogger(__name__)
 
 
+class FeatureSet(NamedTuple):
+    """What a user model reads, how its training set is built, and how users are held out from it."""
+
+    features: Sequence[str]
+    build: Callable[[DataFrame, Windows], DataFrame]
+    split: Callable[[DataFrame, str], DataFrame]
+
+
+# By the name that is saved with a model. Counts cover all categories, though the base set has columns of their names.
+FEATURE_SETS = {
+    PRODUCTION_FEATURES: FeatureSet(BASE_FEATURES, base_training_set, stratified_split),
+    "counts": FeatureSet(COUNT_FEATURES, counts_training_set, random_split),
+    "full": FeatureSet(FULL_FEATURES, full_training_set, stratified_split),
+}
+
+
 def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """Where a job keeps what it writes."""
     folder = output_dir.rstrip("/") if output_dir else new_folder(spark, job)
@@ -33,14 +52,22 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return folder
 
 
+def models_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """Where a job adds a version to a registry. The default is the same for all runs, so versions accumulate."""
+    return job_folder(spark, job, output_dir or f"{shared_folder(spark).rstrip('/')}/cartcast/models")
+
+
 def modelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log rows of the modelled categories."""
     return in_categories(read_log(spark, data_dir))
 
 
-def split_users(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
-    """The base training set with its stratified `split`, checkpointed."""
-    return stratified_split(materialise(base_training_set(read_log(spark, data_dir), windows)), "user_id")
+def split_users(
+    spark: SparkSession, data_dir: str, windows: Windows, feature_set: str = PRODUCTION_FEATURES
+) -> DataFrame:
+    """The training set of one of `FEATURE_SETS`, checkpointed, with the `split` that its models are trained on."""
+    _, build, split = FEATURE_SETS[feature_set]
+    return split(materialise(build(read_log(spark, data_dir), windows)), "user_id")
 
 
 def split_sequence_labels(spark: SparkSession, data_dir: str) -> DataFrame:

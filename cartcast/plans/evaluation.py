@@ -1,21 +1,25 @@
 """Jobs that judge models, most of them from the scores that those gave to held-out users."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions import literals
-from cartcast.models.base import RANKING_SCORE
+from cartcast.models.base import RANKING_SCORE, predict
 from cartcast.models.calibration import fit_sigmoids
-from cartcast.models.registry import linear_registry, tree_registry
+from cartcast.models.registry import PRODUCTION_FEATURES, ModelNotFoundError, linear_registry, tree_registry
 from cartcast.operators import metrics
+from cartcast.operators.labels import cut_list, rolling_training_sets
 from cartcast.operators.profiling import histogram
 from cartcast.operators.quantiles import describe
 from cartcast.plans.common import TEST, job_folder, split_users
 from cartcast.runtime import materialise, union_all
 from cartcast.settings import DECISION_THRESHOLD, TWO_DAY_WINDOWS, Windows
-from cartcast.sources.files import report_table
-from cartcast.sources.tables import read_holdout_scores
+from cartcast.sources.files import report_table, write_table
+from cartcast.sources.tables import read_holdout_scores, read_log
+
+BACKTEST_CUTS = tuple(datetime(2019, 10, day) for day in range(2, 9))
 
 _MODEL = ["model_name"]
 
@@ -24,10 +28,24 @@ def _operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.operating_points(read_holdout_scores(spark, data_dir), _MODEL)
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS) -> DataFrame:
-    """Judge every saved tree and linear model on the held-out users of the current log, to see which has aged."""
-    users = materialise(split_users(spark, data_dir, windows).where(TEST))
-    registries = {"tree": tree_registry(spark, data_dir), "linear": linear_registry(spark, data_dir)}
+def evaluate_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    windows: Windows = TWO_DAY_WINDOWS,
+    models_dir: str | None = None,
+    feature_set: str = PRODUCTION_FEATURES,
+) -> DataFrame:
+    """Judge every saved tree and linear model on the held-out users of the current log, to see which has aged.
+
+    Models come from `models_dir`, by default the data folder. `feature_set` is 'base', 'counts' or 'full'.
+    """
+    folder = models_dir or data_dir
+    kinds = {"tree": tree_registry(spark, folder, feature_set), "linear": linear_registry(spark, folder, feature_set)}
+    registries = {kind: registry for kind, registry in kinds.items() if not registry.is_empty()}
+    if not registries:
+        raise ModelNotFoundError(f"{folder} holds no model for the {feature_set} features")
+    users = materialise(split_users(spark, data_dir, windows, feature_set).where(TEST))
     scores = union_all(
         saved.model.with_margin(users).selectExpr(
             f"{literals.text(kind)} AS kind", f"{saved.model_id}L AS model_id", "label", f"{RANKING_SCORE} AS score"
@@ -49,6 +67,45 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, *, windows: Window
     )
 
 
+def backtest_daily_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cuts: Sequence[datetime] = BACKTEST_CUTS,
+    window_days: float = 2,
+    models_dir: str | None = None,
+    version: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replay daily scoring: judge what the saved model would have said at each cut against the purchases after it.
+
+    At a cut the model sees each user's whole history before it and nothing later. All cuts share one shuffle
+    of the log. Every user's probability and label per cut are written to `predictions`.
+    """
+    saved, cut_times = tree_registry(spark, models_dir or data_dir).load(version), cut_list(cuts)
+    users = rolling_training_sets(read_log(spark, data_dir), cuts, timedelta(days=window_days))
+    scored = predict(saved.model, users).select("cut_time", "user_id", "label", "margin", "probability", "prediction")
+    scored = write_table(scored, f"{job_folder(spark, 'backtest_daily_scoring', output_dir)}/predictions")
+    by = ["cut_time"]
+    ranking = metrics.ranking_metrics(scored.selectExpr(*by, "label", f"{RANKING_SCORE} AS score"), by)
+    decisions = metrics.confusion_metrics(scored.selectExpr(*by, "label", "probability AS score"), by)
+    return (
+        spark.sql(f"SELECT explode({cut_times}) AS cut_time")
+        .join(ranking.join(decisions, by), by, "left")
+        .selectExpr(
+            "cut_time",
+            f"{saved.model_id}L AS model_id",
+            "coalesce(n_rows, 0) AS n_users",
+            "coalesce(n_positive, 0) AS n_positive",
+            "coalesce(tp + fp, 0) AS n_predicted",
+            "coalesce(precision, 0D) AS precision",
+            "coalesce(recall, 0D) AS recall",
+            "roc_auc",
+            "average_precision",
+        )
+    )
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact ROC-AUC, average precision and precision-recall area."""
     return metrics.curve_areas(_operating_points(spark, data_dir), _MODEL)

@@ -1,7 +1,8 @@
 """Jobs that show what models rely on.
 
-User models come from the data folder. A sequence model is read from the `model_dir` that a
-training job saved it in, or else fitted on the training sequences.
+User models come from `models_dir`, by default the data folder; `feature_set` picks those of the 'base',
+'counts' or 'full' features. A sequence model is read from the `model_dir` that a training job saved it
+in, or else fitted on the training sequences.
 """
 
 from collections.abc import Callable
@@ -9,12 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.models import explain
-from cartcast.models.registry import linear_registry, tree_registry
+from cartcast.models.registry import PRODUCTION_FEATURES, linear_registry, tree_registry
 from cartcast.models.sequence import SequenceModel, fit_category_logistic, fit_category_trees
 from cartcast.models.serving import current_features
-from cartcast.operators.features import BASE_FEATURES
+from cartcast.operators.features import BASE_FEATURES, count_features
+from cartcast.operators.per_user import per_user
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
-from cartcast.plans.common import TEST, TRAINING, empty_without_both_labels, job_folder, split_sequences, split_users
+from cartcast.plans.common import (
+    FEATURE_SETS,
+    TEST,
+    TRAINING,
+    empty_without_both_labels,
+    job_folder,
+    split_sequences,
+    split_users,
+)
 from cartcast.settings import TWO_DAY_WINDOWS, Windows
 from cartcast.sources.files import report_table
 from cartcast.sources.tables import read_log
@@ -22,25 +32,43 @@ from cartcast.sources.tables import read_log
 _SEQUENCE_ATTRIBUTIONS = "sequence_id bigint, feature string, attribution double, base_value double"
 
 
-def tree_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_split_importance(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, feature_set: str = PRODUCTION_FEATURES
+) -> DataFrame:
     """Rank the features by how often each saved tree model splits on them."""
-    return explain.split_counts(tree_registry(spark, data_dir).table(), BASE_FEATURES)
+    models = tree_registry(spark, models_dir or data_dir, feature_set).table()
+    return explain.split_counts(models, FEATURE_SETS[feature_set].features)
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS, version: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    windows: Windows = TWO_DAY_WINDOWS,
+    models_dir: str | None = None,
+    feature_set: str = PRODUCTION_FEATURES,
+    version: str | None = None,
 ) -> DataFrame:
     """Measure how far the saved linear model's held-out ROC-AUC falls when each feature is shuffled."""
-    model = linear_registry(spark, data_dir).load(version).model
-    users = split_users(spark, data_dir, windows).where(TEST)
+    model = linear_registry(spark, models_dir or data_dir, feature_set).load(version).model
+    users = split_users(spark, data_dir, windows, feature_set).where(TEST)
     drops = explain.permutation_drops(model, users, "user_id", model.features)
     return drops.withColumnRenamed("base_score", "base_auc")
 
 
-def linear_attributions(spark: SparkSession, data_dir: str, *, version: str | None = None) -> DataFrame:
+def linear_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    feature_set: str = PRODUCTION_FEATURES,
+    version: str | None = None,
+) -> DataFrame:
     """Explain every user's score under the saved linear model, feature by feature."""
-    model = linear_registry(spark, data_dir).load(version).model
-    return explain.linear_attributions(model, current_features(read_log(spark, data_dir)), "user_id")
+    model = linear_registry(spark, models_dir or data_dir, feature_set).load(version).model
+    log = read_log(spark, data_dir)
+    users = per_user(log, count_features) if feature_set == "counts" else current_features(log)
+    return explain.linear_attributions(model, users, "user_id")
 
 
 def tree_attributions(

@@ -1,7 +1,7 @@
 """Jobs that apply a saved model to the log, to requested users and to uploaded files.
 
-They use the latest model in the data folder's `tree_models`, unless given a `version` or the
-`models_dir` that a training job wrote to.
+They use the latest model in the data folder's `tree_models` or `sequence_models`, unless given a
+`version` or the `models_dir` that a training job wrote to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.functions import named
 from cartcast.functions.draws import draw_key
 from cartcast.models import serving
-from cartcast.models.registry import tree_registry
+from cartcast.models.registry import sequence_registry, tree_registry
+from cartcast.operators.per_user import per_session
 from cartcast.operators.selection import rows_of
-from cartcast.plans.common import TEST, job_folder
+from cartcast.operators.sequences import CATEGORY_VISIT, open_examples
+from cartcast.plans.common import TEST, job_folder, modelled_log
 from cartcast.plans.preparation import stratified_split
 from cartcast.runtime import materialise
 from cartcast.settings import SEED
@@ -37,6 +39,17 @@ def score_users(
     return write_table(predictions, f"{job_folder(spark, 'score_users', output_dir)}/predictions")
 
 
+def score_open_sequences(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, version: str | None = None
+) -> DataFrame:
+    """Tell for every visit to a category how likely its next action is a purchase, by a saved sequence model."""
+    saved = sequence_registry(spark, models_dir or data_dir).load(version)
+    visits = per_session(modelled_log(spark, data_dir), open_examples)
+    return predict(saved.model, visits).selectExpr(
+        *CATEGORY_VISIT, f"{saved.model_id}L AS model_id", "margin", "probability", "prediction"
+    )
+
+
 def score_picked_users(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@
 from cartcast.operators.features import BASE_FEATURES
 from cartcast.plans.preparation_sql import STRATIFIED_SPLIT, draw_order
 from cartcast.plans.profiling_sql import as_rows
+from cartcast.plans.sequences_sql import CATEGORY_SEQUENCES, INFERENCE_SEQUENCES
 from cartcast.plans.users_sql import USER_FEATURES_BASE
 
 
@@ -60,3 +61,22 @@ FROM shop_events
 JOIN (SELECT label, last(user_id {draw_order("user_id")}) AS user_id
       FROM ({STRATIFIED_SPLIT}) WHERE split = 'test' GROUP BY label) USING (user_id)
 """
+
+OPEN_SEQUENCE_SCORES = f"""
+WITH visits AS (
+    SELECT user_id, user_session, category_id, whole.seq,
+           MAP {{'sequence_len': nb_product, 'nb_product': nb_product, 'duration_mean_sec': duration / nb_product,
+                'price_median': price_median, 'price_dispersion': price_dispersion}} AS measures
+    FROM ({CATEGORY_SEQUENCES}) JOIN ({INFERENCE_SEQUENCES}) AS whole USING (user_id, user_session, category_id)
+),
+margins AS (
+    SELECT user_id, user_session, category_id, model_id,
+           intercept
+           + coalesce(list_sum([s.weight FOR s IN category_slots IF s.category_id = visits.category_id]), 0)
+           + coalesce(list_sum([s.weight FOR s IN seq_slots IF s.seq = visits.seq]), 0)
+           + coalesce(list_sum([t.weight * (coalesce(measures[t.feature], t.fill) - t.center) / t.spread
+                                FOR t IN terms]), 0) AS margin
+    FROM visits, {latest("sequence_models")}
+)
+SELECT *, 1 / (1 + exp(-margin)) AS probability, (probability >= 0.5)::INTEGER AS prediction FROM margins
+"""

@@ -1,34 +1,41 @@
 """Jobs that train and tune models of whether a visit ends in a purchase.
 
-Where a job takes a `classifier`, that is 'logistic' or 'trees'.
+Where a job takes a `classifier`, that is 'logistic' or 'trees'. Models of encoded visits are fitted on a
+sample of at most `max_fitted_rows` training visits, by default two million, and score every visit.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.models import boosting, learning_curves, search
-from cartcast.models.base import decide, predict
-from cartcast.models.boosting import BoostingSettings, fit_boosted_trees, fit_with_early_stopping
-from cartcast.models.calibration import fit_calibrated
+from cartcast.models.base import Fit, decide, predict
+from cartcast.models.boosting import BoostingSettings, fit_with_early_stopping
+from cartcast.models.calibration import CalibratedModel, fit_calibrated
+from cartcast.models.registry import sequence_registry
 from cartcast.models.sequence import (
     CATEGORY_CLASSIFIERS,
+    MAX_FITTED_ROWS,
     SEQUENCE_BOOSTING,
     SequenceModel,
     StepInputs,
     TreeInputs,
+    encode_category_examples,
     fit_category_logistic,
     fit_category_trees,
     fit_product_logistic,
     fit_step_trees,
 )
-from cartcast.models.validation import cross_validate
+from cartcast.models.slot_weights import SlotWeights
+from cartcast.models.validation import cross_validate, fold_metrics
 from cartcast.operators import metrics
-from cartcast.operators.encoding import Encoder
 from cartcast.operators.resampling import SAMPLERS
-from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES, PRODUCT_INDICATORS, PRODUCT_MEASURES
+from cartcast.operators.sequences import PRODUCT_INDICATORS, PRODUCT_MEASURES, category_examples
 from cartcast.operators.splits import ClassCounts, random_split, shuffled_folds
 from cartcast.operators.steps import Vocabulary, fit_step_scaler
 from cartcast.plans.common import (
@@ -38,6 +45,7 @@ from cartcast.plans.common import (
     VALIDATION,
     empty_without_both_labels,
     job_folder,
+    models_folder,
     quality_reports,
     report_tables,
     split_sequences,
@@ -50,10 +58,17 @@ from cartcast.sources.files import report_table, report_values, write_table
 STEP_BOOSTING = BoostingSettings(n_trees=15, max_depth=4)
 TIMED_STEP_POSITIVE_WEIGHT = 32
 
-# Unweighted, so that the samplers alone set the balance, and small, as there is a fit per sampler and fold.
-SAMPLER_BOOSTING = BoostingSettings(n_trees=4, max_depth=4, positive_weight=1)
+# Unweighted, so that the samplers alone set the balance.
+SAMPLER_BOOSTING = replace(boosting.EARLY_STOPPING, positive_weight=1)
+
+CALIBRATED_BOOSTING = replace(SEQUENCE_BOOSTING, n_trees=100, max_depth=6, max_leaves=64)
 
 _PREDICTIONS = "sequence_id bigint, label int, probability double, prediction int"
+_PREFIX_PREDICTIONS = (
+    "sequence_id bigint, split string, label int, seq string, sequence_len bigint, nb_product bigint, "
+    "duration_mean_sec double, price_median double, price_dispersion double, probability double, prediction int"
+)
+_PROBABILITIES = ("raw_probability", "calibrated_probability")
 _VALIDATION_METRICS = (*metrics.CONFUSION_RATES, "average_precision")
 
 
@@ -81,19 +96,44 @@ def _undersampled(examples: DataFrame) -> DataFrame:
 
 
 @empty_without_both_labels(_PREDICTIONS)
-def category_sequence_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def category_sequence_model(
+    spark: SparkSession, data_dir: str, *, max_fitted_rows: int = MAX_FITTED_ROWS, output_dir: str | None = None
+) -> DataFrame:
     """Predict whether a visit to a category ends in a purchase, with a logistic model kept with its encoding."""
     examples = split_sequences(spark, data_dir)
-    model = fit_category_logistic(examples.where(TRAINING))
+    model = fit_category_logistic(examples.where(TRAINING), max_fitted_rows)
     return _keep_and_test(model, examples, job_folder(spark, "category_sequence_model", output_dir))
 
 
+@empty_without_both_labels(_PREFIX_PREDICTIONS)
+def prefix_sequence_model(
+    spark: SparkSession, data_dir: str, *, max_fitted_rows: int = MAX_FITTED_ROWS, output_dir: str | None = None
+) -> DataFrame:
+    """Train a category model whose inputs leave out the event being predicted, and score every visit with it.
+
+    That is all there is to know of an unfinished visit, so each run adds a version to `sequence_models` in
+    the output folder for `score_open_sequences`. The scores come from that version, loaded again.
+    """
+    examples = split_sequences(spark, data_dir, build=partial(category_examples, exclude_target=True))
+    model = fit_category_logistic(examples.where(TRAINING), max_fitted_rows)
+    (encoder,), fitted = model.stages, model.classifier.fitted
+    folder = models_folder(spark, "prefix_sequence_model", output_dir)
+    registry = sequence_registry(spark, folder)
+    version = registry.save(SlotWeights.of(encoder, fitted.intercept, fitted.coefficients.toArray().tolist())).saved_as
+    saved = registry.load(version)
+    scored = materialise(predict(saved.model, examples).select(StructType.fromDDL(_PREFIX_PREDICTIONS).names))
+    report_tables(spark, quality_reports(scored.where(TEST)), f"{folder}/reports/sequence-{saved.model_id}")
+    return scored
+
+
 @empty_without_both_labels(_PREDICTIONS)
-def product_sequence_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def product_sequence_model(
+    spark: SparkSession, data_dir: str, *, max_fitted_rows: int = MAX_FITTED_ROWS, output_dir: str | None = None
+) -> DataFrame:
     """Predict whether a visit to a product ends in a purchase, training on undersampled visits."""
     examples = _split_product_sequences(spark, data_dir)
     kept = _undersampled(examples.where(TRAINING))
-    model = fit_product_logistic(kept)
+    model = fit_product_logistic(kept, max_fitted_rows)
     folder = job_folder(spark, "product_sequence_model", output_dir)
     report_values(spark, asdict(ClassCounts.of(kept)), folder, "undersampled_counts")
     return _keep_and_test(model, examples, folder)
@@ -101,11 +141,16 @@ def product_sequence_model(spark: SparkSession, data_dir: str, *, output_dir: st
 
 @empty_without_both_labels(_PREDICTIONS)
 def sequence_boosting(
-    spark: SparkSession, data_dir: str, *, settings: BoostingSettings = SEQUENCE_BOOSTING, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: BoostingSettings = SEQUENCE_BOOSTING,
+    max_fitted_rows: int = MAX_FITTED_ROWS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict whether a visit to a category ends in a purchase, with boosted trees on its encoding."""
     examples = split_sequences(spark, data_dir)
-    model = fit_category_trees(examples.where(TRAINING), settings)
+    model = fit_category_trees(examples.where(TRAINING), settings, max_fitted_rows)
     return _keep_and_test(model, examples, job_folder(spark, "sequence_boosting", output_dir))
 
 
@@ -116,6 +161,7 @@ def early_stopped_boosting(
     *,
     settings: BoostingSettings = boosting.EARLY_STOPPING,
     patience: int = boosting.PATIENCE,
+    max_fitted_rows: int = MAX_FITTED_ROWS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Add trees to a sequence model until its validation ROC-AUC stops rising, and list that score per tree.
@@ -123,17 +169,11 @@ def early_stopped_boosting(
     The model with the best number of trees is saved, with its `predictions` for the test sequences.
     """
     examples = split_sequences(spark, data_dir)
-    encoder = Encoder.fit(examples.where(TRAINING), CATEGORY_INDICATORS, CATEGORY_MEASURES)
-    encoded = materialise(encoder.transform(examples.where(TRAINING)))
+    encoder, encoded = encode_category_examples(examples.where(TRAINING), max_fitted_rows)
     inputs = TreeInputs.fit(encoded.where(FIT), encoder.measure_names, settings.min_leaf_rows)
     prepared = inputs.transform(encoded)
     stop = fit_with_early_stopping(
-        prepared.where(FIT),
-        prepared.where(VALIDATION),
-        "sequence_id",
-        list(inputs.columns),
-        replace(settings, min_leaf_rows=inputs.min_leaf_rows),
-        patience,
+        prepared.where(FIT), prepared.where(VALIDATION), "sequence_id", inputs.names, settings, patience
     )
     folder = job_folder(spark, "early_stopped_boosting", output_dir)
     _keep_and_test(SequenceModel((encoder, inputs), stop.model), examples, folder)
@@ -191,29 +231,23 @@ def cross_validate_product_sequences(spark: SparkSession, data_dir: str) -> Data
 
 
 def sequence_learning_curve(
-    spark: SparkSession, data_dir: str, *, classifier: str = "logistic", metric: str = "recall", n_sizes: int = 3
+    spark: SparkSession, data_dir: str, *, classifier: str = "logistic", metric: str = "recall", n_sizes: int = 4
 ) -> DataFrame:
     """Show whether more sequences would help the category model to catch purchases, by its recall at several sizes."""
     training, sizes = _training_folds(split_sequences(spark, data_dir)), learning_curves.even_fractions(n_sizes)
     curve = learning_curves.learning_curve(training, "sequence_id", CATEGORY_CLASSIFIERS[classifier], sizes, metric)
-    return curve.withColumnRenamed("size", "fraction")
+    return curve.withColumnRenamed("size", "fraction").drop(*learning_curves.FOLD_DETAILS)
 
 
 def sequence_random_search(
-    spark: SparkSession, data_dir: str, *, budget: search.Budget = search.SHORT_SEARCH, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, budget: search.Budget = search.SEQUENCE_SEARCH, output_dir: str | None = None
 ) -> DataFrame:
     """Search boosting settings for category sequences by five-fold average precision, and save the best `model`."""
     training = _training_folds(split_sequences(spark, data_dir))
-    # Trees split on order alone, so one encoding can serve every fold.
-    encoder = Encoder.fit(training, CATEGORY_INDICATORS, CATEGORY_MEASURES)
-    encoded = materialise(encoder.transform(training))
-    inputs = TreeInputs.fit(encoded, encoder.measure_names, SEQUENCE_BOOSTING.min_leaf_rows)
-    prepared, features = inputs.transform(encoded), list(inputs.columns)
-    trials = search.search_settings(prepared, "sequence_id", features, search.SEQUENCE_SPACE, budget)
+    trials = search.search_settings(training, search.encoded_sequences, search.SEQUENCE_SPACE, budget)
     if ClassCounts.of(training).has_both:
-        best = fit_boosted_trees(prepared, "sequence_id", features, budget.cap(trials[0].settings))
-        folder = job_folder(spark, "sequence_random_search", output_dir)
-        SequenceModel((encoder, inputs), best).save(spark, f"{folder}/model")
+        best = fit_category_trees(training, budget.cap(trials[0].settings))
+        best.save(spark, f"{job_folder(spark, 'sequence_random_search', output_dir)}/model")
     return search.trial_table(spark, trials, budget)
 
 
@@ -226,18 +260,53 @@ def calibrated_sequence_model(
     Saves the calibrated `model`, and reports the `calibration_curves` before and after.
     """
     examples = split_sequences(spark, data_dir)
-    training, fit = _training_folds(examples), CATEGORY_CLASSIFIERS[classifier]
-    raw, calibrated = run_concurrently(spark, lambda: fit(training), lambda: fit_calibrated(training, fit))
-    scored = predict(raw, calibrated.with_probability(examples.where(TEST), "calibrated_probability")).selectExpr(
-        "sequence_id", "label", "probability AS raw_probability", "calibrated_probability"
-    )
     folder = job_folder(spark, "calibrated_sequence_model", output_dir)
-    result, _ = run_concurrently(spark, lambda: materialise(scored), lambda: calibrated.save(spark, f"{folder}/model"))
-    stages = result.selectExpr(
+    return _calibrate(_training_folds(examples), examples.where(TEST), CATEGORY_CLASSIFIERS[classifier], folder)[1]
+
+
+@empty_without_both_labels(
+    "sequence_id bigint, fold int, label int, raw_probability double, calibrated_probability double"
+)
+def calibrated_sequence_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: BoostingSettings = CALIBRATED_BOOSTING,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Cross-validate boosted trees on category sequences, and calibrate their scores on the held-out folds.
+
+    A training sequence is scored by the model fitted without its `fold`. A test sequence has no fold; its
+    raw score comes from a fit on all training sequences, and its calibrated one from the five fold models.
+    Saves that `model`, and reports the `folds`' quality, the `fold_means` and the test `calibration_curves`.
+    """
+    examples = split_sequences(spark, data_dir)
+    training, folder = _training_folds(examples), job_folder(spark, "calibrated_sequence_boosting", output_dir)
+    fit = partial(fit_category_trees, settings=settings)
+    model, tested = _calibrate(training, examples.where(TEST), fit, folder, score="probability")
+    by_fold = (model.with_member_output(fold, training.where(f"fold = {fold}")) for fold in range(len(model.members)))
+    held_out = materialise(union_all(by_fold).select("sequence_id", "fold", "label", *_PROBABILITIES))
+    quality = fold_metrics(held_out.selectExpr("'trees' AS candidate", "fold", "label", "raw_probability AS score"))
+    quality = materialise(quality.select("fold", *_VALIDATION_METRICS))
+    means = quality.agg(*[F.avg(metric).alias(metric) for metric in _VALIDATION_METRICS])
+    report_tables(spark, {"folds": quality, "fold_means": means}, folder)
+    return held_out.unionByName(tested, allowMissingColumns=True)
+
+
+def _calibrate(
+    training: DataFrame, test: DataFrame, fit: Fit, folder: str, score: str = "margin"
+) -> tuple[CalibratedModel, DataFrame]:
+    """Fit and save a calibrated model, and set its test scores against those of a plain fit."""
+    spark = training.sparkSession
+    raw, model = run_concurrently(spark, lambda: fit(training), lambda: fit_calibrated(training, fit, score=score))
+    scored = predict(raw, model.with_probability(test, "calibrated_probability"))
+    scored = scored.withColumnRenamed("probability", "raw_probability").select("sequence_id", "label", *_PROBABILITIES)
+    tested, _ = run_concurrently(spark, lambda: materialise(scored), lambda: model.save(spark, f"{folder}/model"))
+    stages = tested.selectExpr(
         "label", "stack(2, 'before', raw_probability, 'after', calibrated_probability) AS (stage, score)"
     )
     report_table(metrics.calibration_curve(stages, ["stage"]), folder, "calibration_curves")
-    return result
+    return model, tested
 
 
 def compare_samplers(
@@ -249,5 +318,4 @@ def compare_samplers(
 ) -> DataFrame:
     """Compare resampling methods by the five-fold quality of boosted trees, resampling inside each fold."""
     chosen = {name: SAMPLERS[name] for name in samplers}
-    training = _training_folds(split_sequences(spark, data_dir))
-    return search.compare_samplers(training, "sequence_id", CATEGORY_INDICATORS, CATEGORY_MEASURES, chosen, settings)
+    return search.compare_samplers(_training_folds(split_sequences(spark, data_dir)), chosen, settings)

@@ -69,10 +69,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit the Spark work of several independent items at once, keeping the caller's job group."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    """Submit the Spark work of several independent items at once, keeping the caller's job group.
+
+    After a failure or an interruption, the items that have not started are given up.
+    """
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

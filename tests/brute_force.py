@@ -136,9 +136,13 @@ def logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, penal
 
 
 def balanced_logistic_scores(inputs: np.ndarray, labels: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The probabilities that the balanced model fitted on `inputs` gives to `others`."""
+    """The probabilities that the balanced model fitted on `inputs` gives to `others`.
+
+    Each distinct row is scored once, as a matrix product may give equal rows different last bits and break their tie.
+    """
     beta = logistic(inputs, labels, len(labels) / (2 * np.bincount(labels)[labels]), penalty=1)
-    return sigmoid(beta[0] + others @ beta[1:])
+    distinct, which = np.unique(others, axis=0, return_inverse=True)
+    return sigmoid(beta[0] + distinct @ beta[1:])[which.ravel()]
 
 
 def standardised_logistic_scores(training: pd.DataFrame, others: pd.DataFrame, features: Sequence[str]) -> np.ndarray:

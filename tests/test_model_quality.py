@@ -1,20 +1,26 @@
 """Held-out quality of the models at their default settings, on tables large enough to measure it."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from cartcast.models.search import Budget
 from cartcast.plans import sequence_models, user_models, users_sql
 from tests.brute_force import roc_auc
 from tests.compare import as_pandas, run_sql
 
 pytestmark = pytest.mark.slow
 
+# Whole searches take hours.
+DRY_RUN = Budget(n_draws=3, max_trees=8)
+
 
 @pytest.mark.parametrize(
     ("job", "variants", "least"),
     [
         (user_models.train_purchase_model, None, 0.65),
-        (user_models.tuned_model_experiment, "model_name", 0.65),
+        (partial(user_models.tuned_model_experiment, budget=DRY_RUN), "model_name", 0.65),
         (sequence_models.category_sequence_model, None, 0.85),
         (sequence_models.product_sequence_model, None, 0.85),
         (sequence_models.sequence_boosting, None, 0.85),
@@ -31,7 +37,7 @@ def test_held_out_roc_auc(spark, large_dir, record_property, job, variants, leas
 
 def test_a_short_search_doubles_the_precision_of_guessing(spark, large_dir, record_property):
     buying_rate = np.mean(run_sql(users_sql.TRAINING_SET_BASE, large_dir)["label"])
-    lift = user_models.random_search(spark, large_dir).where("draw_rank = 1").first().mean_score / buying_rate
+    lift = user_models.random_search(spark, large_dir, budget=DRY_RUN).first().mean_score / buying_rate
     record_property("lift", lift)
     assert lift >= 2
 

@@ -1,7 +1,9 @@
 """Fitting, saving and calibrating on made-up examples, against NumPy and planted signals."""
 
+import inspect
 import math
 import random
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
@@ -13,8 +15,10 @@ from cartcast.models import boosting, learning_curves, search
 from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
 from cartcast.models.logistic import fit_logistic
 from cartcast.models.registry import ModelNotFoundError, linear_registry, tree_registry
+from cartcast.models.sequence import SEQUENCE_BOOSTING, fit_category_trees
+from cartcast.operators.sequences import CATEGORY_MEASURES
 from cartcast.operators.splits import OneClassError
-from cartcast.plans import evaluation, scoring
+from cartcast.plans import evaluation, scoring, sequence_models, user_models
 from cartcast.runtime import small_frame
 from cartcast.sources.schema import MissingColumnsError
 from cartcast.sources.tables import read_holdout_scores
@@ -64,12 +68,68 @@ def test_early_stopping_keeps_the_best_length_and_reports_true_scores(planted):
     assert brute_force.roc_auc(scored.label, scored.margin) == pytest.approx(max(stop.history))
 
 
-def test_early_stopping_gives_the_same_result_after_too_short_a_first_fit(planted, monkeypatch):
+def test_early_stopping_fits_once_and_gives_the_same_result_in_short_blocks(planted, monkeypatch):
     settings = replace(FEW_TREES, n_trees=8)
     arguments = (planted.where("fold != 0"), planted.where("fold = 0"), "id", FEATURES, settings, 2)
     at_once = boosting.fit_with_early_stopping(*arguments)
-    monkeypatch.setattr(boosting, "likely_peak", lambda *_: 0)
-    assert boosting.fit_with_early_stopping(*arguments) == at_once
+    fits, fit = [], boosting.TrainingSet.fit
+    monkeypatch.setattr(boosting.TrainingSet, "fit", lambda *given: fits.append(given) or fit(*given))
+    monkeypatch.setattr(boosting, "_LENGTHS_AT_ONCE", 3)
+    assert boosting.fit_with_early_stopping(*arguments) == at_once and len(fits) == 1
+
+
+def test_trees_grow_as_deep_as_asked_and_keep_to_their_leaves(spark, planted):
+    training = boosting.TrainingSet.of(planted, "id", FEATURES)
+
+    def leaf_depths(max_depth, max_leaves):
+        settings = BoostingSettings(n_trees=1, max_depth=max_depth, max_leaves=max_leaves, min_leaf_rows=2)
+        nodes, depths = training.fit(settings).to_ensemble(spark).nodes, {0: 0}
+        for node in nodes:
+            depths |= dict.fromkeys((node.left_no, node.right_no), depths[node.node_no] + 1)
+        return [depths[node.node_no] for node in nodes if node.feature is None]
+
+    assert max(leaf_depths(5, 140)) == 5 and 7 < max(leaf_depths(15, 140)) <= 15
+    assert 3 < len(leaf_depths(boosting.UNLIMITED, 12)) <= 12
+
+
+def test_every_fold_score_of_a_search_is_that_of_a_fit_of_its_own(planted):
+    space = {"n_trees": (1, 3), "max_depth": (2,), "max_leaves": (10, 20), "learning_rate": (0.5,)}
+    trials = search.search_settings(planted, search.plain_features("id", FEATURES), space, search.Budget(4), k=3)
+    assert len(trials) == 4 and len({trial.fold_scores for trial in trials}) == 2
+    for trial in (trials[0], trials[-1]):
+        alone = fit_boosted_trees(planted.where("fold != 1"), "id", FEATURES, trial.settings)
+        scored = as_pandas(alone.with_margin(planted.where("fold = 1")), "id")
+        assert trial.fold_scores[1] == pytest.approx(brute_force.average_precision(scored.label, scored.margin))
+
+
+def test_jobs_do_their_whole_work_by_default():
+    def default(job, name):
+        return inspect.signature(job).parameters[name].default
+
+    draws = {
+        user_models.random_search: 20,
+        user_models.tuned_model_experiment: 30,
+        user_models.tuned_learning_curve: 30,
+        sequence_models.sequence_random_search: 100,
+    }
+    assert all(default(job, "budget") == search.Budget(n, max_trees=None) for job, n in draws.items())
+    assert boosting.BASELINE.n_trees == default(sequence_models.compare_samplers, "settings").n_trees == 500
+    assert default(user_models.boosting_learning_curve, "settings") == boosting.PRODUCTION
+    curves = (user_models.boosting_learning_curve, user_models.tuned_learning_curve)
+    assert [default(job, "n_sizes") for job in (*curves, sequence_models.sequence_learning_curve)] == [8, 8, 4]
+
+
+def test_an_indicator_of_twenty_rows_gets_its_leaf_among_many_rows(spark):
+    visits = spark.range(60_000).selectExpr(
+        "id AS sequence_id",
+        "int(id < 20) AS label",
+        "1L AS category_id",
+        "CASE WHEN id < 20 THEN 'cart' WHEN id < 39 THEN 'view' ELSE 'one_view' END AS seq",
+        *[f"1D AS {name}" for name in CATEGORY_MEASURES],
+    )
+    model = fit_category_trees(visits, replace(SEQUENCE_BOOSTING, n_trees=1))
+    assert model.stages[1].slots == [0, 1, 2]
+    assert sorted(node.n_rows for node in model.classifier.to_ensemble(spark).nodes) == [20, 59_980, 60_000]
 
 
 @pytest.mark.parametrize(
@@ -86,11 +146,10 @@ def test_examples_of_one_label_are_refused(planted):
         fit_logistic(planted.where("label = 1"), FEATURES)
 
 
-def test_drawn_settings_are_distinct_repeatable_and_keep_to_their_leaves():
+def test_drawn_settings_are_distinct_and_repeatable():
     drawn = search.draw_settings(search.PRODUCTION_SPACE, 20)
     assert len(set(drawn)) == 20
     assert search.draw_settings(search.PRODUCTION_SPACE, 3) == drawn[:3]
-    assert all(2**settings.depth <= settings.max_leaves for settings in drawn)
     assert len(search.draw_settings({"n_trees": (1, 2)}, 5)) == 2
 
 
@@ -116,6 +175,17 @@ def test_a_registry_keeps_every_version_and_loads_the_latest_or_a_named_one(spar
         registry.load("19990101_000000")
 
 
+def test_a_single_file_of_models_takes_new_versions_and_feature_sets_stay_apart(spark, small_dir, tmp_path):
+    shutil.copyfile(f"{small_dir}/tree_models.parquet", tmp_path / "tree_models.parquet")
+    production, wide = (tree_registry(spark, str(tmp_path), name) for name in ("base", "full"))
+    earlier = set(production.load_all())
+    added = production.save(random_trees(1, ["total_views"]))
+    other = wide.save(random_trees(2, ["price_range"]))
+    assert set(production.load_all()) == {*earlier, added} and list(wide.load_all()) == [other]
+    assert other.model_id > added.model_id > max(saved.model_id for saved in earlier)
+    assert scoring.score_users(spark, small_dir, models_dir=str(tmp_path)).first().model_id == added.model_id
+
+
 def test_scoring_names_a_feature_that_it_does_not_know(spark, awkward_dir, tmp_path):
     tree_registry(spark, str(tmp_path)).save(random_trees(1, ["total_views", "shoe_size"]))
     with pytest.raises(MissingColumnsError, match="shoe_size"):

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast import runtime
 from cartcast.operators import sequences, skew, steps
+from cartcast.operators.cleaning import tidy
+from cartcast.operators.encoding import Indicators
 from cartcast.operators.per_user import per_user
 from cartcast.plans import preparation, preparation_sql, scoring, scoring_sql, users, users_sql
 from cartcast.plans import sequences as sequence_jobs
@@ -80,13 +83,40 @@ def test_with_more_automated_accounts_than_a_filter_may_list(spark, awkward_dir,
     assert_same_rows(users.training_set_base(spark, awkward_dir), run_sql(users_sql.TRAINING_SET_BASE, awkward_dir))
 
 
-def test_huge_visits_share_a_digest_exactly_if_they_share_their_text(spark, busy_users):
+def test_a_small_lookup_is_broadcast_beside_a_huge_one_whose_hot_value_is_set_apart(spark, plan_of, monkeypatch):
+    visits = spark.range(3000).selectExpr("id % 3 AS category_id", "if(id < 2000, 'one_view', string(id)) AS seq")
+    indicators = Indicators.fit(visits := runtime.materialise(visits), ["category_id", "seq"])
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.HOT_KEY_ROWS_SETTING: "500"}
+    with runtime.session_settings(spark, settings):
+        encoded = indicators.transform(visits)
+        plan = plan_of(encoded)
+        assert encoded.where("seq_slot IS NOT NULL AND category_id_slot = category_id").count() == 3000
+    joins = set(re.findall(r"(\w+)Join \[([a-z_]+)", plan))
+    assert joins == {("BroadcastHash", "category_id"), ("BroadcastHash", "seq"), ("SortMerge", "seq")}
+    assert re.search(r"NOT \(seq#\d+ = one_view\)", plan)
+
+
+def test_measures_can_leave_out_the_event_being_predicted(spark):
+    steps = [(0, "view", 10.0, "a"), (6, "cart", 30.0, "a"), (50, "purchase", 999.0, "a"), (0, "purchase", 5.0, "b")]
+    rows = [event(f"2019-10-01 10:00:{s:02}", kind, price=price, user_session=at) for s, kind, price, at in steps]
+    for bounded in (True, False):
+        examples = sequences.category_examples(tidy(log_of(spark, rows)), bounded, exclude_target=True)
+        assert sorted(examples.select("seq", "label", *sequences.CATEGORY_MEASURES).collect()) == [
+            ("one_view", 1, 1, 0, 0, None, None),
+            ("view cart", 1, 2, 3, 2, 10 / 20, 20),
+        ]
+
+
+def test_huge_visits_share_a_digest_exactly_if_they_share_their_text(spark, busy_users, monkeypatch):
+    monkeypatch.setattr(sequences, "SPELT_STEPS", 20)
     visits = {
         "viewed": ["view"] * 20 + ["cart", "view"],
         "bought": ["view"] * 20 + ["cart", "purchase"],
         "reordered": ["cart"] + ["view"] * 21,
         "longer": ["view"] * 22 + ["cart", "view"],
         "short": ["view", "cart", "view"],
+        "spelt": ["view"] * 21,
     }
     rows = [
         event(f"2019-10-01 10:00:{second:02}", kind, user_session=session, price=float(second))
@@ -95,10 +125,14 @@ def test_huge_visits_share_a_digest_exactly_if_they_share_their_text(spark, busy
     ]
     examples = runtime.materialise(per_user(log_of(spark, rows), sequences.category_examples))
     texts = dict(examples.select("user_session", "seq").collect())
-    assert texts.pop("short") == "view cart"
+    assert (texts.pop("short"), texts.pop("spelt")) == ("view cart", " ".join(["view"] * 20))
     assert texts.pop("bought") == texts["viewed"]
     assert len(set(texts.values())) == 3 and not any("view" in text for text in texts.values())
-    assert_same_rows(examples.drop("seq"), per_user(log_of(spark, rows), sequences.category_sequences).drop("seq"))
+    whole = per_user(log_of(spark, rows), sequences.category_sequences)
+    assert_same_rows(examples, whole.withColumn("seq", F.expr(sequences.seq_key("seq"))))
+    # A saved model sees the same inputs, and so gives the same scores, however the work is split.
+    with runtime.session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: "1000"}):
+        assert_same_rows(per_user(log_of(spark, rows), sequences.category_examples), examples)
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark, monkeypatch):

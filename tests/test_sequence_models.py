@@ -1,21 +1,26 @@
 """The jobs that resample and train on sequences, against NumPy and by held-out quality."""
 
 import json
-from dataclasses import replace
+from collections import defaultdict
+from dataclasses import astuple, replace
+from functools import partial
 
 import numpy as np
 import pytest
 
-from cartcast.models import boosting, logistic
+from cartcast.models import boosting, search
 from cartcast.models.base import predict
 from cartcast.models.calibration import CalibratedModel
 from cartcast.models.search import Budget
-from cartcast.models.sequence import SEQUENCE_BOOSTING, SequenceModel
+from cartcast.models.sequence import CATEGORY_CLASSIFIERS, SEQUENCE_BOOSTING, SequenceModel
+from cartcast.operators.resampling import SAMPLERS
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
-from cartcast.plans import explanation, preparation_sql, resampling, sequence_models
+from cartcast.operators.splits import ClassCounts
+from cartcast.plans import explanation, preparation_sql, resampling, scoring, scoring_sql, sequence_models
 from cartcast.plans.common import TEST, split_sequences, split_short_sequences
+from cartcast.runtime import materialise
 from tests import brute_force
-from tests.compare import as_pandas, read_report, run_sql
+from tests.compare import as_pandas, assert_same_rows, read_report, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -127,10 +132,55 @@ def test_calibration_brings_probabilities_down_to_the_purchase_rate(spark, mediu
     assert again.probability.to_numpy() == pytest.approx(scored.calibrated_probability.to_numpy())
 
 
-def test_too_many_inputs_to_broadcast_are_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_INPUTS", 10)
-    with pytest.raises(ValueError, match="over the limit of 10"):
-        sequence_models.category_sequence_model(spark, small_dir)
+def test_boosted_folds_are_calibrated_on_their_own_held_out_scores(spark, medium_dir, training, held_out, tmp_path):
+    options = {"settings": replace(SEQUENCE_BOOSTING, n_trees=2), "output_dir": str(tmp_path)}
+    scored = as_pandas(sequence_models.calibrated_sequence_boosting(spark, medium_dir, **options), "sequence_id")
+    tested = scored[scored.fold.isna()]
+    assert scored.fold.dropna().to_dict() == training.fold.to_dict() and tested.label.equals(held_out.label)
+    assert tested.calibrated_probability.mean() == pytest.approx(tested.label.mean(), abs=0.015)
+    reported = {row["fold"]: row["average_precision"] for row in read_report(tmp_path / "folds")}
+    for fold, rows in scored.groupby("fold"):
+        raw, ones = rows[["raw_probability"]].to_numpy(), rows.label.sum()
+        targets = np.where(rows.label == 1, (ones + 1) / (ones + 2), 1 / (len(rows) - ones + 2))
+        intercept, slope = brute_force.logistic(raw, targets, np.ones(len(rows)), penalty=0)
+        expected = brute_force.sigmoid(intercept + slope * raw[:, 0])
+        assert rows.calibrated_probability.to_numpy() == pytest.approx(expected, abs=1e-5)
+        assert reported[fold] == pytest.approx(brute_force.average_precision(rows.label, raw[:, 0]))
+
+
+def test_cross_validation_of_trees_judges_trees_fitted_without_the_fold(spark, medium_dir, training, monkeypatch):
+    fit = partial(CATEGORY_CLASSIFIERS["trees"], settings=replace(SEQUENCE_BOOSTING, n_trees=1))
+    monkeypatch.setitem(CATEGORY_CLASSIFIERS, "trees", fit)
+    found = sequence_models.cross_validate_sequences(spark, medium_dir, classifier="trees")
+    visits = spark.createDataFrame(training.reset_index())
+    scored = fit(visits.where("fold != 3")).with_margin(visits.where("fold = 3")).toPandas()
+    expected = brute_force.average_precision(scored.label, scored.margin)
+    assert as_pandas(found, ["fold", "metric"]).value[3, "average_precision"] == pytest.approx(expected)
+
+
+def test_a_model_fitted_on_a_bounded_sample_scores_every_visit(spark, medium_dir, held_out, logistic_run, tmp_path):
+    result = sequence_models.category_sequence_model(spark, medium_dir, max_fitted_rows=1000, output_dir=str(tmp_path))
+    scored = as_pandas(result, "sequence_id")
+    assert scored.label.equals(held_out.label) and brute_force.roc_auc(scored.label, scored.probability) > 0.8
+    models = (tmp_path / "model", logistic_run[1])
+    few, many = (spark.read.parquet(f"{model}/stage-0/slots").count() for model in models)
+    assert few < 0.7 * many
+
+
+def test_the_prefix_model_is_near_the_exact_minimiser_and_can_score_open_visits(spark, medium_dir, examples, tmp_path):
+    result = sequence_models.prefix_sequence_model(spark, medium_dir, output_dir=str(tmp_path))
+    scored = as_pandas(result, "sequence_id").assign(category_id=examples.category_id)
+    assert scored[["split", "label", "seq"]].equals(examples[["split", "label", "seq"]])
+    assert (scored.nb_product == examples.nb_product - 1).all()
+    expected = exact_scores(scored[scored.split != "test"], scored)
+    assert scored.probability.to_numpy() == pytest.approx(expected, abs=0.01)
+    open_visits = scoring.score_open_sequences(spark, medium_dir, models_dir=str(tmp_path)).toPandas()
+    assert len(open_visits) == len(examples) and set(open_visits.model_id) == {1}
+
+
+def test_open_visits_are_scored_as_their_sql_says(spark, medium_dir):
+    expected = run_sql(scoring_sql.OPEN_SEQUENCE_SCORES, medium_dir)
+    assert_same_rows(scoring.score_open_sequences(spark, medium_dir), expected)
 
 
 def test_the_product_model_learns_from_undersampled_visits(spark, medium_dir, tmp_path):
@@ -188,12 +238,65 @@ def test_the_learning_curve_ends_at_the_recall_of_exact_fits(spark, medium_dir,
     assert (point.fraction, point.n_folds, point.validation_mean) == pytest.approx((1, 5, np.mean(recalls)), abs=0.01)
 
 
+ONE_TREE = replace(sequence_models.SAMPLER_BOOSTING, n_trees=1, row_fraction=1.0, feature_fraction=1.0)
+
+
 def test_samplers_are_compared_on_every_fold(spark, medium_dir):
-    compared = as_pandas(sequence_models.compare_samplers(spark, medium_dir, samplers=["none", "smote"]), "sampler")
+    result = sequence_models.compare_samplers(spark, medium_dir, samplers=["none", "smote"], settings=ONE_TREE)
+    compared = as_pandas(result, "sampler")
     assert compared.n_folds.to_dict() == {"none": 5, "smote": 5}
     assert compared.roc_auc_mean.min() > 0.8 and compared.ap_mean.is_unique
 
 
+def test_no_sampler_touches_the_held_out_fold(spark):
+    """Under every sampler one split on `seq` is best, so the scores follow from the untouched folds by hand."""
+    visits = spark.range(800).selectExpr(
+        "id AS sequence_id",
+        "int(id % 2) AS fold",
+        "int(id < 40) AS label",
+        "1L AS category_id",
+        "if(id < 50, 'cart', 'one_view') AS seq",
+        *[f"1D AS {name}" for name in CATEGORY_MEASURES],
+    )
+    seen = defaultdict(list)
+
+    def watched(name):
+        def sample(rows, row_id):
+            resampled = materialise(SAMPLERS[name](rows, row_id))
+            parities = {row.sequence_id % 2 for row in rows.collect()}
+            seen[name].append((*parities, *astuple(ClassCounts.of(resampled))))
+            return resampled
+
+        return sample
+
+    compared = search.compare_samplers(visits, {name: watched(name) for name in SAMPLERS}, ONE_TREE, k=2).collect()
+    counts = {
+        "none": (20, 380),
+        "undersample": (20, 40),
+        "oversample": (38, 380),
+        "tomek_links": (20, 380),
+        "edited_neighbours": (20, 375),
+        "smote": (76, 380),
+        "smote_enn": (380, 375),
+    }
+    assert {name: sorted(calls) for name, calls in seen.items()} == {
+        name: [(0, *sizes), (1, *sizes)] for name, sizes in counts.items()
+    }
+    assert sorted(compared) == [pytest.approx((name, 2, 20 / 25, 0, 1 - 2.5 / 380, 40 / 45)) for name in sorted(counts)]
+
+
+def test_a_search_encodes_inside_each_fold(spark):
+    visits = spark.range(200).selectExpr(
+        "id AS sequence_id",
+        "int(id % 2) AS label",
+        "1L AS category_id",
+        "if(id < 100, 'view', 'cart') AS seq",
+        *[f"if(id < 100, 1D, 5D) AS {name}" for name in CATEGORY_MEASURES],
+    )
+    fold = search.encoded_sequences(visits.where("sequence_id < 100"), visits.where("sequence_id >= 100"))
+    assert {tuple(row.inputs.toArray()) for row in fold.validation.collect()} == {(4, 4, 4, 4, 4, 1, 0)}
+
+
 @pytest.fixture(scope="module")
 def five_nearest(training):
     return brute_force.neighbours(training.index, encode(training, training), 5)
@@ -206,6 +309,33 @@ def test_editing_finds_the_true_neighbours_of_logged_sequences(spark, medium_dir
     }
 
 
+def test_tomek_links_are_mutual_nearest_neighbours_of_different_labels(spark, medium_dir, training, five_nearest):
+    nearest, labels = {own: others[0][1] for own, others in five_nearest.items()}, training.label
+    linked = {own for own, other in nearest.items() if nearest[other] == own and labels[own] != labels[other]}
+    assert linked and sorted(resampling.tomek_links(spark, medium_dir).collect()) == [
+        (own, label, nearest[own], own in linked, label == 1 or own not in linked) for own, label in labels.items()
+    ]
+
+
+def test_undersampling_keeps_all_buyers_and_twice_as_many_others(spark, medium_dir, training):
+    marked = as_pandas(resampling.undersample_majority(spark, medium_dir), "sequence_id")
+    assert marked.label.equals(training.label)
+    assert marked.groupby("label").kept.sum().to_dict() == {0: 2 * training.label.sum(), 1: training.label.sum()}
+    assert np.flatnonzero(marked.kept > marked.label).mean() == pytest.approx(len(marked) / 2, rel=0.15)
+
+
+def test_synthetic_buyers_lie_between_a_buyer_and_one_of_its_nearest(spark, medium_dir, training):
+    buyers = training[training.label == 1]
+    nearest = brute_force.neighbours(buyers.index, encode(training, buyers), 5)
+    scaled = as_pandas(run_sql(preparation_sql.ROBUST_SCALED_SEQUENCES, medium_dir), "sequence_id")
+    made = sorted(resampling.smote_examples(spark, medium_dir).collect())
+    assert [row.example_no for row in made] == list(range(1, (len(training) - len(buyers)) // 5 - len(buyers) + 1))
+    for row in made:
+        source, neighbour = scaled.loc[[row.source_id, row.neighbour_id], list(CATEGORY_MEASURES)].to_numpy()
+        assert row.neighbour_id in [other for _, other in nearest[row.source_id]] and 0 <= row.gap <= 1
+        assert [row[name] for name in CATEGORY_MEASURES] == pytest.approx(source + row.gap * (neighbour - source))
+
+
 def test_most_approximate_neighbours_of_logged_sequences_are_true_ones(spark, medium_dir, five_nearest):
     found = resampling.approx_neighbours(spark, medium_dir).collect()
     assert sorted(row[:2] for row in found) == [(own, rank) for own in five_nearest for rank in range(1, 6)]
@@ -232,6 +362,8 @@ def test_resampled_sets_are_written_with_their_inputs(spark, small_dir, tmp_path
         sequence_models.early_stopped_boosting,
         sequence_models.step_sequence_model,
         sequence_models.calibrated_sequence_model,
+        sequence_models.calibrated_sequence_boosting,
+        sequence_models.prefix_sequence_model,
         explanation.sequence_tree_attributions,
         resampling.smote_examples,
     ],

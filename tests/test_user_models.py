@@ -2,15 +2,19 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from cartcast.models import boosting
+from cartcast.models.base import predict
 from cartcast.models.registry import tree_registry
 from cartcast.models.search import Budget
 from cartcast.operators.features import BASE_FEATURES, COUNT_FEATURES, FULL_FEATURES
-from cartcast.plans import preparation_sql, scoring, user_models, users_sql
+from cartcast.plans import evaluation, explanation, preparation_sql, scoring, user_models, users_sql
+from cartcast.plans.users import training_set_base
+from cartcast.settings import Windows
 from tests import brute_force
 from tests.compare import as_pandas, read_report, run_sql
 
@@ -40,6 +44,53 @@ def test_the_logistic_baseline_is_the_exact_minimiser(spark, medium_dir):
     assert scored.probability.to_numpy() == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_review_judges_the_version_that_it_has_just_saved(spark, medium_dir, tmp_path):
+    users = as_pandas(run_sql(users_sql.TRAINING_SET_COUNTS, medium_dir), "user_id")
+    held_out = users.loc[brute_force.in_draw_order(users.index)[: -(-len(users) // 5)]]
+    training, folder, features = users.drop(held_out.index), str(tmp_path), list(COUNT_FEATURES)
+    review = user_models.review_trained_baseline(spark, medium_dir, output_dir=folder)
+    terms = as_pandas(review, "feature").loc[features]
+    assert terms.center.to_numpy() == pytest.approx(training[features].mean().to_numpy())
+    margins = terms.intercept.iloc[0] + ((held_out[features] - terms.center) / terms.spread * terms.weight).sum(axis=1)
+    expected = brute_force.standardised_logistic_scores(training, held_out, features)
+    assert brute_force.sigmoid(margins.to_numpy()) == pytest.approx(expected, abs=1e-6)
+    assert terms.roc_auc.unique().item() == pytest.approx(brute_force.roc_auc(held_out.label, expected))
+    assert set(terms.n_users) == {len(held_out)} and set(terms.drops.map(len)) == {10}
+
+    saved = {"models_dir": folder, "feature_set": "counts"}
+    (judged,) = evaluation.evaluate_saved_models(spark, medium_dir, windows=Windows(end=None), **saved).collect()
+    assert (judged.kind, judged.roc_auc) == ("linear", pytest.approx(terms.roc_auc.iloc[0]))
+    assert set(explanation.linear_attributions(spark, medium_dir, **saved).toPandas().feature) == set(features)
+    with pytest.raises(LookupError, match="no model for the base features"):
+        evaluation.evaluate_saved_models(spark, medium_dir, models_dir=folder)
+
+
+def test_a_backtest_equals_scoring_each_cut_by_itself(spark, medium_dir, tmp_path):
+    cuts = [datetime(2019, 9, 1), datetime(2019, 10, 3), datetime(2019, 10, 6)]
+    report = sorted(evaluation.backtest_daily_scoring(spark, medium_dir, cuts=cuts, output_dir=str(tmp_path)).collect())
+    saved = tree_registry(spark, medium_dir).load()
+    assert report[0] == (cuts[0], saved.model_id, 0, 0, 0, 0, 0, None, None)
+    for cut, row in zip(cuts[1:], report[1:], strict=True):
+        users = training_set_base(spark, medium_dir, windows=Windows(cut, cut.replace(day=cut.day + 2)))
+        users = predict(saved.model, users).toPandas()
+        hits, margins = (users.label & users.prediction).sum(), users.margin.round(9)
+        counts = (len(users), users.label.sum(), users.prediction.sum())
+        areas = (brute_force.roc_auc(users.label, margins), brute_force.average_precision(users.label, margins))
+        assert row[2:] == pytest.approx((*counts, hits / counts[2], hits / counts[1], *areas))
+    assert spark.read.parquet(f"{tmp_path}/predictions").count() == sum(row.n_users for row in report)
+
+
+def test_the_tuned_curve_lists_every_fold_under_the_chosen_setting(spark, medium_dir, tmp_path):
+    options = {"budget": Budget(n_draws=1, max_trees=1), "n_sizes": 1, "output_dir": str(tmp_path)}
+    (point,) = user_models.tuned_learning_curve(spark, medium_dir, **options).collect()
+    chosen = json.loads((tmp_path / "search.json").read_text())["chosen"]
+    assert point[:6] == (0, 1.0, 1, chosen["learning_rate"], chosen["max_depth"], 5)
+    labels = as_pandas(run_sql(users_sql.TRAINING_SET_FULL, medium_dir), "user_id").label
+    assert point.n_fitted == (len(labels) - np.bincount(list(brute_force.folds(labels.to_dict()).values()))).tolist()
+    assert point.gap == pytest.approx(np.mean(point.train_scores) - np.mean(point.validation_scores))
+    assert point.validation_mean > labels.mean()
+
+
 def test_the_learning_curve_equals_forty_exact_fits(spark, medium_dir):
     users = as_pandas(run_sql(users_sql.TRAINING_SET_COUNTS, medium_dir), "user_id")
     users = users.loc[brute_force.in_draw_order(users.index)]
@@ -88,6 +139,9 @@ def test_the_experiment_tunes_a_threshold_and_reports_on_both_models(spark, medi
     assert {row["feature"] for row in read_report(reports / "features")} == set(FULL_FEATURES)
     hits = {row["model_name"]: row["tp"] for row in read_report(reports / "confusion")}
     assert hits == (scored.label & scored.prediction).groupby("model_name").sum().to_dict()
+    assert tree_registry(spark, str(tmp_path)).is_empty()
+    ranked = explanation.tree_split_importance(spark, medium_dir, models_dir=str(tmp_path), feature_set="full")
+    assert ranked.count() == len(FULL_FEATURES)
 
 
 @pytest.mark.parametrize(
@@ -103,5 +157,5 @@ def test_without_buyers_nothing_is_saved_and_the_reason_is_logged(spark, no_buye
 def test_without_buyers_searches_and_curves_have_no_scores(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     trials = sorted(user_models.random_search(spark, data_dir).collect())
-    assert [trial[-3:] for trial in trials] == [([None] * 5, None, rank) for rank in (1, 2, 3)]
+    assert [trial[-3:] for trial in trials] == [([None] * 5, None, rank) for rank in range(1, 21)]
     assert [point[2:] for point in user_models.learning_curve(spark, data_dir).collect()] == [(0, *[None] * 5)] * 8
