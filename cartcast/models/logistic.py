@@ -76,7 +76,7 @@ class SparseLogistic:
 
     def with_margin(self, frame: DataFrame) -> DataFrame:
         """Add `margin` to encoded examples."""
-        scored = self.fitted.transform(frame.withColumn("inputs", _sparse_vector(self.fitted.numFeatures)))
+        scored = self.fitted.transform(frame.withColumn("inputs", sparse_vector(self.fitted.numFeatures)))
         return scored.select(*frame.columns, vector_to_array(F.col("raw"))[1].alias("margin"))
 
 
