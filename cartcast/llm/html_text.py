@@ -105,12 +105,13 @@ class _Element:
         self.is_link = tag == "a" and "href" in attributes
         self.is_article = bool({tag, role, attributes.get("itemprop")} & {"article", "main", "articleBody"})
         self.in_link = self.is_link or bool(parent and parent.in_link)
-        self.in_article = self.is_article or bool(parent and parent.in_article)
+        self.in_code = tag in ("code", "pre") or bool(parent and parent.in_code)
+        self.article = self if self.is_article else parent and parent.article
         is_hidden = "hidden" in attributes or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
         self.is_unseen = tag in _UNSEEN or bool(is_hidden or (parent and parent.is_unseen))
-        is_site_header = (tag == "header" or "header" in words) and not (self.in_article or words & _ARTICLE_WORDS)
+        is_site_header = (tag == "header" or "header" in words) and not (self.article or words & _ARTICLE_WORDS)
         self.is_furniture = is_site_header or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        self.is_suspect = tag == "form" or bool(words & _FURNITURE_WORDS)
+        self.is_suspect = tag == "form" or (bool(words & _FURNITURE_WORDS) and not self.in_code)
 
     @property
     def children(self) -> list["_Element"]:
@@ -206,9 +207,10 @@ def _sum_densities(elements: list[_Element]) -> None:
 def _core(elements: list[_Element]) -> _Element:
     """The container with the highest density sum: within the article, if the page declares one with a headline."""
     containers = [each for each in elements if each.tag in _CONTAINERS and not each.is_furniture]
-    if any(each.is_article and each.landmarks and each.chars > each.link_chars for each in containers):
-        containers = [each for each in containers if each.in_article]
-    return max(containers, key=lambda each: each.density_sum * (1 if each.in_article else _RIVAL_SHARE))
+    headed = {each for each in containers if each.is_article and each.landmarks and each.chars > each.link_chars}
+    if innermost := headed - {each.parent.article for each in headed}:
+        containers = [each for each in containers if each.article in innermost]
+    return max(containers, key=lambda each: each.density_sum * (1 if each.article else _RIVAL_SHARE))
 
 
 def _path_to_body(element: _Element) -> list[_Element]:

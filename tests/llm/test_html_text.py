@@ -26,6 +26,9 @@ COMMENTS = "".join(f"<article><p>{sentence(20 + i, 150)}</p></article>" for i in
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><h1>{TITLE}</h1>{BODY}</article>"
     f'<section id="comments">{COMMENTS}</section></main><aside><p>{sentence(8, 400)}</aside><footer>{NOISE}</footer>',
+    "unnamed comments": f"<nav>{LINKS}</nav><main><article><h1>{TITLE}</h1>{BODY}</article><div>{COMMENTS}</div>",
+    "marked-up body": f'<nav>{LINKS}</nav><article><h1>{TITLE}</h1><div itemprop="articleBody">{BODY}</div></article>',
+    "highlighted code": f'<h1>{TITLE}</h1>{P[0]}<pre><span class="comment">{BLOCKS[1]}</span></pre>{P[2]}{P[3]}',
     "unnamed boxes": f"<div>{LINKS}</div><div>{NOISE}</div><div><div><h1>{TITLE}</h1>{BODY}</div><div><h3>More</h3>"
     f"{LINKS}</div></div><div><p>{NOISE}</p></div>",
     "headline above the text": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div>{BODY}</div><div>{LINKS}</div></div>"
