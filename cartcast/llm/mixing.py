@@ -95,7 +95,8 @@ def mix_sources(
     def by_source(frame: DataFrame) -> DataFrame:
         return look_up(frame, sources, "source", "inner").withColumn("stretch", stretch)
 
-    laid_out = with_offsets(by_source(rows), ["draw", "doc_id", "size"], {"before": "size"}, by_source(outline))
+    rows = by_source(rows).withColumn("content", F.xxhash64(F.col("original").cast("string")))
+    laid_out = with_offsets(rows, ["draw", "doc_id", "size", "content"], {"before": "size"}, by_source(outline))
     n_epochs = "if(size > 0 AND middle < reach, int((reach - middle - 1) div source_size) + 1, 0)"
     copies = (
         laid_out.withColumn("middle", F.expr("before - source_start + size div 2"))
