@@ -5,7 +5,6 @@ metadata space and a filter on any of the dimensions can skip most files. All of
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -83,27 +82,15 @@ def assign_shards(
 def with_curve_index(cells: DataFrame, n_axes: int, bits: int) -> DataFrame:
     """Add `curve_index`, the place of the coordinates in the array `cell` along a Hilbert curve.
 
-    This is the transform of Skilling, "Programming the Hilbert curve" (2004), one projection per step.
+    As in Skilling, "Programming the Hilbert curve" (2004), every bit, from the highest, reflects or exchanges
+    the bits below it. Read in the same order, the bits are then the index in Gray code.
     """
-    axes = [f"coordinate_{i}" for i in range(n_axes)]
-    cells = cells.withColumns({axis: F.col("cell")[i].cast("long") for i, axis in enumerate(axes)})
-    first, levels = axes[0], [1 << bit for bit in range(bits - 1, 0, -1)]
-    for level in levels:
-        for axis in axes:
-            is_set, exchanged = f"({axis} & {level}) != 0", f"({first} ^ {axis}) & {level - 1}"
-            turned = {axis: f"{axis} ^ if({is_set}, 0, {exchanged})"}
-            turned[first] = f"{first} ^ if({is_set}, {level - 1}, {exchanged})"
-            cells = cells.withColumns({name: F.expr(sql) for name, sql in turned.items()})
-    gray_codes = accumulate(axes, lambda earlier, axis: f"{earlier} ^ {axis}")
-    cells = cells.withColumns({axis: F.expr(code) for axis, code in zip(axes, gray_codes, strict=True)})
-    carry = " ^ ".join(["0", *(f"if(({axes[-1]} & {level}) != 0, {level - 1}, 0)" for level in levels)])
-    cells = cells.withColumns({axis: F.expr(f"{axis} ^ {carry}") for axis in axes})
-    interleaved = " | ".join(
-        f"shiftleft(shiftright({axis}, {bit}) & 1, {bit * n_axes + i})"
-        for bit in range(bits)
-        for i, axis in enumerate(reversed(axes))
-    )
-    return cells.withColumn("curve_index", F.expr(interleaved)).drop(*axes)
+    steps = ", ".join(f"struct({bit} AS bit, {axis} AS axis)" for bit in range(bits)[::-1] for axis in range(n_axes))
+    is_set, lower_bits = "getbit(point[step.axis], step.bit)", "(shiftleft(1, step.bit) - 1)"
+    change = f"if({is_set} = 1, if(i = 0, -1, 0), if(i IN (0, step.axis), point[0] ^ point[step.axis], 0))"
+    turn = f"(point, step) -> transform(point, (x, i) -> x ^ ({change} & {lower_bits}))"
+    decode = f"point -> aggregate(array({steps}), 0L, (index, step) -> 2 * index + ((index & 1) ^ {is_set}))"
+    return cells.withColumn("curve_index", F.expr(f"aggregate(array({steps}), cell, {turn}, {decode})"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
