@@ -65,6 +65,7 @@ _FAMILIES = (
     _Family(None, ("20##-0%-1#", "1#.0%.20##", "0%/1#/19##", "19##-20##", "20##-0%-2# 1#:3#:0#", "1#:2#:4#", "19##")),
     _Family(None, ("%##", "%#.##", "%###.##", "%#####", "% ### ###", "%## ### ###", "%######## bytes", "%#.######")),
     _Family(None, ("16########", "17###########", "978-#-##-######-#", "19## 19## 20## 20##", "%# %# %# %# %#")),
+    _Family(None, ("*" * 32, "****a0#########f****", "**c############e**", "********-****-****-****-************")),
     _Family(None, ("?????@%.#.#", "????@latest", "%@%#", "add::face", "%#:%#:%#", "%#-%##", "%########")),
 )
 

@@ -89,6 +89,7 @@ def test_context_decides_what_is_redacted(spark, model):
         "🙂 paid with 4111 1111 1111 1112 today": "🙂 paid with [CARD] today",
         "from 2001:db8::7334 and 192.0.2.44": "from [IP] and [IP]",
         "Version 3.11.4 came out on 2023-06-07 at 10:30:15 and cost 1 250 000, or 12.50 each.": None,
+        "Fixed in 39b6e0411590525cf889e4d019930026318f5d today.": None,
         "Between 1990 and 2004 it grew, under version 2.0 of the licence.": None,
     }
     scanned = with_personal_data(frame(spark, [doc(i, text) for i, text in enumerate(redactions)]), model)
