@@ -67,7 +67,8 @@ def with_benchmark_matches(
     """Add `matches`: the `containment` and `item_id` of every item of `benchmark` in the text, highest first.
 
     Case, punctuation and spacing are ignored. Texts and items that are null or shorter than a shingle
-    match nothing. Repeated documents are each searched, and repeated items are reported once.
+    match nothing. Repeated documents are each searched, and repeated items are reported once. An empty
+    benchmark matches nothing, no documents give no rows, and an input column `matches` is replaced.
     The benchmark is broadcast in blocks of about `block_bytes`, each at the cost of a pass over the documents.
     """
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))

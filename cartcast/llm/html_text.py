@@ -66,7 +66,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the result of `main_text` for the column `html`, and `n_chars`, its code points.
 
     Null, empty and textless pages give an empty text. Each row is read whole and by itself, without
-    a shuffle, so repeated rows repeat and no pages give no rows.
+    a shuffle, so repeated rows repeat and no pages give no rows. Other columns pass through, but for
+    those of the two added names, which are replaced.
     """
 
     def extract(documents: pa.Array) -> pa.Array:

@@ -80,7 +80,8 @@ def mix_sources(
 
     A null source is a source of its own. Documents of null or zero size, or without a target, are
     never taken. Repeated rows count as separate documents. The result depends on the seed but not on
-    row order, partitioning or retries; no documents give no rows.
+    row order, partitioning or retries; no documents give no rows. Input columns pass through, but for
+    those of the added names, which are replaced.
     """
     if n_shards < 1 or block_size < 1:
         raise ValueError("need at least one shard and a positive block size")

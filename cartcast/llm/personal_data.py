@@ -195,6 +195,7 @@ def with_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     All well-formed matches of `STRICT` are there. A candidate that reaches its threshold is added unless
     another span covers it; of equal ones the earlier kind stays. A null or empty text has no spans.
     Each row is scanned whole and by itself, so repeated rows repeat and no documents give no rows.
+    Input columns pass through, but for one of the added name, which is replaced.
     """
     margin = _as_sql(model.trees)
 

@@ -129,6 +129,7 @@ def with_verdict(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
 
     A signal equal to its cutoff passes. In a stratum without labels only `base_failed` rejects.
     Each row is judged by itself, so repeated rows get the same verdict and no rows give none.
+    Input columns pass through, but for those of the added names, which are replaced.
     """
     rungs = thresholds.strata.where("rung > 0").select(null_safe_key("stratum"), "rung")
     ranked = with_entry(docs, null_safe_key(thresholds.stratum), rungs, "rung")

@@ -68,7 +68,7 @@ def scan_for_secrets(versions: DataFrame, ledger: str, rules: Sequence[SecretRul
     `versions` needs only `text`; paths, commits and other columns pass through. `secrets` holds the
     `kind`, `start` and `end` of all findings, which may overlap, by start and then in the order of `rules`.
     A null text is the empty blob and has none. Copies and repeated rows all get their blob's findings.
-    No rows give no rows.
+    Input columns of the two added names are replaced, and no rows give no rows.
     """
     update_ledger(versions, ledger, rules)
     addressed = versions.withColumn("blob_id", F.expr(_BLOB_ID))

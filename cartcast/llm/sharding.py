@@ -42,6 +42,7 @@ def assign_shards(
     differs from the mean by less than the largest document; by "rows", counts are at most one apart.
 
     Rows of one grid cell follow a hash of id and text, so a crowded cell spans tasks and shards.
+    Input columns pass through, but for those of the added names, and no documents give no rows.
     A null text has no bytes, repeated rows each get a slot, and with few or huge documents some
     shards stay empty. The texts are shuffled once.
     """

@@ -48,7 +48,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Fingerprints link at `max_distance` differing bits or fewer. Copies share a fingerprint and are
     searched as one. Repeated rows are each returned. A null id is never the smallest, so a
-    `component_id` is null only if all its ids are. No documents give no rows.
+    `component_id` is null only if all its ids are. Other columns are ignored, and no documents give no rows.
     """
     prints = materialise(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     return _with_least(prints, "doc_id", max_distance).withColumnRenamed("least", "component_id")
