@@ -126,6 +126,7 @@ FEATURES = {
     "n_hyphens": _count("-"),
     "n_spaces": _count(" "),
     "n_colons": _count(":"),
+    "n_years": _count(r"(?<!\d)(?:19|20)\d\d(?!\d)"),
     "first_group": r"length(regexp_extract(hit.value, '[0-9]+', 0))",
     "last_group": r"length(regexp_extract(reverse(hit.value), '[0-9]+', 0))",
     "dials_out": _like("value", "^[+(0]"),
