@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartcast.functions import literals
 from cartcast.functions.draws import uniform
 from cartcast.llm.batches import scramble
-from cartcast.llm.offsets import salted_stretch, stretch_weight, with_offsets
+from cartcast.llm.offsets import salted_stretch, stretch_starts, stretch_weight, with_offsets
 from cartcast.llm.rows import TEXT, null_safe_key, restore, set_aside
 from cartcast.operators.ranking import number_rows, running_totals
 from cartcast.operators.skew import as_lookup, look_up
@@ -97,7 +97,8 @@ def mix_sources(
         return look_up(frame, sources, "source", "inner").withColumn("stretch", stretch)
 
     rows = by_source(rows).withColumn("content", F.xxhash64(F.col("original").cast("string")))
-    laid_out = with_offsets(rows, ["draw", "doc_id", "size", "content"], {"before": "size"}, by_source(outline))
+    rows = rows.join(stretch_starts(by_source(outline), {"before": "size"}), "stretch")
+    laid_out = with_offsets(rows, ["draw", "doc_id", "size", "content"], {"before": "size"})
     n_epochs = "if(size > 0 AND middle < reach, int((reach - middle - 1) div source_size) + 1, 0)"
     copies = (
         laid_out.withColumn("middle", F.expr("before - source_start + size div 2"))

@@ -30,23 +30,20 @@ def salted_stretch(group: str, group_weight: str, weight: int) -> Column:
     return F.expr(f"struct({group} AS group_no, floor(draw * ceil(({group_weight}) / {weight})) AS salt)")
 
 
+def stretch_starts(outline: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
+    """Per `stretch`, each amount's sum over all earlier ones as `<name>_start`. A narrow copy of the rows will do."""
+    totals = outline.groupBy("stretch").agg(*named({f"{name}_own": f"sum({sql})" for name, sql in amounts.items()}))
+    summed = running_totals(totals, ["stretch"], {name: f"{name}_own" for name in amounts})
+    return as_lookup(summed.select("stretch", *named({f"{name}_start": f"{name} - {name}_own" for name in amounts})))
+
+
 def with_offsets(
-    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], outline: DataFrame | None = None
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], dealt_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of each amount over all earlier rows, in the order of the column `stretch` and then `order`.
+    """Add each amount's sum over all earlier rows, by stretch and then `order`, to rows joined to `stretch_starts`.
 
-    The stretches' totals take a pass of their own: over `outline`, if there is such a narrow copy of the rows.
+    If whole stretches have already been dealt to tasks by some columns, naming them saves the shuffle.
     """
-    totals = (rows if outline is None else outline).groupBy("stretch")
-    totals = totals.agg(*named({f"{name}_own": f"sum({amount})" for name, amount in amounts.items()}))
-    starts = running_totals(totals, ["stretch"], {name: f"{name}_own" for name in amounts})
-    starts = starts.select("stretch", *named({f"{name}_start": f"{name} - {name}_own" for name in amounts}))
-
-    so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = {name: F.sum(F.expr(amount)).over(so_far) - F.expr(amount) for name, amount in amounts.items()}
-    return (
-        rows.withColumns(within)
-        .join(as_lookup(starts), "stretch")
-        .withColumns({name: F.col(name) + F.col(f"{name}_start") for name in amounts})
-        .drop("stretch", *[f"{name}_start" for name in amounts])
-    )
+    so_far = Window.partitionBy(*dealt_by, "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.expr(f"{name}_start - ({sql})") + F.sum(F.expr(sql)).over(so_far) for name, sql in amounts.items()}
+    return rows.withColumns(sums).drop("stretch", *[f"{name}_start" for name in amounts])

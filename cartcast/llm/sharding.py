@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import uniform
-from cartcast.llm.offsets import salted_stretch, stretch_weight, with_offsets
+from cartcast.llm.offsets import salted_stretch, stretch_starts, stretch_weight, with_offsets
 from cartcast.llm.rows import TEXT, restore, set_aside
 from cartcast.operators.ranking import running_totals
 from cartcast.runtime import map_concurrently, materialise
@@ -44,7 +44,7 @@ def assign_shards(
     Rows of one grid cell follow a hash of id and text, so a crowded cell spans tasks and shards.
     Input columns pass through, but for those of the added names, and no documents give no rows.
     A null text has no bytes, repeated rows each get a slot, and with few or huge documents some
-    shards stay empty. The texts are shuffled once.
+    shards stay empty. The texts are shuffled once, or twice beyond about 10 TB.
     """
     if n_shards < 1 or not 1 <= bits * len(dimensions) <= MAX_CURVE_BITS:
         raise ValueError(f"need at least one shard, and 1 to {MAX_CURVE_BITS} bits over all dimensions")
@@ -69,14 +69,19 @@ def assign_shards(
     def on_curve(frame: DataFrame) -> DataFrame:
         return frame.withColumn("cell", cell).join(cells, "cell").withColumn("stretch", stretch)
 
+    amounts = {"place": "1L", "weight_before": "weight"}
+    starts = stretch_starts(on_curve(outline), amounts | {"bytes": "size"})
+    # Size is a dimension, so long texts lie together. Range partitioning would even out rows rather than bytes.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int(bytes_start div {n_bytes // n_tasks + 1}L)")
+    shard = F.expr(f"int(CAST(2 * weight_before + weight AS decimal(20)) * {n_shards} div {2 * total}L)")
+
     def placed(frame: DataFrame) -> DataFrame:
-        amounts = {"place": "1L", "weight_before": "weight"}
-        summed = with_offsets(frame, ["draw", "doc_id", "size"], amounts, on_curve(outline))
-        shard = f"int(CAST(2 * weight_before + weight AS decimal(20)) * {n_shards} div {2 * total}L)"
-        return summed.withColumn("shard", F.expr(shard))
+        dealt = on_curve(frame).join(starts, "stretch").withColumn("task", task).repartitionById(n_tasks, "task")
+        return with_offsets(dealt, ["draw", "doc_id", "size"], amounts, dealt_by=["task"]).withColumn("shard", shard)
 
-    first_places = placed(on_curve(outline)).groupBy("shard").agg(F.min("place").alias("first_place"))
-    sharded = placed(on_curve(rows).repartitionByRange("stretch")).join(F.broadcast(materialise(first_places)), "shard")
+    first_places = placed(outline).groupBy("shard").agg(F.min("place").alias("first_place"))
+    sharded = placed(rows).join(F.broadcast(materialise(first_places)), "shard")
     return restore(sharded.withColumn("slot", F.expr("place - first_place")), "size", "curve_index", "shard", "slot")
 
 

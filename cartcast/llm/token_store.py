@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartcast.llm.batches import slices_of
-from cartcast.llm.offsets import with_offsets
+from cartcast.llm.offsets import stretch_starts, with_offsets
 from cartcast.llm.rows import TEXT
 
 # `position` rises through the files, with gaps between them.
@@ -94,8 +94,8 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Iterable[int] | No
 
 def with_starts(stored: DataFrame) -> DataFrame:
     """Add `start`, the number of ids in all earlier rows. Needs only `position` and `n_tokens`."""
-    stretched = stored.withColumn("stretch", F.shiftright("position", _STRETCH_BITS))
-    return with_offsets(stretched, ["position"], {"start": "n_tokens"})
+    stretched, amounts = stored.withColumn("stretch", F.shiftright("position", _STRETCH_BITS)), {"start": "n_tokens"}
+    return with_offsets(stretched.join(stretch_starts(stretched, amounts), "stretch"), ["position"], amounts)
 
 
 def checksums(stored: DataFrame) -> DataFrame:
