@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import literals
 from cartcast.llm import spans
-from cartcast.llm.rows import TEXT, restore, set_aside
+from cartcast.llm.rows import TEXT, restore, sample_texts, set_aside
 from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
 from cartcast.models.trees import Node, TreeEnsemble
-from cartcast.runtime import materialise, use_all_cores
+from cartcast.runtime import materialise
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
@@ -161,10 +161,12 @@ def fit_span_model(
     kind's threshold is the margin at which the isotonic regression of all its held-out candidates
     reaches `min_probability`, so lowering that redacts more. Refuses examples that are all right or all wrong.
     """
+    spark = annotated.sparkSession
     texts = annotated.selectExpr(f"xxhash64({TEXT}) AS text_key", f"{TEXT} AS text", "personal_data AS truth")
-    is_held_out = F.expr(f"pmod(text_key, {_HOLD_OUT_EVERY}) = 0")
-    chosen = texts.where(is_held_out).union(texts.where(~is_held_out).orderBy("text_key").limit(max_texts))
-    candidates = materialise(_labelled_candidates(use_all_cores(materialise(chosen))))
+    texts, is_held_out = materialise(texts.distinct()), F.expr(f"pmod(text_key, {_HOLD_OUT_EVERY}) = 0")
+    sampled = sample_texts(texts.where(~is_held_out), max_texts, settings.seed).orderBy("draw").limit(max_texts)
+    chosen = texts.where(is_held_out).union(sampled.drop("draw"))
+    candidates = materialise(_labelled_candidates(chosen.repartition(spark.sparkContext.defaultParallelism)))
     fitted = fit_boosted_trees(candidates.where(~is_held_out), "candidate_key", _INPUTS, settings)
 
     held_out = fitted.with_margin(candidates.where(is_held_out))
@@ -174,7 +176,7 @@ def fit_span_model(
         surpluses[kind][step * _MARGIN_STEP] = surplus
     thresholds = {kind: isotonic_threshold(by_margin) for kind, by_margin in sorted(surpluses.items())}
     thresholds = {kind: margin for kind, margin in thresholds.items() if margin is not None}
-    return SpanModel(fitted.to_ensemble(annotated.sparkSession), thresholds)
+    return SpanModel(fitted.to_ensemble(spark), thresholds)
 
 
 def isotonic_threshold(surpluses: Mapping[float, float]) -> float | None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import literals
 from cartcast.llm.personal_data import luhn_remainder
+from cartcast.llm.rows import sample_texts
 from cartcast.runtime import materialise
 from cartcast.settings import SEED
 
@@ -110,10 +111,10 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int =
 
 def _excerpts(docs: DataFrame, n: int, seed: int) -> DataFrame:
     """Up to `n` short stretches of text, numbered from 0 and halved into `before` and `after`."""
-    drawn = docs.where("text != ''").selectExpr("text", f"xxhash64({seed}L, text) AS draw")
-    start = f"1 + int(pmod(draw, greatest(length(text) - {_EXCERPT_CHARS}, 1)))"
+    drawn = sample_texts(docs.select("text"), n, seed).where("text != ''")
+    start = f"1 + int(pmod(xxhash64(draw), greatest(length(text) - {_EXCERPT_CHARS}, 1)))"
     part = f"translate(substring(text, {start}, {_EXCERPT_CHARS}), '0123456789@', '') AS part"
-    excerpts = drawn.selectExpr("draw", part).orderBy("draw", "part").limit(n)
+    excerpts = drawn.selectExpr("draw", part).distinct().orderBy("draw", "part").limit(n)
     return materialise(
         excerpts.select(
             (F.row_number().over(Window.orderBy("draw", "part")) - 1).alias("excerpt_no"),

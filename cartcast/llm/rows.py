@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.draws import uniform
 from cartcast.operators.skew import look_up
 
 # Every operator reads a missing text as an empty one.
@@ -39,6 +40,15 @@ def with_entry(rows: DataFrame, key: Column, table: DataFrame, name: str) -> Dat
     return look_up(keyed, table.toDF(key_name, name), key_name, "left").drop(key_name)
 
 
+def sample_texts(frame: DataFrame, n: int, seed: int) -> DataFrame:
+    """The rows of about `n` texts, with the `draw` that chose them. Copies of a text are chosen together.
+
+    Limit the result for a firm bound. A limit alone would send `n` rows from every partition to one task.
+    """
+    drawn = frame.withColumn("draw", F.expr(uniform("text", seed, "'sample'")))
+    return drawn.where(F.col("draw") < n / max(frame.count(), 1))
+
+
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
     """Fold all columns into the struct `original`, next to some working columns computed from them."""
     return frame.select(F.struct("*").alias("original"), *[column.alias(name) for name, column in working.items()])
