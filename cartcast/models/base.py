@@ -54,5 +54,6 @@ def laid_out_for_training(
     repeatable, and finished vectors in few partitions keep each pass over a small table short.
     """
     n_partitions = max(math.isqrt(n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
-    ordered = examples.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    spread = examples.repartition(n_partitions, *keys) if n_partitions > 1 else examples.repartition(1)
+    ordered = spread.sortWithinPartitions(*keys)
     return materialise(ordered.select(F.col("label").cast("double"), inputs.alias(INPUTS), *keep))
