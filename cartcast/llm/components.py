@@ -23,8 +23,11 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE, d
     same way. Roots are chosen by a fresh hash each time, so even a long chain halves with every level.
     A node with very many edges is spread over pieces and reports just one root from each.
     """
-    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
-    pieces = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    both_ways = materialise(edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct())
+    # Pieces smaller than they need be would only add levels.
+    n_pieces = both_ways.count() // edges_at_once + 1
+    spread = both_ways.repartitionByRange(n_pieces, "a", "b") if n_pieces > 1 else both_ways.repartition(1)
+    pieces = spread.sortWithinPartitions("a", "b")
     rooted = pieces.mapInArrow(partial(_contract, edges_at_once, depth), "node long, root long")
     roots = materialise(rooted.groupBy("node").agg(F.collect_set("root").alias("roots")))
 
