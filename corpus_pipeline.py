@@ -13,24 +13,36 @@ from cartcast.llm.queries import N_SHARDS, mix_targets, read_table
 from cartcast.runtime import new_folder
 from cartcast.sources.files import write_table
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Texts would fill Spark's default batch of 64 MB, which every task holds several times outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the calibrated rules reject, which include null, empty and very short ones."""
+    _use_small_batches(spark)
     return quality.keep_good(docs, quality.calibrate(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, exact copies and repeated rows: that with the smallest id."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    _use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: never, once or twice. One without words is never taken."""
+    _use_small_batches(spark)
     sized = mixing.with_word_count(docs.select(F.struct("*").alias("document"), "doc_id", "source", "text"))
     return mixing.mix_sources(sized.drop("text"), mix_targets(sized), N_SHARDS).select("document.*")
 
