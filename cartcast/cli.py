@@ -115,7 +115,7 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     arrivals = Arrivals(arguments.arrivals_dir, arguments.format, arguments.files_per_batch, arguments.interval)
     if arguments.kind == "events":
-        queries = start_ingestion(spark, arrivals, arguments.output_dir)
+        queries = [start_ingestion(spark, arrivals, arguments.output_dir)]
     elif arguments.kind == "features":
         queries = start_feature_updates(spark, arrivals, arguments.output_dir)
     else:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import literals, named
 from cartcast.functions.numbers import finite
-from cartcast.operators.cleaning import unreadable_rows, with_parsed_time
+from cartcast.operators.cleaning import with_parsed_time
 from cartcast.operators.ranking import running_totals
 from cartcast.operators.skew import as_lookup
-from cartcast.runtime import materialise, run_concurrently, union_all
-from cartcast.sources.files import write_table
+from cartcast.runtime import materialise, session_settings, union_all
+from cartcast.sources import quarantine
 from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMN_TYPES, require_columns
-from cartcast.sources.tables import table_path
+from cartcast.sources.tables import read_log, table_path
 
 # RFC 4180: a header, inner quotes doubled, and spaces around a value belong to it.
 CSV_DIALECT = {
@@ -68,17 +68,18 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
 def load_event_log(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Load a CSV export into the typed table `shop_events` of `output_dir` and return its rows.
 
-    Rows with unreadable times go to `quarantine`, and prices that are not finite become null.
-    Repeats stay. `output_dir` can then be given to any job as its data folder.
+    The same pass puts rows with unreadable times where `tables.read_quarantine` finds them. Prices that are
+    not finite become null, and repeats stay. `output_dir` can then be given to any job as its data folder.
     """
-    log = read_event_csv(spark, csv_path)
-    typed = with_parsed_time(log).where("event_time IS NOT NULL").withColumn("price", F.expr(finite("price")))
-    loaded, _ = run_concurrently(
-        spark,
-        lambda: write_table(typed, table_path(output_dir, "shop_events")),
-        lambda: unreadable_rows(log).write.parquet(f"{output_dir}/quarantine"),
-    )
-    return loaded
+    path = table_path(output_dir, "shop_events")
+    rows = quarantine.sort_out(read_event_csv(spark, csv_path), with_parsed_time)
+    # With a file open for each outcome, tasks need not sort their rows by it.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        rows.withColumn("price", F.expr(finite("price"))).write.partitionBy(quarantine.OUTCOME).parquet(path)
+    if not spark.read.schema(rows.schema).parquet(path).inputFiles():
+        # A partitioned table without rows has no file to tell its schema.
+        rows.drop(quarantine.OUTCOME).limit(0).write.parquet(f"{path}/{quarantine.OUTCOME}=accepted")
+    return read_log(spark, output_dir)
 
 
 class _Layout(NamedTuple):

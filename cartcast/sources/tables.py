@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.sources import quarantine
 from cartcast.sources.schema import LOG_COLUMNS, UPLOAD_SCHEMA, require_columns
 
 
@@ -15,7 +16,12 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "shop_events")
     log = spark.read.parquet(path)
     require_columns(log.columns, LOG_COLUMNS, path)
-    return log.selectExpr(*LOG_COLUMNS)
+    return quarantine.accepted_rows(log).selectExpr(*LOG_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, unchanged, that were set aside when the event log was loaded from CSV."""
+    return quarantine.quarantined_rows(spark.read.parquet(table_path(data_dir, "shop_events")))
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,33 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartcast.operators.cleaning import unreadable_rows
-from cartcast.sources.schema import EVENT_SCHEMA, PARSED_EVENT_SCHEMA
-from cartcast.streaming.arrivals import Arrivals, first_sightings, read_output
+from cartcast.operators.cleaning import standardise
+from cartcast.sources import quarantine
+from cartcast.sources.schema import EVENT_COLUMNS, EVENT_SCHEMA, PARSED_EVENT_SCHEMA
+from cartcast.streaming.arrivals import Arrivals, read_output
 
+_TABLE_SCHEMA = f"{PARSED_EVENT_SCHEMA}, as_read struct<{EVENT_SCHEMA}>, {quarantine.OUTCOME} string"
 
-def start_ingestion(spark: SparkSession, chunks: Arrivals, output_dir: str) -> list[StreamingQuery]:
-    """Write each new event to `events` and each row with an unreadable time to `quarantine`.
 
-    Spark's file sink logs what it has committed, so a restart neither loses nor repeats a row.
+def start_ingestion(spark: SparkSession, chunks: Arrivals, output_dir: str) -> StreamingQuery:
+    """Read each chunk once, writing its new events to `events` and its unreadable rows to that table's quarantine.
+
+    Repeats are dropped as in `first_sightings`, except in quarantine, which keeps every row. Spark's file
+    sink logs what it has committed, so a restart neither loses nor repeats a row.
     """
-    log = chunks.read(spark, EVENT_SCHEMA)
-    outputs = {"events": first_sightings(log), "quarantine": unreadable_rows(log)}
-    return [
-        chunks.start(
-            spark,
-            rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}"),
-            f"{output_dir}/checkpoints/{name}",
-        )
-        for name, rows in outputs.items()
-    ]
+    rows = (
+        quarantine.sort_out(chunks.read(spark, EVENT_SCHEMA), standardise)
+        .selectExpr("*", "if(event_time IS NULL, uuid(), NULL) AS never_equal")
+        .dropDuplicates([*EVENT_COLUMNS, "never_equal"])
+        .drop("never_equal")
+    )
+    writer = rows.writeStream.format("parquet").partitionBy(quarantine.OUTCOME).option("path", f"{output_dir}/events")
+    return chunks.start(spark, writer, f"{output_dir}/checkpoints/events")
 
 
 def read_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The events ingested so far."""
-    return read_output(spark, f"{output_dir}/events", PARSED_EVENT_SCHEMA)
+    return quarantine.accepted_rows(read_output(spark, f"{output_dir}/events", _TABLE_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows set aside so far, as they arrived."""
-    return read_output(spark, f"{output_dir}/quarantine", EVENT_SCHEMA)
+    return quarantine.quarantined_rows(read_output(spark, f"{output_dir}/events", _TABLE_SCHEMA))

@@ -9,7 +9,7 @@ from cartcast.plans import scoring, users, users_sql
 from cartcast.runtime import session_settings
 from cartcast.sources import csv_log
 from cartcast.sources.schema import EVENT_COLUMNS, LOG_COLUMNS, MissingColumnsError
-from cartcast.sources.tables import read_log
+from cartcast.sources.tables import read_log, read_quarantine
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import event, log_of
 
@@ -75,10 +75,18 @@ def test_loaded_and_quarantined_rows_add_up_to_the_export(spark, tmp_path, nan,
         (0, time, "acme", None),
         (1, time, None, None),
     ]
-    set_aside = spark.read.parquet(f"{tmp_path}/data/quarantine").select("event_id", "event_time")
+    set_aside = read_quarantine(spark, f"{tmp_path}/data").select("event_id", "event_time")
     assert sorted(set_aside.collect()) == [(2, "soon"), (3, None)]
 
 
+@pytest.mark.parametrize("n_unreadable", [0, 2])
+def test_an_export_without_readable_rows_loads_as_an_empty_log(spark, tmp_path, n_unreadable):
+    write_file(tmp_path / "a.csv", LOG_COLUMNS, [event("soon", event_id=i) for i in range(n_unreadable)])
+    loaded = csv_log.load_event_log(spark, f"{tmp_path}/a.csv", f"{tmp_path}/data")
+    assert loaded.isEmpty() and loaded.columns == list(LOG_COLUMNS)
+    assert read_quarantine(spark, f"{tmp_path}/data").count() == n_unreadable
+
+
 def test_jobs_give_the_same_results_on_a_loaded_export(spark, small_dir, tmp_path):
     csv_log.write_csv(read_log(spark, small_dir), f"{tmp_path}/export")
     csv_log.load_event_log(spark, f"{tmp_path}/export", f"{tmp_path}/data")

@@ -44,17 +44,27 @@ def test_ingestion_keeps_each_event_once(spark, awkward_dir, tmp_path):
     log, chunks = read_log(spark, awkward_dir), Arrivals(f"{tmp_path}/arrivals")
     for half in halves(log, "event_id"):
         write_chunks(half, chunks.folder, chunk_rows=700)
-        finish(*ingest.start_ingestion(spark, chunks, str(tmp_path)))
+        finish(ingest.start_ingestion(spark, chunks, str(tmp_path)))
         crash_before_last_commit(tmp_path)
     assert_same_rows(ingest.read_events(spark, str(tmp_path)), tidy(log).drop("event_id"))
     set_aside, unreadable = ingest.read_quarantine(spark, str(tmp_path)), unreadable_rows(log).drop("event_id")
     assert Counter(map(repr, set_aside.collect())) == Counter(map(repr, unreadable.collect()))
 
 
+def test_ingestion_reads_each_row_once_and_keeps_repeats_in_quarantine(spark, tmp_path):
+    chunks = Arrivals(f"{tmp_path}/arrivals")
+    rows = [event("2019-10-01 10:00:00"), event("soon", brand=None)] * 3
+    write_chunks(log_of(spark, rows).coalesce(1), chunks.folder, chunk_rows=4)
+    finish(query := ingest.start_ingestion(spark, chunks, str(tmp_path)))
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(rows)
+    assert ingest.read_events(spark, str(tmp_path)).count() == 1
+    assert ingest.read_quarantine(spark, str(tmp_path)).select("event_time", "brand").collect() == [("soon", None)] * 3
+
+
 def test_ingestion_reads_csv_chunks(spark, small_dir, tmp_path):
     log = read_log(spark, small_dir)
     write_csv(log.drop("event_id").repartition(2), f"{tmp_path}/arrivals")
-    finish(*ingest.start_ingestion(spark, Arrivals(f"{tmp_path}/arrivals", "csv"), str(tmp_path)))
+    finish(ingest.start_ingestion(spark, Arrivals(f"{tmp_path}/arrivals", "csv"), str(tmp_path)))
     assert_same_rows(ingest.read_events(spark, str(tmp_path)), tidy(log.replace("", None)).drop("event_id"))
 
 
