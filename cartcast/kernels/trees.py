@@ -80,6 +80,15 @@ def _paths(node: Split | float, columns: np.ndarray, tests: dict) -> Iterator[tu
     yield from _paths(node.right, columns, tests | {node.feature: (share * (1 - node.left_share), passing & ~left)})
 
 
+def _patterns(passes: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of passes, one per column, and which one each row has. Never more of them than there are rows."""
+    n_tests, n_rows = len(passes), len(passes[0])
+    if 2**n_tests > n_rows:
+        return np.array(passes), np.arange(n_rows)
+    every_pattern = (np.arange(2**n_tests) >> np.arange(n_tests)[:, None]) & 1
+    return every_pattern, sum(passing.astype(np.intp) << bit for bit, passing in enumerate(passes))
+
+
 def shapley_values(trees: Sequence[Split | float], columns: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values (Lundberg et al., 2020), shaped like `columns`.
 
@@ -97,11 +106,11 @@ def shapley_values(trees: Sequence[Split | float], columns: np.ndarray) -> np.nd
             if not tests:
                 continue
             shares = np.array([share for share, _ in tests.values()])[:, None]
-            change = ((np.arange(2 ** len(tests)) >> np.arange(len(tests))[:, None]) & 1) - shares
+            patterns, pattern = _patterns([passing for _, passing in tests.values()])
+            change = patterns - shares
             factors = shares + progress * change
             others = factors.prod(axis=1, keepdims=True) / factors
             by_pattern = leaf_value * change * np.einsum("q,qfp->fp", weights, others)
-            pattern = sum(passing.astype(np.intp) << bit for bit, (_, passing) in enumerate(tests.values()))
             for feature, table in zip(tests, by_pattern, strict=True):
                 values[feature] += table[pattern]
     return values

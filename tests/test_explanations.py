@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from cartcast.kernels import trees
 from cartcast.models import explain
 from cartcast.models.linear import LinearModel, Term
 from cartcast.operators.features import BASE_FEATURES
@@ -29,6 +30,16 @@ def test_shapley_values_equal_the_sum_over_all_subsets(spark, seed, depth):
     assert found[0].base_value == pytest.approx(brute_force.tree_worth(model, {}))
 
 
+def test_a_path_that_tests_thirty_features_is_explained_exactly():
+    all_set = 1.0
+    for feature in range(30):
+        all_set = trees.Split(feature, 0.5, True, 0.1, 0.0, all_set)
+    columns = np.column_stack([np.ones(30), np.random.default_rng(0).random((30, 50)) > 0.05])
+    values = trees.shapley_values([all_set], columns)
+    assert values[:, 0] == pytest.approx([(1 - 0.9**30) / 30] * 30)
+    assert values.sum(axis=0) + 0.9**30 == pytest.approx(columns.all(axis=0).astype(float))
+
+
 def test_tree_attributions_add_up_to_each_users_margin(spark, small_dir, tmp_path):
     parts = as_pandas(explanation.tree_attributions(spark, small_dir, output_dir=str(tmp_path)), ["user_id", "feature"])
     by_feature = parts.attribution.unstack()
