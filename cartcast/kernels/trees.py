@@ -31,15 +31,22 @@ def as_lists(columns: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, columns.T.ravel())
 
 
-def _goes_left(node: Split, columns: np.ndarray) -> np.ndarray:
-    values = columns[node.feature]
+def _goes_left(node: Split, values: np.ndarray) -> np.ndarray:
     return ~(values > node.threshold) if node.null_left else values <= node.threshold
 
 
-def _leaf_values(node: Split | float, columns: np.ndarray) -> np.ndarray | float:
-    if isinstance(node, float):
-        return node
-    return np.where(_goes_left(node, columns), _leaf_values(node.left, columns), _leaf_values(node.right, columns))
+def _leaf_values(tree: Split | float, columns: np.ndarray) -> np.ndarray:
+    """A node tests only the rows that reach it, so a row costs the length of its path."""
+    values = np.empty(columns.shape[1])
+    waiting = [(tree, np.arange(len(values)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if isinstance(node, float):
+            values[rows] = node
+        elif len(rows):
+            left = _goes_left(node, columns[node.feature].take(rows))
+            waiting += [(node.left, rows.compress(left)), (node.right, rows.compress(~left))]
+    return values
 
 
 def margins(trees: Sequence[Split | float], intercept: float, columns: np.ndarray) -> np.ndarray:
@@ -75,7 +82,7 @@ def _paths(node: Split | float, columns: np.ndarray, tests: dict) -> Iterator[tu
         yield node, tests
         return
     share, passing = tests.get(node.feature, (1.0, True))
-    left = _goes_left(node, columns)
+    left = _goes_left(node, columns[node.feature])
     yield from _paths(node.left, columns, tests | {node.feature: (share * node.left_share, passing & left)})
     yield from _paths(node.right, columns, tests | {node.feature: (share * (1 - node.left_share), passing & ~left)})
 
