@@ -1,6 +1,6 @@
 """Training sets: what users did before a cut, labelled by whether they bought after it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cartcast.functions import literals
 from cartcast.operators import features
 from cartcast.operators.categories import TOP_CATEGORIES, best_selling_categories
-from cartcast.operators.cleaning import during, in_categories, readable_rows, with_parsed_time
-from cartcast.operators.per_user import Build, per_user
+from cartcast.operators.cleaning import during, in_categories, readable_rows
+from cartcast.operators.per_user import Build, per_user, per_user_from_start
 from cartcast.settings import MODELLED_CATEGORIES, OPEN_WINDOWS, TWO_DAY_WINDOWS, Windows
 
 
@@ -19,10 +19,16 @@ def observe_users(log: DataFrame, windows: Windows, build: Build) -> DataFrame:
     return per_user(during(log, end=windows.cut), build)
 
 
-def observation_midpoint(log: DataFrame, windows: Windows) -> datetime:
-    """The time halfway between the log's first event and the cut."""
-    first = with_parsed_time(during(log, end=windows.cut)).selectExpr("min(event_time)").first()[0] or windows.cut
-    return first + (windows.cut - first) / 2
+def observe_halves(
+    log: DataFrame, windows: Windows, build: Callable[[DataFrame, datetime, bool], DataFrame]
+) -> DataFrame:
+    """`observe_users` for a `build` that is also given the time halfway between the log's first event and the cut."""
+
+    def build_from(start: datetime | None) -> Build:
+        midpoint = start + (windows.cut - start) / 2 if start else windows.cut
+        return lambda events, bounded: build(events, midpoint, bounded)
+
+    return per_user_from_start(during(log, end=windows.cut), build_from)
 
 
 def future_buyers(log: DataFrame, windows: Windows) -> DataFrame:
@@ -94,10 +100,11 @@ def full_training_set(
 ) -> DataFrame:
     """The 39 features on the categories that sold best before the cut."""
     best_sellers = in_categories(log, best_selling_categories(log, windows, n_categories))
-    midpoint = observation_midpoint(best_sellers, windows)
-    return training_set(
-        best_sellers, windows, lambda events, bounded: features.full_features(events, windows.cut, midpoint, bounded)
-    )
+
+    def build(events: DataFrame, midpoint: datetime, bounded: bool) -> DataFrame:
+        return features.full_features(events, windows.cut, midpoint, bounded)
+
+    return attach_labels(observe_halves(best_sellers, windows, build), future_buyers(best_sellers, windows))
 
 
 def counts_training_set(log: DataFrame, windows: Windows = OPEN_WINDOWS) -> DataFrame:

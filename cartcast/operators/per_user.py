@@ -11,11 +11,14 @@ group fits comfortably in a task; False, the default, promises nothing.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cartcast.operators.cleaning import drop_repeats, readable_rows, tidy
-from cartcast.operators.skew import split_hot_keys
+from cartcast.functions import named
+from cartcast.operators.cleaning import drop_repeats, readable_rows, tidy, with_parsed_time
+from cartcast.operators.skew import hot_key_rows, set_apart, split_hot_keys
+from cartcast.runtime import materialise
 
 type Build = Callable[[DataFrame, bool], DataFrame]
 
@@ -26,6 +29,16 @@ def per_user(log: DataFrame, build: Build) -> DataFrame:
     return _build_apart(build, ordinary, busy, ["user_id"])
 
 
+def per_user_from_start(log: DataFrame, build_from: Callable[[datetime | None], Build]) -> DataFrame:
+    """`per_user` for a build that needs the time of the log's first event, which the search for busy users finds."""
+    users = with_parsed_time(log).groupBy("user_id").agg(*named(n_rows="count(*)", start="min(event_time)"))
+    busy_or_null = named(hot_key=f"if(n_rows > {hot_key_rows(log.sparkSession)}, user_id, NULL)")
+    summary = materialise(users.groupBy(*busy_or_null).agg(*named(start="min(start)")))
+    hot = summary.select("hot_key").where("hot_key IS NOT NULL")
+    ordinary, busy = set_apart(log.where("user_id IS NOT NULL"), "user_id", hot)
+    return _build_apart(build_from(summary.selectExpr("min(start)").first()[0]), ordinary, busy, ["user_id"])
+
+
 def per_session(log: DataFrame, build: Build) -> DataFrame:
     """`per_user` for a `build` that treats every session on its own. Events without one are left out."""
     rows = log.where("user_id IS NOT NULL AND user_session IS NOT NULL").selectExpr(

@@ -32,7 +32,11 @@ def split_hot_keys(rows: DataFrame, key: str, suspects: DataFrame | None = None)
 
     If all rows of hot keys are known to be among `suspects`, only those are counted.
     """
-    hot = _hot_keys(rows if suspects is None else suspects, key)
+    return set_apart(rows, key, _hot_keys(rows if suspects is None else suspects, key))
+
+
+def set_apart(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """`split_hot_keys` for keys that are already known, as the column `hot_key` of `hot`."""
     listed = [row.hot_key for row in hot.orderBy("hot_key").take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return rows, None

@@ -83,8 +83,7 @@ def user_funnel_features(spark: SparkSession, data_dir: str, *, windows: Windows
 def user_activity_trend(spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS) -> DataFrame:
     """Tell whether each user's activity rose or fell across the observation window."""
     log = modelled_log(spark, data_dir)
-    midpoint = labels.observation_midpoint(log, windows)
-    return observe_users(log, windows, lambda events, _: features.trend_features(events, midpoint))
+    return labels.observe_halves(log, windows, lambda events, midpoint, _: features.trend_features(events, midpoint))
 
 
 def approx_user_features(spark: SparkSession, data_dir: str, *, windows: Windows = TWO_DAY_WINDOWS) -> DataFrame:
