@@ -26,6 +26,7 @@ ROW_OVERHEAD_BYTES = 16
 MAX_CURVE_BITS = 18
 
 _STRETCH_BYTES = 32 * 1024 * 1024
+_TASK_BYTES = 1024 * 1024 * 1024
 
 
 def assign_shards(
@@ -44,7 +45,8 @@ def assign_shards(
     Rows of one grid cell follow a hash of id and text, so a crowded cell spans tasks and shards.
     Input columns pass through, but for those of the added names, and no documents give no rows.
     A null text has no bytes, repeated rows each get a slot, and with few or huge documents some
-    shards stay empty. The texts are shuffled once, or twice beyond about 10 TB.
+    shards stay empty. The texts are shuffled once, or twice beyond about 10 TB, and sorted in
+    tasks of about a gigabyte at most, however few partitions the session asks for.
     """
     if n_shards < 1 or not 1 <= bits * len(dimensions) <= MAX_CURVE_BITS:
         raise ValueError(f"need at least one shard, and 1 to {MAX_CURVE_BITS} bits over all dimensions")
@@ -72,7 +74,7 @@ def assign_shards(
     amounts = {"place": "1L", "weight_before": "weight"}
     starts = stretch_starts(on_curve(outline), amounts | {"bytes": "size"})
     # Size is a dimension, so long texts lie together. Range partitioning would even out rows rather than bytes.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // _TASK_BYTES + 1)
     task = F.expr(f"int(bytes_start div {n_bytes // n_tasks + 1}L)")
     shard = F.expr(f"int(CAST(2 * weight_before + weight AS decimal(20)) * {n_shards} div {2 * total}L)")
 
