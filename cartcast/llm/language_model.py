@@ -14,22 +14,24 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import hash_words, ngram_hashes, places_within
 from cartcast.llm.rows import TEXT
 from cartcast.runtime import materialise, session_settings, union_all
+from cartcast.sources.files import read_json, write_json
 
 BACKOFF = 0.4
 
 _KEY_BITS = 62
 _CHUNKS = "doc_ids array<long>, lengths array<long>, vocabulary binary, word_ids binary"
 _NGRAMS = "part int, chunk long, ngrams array<long>, counts array<long>"
+_SAVED_COUNTS = "ngram long, count long"
 _SCORES = "doc_id long, n_words long, log10_score double, n_matched array<long>"
 
 # Rows here hold megabytes, so batches are limited by bytes.
@@ -52,12 +54,17 @@ class _Wave(NamedTuple):
     width: int
     n_parts: int
 
+    @property
+    def borders(self) -> np.ndarray:
+        return self.first + self.width * np.arange(self.n_parts + 1)
+
 
 @dataclass(frozen=True)
 class NgramCounts:
     """How often the n-grams of up to `order` words occur among `n_words`.
 
     Each wave has a checkpointed table with a row per `part`: its sorted `ngrams` and their `counts`.
+    Those last as long as the session; `save` keeps them for later ones.
     """
 
     order: int
@@ -65,6 +72,27 @@ class NgramCounts:
     waves: Sequence[_Wave]
     tables: Sequence[DataFrame]
 
+    @classmethod
+    def load(cls, spark: SparkSession, *folders: str, workload: Workload = Workload()) -> Self:
+        """Read counts kept by `save`. Several folders add up, so only what is new to a corpus needs counting."""
+        sizes = [read_json(spark, f"{folder}/corpus.json") for folder in folders]
+        if len({size["order"] for size in sizes}) != 1:
+            raise ValueError("need one or more folders, all counted to the same order")
+        order, n_words = sizes[0]["order"], sum(size["n_words"] for size in sizes)
+        saved = union_all(spark.read.schema(_SAVED_COUNTS).parquet(f"{folder}/counts") for folder in folders)
+        waves, tables = _waves(spark, order * n_words, workload), []
+        with session_settings(spark, _SMALL_BATCHES):
+            for wave in waves:
+                own = saved.where(F.col("ngram").between(wave.first, wave.first + wave.n_parts * wave.width - 1))
+                tables.append(_count_table(own.mapInArrow(partial(_bundle, wave), _NGRAMS), wave, 1, workload))
+        return cls(order, n_words, waves, tables)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the counts in a new folder, as a Parquet table of `ngram` hashes and their `count`."""
+        rows = union_all(self.tables).selectExpr("inline(arrays_zip(ngrams, counts)) AS (ngram, count)")
+        rows.write.parquet(f"{folder}/counts")
+        write_json(spark, {"order": self.order, "n_words": self.n_words}, f"{folder}/corpus.json")
+
 
 def count_ngrams(docs: DataFrame, order: int = 3, workload: Workload = Workload()) -> NgramCounts:
     """Count the n-grams within all texts. Words are separated by ASCII white space, with A to Z lower-cased."""
@@ -112,18 +140,26 @@ def _count(chunks: DataFrame, order: int, min_count: int, workload: Workload) ->
     if order < 1:
         raise ValueError(f"the order must be at least 1, got {order}")
     n_words = chunks.select(F.explode("lengths")).selectExpr("coalesce(sum(col), 0)").first()[0]
-    n_parts = order * n_words // (workload.n_waves * workload.part_ngrams) + 1
-    n_parts = max(n_parts, chunks.sparkSession.sparkContext.defaultParallelism)
-    width = 2**_KEY_BITS // (workload.n_waves * n_parts) + 1
-    waves = [_Wave(number * n_parts * width, width, n_parts) for number in range(workload.n_waves)]
-    tables = []
-    for wave in waves:
-        by_part = chunks.mapInArrow(partial(_explode, order, wave), _NGRAMS).repartitionById(n_parts, "part")
-        table = by_part.mapInArrow(partial(_add_up, min_count, workload.part_ngrams), _NGRAMS).drop("chunk")
-        tables.append(_store_and_free_shuffles(table))
+    waves = _waves(chunks.sparkSession, order * n_words, workload)
+    tables = [
+        _count_table(chunks.mapInArrow(partial(_explode, order, wave), _NGRAMS), wave, min_count, workload)
+        for wave in waves
+    ]
     return NgramCounts(order, n_words, waves, tables)
 
 
+def _waves(spark: SparkSession, n_ngrams: int, workload: Workload) -> list[_Wave]:
+    n_parts = max(n_ngrams // (workload.n_waves * workload.part_ngrams) + 1, spark.sparkContext.defaultParallelism)
+    width = 2**_KEY_BITS // (workload.n_waves * n_parts) + 1
+    return [_Wave(number * n_parts * width, width, n_parts) for number in range(workload.n_waves)]
+
+
+def _count_table(ngrams: DataFrame, wave: _Wave, min_count: int, workload: Workload) -> DataFrame:
+    by_part = ngrams.repartitionById(wave.n_parts, "part")
+    table = by_part.mapInArrow(partial(_add_up, min_count, workload.part_ngrams), _NGRAMS).drop("chunk")
+    return _store_and_free_shuffles(table)
+
+
 def _score(chunks: DataFrame, counts: NgramCounts, backoff: float, leave_own_out: bool) -> DataFrame:
     answers = []
     for wave, table in zip(counts.waves, counts.tables, strict=True):
@@ -180,12 +216,22 @@ def _ngrams_of(chunk: dict[str, Any], order: int) -> list[np.ndarray]:
 
 def _explode(order: int, wave: _Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each chunk's distinct n-grams in a wave and how often it has them, as one row per partition."""
-    borders = wave.first + wave.width * np.arange(wave.n_parts + 1)
+    borders = wave.borders
     for chunk in (row for batch in batches for row in batch.to_pylist()):
         in_wave = [keys[(keys >= borders[0]) & (keys < borders[-1])] for keys in _ngrams_of(chunk, order)]
-        ngrams, counts = np.unique(np.concatenate(in_wave), return_counts=True)
-        bounds = np.searchsorted(ngrams, borders)
-        yield _ngram_rows(np.flatnonzero(np.diff(bounds)), chunk["chunk"], np.unique(bounds), ngrams, counts)
+        yield _row_per_part(borders, chunk["chunk"], *np.unique(np.concatenate(in_wave), return_counts=True))
+
+
+def _bundle(wave: _Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of a wave's saved counts as one row per partition."""
+    borders = wave.borders
+    for batch in (batch.sort_by("ngram") for batch in batches):
+        yield _row_per_part(borders, 0, batch["ngram"].to_numpy(), batch["count"].to_numpy())
+
+
+def _row_per_part(borders: np.ndarray, chunk: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    bounds = np.searchsorted(ngrams, borders)
+    return _ngram_rows(np.flatnonzero(np.diff(bounds)), chunk, np.unique(bounds), ngrams, counts)
 
 
 def _ngram_rows(

@@ -7,11 +7,11 @@ examples, decides. The trees are compiled to SQL, so a scan is one pass without
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import literals
@@ -20,6 +20,7 @@ from cartcast.llm.rows import TEXT, restore, sample_texts, set_aside
 from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
 from cartcast.models.trees import Node, TreeEnsemble
 from cartcast.runtime import materialise
+from cartcast.sources.files import read_json, write_json
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
@@ -148,6 +149,19 @@ class SpanModel:
     trees: TreeEnsemble
     thresholds: Mapping[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model kept by `save`. Refuses one that was fitted on other features than scans now compute."""
+        kept = read_json(spark, path)
+        if tuple(kept["features"]) != _INPUTS:
+            raise ValueError(f"the model in {path} was fitted on other features; fit it again")
+        nodes = tuple(Node(*node) for node in kept["nodes"])
+        return cls(TreeEnsemble(kept["intercept"], nodes, _INPUTS), kept["thresholds"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep trees and thresholds as a new JSON file, which holds nothing of the texts."""
+        write_json(spark, asdict(self.trees) | {"thresholds": dict(self.thresholds)}, path)
+
 
 def fit_span_model(
     annotated: DataFrame,

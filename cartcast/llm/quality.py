@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_uppercase
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import literals
@@ -26,6 +26,7 @@ from cartcast.llm.rows import TEXT, null_safe_key, with_entry, with_fields
 from cartcast.operators.skew import BROADCAST_BYTES, measure
 from cartcast.runtime import materialise
 from cartcast.settings import SEED
+from cartcast.sources.files import read_json, write_json
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -79,6 +80,18 @@ class Thresholds:
     ladder: Sequence[tuple[int, ...]]
     strata: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read thresholds kept by `save`. Their rules are SQL, so trust the folder as you would code."""
+        kept = read_json(spark, f"{folder}/rules.json")
+        rules = tuple(Rule(name, signal, tuple(cutoffs)) for name, signal, cutoffs in kept["rules"])
+        return cls(kept["stratum"], rules, list(map(tuple, kept["ladder"])), spark.read.parquet(f"{folder}/strata"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep rules and cutoffs in a new folder, to judge later documents without labels."""
+        self.strata.write.parquet(f"{folder}/strata")
+        write_json(spark, {"stratum": self.stratum, "rules": self.rules, "ladder": self.ladder}, f"{folder}/rules.json")
+
 
 def with_counts(docs: DataFrame) -> DataFrame:
     """Add `COUNTS` of the whole text, and `base_failed`. A null text counts as empty and so fails.

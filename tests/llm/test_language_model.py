@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from cartcast.llm import language_model
-from cartcast.llm.language_model import Workload
+from cartcast.llm.language_model import NgramCounts, Workload
+from cartcast.sources.files import write_json
 from tests.llm.corpus import doc, frame, odd_docs, prose, words_of
 
 
@@ -68,6 +69,25 @@ def test_another_corpus_is_scored_with_backoff_to_unknown_words(spark):
     assert scored.where("doc_id = 2").first().n_matched == [1, 1, 2, 0]
 
 
+def test_saved_counts_add_up_to_those_of_the_whole_corpus(spark, tmp_path):
+    deliveries = {"old": odd_docs(3000), "new": [doc(i, prose(900 + i, 90)) for i in range(12)], "empty": []}
+    for name, rows in deliveries.items():
+        language_model.count_ngrams(frame(spark, rows), 3, Workload(n_waves=1)).save(spark, f"{tmp_path}/{name}")
+    counts = NgramCounts.load(spark, *(f"{tmp_path}/{name}" for name in deliveries), workload=Workload(n_waves=2))
+
+    corpus = sum((ngram_counts(row[1], 3) for rows in deliveries.values() for row in rows), Counter())
+    unseen = [doc(i, prose(905 + i, 100)) for i in range(10)]
+    expected = [(row[0], 100, score_by_recursion(row[1], corpus.__getitem__, 3)) for row in unseen]
+    assert_scores(language_model.score_documents(frame(spark, unseen), counts), expected)
+
+
+def test_counts_of_different_orders_are_not_added_up(spark, tmp_path):
+    for order in (2, 3):
+        write_json(spark, {"order": order, "n_words": 0}, f"{tmp_path}/{order}/corpus.json")
+    with pytest.raises(ValueError, match="same order"):
+        NgramCounts.load(spark, f"{tmp_path}/2", f"{tmp_path}/3")
+
+
 @pytest.mark.parametrize("rows", [[], [doc(1, None)]])
 def test_a_corpus_without_words_scores_nothing(spark, rows):
     scored = language_model.score_against_the_rest(frame(spark, rows), workload=Workload(n_waves=1))

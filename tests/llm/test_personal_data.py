@@ -6,7 +6,7 @@ import re
 import pytest
 
 from cartcast.llm import personal_data
-from cartcast.llm.personal_data import fit_span_model, isotonic_threshold, with_personal_data
+from cartcast.llm.personal_data import SpanModel, fit_span_model, isotonic_threshold, with_personal_data
 from cartcast.llm.personal_examples import planted_examples
 from tests.llm.corpus import doc, frame, keeps_clashing_columns, odd_docs, plan_of, prose, runs_python
 
@@ -97,6 +97,15 @@ def test_context_decides_what_is_redacted(spark, model):
     assert redacted == [changed or text for text, changed in redactions.items()]
 
 
+def test_a_saved_model_comes_back_equal_unless_the_features_have_changed(spark, model, tmp_path, monkeypatch):
+    path = str(tmp_path / "model.json")
+    model.save(spark, path)
+    assert SpanModel.load(spark, path) == model
+    monkeypatch.setattr(personal_data, "_INPUTS", model.trees.features[::-1])
+    with pytest.raises(ValueError, match="other features"):
+        SpanModel.load(spark, path)
+
+
 def test_the_threshold_is_where_the_pooled_rate_reaches_the_probability():
     rates = {3.0: 1.0, 2.0: 0.4, 1.0: 0.9, 0.0: 0.3, -1.0: 0.0}
 

@@ -86,6 +86,17 @@ def test_each_stratum_is_only_as_strict_as_its_holdout_can_vouch_for(spark, requ
     assert kept["rare", "junk"] == kept[None, "junk"] == 100
 
 
+def test_saved_thresholds_judge_alike(spark, tmp_path):
+    rows, labels = labelled_corpus()
+    docs = frame(spark, [*rows, *odd_docs(100)])
+    thresholds = quality.calibrate(docs, small_frame(spark, labels, LABELS))
+    thresholds.save(spark, str(tmp_path))
+    loaded = quality.Thresholds.load(spark, str(tmp_path))
+    assert (loaded.stratum, loaded.rules, loaded.ladder) == (thresholds.stratum, thresholds.rules, thresholds.ladder)
+    kept = Counter(quality.keep_good(docs, loaded).collect())
+    assert kept == Counter(quality.keep_good(docs, thresholds).collect()) and 700 < kept.total() < 1000
+
+
 def test_no_documents_give_no_verdicts(spark):
     docs = frame(spark, [])
     assert quality.with_verdict(docs, quality.calibrate(docs, small_frame(spark, [], LABELS))).collect() == []
