@@ -1,13 +1,17 @@
 """Descriptive statistics for any table: the numbers behind the usual exploratory charts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartcast.functions import literals, named
-from cartcast.functions.numbers import correlation, finite
+from cartcast.functions.numbers import finite
 from cartcast.operators.quantiles import as_measures
 from cartcast.operators.skew import as_lookup
 from cartcast.runtime import materialise
@@ -15,6 +19,9 @@ from cartcast.runtime import materialise
 # Kernel densities below this are reported as zero.
 _NEGLIGIBLE_DENSITY = 1e-12
 
+_SIDE = pa.struct(dict.fromkeys(("low", "high", "mean", "squares"), pa.float64()))
+_MOMENTS = pa.schema(dict.fromkeys(("a", "b", "n"), pa.int64()) | {"x": _SIDE, "y": _SIDE, "products": pa.float64()})
+
 
 def with_share(counts: DataFrame, count: str) -> DataFrame:
     """Add `share`, each row's part of the column's total, or null if that is 0."""
@@ -72,16 +79,23 @@ def class_means(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two columns, over the rows where both are present."""
-    names = f"array({', '.join(map(literals.text, columns))})"
+    """The Pearson correlation of every two columns, over the rows where both are present; null if either is constant.
+
+    Each batch of rows is reduced to the moments of every pair, which are then pooled around the pair's overall means.
+    """
+    values = frame.select(*named({f"value_{i}": finite(name) for i, name in enumerate(columns)}))
+    moments = materialise(values.mapInArrow(_pair_moments, from_arrow_schema(_MOMENTS)))
+    means = named(mean_x="sum(n * x.mean) / sum(n)", mean_y="sum(n * y.mean) / sum(n)")
+    spreads = "sqrt(sum(x.squares + n * dx * dx) * sum(y.squares + n * dy * dy))"
+    both_vary = "min(x.low) < max(x.high) AND min(y.low) < max(y.high)"
+    correlation = f"if({both_vary}, try_divide(sum(products + n * dx * dy), {spreads}), NULL)"
     upper_triangle = (
-        frame.selectExpr(f"array({', '.join(map(finite, columns))}) AS cells")
-        .selectExpr("cells", "posexplode_outer(cells) AS (a, x)")
-        .selectExpr("a", "x", "posexplode_outer(cells) AS (b, y)")
-        .where("a <= b AND x IS NOT NULL AND y IS NOT NULL")
+        moments.join(F.broadcast(moments.groupBy("a", "b").agg(*means)), ["a", "b"])
+        .selectExpr("*", "x.mean - mean_x AS dx", "y.mean - mean_y AS dy")
         .groupBy("a", "b")
-        .agg(*named(n_pairs="count(*)", correlation=correlation("x", "y")))
+        .agg(*named(n_pairs="sum(n)", correlation=correlation))
     )
+    names = f"array({', '.join(map(literals.text, columns))})"
     matrix = (
         frame.sparkSession.sql(f"SELECT posexplode({names}) AS (i, column_a)")
         .selectExpr("*", f"posexplode({names}) AS (j, column_b)")
@@ -92,6 +106,23 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def side(values: np.ndarray) -> tuple[dict[str, float], np.ndarray]:
+        mean = values.mean()
+        centred = values - mean
+        return {"low": values.min(), "high": values.max(), "mean": mean, "squares": (centred**2).sum()}, centred
+
+    for batch in batches:
+        columns, rows = [column.to_numpy(zero_copy_only=False) for column in batch.columns], []
+        present = ~np.isnan(columns)
+        for a, b in combinations_with_replacement(range(len(columns)), 2):
+            if (both := present[a] & present[b]).any():
+                (x, dx), (y, dy) = side(columns[a][both]), side(columns[b][both])
+                rows.append({"a": a, "b": b, "n": len(dx), "x": x, "y": y, "products": (dx * dy).sum()})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _MOMENTS)
+
+
 def _counted_values(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """How often each finite value occurs per `series`, a struct of `by` that joins on nulls too."""
     values = frame.selectExpr(f"struct({', '.join(by)}) AS series", f"{finite(value)} AS value")
