@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cartcast.llm import queries
+from cartcast.llm import cli, queries
 from cartcast.runtime import small_frame
 from tests.llm.corpus import COLUMNS, doc, frame, keeps_clashing_columns, odd_docs, prose, words_of
 from tests.llm.test_decontamination import BENCHMARK, shingles
@@ -111,6 +111,13 @@ def test_fingerprints_are_spelt_in_hexadecimal(run):
         assert row.fingerprint == f"{fingerprint_by_definition(text):016x}" and row.component_id <= row.doc_id
 
 
+def test_the_command_line_passes_options_to_a_job_and_keeps_its_report(spark, small_dir, tmp_path):
+    options = ["--n-shards", "3", "--output-dir", f"{tmp_path}/shards", "--result", f"{tmp_path}/report.parquet"]
+    cli.run_job(spark, cli.build_parser().parse_args(["shard_documents", small_dir, *options]))
+    assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
+    assert len(table(tmp_path, "report")) == len(table(small_dir, "documents"))
+
+
 def run_pipeline(spark, folder, rows, items):
     frame(spark, rows, clashing=True).write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, [], LABELS).write.parquet(f"{folder}/labels.parquet")
