@@ -23,7 +23,7 @@ from cartcast.sources.files import read_json, write_json
 # About three visits in a hundred end in a purchase.
 SEQUENCE_BOOSTING = BoostingSettings(n_trees=20, max_depth=5, positive_weight=97 / 3)
 
-# A sequence model is fitted on a sample of at most this many labelled visits, and then scores all.
+# By default a sequence model is fitted on a sample of at most this many labelled visits, and then scores all.
 # A visit brings two slots at most, so this also bounds the coefficients that MLlib broadcasts, to 32 MB.
 MAX_FITTED_ROWS = 2_000_000
 
@@ -161,7 +161,7 @@ class SequenceModel:
 
 
 def fit_encoded_logistic(
-    examples: DataFrame, categories: Sequence[str], measures: Sequence[str], max_rows: int = MAX_FITTED_ROWS
+    examples: DataFrame, categories: Sequence[str], measures: Sequence[str], max_rows: int | None = MAX_FITTED_ROWS
 ) -> SequenceModel:
     """Fit an encoding and the balanced logistic model on at most `max_rows` of the examples."""
     ClassCounts.of(examples).require_both()
@@ -171,7 +171,7 @@ def fit_encoded_logistic(
     return SequenceModel((encoder,), classifier)
 
 
-def fit_category_logistic(examples: DataFrame, max_rows: int = MAX_FITTED_ROWS) -> SequenceModel:
+def fit_category_logistic(examples: DataFrame, max_rows: int | None = MAX_FITTED_ROWS) -> SequenceModel:
     """The logistic model of category sequences."""
     return fit_encoded_logistic(examples, CATEGORY_INDICATORS, CATEGORY_MEASURES, max_rows)
 
@@ -181,7 +181,7 @@ def fit_product_logistic(examples: DataFrame, max_rows: int = MAX_FITTED_ROWS) -
     return fit_encoded_logistic(examples, PRODUCT_INDICATORS, PRODUCT_MEASURES, max_rows)
 
 
-def encode_category_examples(examples: DataFrame, max_rows: int = MAX_FITTED_ROWS) -> tuple[Encoder, DataFrame]:
+def encode_category_examples(examples: DataFrame, max_rows: int | None = MAX_FITTED_ROWS) -> tuple[Encoder, DataFrame]:
     """An encoding fitted on at most `max_rows` category sequences, and those sequences encoded and checkpointed."""
     fitted_rows = at_most(examples, "sequence_id", max_rows)
     encoder = Encoder.fit(fitted_rows, CATEGORY_INDICATORS, CATEGORY_MEASURES)
@@ -197,7 +197,7 @@ def fit_encoded_trees(encoder: Encoder, encoded: DataFrame, settings: BoostingSe
 
 
 def fit_category_trees(
-    examples: DataFrame, settings: BoostingSettings = SEQUENCE_BOOSTING, max_rows: int = MAX_FITTED_ROWS
+    examples: DataFrame, settings: BoostingSettings = SEQUENCE_BOOSTING, max_rows: int | None = MAX_FITTED_ROWS
 ) -> SequenceModel:
     """Boosted trees on the encoding of at most `max_rows` category sequences."""
     ClassCounts.of(examples).require_both()

@@ -100,9 +100,12 @@ def random_split(examples: DataFrame, row_id: str, test: Fraction = FIFTH, seed:
     return examples.withColumn("split", F.expr(f"if({is_test}, 'test', 'train')"))
 
 
-def at_most(examples: DataFrame, row_id: str, max_rows: int, seed: int = SEED) -> DataFrame:
-    """All examples, or if there are more than `max_rows`, that many: an equal share of each label, rounded up."""
-    share = Fraction(max_rows, max(examples.count(), 1))
+def at_most(examples: DataFrame, row_id: str, max_rows: int | None, seed: int = SEED) -> DataFrame:
+    """All examples, or if there are more than `max_rows`, that many: an equal share of each label, rounded up.
+
+    A `max_rows` of None sets no bound.
+    """
+    share = 1 if max_rows is None else Fraction(max_rows, max(examples.count(), 1))
     if share >= 1:
         return examples
     (is_drawn,) = first_drawn(examples, row_id, [lambda n: math.ceil(n * share)], "label", seed, stream="'fitted'")

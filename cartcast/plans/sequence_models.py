@@ -2,6 +2,7 @@
 
 Where a job takes a `classifier`, that is 'logistic' or 'trees'. Models of encoded visits are fitted on a
 sample of at most `max_fitted_rows` training visits, by default two million, and score every visit.
+The learning curve has no such bound.
 """
 
 from collections.abc import Sequence
@@ -233,9 +234,13 @@ def cross_validate_product_sequences(spark: SparkSession, data_dir: str) -> Data
 def sequence_learning_curve(
     spark: SparkSession, data_dir: str, *, classifier: str = "logistic", metric: str = "recall", n_sizes: int = 4
 ) -> DataFrame:
-    """Show whether more sequences would help the category model to catch purchases, by its recall at several sizes."""
+    """Show whether more sequences would help the category model to catch purchases, by its recall at several sizes.
+
+    Each point is fitted on its whole `fraction` of a fold's training sequences, however many those are.
+    """
     training, sizes = _training_folds(split_sequences(spark, data_dir)), learning_curves.even_fractions(n_sizes)
-    curve = learning_curves.learning_curve(training, "sequence_id", CATEGORY_CLASSIFIERS[classifier], sizes, metric)
+    fit = partial(CATEGORY_CLASSIFIERS[classifier], max_rows=None)
+    curve = learning_curves.learning_curve(training, "sequence_id", fit, sizes, metric)
     return curve.withColumnRenamed("size", "fraction").drop(*learning_curves.FOLD_DETAILS)
 
 

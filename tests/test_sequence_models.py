@@ -11,11 +11,12 @@ import pytest
 from cartcast.models import boosting, search
 from cartcast.models.base import predict
 from cartcast.models.calibration import CalibratedModel
+from cartcast.models.logistic import SparseLogistic
 from cartcast.models.search import Budget
 from cartcast.models.sequence import CATEGORY_CLASSIFIERS, SEQUENCE_BOOSTING, SequenceModel
 from cartcast.operators.resampling import SAMPLERS
 from cartcast.operators.sequences import CATEGORY_INDICATORS, CATEGORY_MEASURES
-from cartcast.operators.splits import ClassCounts
+from cartcast.operators.splits import ClassCounts, OneClassError
 from cartcast.plans import explanation, preparation_sql, resampling, scoring, scoring_sql, sequence_models
 from cartcast.plans.common import TEST, split_sequences, split_short_sequences
 from cartcast.runtime import materialise
@@ -238,6 +239,20 @@ def test_the_learning_curve_ends_at_the_recall_of_exact_fits(spark, medium_dir,
     assert (point.fraction, point.n_folds, point.validation_mean) == pytest.approx((1, 5, np.mean(recalls)), abs=0.01)
 
 
+def test_the_learning_curve_fits_whole_subsets_beyond_the_usual_bound(spark, medium_dir, training, monkeypatch):
+    fitted = []
+
+    def count_and_refuse(encoded, _):
+        fitted.append(encoded.count())
+        raise OneClassError
+
+    monkeypatch.setitem(CATEGORY_CLASSIFIERS, "logistic", partial(CATEGORY_CLASSIFIERS["logistic"], max_rows=100))
+    monkeypatch.setattr(SparseLogistic, "fit", count_and_refuse)
+    sequence_models.sequence_learning_curve(spark, medium_dir, n_sizes=2)
+    whole = [int((training.fold != fold).sum()) for fold in range(5)]
+    assert sorted(fitted) == sorted([*whole, *(n // 10 for n in whole)])
+
+
 ONE_TREE = replace(sequence_models.SAMPLER_BOOSTING, n_trees=1, row_fraction=1.0, feature_fraction=1.0)
 
 
