@@ -37,7 +37,7 @@ from cartcast.models.validation import cross_validate, fold_metrics
 from cartcast.operators import metrics
 from cartcast.operators.resampling import SAMPLERS
 from cartcast.operators.sequences import PRODUCT_INDICATORS, PRODUCT_MEASURES, category_examples
-from cartcast.operators.splits import ClassCounts, random_split, shuffled_folds
+from cartcast.operators.splits import ClassCounts, at_most, random_split, shuffled_folds
 from cartcast.operators.steps import Vocabulary, fit_step_scaler
 from cartcast.plans.common import (
     FIT,
@@ -168,13 +168,14 @@ def early_stopped_boosting(
     """Add trees to a sequence model until its validation ROC-AUC stops rising, and list that score per tree.
 
     The model with the best number of trees is saved, with its `predictions` for the test sequences.
+    `max_fitted_rows` bounds only the rows that the trees are fitted on; every validation sequence is judged.
     """
     examples = split_sequences(spark, data_dir)
-    encoder, encoded = encode_category_examples(examples.where(TRAINING), max_fitted_rows)
-    inputs = TreeInputs.fit(encoded.where(FIT), encoder.measure_names, settings.min_leaf_rows)
-    prepared = inputs.transform(encoded)
+    encoder, encoded = encode_category_examples(examples.where(TRAINING), max_rows=None)
+    fitted, validation = at_most(encoded.where(FIT), "sequence_id", max_fitted_rows), encoded.where(VALIDATION)
+    inputs = TreeInputs.fit(fitted, encoder.measure_names, settings.min_leaf_rows)
     stop = fit_with_early_stopping(
-        prepared.where(FIT), prepared.where(VALIDATION), "sequence_id", inputs.names, settings, patience
+        inputs.transform(fitted), inputs.transform(validation), "sequence_id", inputs.names, settings, patience
     )
     folder = job_folder(spark, "early_stopped_boosting", output_dir)
     _keep_and_test(SequenceModel((encoder, inputs), stop.model), examples, folder)

@@ -223,6 +223,17 @@ def test_early_stopping_marks_one_best_length_and_scores_with_it(spark, medium_d
     assert spark.read.parquet(f"{tmp_path}/predictions").count() == len(held_out)
 
 
+def test_early_stopping_judges_every_validation_visit_after_a_bounded_fit(spark, medium_dir, examples, tmp_path):
+    options = {"settings": ONE_TREE, "max_fitted_rows": 600, "output_dir": str(tmp_path)}
+    (judged,) = sequence_models.early_stopped_boosting(spark, medium_dir, **options).collect()
+    model = SequenceModel.load(spark, f"{tmp_path}/model")
+    validation = spark.createDataFrame(examples[examples.split == "validation"].reset_index())
+    scored = model.with_margin(validation).toPandas()
+    assert judged.validation_auc == pytest.approx(brute_force.roc_auc(scored.label, scored.margin))
+    # Each label's share of the bound is rounded up.
+    assert model.classifier.nodes[0].n_rows in (600, 601)
+
+
 def test_a_search_saves_a_model_that_ranks_well(spark, medium_dir, tmp_path):
     budget = Budget(n_draws=1, max_trees=2)
     trial = sequence_models.sequence_random_search(spark, medium_dir, budget=budget, output_dir=str(tmp_path)).first()
