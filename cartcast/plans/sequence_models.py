@@ -2,7 +2,7 @@
 
 Where a job takes a `classifier`, that is 'logistic' or 'trees'. Models of encoded visits are fitted on a
 sample of at most `max_fitted_rows` training visits, by default two million, and score every visit.
-The learning curve has no such bound.
+The learning curve has no such bound, and the comparison of samplers has one only on request.
 """
 
 from collections.abc import Sequence
@@ -321,7 +321,13 @@ def compare_samplers(
     *,
     samplers: Sequence[str] = tuple(SAMPLERS),
     settings: BoostingSettings = SAMPLER_BOOSTING,
+    max_fitted_rows: int | None = None,
 ) -> DataFrame:
-    """Compare resampling methods by the five-fold quality of boosted trees, resampling inside each fold."""
+    """Compare resampling methods by the five-fold quality of boosted trees, resampling inside each fold.
+
+    Each method sees all training sequences of a fold, and the trees are fitted on all that it returns. With
+    `max_fitted_rows` they get a stratified sample of about that many instead, copies being drawn together.
+    """
     chosen = {name: SAMPLERS[name] for name in samplers}
-    return search.compare_samplers(_training_folds(split_sequences(spark, data_dir)), chosen, settings)
+    training = _training_folds(split_sequences(spark, data_dir))
+    return search.compare_samplers(training, chosen, settings, max_fitted_rows=max_fitted_rows)

@@ -311,6 +311,29 @@ def test_no_sampler_touches_the_held_out_fold(spark):
     assert sorted(compared) == [pytest.approx((name, 2, 20 / 25, 0, 1 - 2.5 / 380, 40 / 45)) for name in sorted(counts)]
 
 
+@pytest.mark.parametrize(("options", "unsampled"), [({}, (20, 380)), ({"max_fitted_rows": 100}, (5, 95))])
+def test_samplers_see_whole_folds_beyond_the_usual_bound(spark, monkeypatch, options, unsampled):
+    visits = spark.range(800).selectExpr(
+        "id AS sequence_id",
+        "int(id % 2) AS fold",
+        "int(id < 40) AS label",
+        "1L AS category_id",
+        "'one_view' AS seq",
+        *[f"1D AS {name}" for name in CATEGORY_MEASURES],
+    )
+    fitted = []
+
+    def count_and_refuse(encoder, encoded, settings):
+        fitted.append(astuple(ClassCounts.of(encoded)))
+        raise OneClassError
+
+    monkeypatch.setattr(search, "encode_category_examples", partial(search.encode_category_examples, max_rows=100))
+    monkeypatch.setattr(search, "fit_encoded_trees", count_and_refuse)
+    samplers = {name: SAMPLERS[name] for name in ("none", "undersample")}
+    search.compare_samplers(visits, samplers, ONE_TREE, k=2, **options)
+    assert sorted(fitted) == sorted([unsampled, (20, 40)] * 2)
+
+
 def test_a_search_encodes_inside_each_fold(spark):
     visits = spark.range(200).selectExpr(
         "id AS sequence_id",
