@@ -4,40 +4,54 @@ One stream drops repeats and writes summaries of each batch's new events per ses
 follows those summaries and keeps them in state keyed by user. Summaries merge exactly, so a session that
 spans chunks stays one session, and a batch fetches only its own users' state, however long the history.
 
+A user's state has a bounded size. An account that fills it is rolled up from its written summaries instead,
+which many tasks merge by session and day.
+
 Both outputs are only appended to, and a batch written twice does no harm: equal summaries of one batch
 count once, and a user's current features are those of their latest batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions import named
 from cartcast.operators.cleaning import in_categories
 from cartcast.operators.features import BASE_FEATURES, base_features, roll_up_activity
 from cartcast.operators.sessions import merge_activity, summarise_activity
-from cartcast.runtime import small_frame
+from cartcast.operators.skew import set_apart
+from cartcast.runtime import materialise, small_frame
 from cartcast.sources.files import make_folder
 from cartcast.sources.schema import EVENT_SCHEMA, PARSED_EVENT_SCHEMA
 from cartcast.streaming.arrivals import Arrivals, first_sightings, read_output
 
+# The most summaries in one user's state. Features do not depend on it.
+_HELD_SUMMARIES = 1000
+
 
 def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str) -> list[StreamingQuery]:
     """Upsert the features of every user with a new clean event, and return both streams.
 
     Without an interval the second stream takes only what is there, so the first is waited for.
     """
-    summaries = Arrivals(f"{output_dir}/summaries", "parquet", chunks.files_per_batch, chunks.interval)
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    summaries = Arrivals(f"{output_dir}/summaries", "parquet", n_files, chunks.interval)
+    schema = _of_batch(summarise_activity(_no_events(spark)), 0).schema.toDDL()
     make_folder(spark, summaries.folder)
 
     def summarise(new_events: DataFrame, batch_id: int) -> None:
         # A user's summaries share a file, so the second stream never sees only some of them.
-        rows = _of_batch(summarise_activity(new_events), batch_id).repartition(chunks.files_per_batch, "user_id")
-        rows.write.parquet(summaries.folder, mode="append")
+        rows = _of_batch(summarise_activity(new_events), batch_id).repartition(n_files, "user_id")
+        rows.sortWithinPartitions("user_id").write.parquet(summaries.folder, mode="append")
 
     def upsert(users: DataFrame, batch_id: int) -> None:
-        activity = merge_activity(users.selectExpr("inline(summaries)").repartition("user_id"))
-        rows = roll_up_activity(activity, bounded=True).selectExpr("user_id", *BASE_FEATURES)
+        users, is_full = materialise(users), F.size("summaries") >= _HELD_SUMMARIES
+        rows = _roll_up(users.where(~is_full).selectExpr("inline(summaries)").repartition("user_id"), bounded=True)
+        busy = users.where(is_full).selectExpr("user_id AS hot_key")
+        if not busy.isEmpty():
+            _, written = set_apart(read_output(users.sparkSession, summaries.folder, schema), "user_id", busy)
+            rows = rows.unionByName(_roll_up(written, bounded=False))
         _of_batch(rows, batch_id).write.parquet(f"{output_dir}/features", mode="append")
 
     events = first_sightings(in_categories(chunks.read(spark, EVENT_SCHEMA)))
@@ -45,8 +59,9 @@ def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str
     if chunks.interval is None:
         summarising.awaitTermination()
 
-    schema = _of_batch(summarise_activity(_no_events(spark)), 0).schema.toDDL()
-    users = summaries.read(spark, schema).groupBy("user_id").agg(*named(summaries="collect_set(struct(*))"))
+    # Spark's public collecting aggregates take no bound.
+    held = InternalFunction.collect_top_k(F.struct("*"), _HELD_SUMMARIES, False)
+    users = summaries.read(spark, schema).groupBy("user_id").agg(held.alias("summaries"))
     writer = users.writeStream.outputMode("update").foreachBatch(upsert)
     return [summarising, summaries.start(spark, writer, f"{output_dir}/checkpoints/features")]
 
@@ -59,6 +74,10 @@ def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
     return versions.groupBy("user_id").agg(*latest).select("user_id", "latest.*")
 
 
+def _roll_up(summaries: DataFrame, bounded: bool) -> DataFrame:
+    return roll_up_activity(merge_activity(summaries.distinct()), bounded).selectExpr("user_id", *BASE_FEATURES)
+
+
 def _no_events(spark: SparkSession) -> DataFrame:
     return small_frame(spark, [], PARSED_EVENT_SCHEMA)
 

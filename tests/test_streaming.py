@@ -92,6 +92,23 @@ def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path):
         crash_before_last_commit(tmp_path)
 
 
+def test_a_busy_account_gets_exact_features_from_state_that_stops_growing(spark, tmp_path):
+    chunks, largest_values = Arrivals(f"{tmp_path}/arrivals"), []
+    for hour in (10, 11):
+        times = [f"2019-10-01 {hour}:{n * hour % 60:02}:00" for n in range(1200)]
+        busy = [event(time, user_id=0, user_session=f"s{n:04}") for n, time in enumerate(times)]
+        others = [event(times[user_id], user_id=user_id) for user_id in range(1, 20)]
+        write_chunks(log_of(spark, busy + others).coalesce(1), chunks.folder)
+        finish(*features.start_feature_updates(spark, chunks, str(tmp_path)))
+        state = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/features")
+        largest_values.append(state.selectExpr("max(length(value.buf))").first()[0])
+        crash_before_last_commit(tmp_path)
+    assert_same_rows(features.read_features(spark, str(tmp_path)), current_features(spark.read.parquet(chunks.folder)))
+    assert largest_values[1] < 1.1 * largest_values[0]
+    last_summaries = spark.read.parquet(f"{tmp_path}/summaries").where("batch_id = 1")
+    assert last_summaries.select("_metadata.file_name").distinct().count() == 2
+
+
 def test_each_upload_is_scored_or_rejected_exactly_once(spark, medium_dir, tmp_path):
     uploads, arrivals = read_uploads(spark, medium_dir), Arrivals(f"{tmp_path}/arrivals")
     model = tree_registry(spark, medium_dir).load().model
