@@ -6,13 +6,15 @@ is sketched in windows no larger than that partition's items. If the document ho
 item's shingles, wherever they lie, each of the item's minima is also some window's with probability
 t / 2 or more. Items that agree in several minima are then verified on the words themselves.
 
-The benchmark goes to the documents, which are never shuffled.
+Tasks index the benchmark in blocks, and these go to the documents, which are never shuffled.
 """
 
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 from cartcast.llm.batches import hash_words, ngram_hashes, places_within, scramble, slices_of
 from cartcast.llm.binomial import at_most
 from cartcast.llm.rows import TEXT
+from cartcast.operators.ranking import running_totals
 from cartcast.operators.skew import BROADCAST_BYTES
-from cartcast.runtime import materialise
+from cartcast.runtime import materialise, use_all_cores
 
 _MATCHES = "array<struct<containment double, item_id long>>"
+_SKETCHES = "block_no int, item_id long, text string, width long, minima binary"
 
 # Asking for several equal minima spares verifying items that share only a stock phrase.
 _AGREEING_MINIMA = 4
@@ -60,6 +64,11 @@ class Containment:
         """The length of a sketch that keeps misses within `miss_rate`."""
         return next(n for n in count(1) if at_most(_AGREEING_MINIMA - 1, n, self.threshold / 2) <= self.miss_rate)
 
+    @property
+    def factors(self) -> np.ndarray:
+        """The odd multipliers that serve as the sketch's hash functions."""
+        return scramble(np.arange(1, self.n_hashes + 1, dtype=np.uint64)) | 1
+
 
 def with_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, search: Containment = Containment(), block_bytes: int = BROADCAST_BYTES
@@ -72,9 +81,9 @@ def with_benchmark_matches(
     The benchmark is broadcast in blocks of about `block_bytes`, each at the cost of a pass over the documents.
     """
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for block_no, items in enumerate(_blocks(benchmark, search, block_bytes)):
+    for block_no, index in enumerate(_blocks(benchmark, search, block_bytes)):
         docs = materialise(docs) if block_no else docs
-        docs = docs.withColumn("matches", F.concat("matches", _matches(docs.sparkSession, items, search)))
+        docs = docs.withColumn("matches", F.concat("matches", _matches(docs.sparkSession, index, search)))
     return docs.withColumn("matches", F.sort_array("matches", asc=False))
 
 
@@ -92,27 +101,28 @@ def plain_words(text: str) -> list[bytes]:
     return data.split()
 
 
-def _blocks(benchmark: DataFrame, search: Containment, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
-    block, n_bytes, sketch_bytes = [], 0, search.n_hashes * _BYTES_PER_MINIMUM
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    n_partitions = 1 + (benchmark.selectExpr("sum(octet_length(text))").first()[0] or 0) // BROADCAST_BYTES
-    for item_id, text in items.repartition(n_partitions).toLocalIterator():
-        block.append((item_id, text))
-        n_bytes += len(text.encode()) + sketch_bytes
-        if n_bytes >= block_bytes:
-            yield block
-            block, n_bytes = [], 0
-    if block:
-        yield block
+def _blocks(benchmark: DataFrame, search: Containment, block_bytes: int) -> Iterator[bytes]:
+    """The finished index of each block. Tasks build them side by side, and they are fetched one at a time."""
+    items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
+    size = f"octet_length(text) + {search.n_hashes * _BYTES_PER_MINIMUM}L"
+    placed = running_totals(items, ["item_id", "text"], {"n_bytes": size})
+    block_no = f"int((n_bytes - ({size})) DIV {block_bytes}) AS block_no"
+    numbered = materialise(placed.selectExpr(block_no, "item_id", "text"))
+    last_block = numbered.selectExpr("max(block_no)").first()[0]
+    if last_block is None:
+        return
+    sketches = use_all_cores(numbered).mapInArrow(partial(_sketch_items, search), _SKETCHES)
+    by_block = sketches.repartitionById(last_block + 1, "block_no")
+    for block in materialise(by_block.mapInArrow(_index_block, "content binary")).toLocalIterator():
+        yield block.content
 
 
-def _matches(spark: SparkSession, items: Sequence[tuple[int | None, str]], search: Containment) -> Column:
-    factors = scramble(np.arange(1, search.n_hashes + 1, dtype=np.uint64)) | 1
-    n, threshold = search.shingle_words, search.threshold
-    block = spark.sparkContext.broadcast((items, _size_partitions(items, n, factors)))
+def _matches(spark: SparkSession, index: bytes, search: Containment) -> Column:
+    factors, n, threshold = search.factors, search.shingle_words, search.threshold
+    block = spark.sparkContext.broadcast(index)
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        searcher = _Searcher(*block.value, factors, n, threshold)
+        searcher = _Searcher(*pickle.loads(block.value), factors, n, threshold)
         kind = pa.list_(pa.struct([("containment", pa.float64()), ("item_id", pa.int64())]))
         for texts in batches:
             yield pa.array([found for part in slices_of(texts, _SLICE_BYTES) for found in searcher.find(part)], kind)
@@ -120,21 +130,34 @@ def _matches(spark: SparkSession, items: Sequence[tuple[int | None, str]], searc
     return F.arrow_udf(find, _MATCHES)(F.expr(TEXT))
 
 
-def _size_partitions(
-    items: Sequence[tuple[int | None, str]], n: int, factors: np.ndarray
-) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By the power of two at or below their number of shingles: the items' sorted minima, and whose each is."""
-    sketches = defaultdict(dict)
-    for item_no, (_, text) in enumerate(items):
-        shingles = np.unique(_shingle_hashes([plain_words(text)], n)[0])
-        if len(shingles):
-            sketches[1 << len(shingles).bit_length() - 1][item_no] = np.outer(factors, shingles).min(axis=1)
+def _sketch_items(search: Containment, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items that have shingles, with their `minima` and `width`, the power of two at or below their number."""
+    factors = search.factors
+    for batch in batches:
+        sketches = []
+        for item in batch.to_pylist():
+            shingles = np.unique(_shingle_hashes([plain_words(item["text"])], search.shingle_words)[0])
+            if len(shingles):
+                minima = np.outer(factors, shingles).min(axis=1)
+                sketches.append(item | {"width": 1 << len(shingles).bit_length() - 1, "minima": minima.tobytes()})
+        schema = pa.schema([*batch.schema, ("width", pa.int64()), ("minima", pa.binary())])
+        yield pa.RecordBatch.from_pylist(sketches, schema)
+
+
+def _index_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block's sketches as one value: the items, and by width their sorted minima and whose each is."""
+    items, sketches = [], defaultdict(dict)
+    for batch in batches:
+        for item in batch.to_pylist():
+            sketches[item["width"]][len(items)] = np.frombuffer(item["minima"], np.uint64)
+            items.append((item["item_id"], item["text"]))
     partitions = {}
     for width, by_item in sketches.items():
         minima = np.concatenate(list(by_item.values()))
         order = np.argsort(minima)
-        partitions[width] = minima[order], np.repeat(list(by_item), len(factors))[order]
-    return partitions
+        partitions[width] = minima[order], np.repeat(list(by_item), len(minima) // len(by_item))[order]
+    if items:
+        yield pa.record_batch({"content": [pickle.dumps((items, partitions))]})
 
 
 def _shingle_hashes(texts: Sequence[list[bytes]], n: int) -> tuple[np.ndarray, np.ndarray]:

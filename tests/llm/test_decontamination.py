@@ -1,10 +1,12 @@
 """The MinHash search finds exactly what comparing every item with every document finds."""
 
+import os
 import random
 import re
 
 import pytest
 
+from cartcast.llm import decontamination
 from cartcast.llm.decontamination import Containment, drop_contaminated, with_benchmark_matches
 from cartcast.runtime import small_frame
 from tests.llm.corpus import doc, frame, keeps_clashing_columns, odd_docs, plan_of, prose
@@ -61,6 +63,22 @@ def test_only_contaminated_rows_go_and_nothing_is_shuffled(spark):
     assert "Exchange" not in plan_of(kept)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 10**7])
+def test_items_are_sketched_by_tasks(spark, monkeypatch, block_bytes):
+    submitter, shingle_hashes = os.getpid(), decontamination._shingle_hashes
+
+    def only_in_tasks(texts, n):
+        if os.getpid() == submitter:
+            raise AssertionError("sketched outside a task")
+        return shingle_hashes(texts, n)
+
+    monkeypatch.setattr(decontamination, "_shingle_hashes", only_in_tasks)
+    items = [(1, prose(1, 30)), (2, "too few words"), (3, prose(3, 200))]
+    docs, benchmark = frame(spark, [doc(*item) for item in items]), small_frame(spark, items, BENCHMARK)
+    found = with_benchmark_matches(docs, benchmark, block_bytes=block_bytes).collect()
+    assert {row.doc_id: row.matches for row in found} == {1: [(1.0, 1)], 2: [], 3: [(1.0, 3)]}
+
+
 def test_empty_tables_match_nothing(spark):
     assert drop_contaminated(frame(spark, odd_docs(9)), small_frame(spark, [], BENCHMARK)).count() == len(odd_docs(9))
     benchmark = small_frame(spark, [(1, prose(1, 30))], BENCHMARK)
