@@ -12,7 +12,7 @@ from cartcast.sources.csv_log import write_csv
 from cartcast.sources.tables import read_log, read_uploads
 from cartcast.sources.uploads import parse_uploads
 from cartcast.streaming import features, ingest, scoring
-from cartcast.streaming.arrivals import Arrivals, write_chunks
+from cartcast.streaming.arrivals import Arrivals, backfill, write_chunks
 from tests.compare import assert_same_rows
 from tests.samples import event, log_of
 
@@ -61,6 +61,15 @@ def test_ingestion_reads_each_row_once_and_keeps_repeats_in_quarantine(spark, tm
     assert ingest.read_quarantine(spark, str(tmp_path)).select("event_time", "brand").collect() == [("soon", None)] * 3
 
 
+def test_a_backlog_of_many_chunks_is_ingested_in_few_batches(spark, tmp_path):
+    log = log_of(spark, [event("2019-10-01 10:00:00", user_id=n % 70) for n in range(120)])
+    chunks = backfill(log.coalesce(1), f"{tmp_path}/arrivals", chunk_rows=10)
+    finish(query := ingest.start_ingestion(spark, chunks, str(tmp_path)))
+    assert len(spark.read.parquet(chunks.folder).inputFiles()) == 12
+    assert [batch.numInputRows for batch in query.recentProgress] == [40] * 3
+    assert_same_rows(ingest.read_events(spark, str(tmp_path)), tidy(log).drop("event_id"))
+
+
 def test_ingestion_reads_csv_chunks(spark, small_dir, tmp_path):
     log = read_log(spark, small_dir)
     write_csv(log.drop("event_id").repartition(2), f"{tmp_path}/arrivals")
