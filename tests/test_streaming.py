@@ -90,6 +90,14 @@ def test_a_batch_reads_only_its_own_users_however_long_the_history(spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/features").count() == 10 * n_chunks
 
 
+def test_features_catch_up_on_a_backlog_in_few_batches(spark, tmp_path):
+    log = log_of(spark, [event(f"2019-10-01 10:{n % 50:02}:00", user_id=n % 4) for n in range(120)])
+    chunks = backfill(log.coalesce(1), f"{tmp_path}/arrivals", chunk_rows=10)
+    finish(*(queries := features.start_feature_updates(spark, chunks, str(tmp_path))))
+    assert [len(query.recentProgress) for query in queries] == [3, 3]
+    assert_same_rows(features.read_features(spark, str(tmp_path)), current_features(log))
+
+
 def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path):
     chunks = Arrivals(f"{tmp_path}/arrivals")
     assert features.read_features(spark, str(tmp_path)).isEmpty()
