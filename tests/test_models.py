@@ -10,10 +10,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from cartcast.models import boosting, learning_curves, search
 from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
-from cartcast.models.logistic import fit_logistic
+from cartcast.models.logistic import SparseLogistic, fit_logistic
 from cartcast.models.registry import ModelNotFoundError, linear_registry, tree_registry
 from cartcast.models.sequence import SEQUENCE_BOOSTING, fit_category_trees
 from cartcast.operators.sequences import CATEGORY_MEASURES
@@ -139,6 +140,25 @@ def test_patience_runs_out_after_two_scores_that_are_no_better(history, best):
     assert boosting.best_length(history, patience=2) == best
 
 
+def test_a_logistic_pass_takes_no_more_tasks_than_its_rows_need(spark, monkeypatch):
+    encoded = spark.range(40_000).selectExpr(
+        "int(id % 7 < id % 3) AS label",
+        "array(id / 4e4) AS measures",
+        "array(int(id % 3)) AS slots",
+        "array(1D) AS weights",
+    )
+    tasks, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(
+        LogisticRegression, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows)
+    )
+    together = SparseLogistic.fit(encoded, 4).fitted
+    assert tasks == [1]
+    monkeypatch.setattr("cartcast.models.logistic._ROWS_PER_PASS_TASK", 15_000)
+    apart = SparseLogistic.fit(encoded, 4).fitted
+    assert tasks == [1, 3]
+    assert apart.coefficients.toArray() == pytest.approx(together.coefficients.toArray(), abs=1e-6)
+
+
 def test_examples_of_one_label_are_refused(planted):
     with pytest.raises(OneClassError, match="0 positive"):
         fit_boosted_trees(planted.where("label = 0"), "id", FEATURES, FEW_TREES)
