@@ -17,6 +17,7 @@ from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
 from cartcast.models.logistic import SparseLogistic, fit_logistic
 from cartcast.models.registry import ModelNotFoundError, linear_registry, tree_registry
 from cartcast.models.sequence import SEQUENCE_BOOSTING, fit_category_trees
+from cartcast.operators.encoding import sparse_vector
 from cartcast.operators.sequences import CATEGORY_MEASURES
 from cartcast.operators.splits import OneClassError
 from cartcast.plans import evaluation, scoring, sequence_models, user_models
@@ -93,6 +94,15 @@ def test_trees_grow_as_deep_as_asked_and_keep_to_their_leaves(spark, planted):
     assert 3 < len(leaf_depths(boosting.UNLIMITED, 12)) <= 12
 
 
+def test_wide_examples_are_spread_so_that_no_task_holds_too_many_values(spark):
+    names = [f"slot_{slot}" for slot in range(20_000)]
+    examples = spark.range(6000).selectExpr("id", "int(id % 2) AS label", "array(1D) AS measures")
+    examples = examples.withColumn("inputs", sparse_vector(len(names), "array(int(id))", "array(1D)"))
+    rows = boosting.TrainingSet.of(examples, "id", names).rows
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()["count"]
+    assert sizes.sum() == 6000 and sizes.max() * len(names) < 36_000_000
+
+
 def test_every_fold_score_of_a_search_is_that_of_a_fit_of_its_own(planted):
     space = {"n_trees": (1, 3), "max_depth": (2,), "max_leaves": (10, 20), "learning_rate": (0.5,)}
     trials = search.search_settings(planted, search.plain_features("id", FEATURES), space, search.Budget(4), k=3)
