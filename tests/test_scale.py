@@ -9,7 +9,7 @@ from cartcast import runtime
 from cartcast.operators import sequences, skew, steps
 from cartcast.operators.cleaning import tidy
 from cartcast.operators.encoding import Indicators
-from cartcast.operators.per_user import per_user
+from cartcast.operators.per_user import per_session, per_user, per_user_from_start
 from cartcast.plans import preparation, preparation_sql, scoring, scoring_sql, users, users_sql
 from cartcast.plans import sequences as sequence_jobs
 from cartcast.runtime import small_frame
@@ -44,6 +44,36 @@ def test_per_user_jobs_shuffle_once_and_stay_in_the_jvm(spark, small_dir, plan_o
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    with runtime.session_settings(spark, {"spark.cartcast.taskRows": "50"}):
+        yield
+
+
+def largest_partition(frame):
+    return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize(
+    "apply",
+    [per_session, per_user, lambda log, build: per_user_from_start(log, lambda _: build)],
+    ids=["sessions", "users", "users_from_start"],
+)
+def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark, small_tasks, apply):
+    for n_rows in (600, 1800):
+        log = log_of(spark, [event("2019-10-01 10:00:00", user_id=user_id) for user_id in range(n_rows)])
+        events = runtime.materialise(apply(log, lambda rows, _: rows))
+        assert events.count() == n_rows and largest_partition(events) <= 75
+
+
+@pytest.mark.parametrize("max_listed", [0, 1, 2])
+def test_the_search_for_hot_keys_counts_all_rows(spark, busy_users, monkeypatch, max_listed):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
+    rows = small_frame(spark, [(1,)] * 12 + [(2,)] * 13 + [(None,)] * 30, "key int")
+    ordinary, hot, n_rows = skew.split_and_count(rows, "key")
+    assert (ordinary.count(), hot.count(), n_rows) == (12, 43, 55)
+
+
 def test_categories_and_time_windows_reach_the_scan(spark, small_dir, plan_of):
     observed, future = re.findall(r"PushedFilters: (.*)", plan_of(users.training_set_base(spark, small_dir)))
     assert "In(category_code" in observed and "LessThan(event_time,2019-10-06" in observed
