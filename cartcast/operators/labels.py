@@ -81,7 +81,8 @@ def rolling_training_sets(
     purchases = readable_rows(during(log, cuts[0], cuts[-1] + window)).where("event_type = 'purchase'")
     in_window = (F.col("event_time") >= F.col("cut_time")) & (F.col("event_time") < F.col("cut_time") + F.lit(window))
     buyers = per_cut(purchases).where(in_window).select(*keys, F.lit(1).alias("label")).distinct()
-    return per_user(during(log, end=cuts[-1]), build).join(buyers, keys, "left").fillna(0, ["label"])
+    users = per_user(during(log, end=cuts[-1]), build, copies=len(cuts))
+    return users.join(buyers, keys, "left").fillna(0, ["label"])
 
 
 def mid_training_set(

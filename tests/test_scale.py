@@ -1,12 +1,13 @@
 """What keeps jobs alive on a large cluster: plan shapes, hot keys, fallbacks and shared checkpoints."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartcast import runtime
-from cartcast.operators import sequences, skew, steps
+from cartcast.operators import features, labels, sequences, skew, steps
 from cartcast.operators.cleaning import tidy
 from cartcast.operators.encoding import Indicators
 from cartcast.operators.per_user import per_session, per_user, per_user_from_start
@@ -66,6 +67,17 @@ def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark, small_tasks, ap
         assert events.count() == n_rows and largest_partition(events) <= 75
 
 
+def test_more_cuts_get_more_tasks_and_not_larger_ones(spark, small_tasks, monkeypatch):
+    copied, build = [], features.base_features
+    monkeypatch.setattr(
+        features, "base_features", lambda rows, *given, **named: copied.append(rows) or build(rows, *given, **named)
+    )
+    log = log_of(spark, [event("2019-10-01 10:00:00", user_id=user_id) for user_id in range(300)])
+    cuts = [datetime(2019, 10, day) for day in range(2, 9)]
+    assert labels.rolling_training_sets(log, cuts, timedelta(days=2)).count() == 2100
+    assert largest_partition(runtime.materialise(copied[0])) <= 125
+
+
 @pytest.mark.parametrize("max_listed", [0, 1, 2])
 def test_the_search_for_hot_keys_counts_all_rows(spark, busy_users, monkeypatch, max_listed):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
