@@ -35,7 +35,7 @@ def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str
 
     Without an interval the second stream takes only what is there, so the first is waited for.
     """
-    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_files, checkpoints = chunks.state_partitions(spark), f"{output_dir}/checkpoints"
     summaries = Arrivals(f"{output_dir}/summaries", "parquet", n_files, chunks.interval)
     schema = _of_batch(summarise_activity(_no_events(spark)), 0).schema.toDDL()
     make_folder(spark, summaries.folder)
@@ -55,7 +55,7 @@ def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str
         _of_batch(rows, batch_id).write.parquet(f"{output_dir}/features", mode="append")
 
     events = first_sightings(in_categories(chunks.read(spark, EVENT_SCHEMA)))
-    summarising = chunks.start(spark, events.writeStream.foreachBatch(summarise), f"{output_dir}/checkpoints/summaries")
+    summarising = chunks.start(spark, events.writeStream.foreachBatch(summarise), f"{checkpoints}/summaries", n_files)
     if chunks.interval is None:
         summarising.awaitTermination()
 
@@ -63,7 +63,7 @@ def start_feature_updates(spark: SparkSession, chunks: Arrivals, output_dir: str
     held = InternalFunction.collect_top_k(F.struct("*"), _HELD_SUMMARIES, False)
     users = summaries.read(spark, schema).groupBy("user_id").agg(held.alias("summaries"))
     writer = users.writeStream.outputMode("update").foreachBatch(upsert)
-    return [summarising, summaries.start(spark, writer, f"{output_dir}/checkpoints/features")]
+    return [summarising, summaries.start(spark, writer, f"{checkpoints}/features", n_files)]
 
 
 def read_features(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def start_ingestion(spark: SparkSession, chunks: Arrivals, output_dir: str) -> S
         .drop("never_equal")
     )
     writer = rows.writeStream.format("parquet").partitionBy(quarantine.OUTCOME).option("path", f"{output_dir}/events")
-    return chunks.start(spark, writer, f"{output_dir}/checkpoints/events")
+    return chunks.start(spark, writer, f"{output_dir}/checkpoints/events", chunks.state_partitions(spark))
 
 
 def read_events(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -98,6 +98,20 @@ def test_features_catch_up_on_a_backlog_in_few_batches(spark, tmp_path):
     assert_same_rows(features.read_features(spark, str(tmp_path)), current_features(log))
 
 
+@pytest.mark.parametrize("n_waves", [1, 2])
+def test_a_backlog_gets_state_stores_by_the_size_of_its_batches(spark, tmp_path, n_waves):
+    n_stores = n_waves * spark.sparkContext.defaultParallelism
+    log = log_of(spark, [event(f"2019-10-01 10:{n % 50:02}:00", user_id=n % 40) for n in range(15 * n_stores)])
+    chunks = backfill(log.coalesce(1), f"{tmp_path}/arrivals")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * n_stores), "spark.cartcast.taskRows": "5"}):
+        queries = features.start_feature_updates(spark, chunks, str(tmp_path))
+        queries.append(ingest.start_ingestion(spark, chunks, str(tmp_path)))
+        finish(*queries)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * n_stores)
+    assert [query.lastProgress.stateOperators[0].numShufflePartitions for query in queries] == [n_stores] * 3
+    assert_same_rows(features.read_features(spark, str(tmp_path)), current_features(log))
+
+
 def test_features_are_current_after_every_stop(spark, awkward_dir, tmp_path):
     chunks = Arrivals(f"{tmp_path}/arrivals")
     assert features.read_features(spark, str(tmp_path)).isEmpty()
