@@ -4,13 +4,15 @@ import inspect
 import math
 import random
 import shutil
+import threading
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 
 from cartcast.models import boosting, learning_curves, search
 from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
@@ -21,7 +23,7 @@ from cartcast.operators.encoding import sparse_vector
 from cartcast.operators.sequences import CATEGORY_MEASURES
 from cartcast.operators.splits import OneClassError
 from cartcast.plans import evaluation, scoring, sequence_models, user_models
-from cartcast.runtime import small_frame
+from cartcast.runtime import map_concurrently, session_settings, small_frame
 from cartcast.sources.schema import MissingColumnsError
 from cartcast.sources.tables import read_holdout_scores
 from tests import brute_force
@@ -103,6 +105,30 @@ def test_wide_examples_are_spread_so_that_no_task_holds_too_many_values(spark):
     assert sizes.sum() == 6000 and sizes.max() * len(names) < 36_000_000
 
 
+@pytest.mark.parametrize(("room_for", "most_at_once"), [(0.5, 1), (2.5, 2), (4.5, 4)])
+def test_only_as_many_fits_run_together_as_the_cache_holds(spark, planted, monkeypatch, room_for, most_at_once):
+    training = boosting.TrainingSet.of(planted, "id", FEATURES)
+    running, together, all_begun = [], [], threading.Barrier(4, timeout=3)
+
+    def wait_and_fail(estimator, _):
+        running.append(estimator)
+        together.append(len(running))
+        with suppress(threading.BrokenBarrierError):
+            all_begun.wait()
+        running.remove(estimator)
+        raise InterruptedError
+
+    def fit(settings):
+        with pytest.raises(InterruptedError):
+            training.fit(settings)
+
+    monkeypatch.setattr(GBTClassifier, "fit", wait_and_fail)
+    per_core = int(room_for * training.counts.total * len(FEATURES) * 8 / spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.cartcast.fitCacheBytesPerCore": str(per_core)}):
+        map_concurrently(spark, fit, [FEW_TREES] * 4)
+    assert (len(together), max(together)) == (4, most_at_once)
+
+
 def test_every_fold_score_of_a_search_is_that_of_a_fit_of_its_own(planted):
     space = {"n_trees": (1, 3), "max_depth": (2,), "max_leaves": (10, 20), "learning_rate": (0.5,)}
     trials = search.search_settings(planted, search.plain_features("id", FEATURES), space, search.Budget(4), k=3)
