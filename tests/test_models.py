@@ -11,8 +11,10 @@ from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from cartcast.models import boosting, learning_curves, search
 from cartcast.models.boosting import BoostingSettings, fit_boosted_trees
@@ -82,6 +84,28 @@ def test_early_stopping_fits_once_and_gives_the_same_result_in_short_blocks(plan
     assert boosting.fit_with_early_stopping(*arguments) == at_once and len(fits) == 1
 
 
+@pytest.mark.parametrize("depth", [0, 4])
+def test_wide_vectors_are_scored_from_just_the_inputs_that_splits_test(spark, depth):
+    chance, names, places = random.Random(5), tuple(f"slot_{slot}" for slot in range(3000)), [0, 7, 1500, 2999]
+    model = replace(random_trees(2, [names[place] for place in places[1:]], depth=depth), features=names)
+    rows = []
+    for row_id in range(40):
+        entries = {place: chance.uniform(-1, 4) for place in chance.sample(places, row_id % 5)}
+        sparse = Vectors.sparse(len(names), entries)
+        vector = sparse if row_id % 3 else Vectors.dense(sparse.toArray())
+        rows.append((row_id, vector, *sparse.toArray()[places].tolist()))
+    frame = spark.createDataFrame(rows, ["id", "inputs", *(names[place] for place in places)]).coalesce(1)
+    by_name = replace(model, features=tuple(frame.columns[2:]))
+
+    def scores(ensemble, examples):
+        scored = ensemble.with_staged_margins(ensemble.with_margin(examples), [1, 3])
+        return sorted(scored.select("id", "margin", "margins").collect())
+
+    assert scores(model, frame.select("id", "inputs")) == scores(by_name, frame.drop("inputs"))
+    n_expanded = model._apply(frame, lambda columns: pa.array([len(columns)] * columns.shape[1]), "long")
+    assert frame.select(n_expanded).first()[0] == (3 if depth else 0)
+
+
 def test_trees_grow_as_deep_as_asked_and_keep_to_their_leaves(spark, planted):
     training = boosting.TrainingSet.of(planted, "id", FEATURES)
 
