@@ -1,6 +1,7 @@
 """Shapley values against their definition, and permutation importance against its expectation."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -30,6 +31,23 @@ def test_shapley_values_equal_the_sum_over_all_subsets(spark, seed, depth):
     assert found[0].base_value == pytest.approx(brute_force.tree_worth(model, {}))
 
 
+def test_a_wide_model_yields_one_shapley_value_per_group_of_inputs(spark):
+    chance, tested, unused = random.Random(6), ["a", "b", "c", "d"], [f"slot_{slot}" for slot in range(50)]
+    model = replace(random_trees(2, tested), features=(*unused, *tested))
+    rows = [{name: float(chance.randint(0, 4)) for name in tested} for _ in range(6)]
+    schema = "id int, " + ", ".join(f"{name} double" for name in (*tested, *unused))
+    frame = small_frame(spark, [(i, *row.values(), *[1.0] * len(unused)) for i, row in enumerate(rows)], schema)
+    narrow = replace(model, features=tuple(tested))
+    a, b, c, d = np.array([[brute_force.shapley_value(narrow, row, name) for row in rows] for name in tested])
+
+    def attributions(*groups):
+        return np.stack(as_pandas(model.with_shapley_values(frame, *groups), "id").attributions).T
+
+    grouped = attributions([["d", "a", *unused[:20]], unused[20:], ["b", "c"]])
+    assert grouped == pytest.approx(np.array([d + a, 0 * a, b + c]))
+    assert attributions() == pytest.approx(np.array([*[0 * a] * len(unused), a, b, c, d]))
+
+
 def test_a_path_that_tests_thirty_features_is_explained_exactly():
     all_set = 1.0
     for feature in range(30):
