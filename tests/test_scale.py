@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast import runtime
+from cartcast.models.explain import permutation_drops
+from cartcast.models.linear import LinearModel, Term
 from cartcast.operators import features, labels, sequences, skew, steps
 from cartcast.operators.cleaning import tidy
 from cartcast.operators.encoding import Indicators
@@ -78,6 +80,18 @@ def test_more_cuts_get_more_tasks_and_not_larger_ones(spark, small_tasks, monkey
     assert largest_partition(runtime.materialise(copied[0])) <= 125
 
 
+def test_more_shuffled_examples_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    scored, score = [], LinearModel.with_margin
+    monkeypatch.setattr(LinearModel, "with_margin", lambda model, rows: scored.append(rows) or score(model, rows))
+    model = LinearModel(0.0, (Term("x", weight=1.0), Term("y", weight=0.0)))
+    for n_rows in (500, 1500):
+        examples = spark.range(n_rows).selectExpr("id", "int(id % 2) AS label", "double(id % 2) AS x", "1D AS y")
+        with runtime.session_settings(spark, {runtime.TASK_ROWS_SETTING: "500"}):
+            x, y = permutation_drops(model, examples, "id", model.features).collect()
+        assert (x.base_score, x.mean_drop, y.mean_drop) == (1, pytest.approx(0.5, abs=0.03), 0)
+        assert largest_partition(runtime.materialise(scored[-1])) <= 600
+
+
 @pytest.mark.parametrize("max_listed", [0, 1, 2])
 def test_the_search_for_hot_keys_counts_all_rows(spark, busy_users, monkeypatch, max_listed):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
