@@ -219,6 +219,23 @@ def test_a_logistic_pass_takes_no_more_tasks_than_its_rows_need(spark, monkeypat
     assert apart.coefficients.toArray() == pytest.approx(together.coefficients.toArray(), abs=1e-6)
 
 
+def test_a_logistic_fit_reads_its_encoded_examples_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    encoded = spark.range(300).selectExpr(
+        "int(id < 30) AS label", "array(1D) AS measures", "array(int(id % 3)) AS slots", "array(1D) AS weights"
+    )
+    model = SparseLogistic.fit(encoded.mapInArrow(count_rows, encoded.schema), 4)
+    assert n_read.value == 300
+    # No input tells the labels apart, so balanced weights leave even odds.
+    assert [row.margin for row in model.with_margin(encoded).collect()] == pytest.approx([0] * 300, abs=1e-6)
+
+
 def test_examples_of_one_label_are_refused(planted):
     with pytest.raises(OneClassError, match="0 positive"):
         fit_boosted_trees(planted.where("label = 0"), "id", FEATURES, FEW_TREES)

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartcast.operators import metrics, quantiles, ranking
-from cartcast.operators.encoding import Indicators
+from cartcast.operators.encoding import Encoder, Indicators
 from cartcast.operators.scaling import fit_robust_scaler
-from cartcast.runtime import small_frame
+from cartcast.runtime import SHUFFLE_PARTITIONS_SETTING, TASK_ROWS_SETTING, session_settings, small_frame
 from tests import brute_force
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -58,6 +58,21 @@ def test_quartiles_and_robust_scaling_equal_numpy(spark, many_partitions, xs):
     assert (scaling.center, scaling.spread) == pytest.approx((np.median(present), upper - lower or 1), abs=1e-6)
 
 
+@pytest.mark.parametrize("n_waves", [1, 2])
+def test_an_encoding_sorts_in_as_many_partitions_as_its_values_need(spark, many_partitions, monkeypatch, n_waves):
+    cores = spark.sparkContext.defaultParallelism
+    n_values = 100 * cores * n_waves
+    rows = spark.range(n_values).selectExpr("id AS kind", "double(id) AS x")
+    sorts, materialise = [], ranking.materialise
+    monkeypatch.setattr(ranking, "materialise", lambda frame: sorts.append(done := materialise(frame)) or done)
+    with session_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(5 * cores), TASK_ROWS_SETTING: "100"}):
+        encoder = Encoder.fit(rows, ["kind"], ["x"])
+    assert [frame.rdd.getNumPartitions() for frame in sorts] == [cores * n_waves] * 2
+    assert sorted(encoder.indicators.table.select("kind", "slot").collect()) == [(i, i) for i in range(n_values)]
+    (scaling,) = encoder.scaler.scalings
+    assert scaling.center == scaling.spread == (n_values - 1) / 2
+
+
 def test_ranking_metrics_of_four_scores(spark):
     scores = small_frame(spark, [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)], "label int, score double")
     assert metrics.ranking_metrics(scores).first() == pytest.approx((4, 2, 0.5, 0.75, 5 / 6, 19 / 24))
